@@ -1,0 +1,82 @@
+"""Logistic regression: the plain yardstick for the tree families."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotwatch.learning.inputs import INPUTS, MISSING_NUMBER, TrainingSet
+from lotwatch.operators.metrics import LABEL
+
+# The intercept of a single class is infinite; this is as good and can be saved.
+_MAX_INTERCEPT = 1e6
+
+
+@dataclass
+class LinearSum:
+    """``offset`` plus one term per feature.
+
+    A term is ``{"levels": [...]}`` with a value per category code, or ``{"slope", "centre", "missing"}``.
+    """
+
+    offset: float
+    terms: list[dict]
+
+    def output(self) -> Column:
+        """The sum for the row's ``INPUTS``."""
+        return F.expr(" + ".join([f"{self.offset!r}D", *self._sql_terms()]))
+
+    def contributions(self, background: DataFrame, width: int) -> tuple[float, Column]:
+        """The mean sum over ``background``, and each term's difference from its own mean."""
+        terms = self._sql_terms()[:width]
+        means = background.selectExpr(*[f"avg({term})" for term in terms]).first()
+        centred = ", ".join(f"{term} - ({mean!r}D)" for term, mean in zip(terms, means))
+        return self.offset + sum(means), F.expr(f"array({centred})")
+
+    def _sql_terms(self) -> list[str]:
+        def sql(value: str, term: dict) -> str:
+            if "levels" in term:
+                return f"array({', '.join(f'{level!r}D' for level in term['levels'])})[int({value})]"
+            present = f"{term['slope']!r}D * ({value} - ({term['centre']!r}D))"
+            return f"if({_is_missing(value)}, {term['missing']!r}D, {present})"
+
+        return [sql(f"{INPUTS}[{slot}]", term) for slot, term in enumerate(self.terms)]
+
+
+def _is_missing(value: str) -> str:
+    return f"{value} = {MISSING_NUMBER!r}D"
+
+
+def fit_linear(training: TrainingSet, params: Mapping[str, float]) -> LinearSum:
+    """Fit log-odds on one indicator per category level, and on each number with an indicator for its absence."""
+    encoder = training.encoder
+    values = {name: f"{INPUTS}[{slot}]" for slot, name in enumerate(encoder.features)}
+    means = [f"coalesce(avg(if({_is_missing(value)}, NULL, {value})), 0D)" for value in values.values()]
+    centres = dict(zip(values, training.rows.selectExpr(*means).first()))
+
+    def design(name: str) -> list[str]:
+        value = values[name]
+        if name in encoder.levels:
+            return [f"double({value} = {code})" for code in range(len(encoder.levels[name]) + 1)]
+        return [f"if({_is_missing(value)}, 0D, {value} - ({centres[name]!r}D))", f"double({_is_missing(value)})"]
+
+    features = array_to_vector(F.expr(f"array({', '.join(column for name in values for column in design(name))})"))
+    learner = LogisticRegression(
+        labelCol=LABEL,
+        weightCol="weight",
+        regParam=params["penalty"],
+        elasticNetParam=params["l1_share"],
+        maxIter=params["max_iterations"],
+    )
+    fitted = learner.fit(training.rows.select(features.alias("features"), LABEL, "weight"))
+
+    coefficients, terms = iter(fitted.coefficients.toArray().tolist()), []
+    for name in values:
+        own = [next(coefficients) for _ in design(name)]
+        terms.append({"levels": own} if name in encoder.levels else {"slope": own[0], "centre": centres[name], "missing": own[1]})
+    return LinearSum(max(-_MAX_INTERCEPT, min(_MAX_INTERCEPT, fitted.intercept)), terms)

@@ -1,0 +1,173 @@
+"""Sums of regression trees that Spark ML has grown, applied to rows in Arrow batches.
+
+A Spark ML forest can only be applied whole. Boosting needs to join several forests, cut the sum off at the
+best tree and follow its loss tree by tree, and explanations need the path that a row takes. So the trees are
+read out of the fitted forests into flat lists, which also makes a saved model plain JSON.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotwatch.learning.inputs import INPUTS
+from lotwatch.operators.metrics import LABEL
+
+# Spark describes a forest node by node, each before its left and then its right branch.
+_NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)|Predict: (\S+)")
+_CHUNK_CELLS = 50_000
+
+
+@dataclass
+class TreeSum:
+    """``offset`` plus the leaf value of every tree. The lists after ``roots`` have one entry per node.
+
+    ``split`` is None in a leaf, else a feature's slot with the greatest number, or the category codes, that
+    lead to the node ``left``. All else leads to the node after that one. A leaf leads to itself.
+    """
+
+    offset: float = 0.0
+    depth: int = 0
+    roots: list[int] = field(default_factory=list)
+    left: list[int] = field(default_factory=list)
+    split: list = field(default_factory=list)
+    value: list[float] = field(default_factory=list)
+
+    def __len__(self) -> int:
+        return len(self.roots)
+
+    def add(self, forest: RandomForestRegressionModel, weight: float) -> None:
+        """Append the trees of ``forest``, each multiplied by ``weight``."""
+        pending = []
+        for slot, bound, codes, prediction in _NODE.findall(forest.toDebugString):
+            if not pending:
+                self.roots.append(self._new_leaf())
+                pending.append((self.roots[-1], 0))
+            node, depth = pending.pop()
+            if prediction:
+                self.value[node] = weight * float(prediction)
+                self.depth = max(self.depth, depth)
+                continue
+            self.split[node] = [int(slot), float(bound) if bound else [int(float(code)) for code in codes.split(",")]]
+            self.left[node] = self._new_leaf()
+            pending += [(self._new_leaf(), depth + 1), (self.left[node], depth + 1)]
+
+    def first(self, n_trees: int) -> "TreeSum":
+        end = self.roots[n_trees] if n_trees < len(self) else None
+        return TreeSum(self.offset, self.depth, self.roots[:n_trees], self.left[:end], self.split[:end], self.value[:end])
+
+    def output(self) -> Column:
+        """The sum for the row's ``INPUTS``."""
+        walk, value, offset = _Walk(self), np.array(self.value), self.offset
+
+        def total(inputs: pa.Array) -> pa.Array:
+            sums = np.empty(len(inputs))
+            for rows, path in walk(inputs):
+                sums[rows] = offset + value[path[-1]].sum(axis=1)
+            return pa.array(sums)
+
+        return F.arrow_udf(total, "double")(INPUTS)
+
+    def log_losses(self, rows: DataFrame) -> list[float]:
+        """The mean log loss on ``rows`` after each tree, taking the sum as log-odds."""
+        walk, value, offset, size = _Walk(self), np.array(self.value), self.offset, len(self) + 1
+
+        def losses_and_count(batch: pa.RecordBatch) -> np.ndarray:
+            signs = 1.0 - 2.0 * batch[LABEL].to_numpy()[:, None]
+            totals = np.zeros(size)
+            for chunk, path in walk(batch[INPUTS]):
+                totals[:-1] += np.logaddexp(0, signs[chunk] * (offset + value[path[-1]].cumsum(axis=1))).sum(axis=0)
+            totals[-1] = len(batch)
+            return totals
+
+        totals = _summed(rows.select(INPUTS, LABEL), size, losses_and_count)
+        return (totals[:-1] / totals[-1]).tolist()
+
+    def contributions(self, background: DataFrame, width: int) -> tuple[float, Column]:
+        """The mean sum over ``background``, and each feature's part of a row's difference from it.
+
+        Every node stands for the mean leaf value of the background rows that pass it. Each step of a row's
+        path changes that expectation, and the change is credited to the feature that decided the step.
+        """
+        walk, size = _Walk(self), len(self.left)
+
+        def leaf_counts(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(np.bincount(path[-1].ravel(), minlength=size) for _, path in walk(batch[INPUTS]))
+
+        # The small start gives a branch that no background row reached the plain mean of its leaves.
+        passing, expected = _summed(background.select(INPUTS), size, leaf_counts) + 1e-9, np.array(self.value)
+        for node in reversed(range(size)):
+            if self.split[node]:
+                children = slice(self.left[node], self.left[node] + 2)
+                passing[node] = passing[children].sum()
+                expected[node] = passing[children] @ expected[children] / passing[node]
+
+        def credit(inputs: pa.Array) -> pa.Array:
+            credits = np.zeros((len(inputs), width))
+            for rows, path in walk(inputs):
+                chunk = credits[rows].reshape(-1)
+                first_cell = np.arange(len(path[0]))[:, None] * width
+                for parent, child in zip(path, path[1:]):
+                    cells, changes = first_cell + walk.slot[parent], expected[child] - expected[parent]
+                    chunk += np.bincount(cells.ravel(), changes.ravel(), len(chunk))
+            return pa.ListArray.from_arrays(np.arange(len(inputs) + 1, dtype=np.int32) * width, credits.ravel())
+
+        return self.offset + float(expected[self.roots].sum()), F.arrow_udf(credit, "array<double>")(INPUTS)
+
+    def _new_leaf(self) -> int:
+        node = len(self.left)
+        self.left.append(node)
+        self.split.append(None)
+        self.value.append(0.0)
+        return node
+
+
+class _Walk:
+    """Sends rows down all trees at once. Each distinct split is decided once per row, then looked up."""
+
+    def __init__(self, trees: TreeSum):
+        splits = [split and (split[0], tuple(split[1]) if isinstance(split[1], list) else split[1]) for split in trees.split]
+        distinct = sorted(set(splits) - {None})
+        numbers = {split: number for number, split in enumerate([None, *distinct])}
+        self.decision = np.array([numbers[split] for split in splits])
+        self.slot = np.array([split[0] if split else 0 for split in splits])
+        self.roots, self.left, self.depth = np.array(trees.roots), np.array(trees.left), trees.depth
+        self.tests = []
+        for slot, group in groupby(distinct, key=lambda split: split[0]):
+            tests = [test for _, test in group]
+            if isinstance(tests[0], tuple):
+                tests = [[code not in codes for codes in tests] for code in range(max(map(max, tests)) + 2)]
+            self.tests.append((slot, np.array(tests)))
+
+    def __call__(self, inputs: pa.Array) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """For each chunk of rows: its slice, and per level the node of every row in every tree."""
+        values = inputs.flatten().to_numpy().reshape(len(inputs), -1 if len(inputs) else 0)
+        step = max(1, _CHUNK_CELLS // len(self.roots))
+        for start in range(0, len(values), step):
+            chunk = values[start : start + step]
+            turns = [np.zeros((len(chunk), 1), bool)]
+            for slot, tests in self.tests:
+                is_number = tests.ndim == 1
+                turns.append(chunk[:, [slot]] > tests if is_number else tests.take(chunk[:, slot].astype(int), 0, mode="clip"))
+            turns_right = np.concatenate(turns, axis=1)
+            first_cell = np.arange(len(chunk))[:, None] * turns_right.shape[1]
+            path = [np.tile(self.roots, (len(chunk), 1))]
+            for _ in range(self.depth):
+                path.append(self.left.take(path[-1]) + turns_right.take(first_cell + self.decision.take(path[-1])))
+            yield slice(start, start + step), path
+
+
+def _summed(rows: DataFrame, size: int, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum over all batches of a vector whose ``size`` depends on the model only."""
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"place": np.arange(size), "part": sum(map(measure, batches), np.zeros(size))})
+
+    totals = rows.mapInArrow(partial_sums, "place bigint, part double").groupBy("place").sum("part").toArrow()
+    return totals.sort_by("place").column(1).to_numpy()
