@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-_LIMB = 10**18
-
 
 def finite(value: str) -> str:
     """The value as a double; null if it is not a number, NaN or infinite. Booleans become 1 and 0."""
@@ -29,12 +27,11 @@ def logistic(log_odds: str) -> str:
 def fraction_sort_key(numerator: str, denominator: str) -> str:
     """A key that orders fractions of counts within [0, 1] exactly; 0/0 sorts as 0.
 
-    Doubles stop telling such fractions apart at about 10^8 rows. The key holds the first 36 decimals
-    as two integers, which is enough for denominators up to 10^18.
+    Doubles stop telling such fractions apart at about 10^8 rows. The key holds six digits of a long
+    division in base 2^16, which is enough for denominators up to 10^14.
     """
-    divisor = f"greatest({denominator}, 1L)"
-    scaled = f"(CAST({numerator} AS DECIMAL(19, 0)) * {_LIMB}BD)"
-    return (
-        f"named_struct('high', {scaled} DIV {divisor}, "
-        f"'low', (({scaled} % {divisor}) * {_LIMB}BD) DIV {divisor})"
-    )
+    divisor, remainder, digits = f"greatest({denominator}, 1L)", f"bigint({numerator})", []
+    for _ in range(6):
+        digits.append(f"{remainder} * 65536 DIV {divisor}")
+        remainder = f"({remainder} * 65536 % {divisor})"
+    return f"array({', '.join(digits)})"

@@ -33,13 +33,15 @@ class PreparedFold:
     n_validation_rows: int
 
 
-def prepare_fold(dataset: DataFrame, roles: ColumnRoles, fold: Fold, imbalance: str) -> PreparedFold:
+def prepare_fold(
+    dataset: DataFrame, roles: ColumnRoles, fold: Fold, imbalance: str, concurrent_fits: int = 1
+) -> PreparedFold:
     """Encode both sides once, for any number of fits. A fold with an empty side is refused."""
     rows = roles.labelled_rows_of(dataset, [fold.validation_period])
     n_rows = rows.count()
     if not n_rows:
         raise Refused(f"Fold {fold.number} has no labelled rows to validate on in period {fold.validation_period}")
-    training = training_set(dataset, roles, fold.train_periods, imbalance)
+    training = training_set(dataset, roles, fold.train_periods, imbalance, concurrent_fits)
     encoded = training.encoder.encode(rows).select(*map(quoted, roles.metadata), *named({LABEL: roles.label}), INPUTS)
     return PreparedFold(fold, training, checkpointed(encoded), n_rows)
 
@@ -66,7 +68,9 @@ class Backtest:
         self.roles = roles
         self.settings = settings
         folds = walk_forward(settings.train_periods, settings.min_train_periods)
-        self.folds = in_parallel(self.spark, [partial(prepare_fold, dataset, roles, fold, settings.imbalance) for fold in folds])
+        together = settings.parallel_fits if settings.stage == "search" else min(len(folds), settings.parallel_fits)
+        preparations = [partial(prepare_fold, dataset, roles, fold, settings.imbalance, together) for fold in folds]
+        self.folds = in_parallel(self.spark, preparations)
 
     def fit(self, *param_sets: Mapping[str, float]) -> list[list[Model]]:
         """For each parameter set, one model per fold. The fits share the cluster, the largest folds first."""

@@ -14,7 +14,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from lotwatch.functions.numbers import logistic
@@ -36,9 +36,19 @@ class EarlyStopping:
     patience: int
 
 
+class _Forest(RandomForestRegressionModel):
+    # PySpark wraps every tree as a Python model whenever a forest is fitted, which takes longer than a small fit.
+    trees = None
+
+
+class _ForestLearner(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 def forest_learner(params: Mapping[str, float], n_trees: int, seed: int) -> RandomForestRegressor:
     """A learner of ``label`` from ``features`` and ``weight``."""
-    return RandomForestRegressor(
+    return _ForestLearner(
         weightCol="weight",
         numTrees=n_trees,
         maxDepth=params["max_depth"],

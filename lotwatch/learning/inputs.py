@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,8 +27,7 @@ MISSING_NUMBER = -1e300
 # Trees see a number in this many ranges, and a category in at most as many levels.
 MAX_BINS = 32
 MIN_LEVEL_ROWS = 20
-# Each partition sends its own statistics for every tree node, so partitions should not be small.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 6_000, 1_000_000
+_MAX_PARTITION_ROWS = 1_000_000
 
 
 def clean_inputs(dataset: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -111,7 +111,9 @@ class TrainingSet:
     positive_share: float
 
 
-def training_set(dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], imbalance: str) -> TrainingSet:
+def training_set(
+    dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], imbalance: str, concurrent_fits: int = 1
+) -> TrainingSet:
     """Encode and weigh the labelled rows of ``periods``. No other row has any influence.
 
     Rows are placed and ordered by their ids, so a seeded learner repeats itself whatever the file layout.
@@ -121,8 +123,10 @@ def training_set(dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str],
     if not n_rows:
         raise Refused(f"There are no labelled rows to train on in the periods {list(periods)}")
     encoder = FeatureEncoder.fit(rows, roles)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, n_rows // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS)
+    # More partitions share the rows, but each sends its own statistics for every tree node. The two costs
+    # balance at about the square root of the rows, and sooner when other fits keep the cores busy.
+    worthwhile = min(math.isqrt(n_rows // (250 * concurrent_fits)), rows.sparkSession.sparkContext.defaultParallelism)
+    partitions = max(worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
     weight = class_weight(imbalance, LABEL, f"{positives}L", f"{n_rows - positives}L")
     encoded = (
         encoder.encode(rows)

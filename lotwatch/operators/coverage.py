@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotwatch.functions.sql import named, quoted
-from lotwatch.operators.joins import salted_join
+from lotwatch.operators.joins import SALT, with_salt
 
 # Lines are swept in tiles of this many positions, which bounds every window however the stretches pile up.
 TILE = 8_192
@@ -21,23 +21,24 @@ def covered_length(probes: DataFrame, covers: DataFrame, line: Sequence[str], ow
     stretch needs only the figures at its two ends.
     """
     tile = [*line, "tile"]
-    probe_ends = _end_points(probes)
-    events = _end_points(covers).selectExpr(*tile, "position", "-sign AS change")
-    events = events.unionByName(probe_ends.selectExpr(*tile, "position", "0 AS change"))
-    along = f"OVER (PARTITION BY {', '.join(map(quoted, tile))} ORDER BY position)"
+    point = [*tile, "position", SALT]
+    probe_ends = _end_points(with_salt(probes, owner))
+    events = _end_points(covers).selectExpr(*tile, "position", f"0 AS {SALT}", "-sign AS change")
+    events = events.unionByName(probe_ends.selectExpr(*point, "0 AS change"))
+    along = f"OVER (PARTITION BY {', '.join(map(quoted, tile))} ORDER BY position, {SALT})"
     swept = (
-        events.groupBy(*tile, "position")
-        .agg(*named({"change": "sum(change)"}))
+        events.groupBy(*point)
+        .agg(*named({"probed": "any(change = 0)", "change": "sum(change)"}))
         .selectExpr("*", f"sum(change) {along} - change AS depth", f"position - lag(position) {along} AS gap")
         .selectExpr(
-            *tile,
-            "position",
+            "*",
             f"sum(if(depth >= 1, gap, 0)) {along} AS once",
             f"sum(if(depth >= 2, gap, 0)) {along} AS twice",
         )
+        .where("probed")
     )
     lengths = {"length": "sum(sign * position)", "covered": "sum(sign * once)", "covered_twice": "sum(sign * twice)"}
-    return salted_join(probe_ends, swept, [*tile, "position"], owner).groupBy(*owner).agg(*named(lengths))
+    return probe_ends.join(swept, point).groupBy(*owner).agg(*named(lengths))
 
 
 def _end_points(stretches: DataFrame) -> DataFrame:

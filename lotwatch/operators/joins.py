@@ -29,16 +29,21 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> tupl
     return (F.broadcast(frame) if small else frame), small
 
 
+def with_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+    """Add ``SALT``, an extra key that scatters rows over all tasks by the columns ``spread``."""
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    return rows.selectExpr("*", f"pmod(xxhash64({', '.join(map(quoted, spread))}), {salts}) AS {SALT}")
+
+
 def salt_sides(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join the extra key ``SALT``, which scatters each key's rows by ``spread``.
+    """Give both sides of a join the key ``SALT``.
 
     A lookup row is copied only to the salts that its key really has, so ordinary keys are not multiplied
     and a hot key is shared by all tasks.
     """
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(SALT, F.expr(f"pmod(xxhash64({', '.join(map(quoted, spread))}), {salts})"))
+    salted = with_salt(rows, spread)
     return salted, lookup.join(salted.select(*on, SALT).distinct(), list(on))
 
 

@@ -30,19 +30,19 @@ ALERT_RATES = {
     "alert_rate": ratio_or_zero("tp + fp", "tp + fp + fn + tn"),
 }
 
-# Measures of ranking, as aggregates over a group's score steps. The two areas are summed as decimals, so
-# that equal rankings give equal figures to the last bit whatever the order of the rows.
+
+def _sum_over_positives(share: str) -> str:
+    """Summed as decimals, so that equal rankings give equal figures to the last bit in any row order."""
+    return f"double(sum(CAST(if(pos > 0, pos * ({share}), NULL) AS DECIMAL(38, 20))))"
+
+
+# Measures of ranking, as aggregates over a group's score steps.
 RANKING = {
     "n_rows": "sum(pos + neg)",
     "positives": "sum(pos)",
     "positive_rate": "sum(pos) / sum(pos + neg)",
-    "average_precision": ratio_or_zero(
-        "double(sum(CAST(if(pos > 0, pos * (tp / (tp + fp)), NULL) AS DECIMAL(38, 20))))", "sum(pos)"
-    ),
-    "roc_auc": (
-        "try_divide(double(sum(CAST(pos AS DECIMAL(18, 0)) * CAST(2 * tn + neg AS DECIMAL(18, 0)))),"
-        " 2D * sum(pos) * sum(neg))"
-    ),
+    "average_precision": ratio_or_zero(_sum_over_positives("tp / (tp + fp)"), "sum(pos)"),
+    "roc_auc": f"try_divide({_sum_over_positives('try_divide(tn + neg / 2, fp + tn)')}, sum(pos))",
     "brier_score": "sum(pos * (1 - score) * (1 - score) + neg * score * score) / sum(pos + neg)",
 }
 

@@ -19,7 +19,7 @@ from lotwatch.session import shuffle_partitions
 from lotwatch.sources.workspace import checkpointed
 
 BUCKET = "_bucket"
-MIN_BUCKETS, MAX_BUCKETS = 32, 20_000
+MIN_BUCKETS, MAX_BUCKETS = 128, 20_000
 _INTERVAL_BUCKETS = 256
 
 
@@ -28,7 +28,7 @@ def cut_points(frame: DataFrame, column: str, buckets: int | None = None) -> lis
 
     They only balance the work. No result depends on where they fall.
     """
-    buckets = buckets or min(max(2 * shuffle_partitions(frame.sparkSession), MIN_BUCKETS), MAX_BUCKETS)
+    buckets = buckets or min(max(4 * shuffle_partitions(frame.sparkSession), MIN_BUCKETS), MAX_BUCKETS)
     return frame.approxQuantile(column, [share / buckets for share in range(1, buckets)], 0.25 / buckets)
 
 

@@ -52,11 +52,8 @@ class ThresholdRule:
 
 def reaches_recall(goal: float) -> str:
     """SQL text that compares the recall of tp and fn with ``goal`` as exact fractions; 0/0 is recall 0."""
-    share = Fraction(str(goal))
-    return (
-        f"(CAST(tp AS DECIMAL(19, 0)) * {share.denominator}BD"
-        f" >= CAST(greatest(tp + fn, 1) AS DECIMAL(19, 0)) * {share.numerator}BD)"
-    )
+    share = Fraction(goal).limit_denominator(1_000_000)
+    return f"(tp * {share.denominator}L >= greatest(tp + fn, 1) * {share.numerator}L)"
 
 
 def threshold_sweep(scores: DataFrame, by: Sequence[str], also: Sequence[float] = ()) -> DataFrame:
@@ -68,6 +65,8 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str], also: Sequence[float]
 def choose_thresholds(sweep: DataFrame, by: Sequence[str], rules: Sequence[ThresholdRule]) -> DataFrame:
     """The sweep row that each rule chooses in each group, with the rule's ``strategy``."""
     shown = ", ".join(quoted(name) for name in sweep.columns if name not in by)
-    picks = [f"max_by(struct('{rule.strategy}' AS strategy, {shown}), {rule.merit()})" for rule in rules]
-    chosen = sweep.groupBy(*by).agg(*named({"_picks": f"array_compact(array({', '.join(picks)}))"}))
+    merits = {f"_merit_{number}": rule for number, rule in enumerate(rules)}
+    picks = [f"max_by(struct('{rule.strategy}' AS strategy, {shown}), {name})" for name, rule in merits.items()]
+    judged = sweep.select("*", *named({name: rule.merit() for name, rule in merits.items()}))
+    chosen = judged.groupBy(*by).agg(*named({"_picks": f"array_compact(array({', '.join(picks)}))"}))
     return chosen.selectExpr(*map(quoted, by), "inline(_picks)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +73,19 @@ class Sources:
         columns = {table.name: TABLES[table.name] for table in fields(cls)}
         require_tables(spark, data_dir, {**columns, "lot_shapes": SLIM_SHAPES})
 
+    def of_lots(self, lots: DataFrame) -> Sources:
+        """The sources without the samples, weather and maps of other lots than ``lots``."""
+
+        def matching(table: DataFrame, key: str) -> DataFrame:
+            return table.join(lots.selectExpr(f"{LOT} AS {key}"), key, "left_semi")
+
+        return replace(
+            self,
+            field_samples=matching(self.field_samples, "environmental_lot_key"),
+            lot_climate=matching(self.lot_climate, "cod_cg"),
+            lot_shapes=matching(self.lot_shapes, "environmental_lot_key"),
+        )
+
 
 def with_features(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
     """Add ``FAMILY_COLUMNS`` to lot-seasons, labelled or not.
@@ -84,7 +97,7 @@ def with_features(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEF
     histories = [climate.climate_history(sources.lot_climate, rules), plague.plague_history(sources.field_samples, rules)]
     described = with_history(harvest.with_harvest(seasons, sources.harvest_records), histories, LOT, YEAR)
     described = shapes.with_shape(described, sources.lot_shapes)
-    return enso.with_enso(described, sources.enso_forecasts, sources.enso_indices)
+    return enso.with_enso(described, sources.enso_forecasts, sources.enso_indices).drop(enso.HAS_ALL_WINDOWS)
 
 
 def labelled_seasons(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.plans.dataset.assembly import Sources, assemble
+from lotwatch.operators.joins import broadcast_if_small
+from lotwatch.plans.dataset.assembly import Sources, assemble, labelled_seasons, with_features
 from lotwatch.plans.dataset.manifest import (
     FIRST_VERSION,
     RECIPE,
@@ -50,12 +51,14 @@ class DatasetStore:
         A sample can change only its own lot, from its own season on. Those rows are built again from all
         their samples instead of being adjusted, so repeating a refresh changes nothing.
         """
-        touched = checkpointed(visits(arrivals, self.rules).groupBy(LOT).agg(F.min(YEAR).alias("changed_from")))
-        lots = touched.select(F.col(LOT).alias("environmental_lot_key"))
-        samples = sources.field_samples.join(lots, "environmental_lot_key", "left_semi")
-        rebuilt = assemble(replace(sources, field_samples=samples), self.rules)
-        changed = rebuilt.join(touched, LOT).where(f"{YEAR} >= changed_from").selectExpr(*rebuilt.columns)
-        self.table.merge(_by_season(changed), ["record_id"])
+        first_changes = visits(arrivals, self.rules).groupBy(LOT).agg(F.min(YEAR).alias("changed_from"))
+        touched, few = broadcast_if_small(first_changes)
+        # With many lots, picking their raw rows would take a shuffle; then they are picked after aggregation.
+        if few:
+            sources = sources.of_lots(touched)
+        seasons = labelled_seasons(sources.field_samples, self.rules).join(touched, LOT)
+        changed = seasons.where(f"{YEAR} >= changed_from").drop("changed_from")
+        self.table.merge(_by_season(with_features(changed, sources, self.rules)), ["record_id"])
 
     def write_manifest(self, sources: Sources) -> None:
         spark, dataset = self.table.spark, self.table.read()

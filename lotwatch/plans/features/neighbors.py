@@ -49,7 +49,7 @@ def buffer_overlap(
     shapes: DataFrame,
     buffer_m: float = 500.0,
     lookback_years: int = RECENT_YEARS,
-    spacing_m: float = 10.0,
+    spacing_m: float = 20.0,
 ) -> DataFrame:
     """For each lot-season, the lot's area within ``buffer_m`` of other lots infested in the years before.
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.sql import ddl
 from lotwatch.sources.literals import literal_frame
-from lotwatch.sources.schemas import TABLES
+from lotwatch.sources.schemas import OBSERVATION_FLAGS, TABLES
 from lotwatch.specs import spec_sql
 
 
@@ -19,7 +23,7 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def run_spec(name: str, data_dir: str):
+def run_spec(name: str, data_dir: str) -> pa.Table:
     """The result of a plain SQL statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -57,8 +61,8 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def assert_matches_spec(frame: DataFrame, name: str, data_dir: str) -> None:
-    actual, expected = frame.toArrow(), run_spec(name, data_dir)
+def assert_matches_spec(actual: pa.Table, name: str, data_dir: str) -> None:
+    expected = run_spec(name, data_dir)
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
@@ -68,3 +72,34 @@ def table_of(spark: SparkSession, name: str, rows: list[dict], **shared) -> Data
     columns = TABLES[name]
     assert all(column in columns for row in rows for column in row)
     return literal_frame(spark, [[{**shared, **row}.get(column) for column in columns] for row in rows], ddl(columns))
+
+
+def samples_of(spark: SparkSession, *visits: tuple) -> DataFrame:
+    """Field samples from (lot, day, nymphs per stem), optionally followed by a dict of other columns."""
+    rows = [
+        {
+            "record_id": f"sample-{number}",
+            "environmental_lot_key": lot,
+            "productivity_lot_key": f"p-{lot}",
+            "fecha": date.fromisoformat(day),
+            "ingested_at_utc": datetime.fromisoformat(day).replace(tzinfo=timezone.utc),
+            "ninfas_tallo": nymphs,
+            **(other[0] if other else {}),
+        }
+        for number, (lot, day, nymphs, *other) in enumerate(visits)
+    ]
+    return table_of(spark, "field_samples", rows, zafra="2019/2020", **dict.fromkeys(OBSERVATION_FLAGS, False))
+
+
+def only(paths) -> Path:
+    (path,) = paths
+    return path
+
+
+def json_at(path: Path):
+    return json.loads(Path(path).read_text("utf-8"))
+
+
+def csv_at(folder: Path) -> pd.DataFrame:
+    parts = [pd.read_csv(part, float_precision="round_trip") for part in sorted(Path(folder).glob("part-*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
