@@ -35,10 +35,15 @@ Command = Callable[..., DataFrame | None]
 _COMMANDS: dict[str, tuple[Command, dict[str, dict]]] = {}
 _SHOWN_ROWS = 30
 
-_DATA_DIR = {"required": True, "help": "the folder of source tables"}
-_OUTPUT_DIR = {"required": True, "help": "where the run gets a folder of reports"}
-_STORE = {"required": True, "help": "the folder of stored datasets"}
-_TARGET = {"required": True, "help": "the table to write"}
+
+def _required(meaning: str, **details) -> dict:
+    return {"required": True, "help": meaning, **details}
+
+
+_DATA_DIR = _required("the folder of source tables")
+_OUTPUT_DIR = _required("where the run gets a folder of reports")
+_STORE = _required("the folder of stored datasets")
+_TARGET = _required("the table to write")
 _VERSION = {"default": FIRST_VERSION, "help": "the dataset's version name"}
 _STREAMS = {
     "uploads": ingestion.start_upload_ingest,
@@ -59,19 +64,19 @@ def _command(name: str, **options: dict) -> Callable[[Command], Command]:
     return register
 
 
-@_command("load-observations", source={"required": True, "help": "a CSV file, or a folder of deliveries"}, target=_TARGET)
+@_command("load-observations", source=_required("a CSV file, or a folder of deliveries"), target=_TARGET)
 def _load_observations(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load CSV deliveries into the observation table, each whole or not at all."""
     return deliveries.load_deliveries(spark, source, target).orderBy("upload_id")
 
 
-@_command("upsert-observations", data_dir=_DATA_DIR, target_dir={"required": True, "help": "where the merged table lies"})
+@_command("upsert-observations", data_dir=_DATA_DIR, target_dir=_required("where the merged table lies"))
 def _upsert_observations(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
     """Merge delivered lines into the observations, keeping the newest version of each record."""
     return uploads.upsert_observations(spark, data_dir, target_dir).groupBy("action").count()
 
 
-@_command("load-shapes", source={"required": True, "help": "the Parquet map extract"}, target=_TARGET)
+@_command("load-shapes", source=_required("the Parquet map extract"), target=_TARGET)
 def _load_shapes(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the slim shape table from a map extract."""
     return map_extract.replace_shapes(spark.read.parquet(source), VersionedTable(spark, target))
@@ -79,7 +84,7 @@ def _load_shapes(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 @_command(
     "extract",
-    config={"required": True, "help": "JSON with url, properties, and extracts of name, query and split_column"},
+    config=_required("JSON with url, properties, and extracts of name, query and split_column"),
     data_dir=_DATA_DIR,
     connections={"type": int, "default": 8, "help": "parallel connections per table"},
 )
@@ -124,7 +129,7 @@ def _build_dataset(spark: SparkSession, **options) -> DataFrame:
     data_dir=_DATA_DIR,
     output_dir=_STORE,
     version=_VERSION,
-    since={"type": datetime.fromisoformat, "required": True, "help": "when it was last built; UTC unless an offset is given"},
+    since=_required("when it was last built; UTC unless an offset is given", type=datetime.fromisoformat),
 )
 def _refresh_dataset(spark: SparkSession, since: datetime, **options) -> DataFrame:
     """Bring a stored dataset up to date with the observations that have arrived."""
@@ -134,7 +139,7 @@ def _refresh_dataset(spark: SparkSession, since: datetime, **options) -> DataFra
 
 @_command(
     "category-qa",
-    dataset={"required": True, "help": "the stored dataset"},
+    dataset=_required("the stored dataset"),
     output_dir=_OUTPUT_DIR,
     rare_rows={"type": int, "default": RARE_ROWS, "help": "a value on at most this many rows is rare"},
 )
@@ -167,15 +172,21 @@ def _train(spark: SparkSession, config: str | None, **given) -> DataFrame:
 
 @_command(
     "score",
-    dataset={"required": True, "help": "the rows to score"},
-    bundle={"required": True, "help": "the folder of a serving bundle"},
+    dataset=_required("the rows to score"),
+    bundle=_required("the folder of a serving bundle"),
     target=_TARGET,
-    periods={"required": True, "nargs": "+", "help": "the periods to score"},
+    periods=_required("the periods to score", nargs="+"),
     period_column={"default": RunSettings.period_column},
     carry={"nargs": "+", "default": [RunSettings.row_id_column], "help": "columns to keep beside the scores"},
 )
 def _score(
-    spark: SparkSession, dataset: str, bundle: str, target: str, periods: list[str], period_column: str, carry: list[str]
+    spark: SparkSession,
+    dataset: str,
+    bundle: str,
+    target: str,
+    periods: list[str],
+    period_column: str,
+    carry: list[str],
 ) -> DataFrame:
     """Score periods with a saved bundle, in place of their earlier scores."""
     categories = files.read_json(spark, files.join(bundle, "bundle.json"))["category_levels"]
@@ -186,7 +197,7 @@ def _score(
 @_command(
     "rank-season",
     data_dir=_DATA_DIR,
-    season={"type": int, "required": True, "help": "the year of the coming rainy season"},
+    season=_required("the year of the coming rainy season", type=int),
     output_dir=_OUTPUT_DIR,
     target=_TARGET,
     config={"help": "a JSON file of training settings to change"},
@@ -199,9 +210,9 @@ def _rank_season(spark: SparkSession, config: str | None, **options) -> DataFram
 
 @_command(
     "stream",
-    job={"required": True, "choices": list(_STREAMS)},
-    source={"required": True, "help": "the folder in which Parquet files arrive"},
-    target={"required": True, "help": "the folder of the result and its checkpoint"},
+    job=_required("what to keep current", choices=list(_STREAMS)),
+    source=_required("the folder in which Parquet files arrive"),
+    target=_required("the folder of the result and its checkpoint"),
     bundle={"help": "the serving bundle of the scoring job"},
     interval={"help": "keep running and poll this often, such as '5 minutes'; otherwise stop when caught up"},
     files_per_batch={"type": int, "default": Pace.files_per_batch},

@@ -34,14 +34,14 @@ class PreparedFold:
 
 
 def prepare_fold(
-    dataset: DataFrame, roles: ColumnRoles, fold: Fold, imbalance: str, concurrent_fits: int = 1
+    dataset: DataFrame, roles: ColumnRoles, fold: Fold, settings: RunSettings, concurrent_fits: int = 1
 ) -> PreparedFold:
     """Encode both sides once, for any number of fits. A fold with an empty side is refused."""
     rows = roles.labelled_rows_of(dataset, [fold.validation_period])
     n_rows = rows.count()
     if not n_rows:
         raise Refused(f"Fold {fold.number} has no labelled rows to validate on in period {fold.validation_period}")
-    training = training_set(dataset, roles, fold.train_periods, imbalance, concurrent_fits)
+    training = training_set(dataset, roles, fold.train_periods, settings, concurrent_fits)
     encoded = training.encoder.encode(rows).select(*map(quoted, roles.metadata), *named({LABEL: roles.label}), INPUTS)
     return PreparedFold(fold, training, checkpointed(encoded), n_rows)
 
@@ -56,7 +56,7 @@ def fit_final(
     dataset: DataFrame, roles: ColumnRoles, settings: RunSettings, params: Mapping[str, float]
 ) -> tuple[Model, TrainingSet]:
     """The model of all training periods, and what it learned from. It sees no other row and never stops early."""
-    training = training_set(dataset, roles, settings.train_periods, settings.imbalance)
+    training = training_set(dataset, roles, settings.train_periods, settings)
     return fit_model(settings.model, training, params, settings.random_seed), training
 
 
@@ -69,11 +69,15 @@ class Backtest:
         self.settings = settings
         folds = walk_forward(settings.train_periods, settings.min_train_periods)
         together = settings.parallel_fits if settings.stage == "search" else min(len(folds), settings.parallel_fits)
-        preparations = [partial(prepare_fold, dataset, roles, fold, settings.imbalance, together) for fold in folds]
+        preparations = [partial(prepare_fold, dataset, roles, fold, settings, together) for fold in folds]
         self.folds = in_parallel(self.spark, preparations)
 
-    def fit(self, *param_sets: Mapping[str, float]) -> list[list[Model]]:
-        """For each parameter set, one model per fold. The fits share the cluster, the largest folds first."""
+    def fit(self, params: Mapping[str, float]) -> list[Model]:
+        """One model per fold."""
+        return self.fit_each([params])[0]
+
+    def fit_each(self, param_sets: Sequence[Mapping[str, float]]) -> list[list[Model]]:
+        """``fit`` for each parameter set. All fits share the cluster, the largest folds first."""
         tasks = [(index, prepared) for prepared in reversed(self.folds) for index in range(len(param_sets))]
         fits = [partial(fit_fold, prepared, self.settings, param_sets[index]) for index, prepared in tasks]
         models = in_parallel(self.spark, fits, self.settings.parallel_fits)
@@ -87,7 +91,7 @@ class Backtest:
         ).drop(INPUTS)
 
     def out_of_fold(self, params: Mapping[str, float]) -> DataFrame:
-        return checkpointed(self.predict(self.fit(params)[0]))
+        return checkpointed(self.predict(self.fit(params)))
 
     def fold_metrics(self, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Each fold's ranking metrics, and its alert metrics at threshold 0.5."""

@@ -11,14 +11,16 @@ rate, that is 25 times fewer passes for the same number of trees.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwatch.functions.numbers import logistic
-from lotwatch.learning.inputs import MAX_BINS, TrainingSet
+from lotwatch.learning.inputs import TrainingSet
 from lotwatch.learning.trees import TreeSum
 from lotwatch.operators.metrics import LABEL
 from lotwatch.sources.workspace import RollingCheckpoint
@@ -46,13 +48,13 @@ class _ForestLearner(RandomForestRegressor):
         return _Forest(java_model)
 
 
-def forest_learner(params: Mapping[str, float], n_trees: int, seed: int) -> RandomForestRegressor:
+def forest_learner(params: Mapping[str, float], n_trees: int, max_bins: int, seed: int) -> RandomForestRegressor:
     """A learner of ``label`` from ``features`` and ``weight``."""
     return _ForestLearner(
         weightCol="weight",
         numTrees=n_trees,
         maxDepth=params["max_depth"],
-        maxBins=MAX_BINS,
+        maxBins=max_bins,
         minInstancesPerNode=params["min_leaf_rows"],
         subsamplingRate=params["row_fraction"],
         featureSubsetStrategy=repr(float(params["feature_fraction"])),
@@ -75,12 +77,14 @@ def boost(
     curvature = f"({logistic('log_odds')} * {logistic('-log_odds')} + {float(params['damping'])!r}D)"
     newton_step = [f"({LABEL} - {logistic('log_odds')}) / {curvature} AS label", f"weight * {curvature} AS weight"]
 
-    rows = training.rows.select(training.encoder.vector(), LABEL, "weight").selectExpr("*", f"{trees.offset!r}D AS log_odds")
-    losses, best = [], 0
+    rows = training.rows.select(training.encoder.vector(), LABEL, "weight", F.lit(trees.offset).alias("log_odds"))
+    seeds, losses, best = random.Random(seed), [], 0
     with RollingCheckpoint(rows.sparkSession) as state:
         while True:
             size = min(stage_trees, n_trees - len(trees))
-            forest = forest_learner(params, size, seed + 1009 * len(trees)).fit(rows.selectExpr("features", *newton_step))
+            # Spark adds the partition number to a seed, so the seeds of the stages must not be consecutive.
+            learner = forest_learner(params, size, training.encoder.max_bins, seeds.getrandbits(31))
+            forest = learner.fit(rows.selectExpr("features", *newton_step))
             trees.add(forest, rate)
             done = len(trees) == n_trees
             # The loss is looked at only when patience could have run out.

@@ -56,7 +56,11 @@ def class_weight(scheme: str, label: str, positives: str, negatives: str) -> str
 
 def class_counts(dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str]) -> DataFrame:
     """n_rows, positives and negatives of each of ``periods`` that has rows."""
-    counts = {"n_rows": "count(*)", "positives": f"count_if({roles.label} = 1)", "negatives": f"count_if({roles.label} = 0)"}
+    counts = {
+        "n_rows": "count(*)",
+        "positives": f"count_if({roles.label} = 1)",
+        "negatives": f"count_if({roles.label} = 0)",
+    }
     return roles.rows_of(dataset, periods).groupBy(quoted(roles.period)).agg(*named(counts))
 
 
@@ -74,11 +78,10 @@ def fold_table(dataset: DataFrame, roles: ColumnRoles, folds: Sequence[Fold]) ->
         [(fold.number, ",".join(fold.train_periods), fold.validation_period) for fold in folds],
         "fold int, train_periods string, validation_period string",
     )
-    sizes = [
-        column
-        for side in SIDES
-        for column in (f"{side}_rows", f"{side}_positives", f"try_divide({side}_positives, {side}_rows) AS {side}_positive_rate")
-    ]
+    sizes = []
+    for side in SIDES:
+        rate = f"try_divide({side}_positives, {side}_rows) AS {side}_positive_rate"
+        sizes += [f"{side}_rows", f"{side}_positives", rate]
     viable = [f"{side}_positives > 0 AND {side}_negatives > 0 AS viable_two_class_{side}" for side in SIDES]
     return described.join(totals, "fold", "left").fillna(0).selectExpr(*described.columns, *sizes, *viable)
 

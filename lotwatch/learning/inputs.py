@@ -16,6 +16,7 @@ from lotwatch.functions.sql import named, quoted
 from lotwatch.functions.text import category_level
 from lotwatch.learning.folds import Fold, class_weight, with_folds
 from lotwatch.learning.roles import ColumnRoles
+from lotwatch.learning.settings import RunSettings
 from lotwatch.operators.categories import category_text, value_counts
 from lotwatch.operators.metrics import LABEL
 from lotwatch.operators.ordered import with_row_number
@@ -24,8 +25,6 @@ from lotwatch.sources.workspace import checkpointed
 INPUTS = "_inputs"
 # Spark's learners take no NaN. Below every real value, a missing one can be split off by a tree.
 MISSING_NUMBER = -1e300
-# Trees see a number in this many ranges, and a category in at most as many levels.
-MAX_BINS = 32
 MIN_LEVEL_ROWS = 20
 _MAX_PARTITION_ROWS = 1_000_000
 
@@ -58,23 +57,24 @@ def fold_levels(dataset: DataFrame, roles: ColumnRoles, folds: Sequence[Fold]) -
 class FeatureEncoder:
     """Turns a row into one number per feature.
 
-    A category becomes its place in ``levels``, from 1. Levels that were too rare in training to learn
-    anything about share the code 0 with those never seen.
+    A category becomes its place in ``levels``, from 1. Those are the most frequent in training, as many as
+    fit into a tree's ``max_bins``. Rarer levels share the code 0 with those never seen.
     """
 
     features: Sequence[str]
     levels: Mapping[str, Sequence[str]]
+    max_bins: int = RunSettings.max_bins
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: ColumnRoles) -> FeatureEncoder:
+    def fit(cls, rows: DataFrame, roles: ColumnRoles, max_bins: int) -> FeatureEncoder:
         levels = {name: [] for name in roles.categorical}
         if levels:
             counts = value_counts(rows, roles.categorical, missing_as_level=True).where(f"n_rows >= {MIN_LEVEL_ROWS}")
             place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "value"))
-            common = counts.select("column_name", place.alias("place"), "value").where(f"place < {MAX_BINS}")
+            common = counts.select("column_name", place.alias("place"), "value").where(f"place < {max_bins}")
             for name, _, level in sorted(common.collect()):
                 levels[name].append(level)
-        return cls(roles.features, levels)
+        return cls(roles.features, levels, max_bins)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the array ``INPUTS``. Rows that lack a feature column are refused."""
@@ -112,7 +112,7 @@ class TrainingSet:
 
 
 def training_set(
-    dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], imbalance: str, concurrent_fits: int = 1
+    dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], settings: RunSettings, concurrent_fits: int = 1
 ) -> TrainingSet:
     """Encode and weigh the labelled rows of ``periods``. No other row has any influence.
 
@@ -122,12 +122,12 @@ def training_set(
     n_rows, positives = rows.selectExpr("count(*)", f"sum({roles.label})").first()
     if not n_rows:
         raise Refused(f"There are no labelled rows to train on in the periods {list(periods)}")
-    encoder = FeatureEncoder.fit(rows, roles)
+    encoder = FeatureEncoder.fit(rows, roles, settings.max_bins)
     # More partitions share the rows, but each sends its own statistics for every tree node. The two costs
     # balance at about the square root of the rows, and sooner when other fits keep the cores busy.
-    worthwhile = min(math.isqrt(n_rows // (250 * concurrent_fits)), rows.sparkSession.sparkContext.defaultParallelism)
+    worthwhile = min(math.isqrt(n_rows // (600 * concurrent_fits)), rows.sparkSession.sparkContext.defaultParallelism)
     partitions = max(worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    weight = class_weight(imbalance, LABEL, f"{positives}L", f"{n_rows - positives}L")
+    weight = class_weight(settings.imbalance, LABEL, f"{positives}L", f"{n_rows - positives}L")
     encoded = (
         encoder.encode(rows)
         .select(INPUTS, *named({LABEL: roles.label, "_id": quoted(roles.row_id)}))
@@ -135,5 +135,5 @@ def training_set(
         .sortWithinPartitions("_id")
         .select(INPUTS, LABEL, *named({"weight": weight}))
     )
-    balanced = imbalance != "none" and 0 < positives < n_rows
+    balanced = settings.imbalance != "none" and 0 < positives < n_rows
     return TrainingSet(encoder, checkpointed(encoded), n_rows, 0.5 if balanced else positives / n_rows)

@@ -78,5 +78,8 @@ def fit_linear(training: TrainingSet, params: Mapping[str, float]) -> LinearSum:
     coefficients, terms = iter(fitted.coefficients.toArray().tolist()), []
     for name in values:
         own = [next(coefficients) for _ in design(name)]
-        terms.append({"levels": own} if name in encoder.levels else {"slope": own[0], "centre": centres[name], "missing": own[1]})
+        if name in encoder.levels:
+            terms.append({"levels": own})
+        else:
+            terms.append({"slope": own[0], "centre": centres[name], "missing": own[1]})
     return LinearSum(max(-_MAX_INTERCEPT, min(_MAX_INTERCEPT, fitted.intercept)), terms)

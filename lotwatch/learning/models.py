@@ -21,11 +21,17 @@ DEFAULT_PARAMS = {
         "learning_rate": 0.05,
         "max_depth": 6,
         "row_fraction": 0.8,
-        "feature_fraction": 0.6,
+        "feature_fraction": 0.33,
         "min_leaf_rows": 20,
         "damping": 0.05,
     },
-    "random_forest": {"n_trees": 200, "max_depth": 8, "row_fraction": 1.0, "feature_fraction": 0.33, "min_leaf_rows": 10},
+    "random_forest": {
+        "n_trees": 200,
+        "max_depth": 8,
+        "row_fraction": 1.0,
+        "feature_fraction": 0.33,
+        "min_leaf_rows": 10,
+    },
     "logistic_regression": {"penalty": 0.01, "l1_share": 0.0, "max_iterations": 100},
 }
 
@@ -51,12 +57,18 @@ class Model:
         return self.encoder.encode(rows).withColumn(SCORE, self.probability()).drop(INPUTS)
 
     def to_json(self) -> dict:
-        return {"family": self.family, "params": self.params, "encoder": vars(self.encoder), "predictor": vars(self.predictor)}
+        return {
+            "family": self.family,
+            "params": self.params,
+            "encoder": vars(self.encoder),
+            "predictor": vars(self.predictor),
+        }
 
     @classmethod
     def from_json(cls, saved: Mapping) -> Model:
         predictor = LinearSum if saved["family"] == "logistic_regression" else TreeSum
-        return cls(saved["family"], saved["params"], FeatureEncoder(**saved["encoder"]), predictor(**saved["predictor"]))
+        encoder = FeatureEncoder(**saved["encoder"])
+        return cls(saved["family"], saved["params"], encoder, predictor(**saved["predictor"]))
 
 
 def resolve_params(family: str, given: Mapping[str, float]) -> dict[str, float]:
@@ -65,7 +77,8 @@ def resolve_params(family: str, given: Mapping[str, float]) -> dict[str, float]:
     if unknown := sorted(set(given) - set(defaults)):
         raise Refused(f"{family} has no parameters {unknown}; it has {list(defaults)}")
     params = {name: type(default)(given.get(name, default)) for name, default in defaults.items()}
-    if unusable := [name for name, value in params.items() if value < 0 or (value == 0 and name not in ("penalty", "l1_share"))]:
+    may_be_zero = ("penalty", "l1_share")
+    if unusable := [name for name, value in params.items() if value < 0 or (value == 0 and name not in may_be_zero)]:
         raise Refused(f"The parameters {unusable} must be positive")
     return params
 
@@ -80,8 +93,9 @@ def fit_model(
     elif family == "random_forest":
         # On labels of 0 and 1, variance is Gini impurity and a leaf's mean is its share of positives.
         rows = training.rows.select(training.encoder.vector(), F.col(LABEL).alias("label"), "weight")
+        forest = forest_learner(params, params["n_trees"], training.encoder.max_bins, seed).fit(rows)
         predictor = TreeSum()
-        predictor.add(forest_learner(params, params["n_trees"], seed).fit(rows), 1 / params["n_trees"])
+        predictor.add(forest, 1 / params["n_trees"])
     else:
         predictor = fit_linear(training, params)
     return Model(family, params, training.encoder, predictor, tuple(losses))

@@ -70,5 +70,12 @@ def resolve_roles(schema: StructType, settings: RunSettings) -> ColumnRoles:
         raise Refused(f"These features are not numbers; declare them categorical or exclude them: {unreadable}")
     unused = tuple(name for name in names if name not in {*features, *metadata, settings.target_column})
     return ColumnRoles(
-        settings.row_id_column, settings.period_column, settings.target_column, metadata, features, categorical, numeric, unused
+        row_id=settings.row_id_column,
+        period=settings.period_column,
+        target=settings.target_column,
+        metadata=metadata,
+        features=features,
+        categorical=categorical,
+        numeric=numeric,
+        unused=unused,
     )

@@ -48,6 +48,7 @@ class RunSettings:
     model: str | None = _setting(None, "the classifier family", (None, *MODELS))
     fixed_params: Mapping[str, float] = field(default_factory=dict, metadata={"help": "model parameters, as JSON"})
     imbalance: str = _setting("balanced", "how the classes are weighted", CLASS_WEIGHTS)
+    max_bins: int = _setting(32, "how many ranges of a number or levels of a category a tree tells apart", least=2)
     early_stopping_rounds: int = _setting(50, "trees without a better validation loss before a fold stops", least=1)
     random_seed: int = _setting(42, "seeds learning, search and sampling", least=0)
     parallel_fits: int = _setting(8, "how many models learn at the same time", least=1)

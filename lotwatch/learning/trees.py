@@ -6,9 +6,10 @@ read out of the fitted forests into flat lists, which also makes a saved model p
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,8 @@ class TreeSum:
 
     def first(self, n_trees: int) -> "TreeSum":
         end = self.roots[n_trees] if n_trees < len(self) else None
-        return TreeSum(self.offset, self.depth, self.roots[:n_trees], self.left[:end], self.split[:end], self.value[:end])
+        nodes = (self.left[:end], self.split[:end], self.value[:end])
+        return TreeSum(self.offset, self.depth, self.roots[:n_trees], *nodes)
 
     def output(self) -> Column:
         """The sum for the row's ``INPUTS``."""
@@ -132,36 +134,47 @@ class _Walk:
     """Sends rows down all trees at once. Each distinct split is decided once per row, then looked up."""
 
     def __init__(self, trees: TreeSum):
-        splits = [split and (split[0], tuple(split[1]) if isinstance(split[1], list) else split[1]) for split in trees.split]
-        distinct = sorted(set(splits) - {None})
-        numbers = {split: number for number, split in enumerate([None, *distinct])}
-        self.decision = np.array([numbers[split] for split in splits])
-        self.slot = np.array([split[0] if split else 0 for split in splits])
         self.roots, self.left, self.depth = np.array(trees.roots), np.array(trees.left), trees.depth
-        self.tests = []
-        for slot, group in groupby(distinct, key=lambda split: split[0]):
-            tests = [test for _, test in group]
-            if isinstance(tests[0], tuple):
+        self.slot = np.array([split[0] if split else 0 for split in trees.split])
+        nodes_by_split = defaultdict(lambda: defaultdict(list))
+        for node, split in enumerate(trees.split):
+            if split:
+                slot, test = split
+                nodes_by_split[slot][frozenset(test) if isinstance(test, list) else test].append(node)
+
+        # Decision 0 never turns right, which keeps a row in its leaf.
+        self.decision, numbers = np.zeros(len(self.left), int), count(1)
+        self.tests = {}
+        for slot, nodes_by_test in nodes_by_split.items():
+            for nodes in nodes_by_test.values():
+                self.decision[nodes] = next(numbers)
+            tests = list(nodes_by_test)
+            if isinstance(tests[0], frozenset):
+                # A table of code by split, whose last row stands for all higher codes.
                 tests = [[code not in codes for codes in tests] for code in range(max(map(max, tests)) + 2)]
-            self.tests.append((slot, np.array(tests)))
+            self.tests[slot] = np.array(tests)
 
     def __call__(self, inputs: pa.Array) -> Iterator[tuple[slice, list[np.ndarray]]]:
         """For each chunk of rows: its slice, and per level the node of every row in every tree."""
-        values = inputs.flatten().to_numpy().reshape(len(inputs), -1 if len(inputs) else 0)
         step = max(1, _CHUNK_CELLS // len(self.roots))
-        for start in range(0, len(values), step):
-            chunk = values[start : start + step]
-            turns = [np.zeros((len(chunk), 1), bool)]
-            for slot, tests in self.tests:
-                is_number = tests.ndim == 1
-                turns.append(chunk[:, [slot]] > tests if is_number else tests.take(chunk[:, slot].astype(int), 0, mode="clip"))
-            turns_right = np.concatenate(turns, axis=1)
-            first_cell = np.arange(len(chunk))[:, None] * turns_right.shape[1]
+        for start in range(0, len(inputs), step):
+            chunk = inputs[start : start + step]
+            turns = self._turns_right(chunk.flatten().to_numpy().reshape(len(chunk), -1))
+            first_cell = np.arange(len(chunk))[:, None] * turns.shape[1]
             path = [np.tile(self.roots, (len(chunk), 1))]
             for _ in range(self.depth):
-                path.append(self.left.take(path[-1]) + turns_right.take(first_cell + self.decision.take(path[-1])))
+                path.append(self.left.take(path[-1]) + turns.take(first_cell + self.decision.take(path[-1])))
             yield slice(start, start + step), path
 
+    def _turns_right(self, values: np.ndarray) -> np.ndarray:
+        turns = [np.zeros((len(values), 1), bool)]
+        for slot, tests in self.tests.items():
+            if tests.ndim == 1:
+                turns.append(values[:, [slot]] > tests)
+            else:
+                turns.append(tests.take(values[:, slot].astype(int), axis=0, mode="clip"))
+        return np.concatenate(turns, axis=1)
+
 
 def _summed(rows: DataFrame, size: int, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """The sum over all batches of a vector whose ``size`` depends on the model only."""

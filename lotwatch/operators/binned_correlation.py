@@ -77,9 +77,9 @@ def _binned(batches: Iterable[pa.RecordBatch], cuts: list[np.ndarray]) -> Iterat
     chunk = max(1, _CHUNK_CELLS // len(cuts) ** 2)
     for batch in batches:
         values = batch["cells"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(cuts))
-        bins = np.column_stack(
-            [cut.searchsorted(column, "left") + cut.searchsorted(column, "right") for cut, column in zip(cuts, values.T)]
-        )
+        bins = np.empty(values.shape, np.int64)
+        for slot, cut in enumerate(cuts):
+            bins[:, slot] = cut.searchsorted(values[:, slot], "left") + cut.searchsorted(values[:, slot], "right")
         for start in range(0, len(values), chunk):
             yield bins[start : start + chunk], ~np.isnan(values[start : start + chunk])
 

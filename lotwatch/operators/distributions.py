@@ -68,7 +68,13 @@ def describe(frame: DataFrame, columns: Sequence[str], percentiles: Mapping[str,
     figures = ranges.groupBy("slot").agg(*named(moments)).join(_percentiles(bucketed, ranges, percentiles), "slot")
     features = literal_frame(frame.sparkSession, enumerate(columns), "slot int, feature string")
     return features.join(figures, "slot", "left").selectExpr(
-        "feature", "coalesce(n_values, 0) AS n_values", "mean_value", "std_value", "min_value", *percentiles, "max_value"
+        "feature",
+        "coalesce(n_values, 0) AS n_values",
+        "mean_value",
+        "std_value",
+        "min_value",
+        *percentiles,
+        "max_value",
     )
 
 

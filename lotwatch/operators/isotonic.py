@@ -9,7 +9,7 @@ and usually about n^(1/3).
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,33 +18,37 @@ from lotwatch.operators.metrics import SCORE, score_counts
 from lotwatch.operators.ordered import BUCKET, cut_points, interval_join, with_bucket
 
 # A map is a row of pieces. Each is flat from `lower` to `flat_until`, then rises to the next one at `upper`.
-PIECE_COLUMNS = ("lower", "upper", "flat_until", "level", "next_level")
+PIECE_COLUMNS = ("lower", "flat_until", "upper", "level", "next_level")
 
 
-def fit_isotonic(scores: DataFrame, by: Sequence[str], fan_in: int = 512) -> DataFrame:
+def fit_isotonic(scores: DataFrame, by: Sequence[str], fan_in: int = 1024) -> DataFrame:
     """The pieces of each group's least-squares monotone map. Groups that lack a class get none."""
     cuts = cut_points(scores, SCORE)
     points = score_counts(scores, by).selectExpr("* EXCEPT (score)", "score AS lower", "score AS flat_until")
     blocks = with_bucket(points, "lower", cuts)
     ranges = len(cuts) + 1
     while ranges > 1:
-        pooled = blocks.groupBy(*by, BUCKET).applyInPandas(_pool_violators, blocks.schema)
+        pooled = blocks.groupBy(*by, BUCKET).applyInArrow(_pool_violators, ddl(dict(blocks.dtypes)))
         blocks = pooled.withColumn(BUCKET, F.expr(f"int({BUCKET} DIV {fan_in})"))
         ranges = -(-ranges // fan_in)
     columns = {**dict(blocks.select(*by).dtypes), **dict.fromkeys(PIECE_COLUMNS, "double")}
-    return blocks.groupBy(*by).applyInPandas(_as_pieces, ddl(columns))
+    return blocks.groupBy(*by).applyInArrow(_as_pieces, ddl(columns))
 
 
 def apply_isotonic(rows: DataFrame, pieces: DataFrame, by: Sequence[str], score: str, name: str) -> DataFrame:
     """Add the image of ``score`` as ``name``. Scores on one flat stretch get exactly the same image."""
     rise = f"(next_level - level) * (({quoted(score)} - flat_until) / (upper - flat_until))"
-    image = f"if({quoted(score)} <= flat_until, level, least(level + {rise}, next_level))"
-    return interval_join(rows, pieces, by, score).selectExpr(*map(quoted, rows.columns), f"{image} AS {quoted(name)}")
+    image = f"if({quoted(score)} <= flat_until, level, least(level + {rise}, next_level)) AS {quoted(name)}"
+    return interval_join(rows, pieces, by, score).selectExpr(*map(quoted, rows.columns), image)
 
 
-def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
+def _with_columns(table: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)
+
+
+def _pool_violators(blocks: pa.Table) -> pa.Table:
     """Merge neighbouring blocks until their shares of positives strictly rise."""
-    blocks = blocks.sort_values("lower")
+    blocks = blocks.sort_by("lower")
     pos, neg = blocks["pos"].to_numpy(), blocks["neg"].to_numpy()
     first = np.arange(len(blocks))
     while True:
@@ -53,17 +57,18 @@ def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
             break
         pos, neg, first = np.add.reduceat(pos, starts), np.add.reduceat(neg, starts), first[starts]
     last = np.append(first[1:], len(blocks)) - 1
-    return blocks.iloc[first].assign(pos=pos, neg=neg, flat_until=blocks["flat_until"].to_numpy()[last])
+    return _with_columns(blocks.take(first), pos=pos, neg=neg, flat_until=blocks["flat_until"].to_numpy()[last])
 
 
-def _as_pieces(blocks: pd.DataFrame) -> pd.DataFrame:
+def _as_pieces(blocks: pa.Table) -> pa.Table:
     blocks = _pool_violators(blocks)
-    level = (blocks["pos"] / (blocks["pos"] + blocks["neg"])).to_numpy()
-    borders = blocks["lower"].to_numpy()[1:]
-    pieces = blocks.drop(columns=["pos", "neg", BUCKET]).assign(
+    pos, neg = blocks["pos"].to_numpy(), blocks["neg"].to_numpy()
+    level, borders = pos / (pos + neg), blocks["lower"].to_numpy()[1:]
+    pieces = _with_columns(
+        blocks.drop_columns(["pos", "neg", BUCKET]),
         lower=np.append(-np.inf, borders),
         upper=np.append(borders, np.inf),
         level=level,
         next_level=np.append(level[1:], level[-1]),
     )
-    return pieces if blocks["pos"].any() and blocks["neg"].any() else pieces.iloc[:0]
+    return pieces if pos.any() and neg.any() else pieces.slice(0, 0)

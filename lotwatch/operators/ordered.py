@@ -90,7 +90,7 @@ def with_row_number(frame: DataFrame, by: Sequence[str], order: Sequence[Column
         .withColumn("_before", F.sum("_rows").over(earlier))
     )
     number = f"coalesce(_before, 0) + _serial - _first + 1 AS {quoted(name)}"
-    return ranged.join(offsets, keys).selectExpr(*map(quoted, frame.columns), number)
+    return lookup_join(ranged, offsets, keys).selectExpr(*map(quoted, frame.columns), number)
 
 
 def interval_join(rows: DataFrame, intervals: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -66,7 +66,10 @@ def approx_recall_threshold(
     """
     share = max(1 - goal - overshoot / 2, 0.0)
     accuracy = max(_SKETCH_ACCURACY, round(4 / overshoot))
-    sketched = {"positives": f"sum({LABEL})", "threshold": f"percentile_approx({_POSITIVE_SCORE}, {share}D, {accuracy})"}
+    sketched = {
+        "positives": f"sum({LABEL})",
+        "threshold": f"percentile_approx({_POSITIVE_SCORE}, {share}D, {accuracy})",
+    }
     latest = (
         scores.groupBy(*by, period)
         .agg(*named(sketched))

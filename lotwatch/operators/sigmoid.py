@@ -8,7 +8,7 @@ about nine digits. Spark reduces each group to such cells, and Newton's method r
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ def fit_sigmoid(scores: DataFrame, by: Sequence[str], cells: int = 16_384) -> Da
     schema = ddl({**dict(scores.select(*by).dtypes), "slope": "double", "intercept": "double"})
     while True:
         summaries = scores.groupBy(*by, *named({"_cell": f"floor({SCORE} * {cells})"})).agg(*named(_CELL_SUMMARY))
-        curves = checkpointed(summaries.drop("_cell").groupBy(*by).applyInPandas(_fit_curve, schema))
+        curves = checkpointed(summaries.drop("_cell").groupBy(*by).applyInArrow(_fit_curve, schema))
         steepest = curves.agg(F.max(F.abs("slope"))).first()[0] or 0.0
         if steepest <= cells * _MAX_CELL_RISE:
             return curves
@@ -47,13 +47,16 @@ def apply_sigmoid(rows: DataFrame, curves: DataFrame, by: Sequence[str], score:
     return lookup_join(rows, curves, by).selectExpr(*map(quoted, rows.columns), f"{image} AS {quoted(name)}")
 
 
-def _fit_curve(cells: pd.DataFrame) -> pd.DataFrame:
-    cells = cells.sort_values("mean")
-    group = cells.drop(columns=list(_CELL_SUMMARY)).iloc[:1]
-    positives, total = cells["positives"].sum(), cells["n"].sum()
-    if not 0 < positives < total:
-        return group.assign(slope=0.0, intercept=0.0).iloc[:0]
+def _fit_curve(summaries: pa.Table) -> pa.Table:
+    summaries = summaries.sort_by("mean")
+    cells = {name: summaries[name].to_numpy() for name in _CELL_SUMMARY}
+    curves = np.array([_newton(cells)] if 0 < cells["positives"].sum() < cells["n"].sum() else []).reshape(-1, 2)
+    group = {name: summaries[name][: len(curves)] for name in summaries.column_names if name not in cells}
+    return pa.table({**group, "slope": curves[:, 0], "intercept": curves[:, 1]})
+
 
+def _newton(cells: dict[str, np.ndarray]) -> np.ndarray:
+    positives, total = cells["positives"].sum(), cells["n"].sum()
     # Two points of half the weight, one deviation either side of the mean, have the cell's moments.
     points = np.concatenate([cells["mean"] - cells["deviation"], cells["mean"] + cells["deviation"]])
     weights = np.tile(cells["n"] / 2, 2)
@@ -75,4 +78,4 @@ def _fit_curve(cells: pd.DataFrame) -> pd.DataFrame:
         curve -= step
         if np.abs(step).max() <= 1e-12 * (1 + np.abs(curve).max()):
             break
-    return group.assign(slope=curve[0], intercept=curve[1])
+    return curve

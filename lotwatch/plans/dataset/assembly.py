@@ -94,7 +94,10 @@ def with_features(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEF
     has a key of its own and goes first, while the rows are narrow; both histories and the maps then share
     one partitioning by lot, and the ocean tables are broadcast.
     """
-    histories = [climate.climate_history(sources.lot_climate, rules), plague.plague_history(sources.field_samples, rules)]
+    histories = [
+        climate.climate_history(sources.lot_climate, rules),
+        plague.plague_history(sources.field_samples, rules),
+    ]
     described = with_history(harvest.with_harvest(seasons, sources.harvest_records), histories, LOT, YEAR)
     described = shapes.with_shape(described, sources.lot_shapes)
     return enso.with_enso(described, sources.enso_forecasts, sources.enso_indices).drop(enso.HAS_ALL_WINDOWS)

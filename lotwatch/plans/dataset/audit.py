@@ -85,7 +85,8 @@ def audit_rows(sources: Sources, rules: SeasonRules = ALL_YEARS) -> DataFrame:
     )
     maps = lot_maps(sources.lot_shapes).groupBy(LOT).agg(*named({"mapped_years": "collect_set(shape_year)"}))
 
-    covered = salted_join(seasons, harvests, [HARVEST_KEY], [LOT], "left").join(climate, LOT, "left").join(maps, LOT, "left")
+    covered = salted_join(seasons, harvests, [HARVEST_KEY], spread=[LOT], how="left")
+    covered = covered.join(climate, LOT, "left").join(maps, LOT, "left")
     context = {f"enso_{index}_january": f"enso_jan_{index}" for index in ("oni", "nino34", "soi", "mei")}
     context["climate_zafra_for_target"] = _season_label(YEAR, "_")
     return enso.with_enso(covered, sources.enso_forecasts, sources.enso_indices).select(

@@ -1,6 +1,7 @@
 -- uses: labelled_dataset
 WITH marks AS (
-    SELECT COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan') FROM labelled_dataset
+    SELECT COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan')
+    FROM labelled_dataset
 ), counts AS (
     SELECT column_name, count(*) FILTER (missing) AS n_missing, mean(missing::INT) AS missing_rate
     FROM marks UNPIVOT (missing FOR column_name IN (COLUMNS(*)))

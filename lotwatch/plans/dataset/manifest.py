@@ -83,7 +83,8 @@ def manifest(figures: DataFrame, version: str, rules: SeasonRules = DEFAULT_RULE
         "created_at_utc": utc_now(),
         **sections,
         "recipe_sha256": {
-            module.__name__: hashlib.sha256(inspect.getsource(module).encode()).hexdigest() for module in _RECIPE_MODULES
+            module.__name__: hashlib.sha256(inspect.getsource(module).encode()).hexdigest()
+            for module in _RECIPE_MODULES
         },
         "target": {
             "one_row_per": GRAIN,

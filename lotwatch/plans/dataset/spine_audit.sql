@@ -6,7 +6,8 @@ WITH seasons AS (
         FROM dated_visits GROUP BY 1, 2
     )
 ), january AS (
-    SELECT year, max(COLUMNS('^(oni|nino34|soi|mei)$')) AS 'enso_\0_january' FROM enso_indices WHERE month = 1 GROUP BY 1
+    SELECT year, max(COLUMNS('^(oni|nino34|soi|mei)$')) AS 'enso_\0_january'
+    FROM enso_indices WHERE month = 1 GROUP BY 1
 ), outlook AS (
     SELECT forecast_year, list(target_season) AS windows FROM enso_forecasts GROUP BY 1
 ), weather AS (
@@ -23,7 +24,8 @@ SELECT seasons.*, january.* EXCLUDE (year),
        (year(since) < target_rainy_year) IS TRUE AS has_prior_rainy_climate_history,
        list_contains(weather.labels, climate_zafra_for_target) IS TRUE AS has_target_year_rainy_climate,
        lote IS NOT NULL AS has_any_productividad,
-       list_contains(harvests.labels, replace(climate_zafra_for_target, '_', '-')) IS TRUE AS has_same_label_productividad,
+       list_contains(harvests.labels, replace(climate_zafra_for_target, '_', '-')) IS TRUE
+           AS has_same_label_productividad,
        mapped_lot IS NOT NULL AS has_any_spatial,
        list_contains(maps.years, target_rainy_year) IS TRUE AS has_same_year_spatial
 FROM seasons

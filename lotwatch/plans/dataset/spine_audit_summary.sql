@@ -15,7 +15,8 @@ UNION ALL
 SELECT 'target_status', target_status, count(*), NULL FROM spine_audit GROUP BY 2
 UNION ALL
 SELECT 'review', reason, count(lot_key), NULL
-FROM (VALUES ('mixed_zafra'), ('edge_month'), ('target_delta')) reasons(reason) LEFT JOIN spine_review_rows USING (reason)
+FROM (VALUES ('mixed_zafra'), ('edge_month'), ('target_delta')) reasons(reason)
+LEFT JOIN spine_review_rows USING (reason)
 GROUP BY 2
 UNION ALL
 SELECT 'join_coverage', flag, count(*) FILTER (covered), mean(covered::INT)

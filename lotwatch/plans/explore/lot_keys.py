@@ -56,7 +56,11 @@ def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mill_lot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations, distinct lots and distinct farms per mill."""
-    counts = {"n_rows": "count(*)", "distinct_lots": "count(DISTINCT lote)", "distinct_farms": "count(DISTINCT codigo_finca)"}
+    counts = {
+        "n_rows": "count(*)",
+        "distinct_lots": "count(DISTINCT lote)",
+        "distinct_farms": "count(DISTINCT codigo_finca)",
+    }
     return read_table(spark, data_dir, SAMPLES).groupBy("ingenio").agg(*named(counts))
 
 

@@ -1,6 +1,7 @@
 WITH cells(table_name, n_columns, date_column, day, key_column, written) AS (
     SELECT 'harvest_records', 12, 'cierre',
-           if(regexp_full_match(cierre, '\d{4}-\d\d-\d\d') AND cierre >= '0001', try_cast(cierre AS DATE), NULL), 'lote', lote
+           if(regexp_full_match(cierre, '\d{4}-\d\d-\d\d') AND cierre >= '0001', try_cast(cierre AS DATE), NULL),
+           'lote', lote
     FROM harvest_records
     UNION ALL SELECT 'vegetation_indices', 5, 'fecha', fecha, 'lote', lote FROM vegetation_indices
     UNION ALL SELECT 'radar_readings', 5, 'fecha', fecha, 'lote', lote FROM radar_readings

@@ -99,7 +99,8 @@ def explore_sources(
     profiles = union_all([no_profile, *(done[name] for name in tables if name in done)])
     reports.csv("profiles", profiles.coalesce(1))
     catalogue = {
-        name: {"bytes": table_bytes(spark, data_dir, name), "columns": dict(frame.dtypes)} for name, frame in frames.items()
+        name: {"bytes": table_bytes(spark, data_dir, name), "columns": dict(frame.dtypes)}
+        for name, frame in frames.items()
     }
     reports.json("catalogue", {"created_at_utc": utc_now(), "tables": catalogue, "problems": problems})
     return profiles

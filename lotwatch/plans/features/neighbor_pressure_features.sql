@@ -12,6 +12,7 @@ SELECT s.lot_key, s.target_rainy_year, p.lon IS NOT NULL AS has_place, count(k.c
 FROM season_spine s
 LEFT JOIN places p ON p.lot_key = s.lot_key AND p.y = s.target_rainy_year
 LEFT JOIN known k ON k.y = p.y AND k.lot_key <> p.lot_key AND 2 * 6371 * asin(least(1, sqrt(
-    sin(radians(k.lat - p.lat) / 2) ^ 2 + cos(radians(k.lat)) * cos(radians(p.lat)) * sin(radians(k.lon - p.lon) / 2) ^ 2
+    sin(radians(k.lat - p.lat) / 2) ^ 2
+        + cos(radians(k.lat)) * cos(radians(p.lat)) * sin(radians(k.lon - p.lon) / 2) ^ 2
 ))) <= 2
 GROUP BY 1, 2, 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,25 +22,33 @@ from lotwatch.sources.workspace import checkpointed
 _SQUARE_METRES_PER_HECTARE = 10_000
 
 
+def _lots_in_play(seasons: DataFrame, others: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """Lots matter as neighbours even in years without a lot-season; ``is_season`` marks those asked about."""
+    lot_years = union_all([seasons.selectExpr(*GRAIN, "true AS asked"), others])
+    return lot_years.groupBy(*GRAIN).agg(*named({"is_season": "count(asked) > 0", **aggregates}))
+
+
 def neighbor_pressure(seasons: DataFrame, outcomes: DataFrame, shapes: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """For each lot-season, the other lots within the radius whose outcome of the year before is known.
 
     Lots are placed at the centroids of their maps as of the season year.
     """
     last_year = outcomes.where("clean_target IS NOT NULL").selectExpr(LOT, f"{YEAR} + 1 AS {YEAR}", "clean_target")
-    roles = {"is_season": "count(is_season) > 0", "known": "count(clean_target)", "infested": "count_if(clean_target = 1)"}
-    members = union_all([seasons.selectExpr(*GRAIN, "true AS is_season"), last_year]).groupBy(*GRAIN).agg(*named(roles))
+    lots = _lots_in_play(seasons, last_year, {"known": "count(clean_target)", "infested": "count_if(clean_target = 1)"})
     placed = checkpointed(
-        with_map(members, shapes)
-        .selectExpr(*members.columns, "shape.centroid_lon AS lon", "shape.centroid_lat AS lat")
+        with_map(lots, shapes)
+        .selectExpr(*lots.columns, "shape.centroid_lon AS lon", "shape.centroid_lat AS lat")
         .selectExpr("*", "(abs(lon) <= 180 AND abs(lat) <= 90) IS TRUE AS has_place")
     )
     surrounded = totals_within(placed.where("has_place"), [YEAR], ["known", "infested"], radius_km, spread=[LOT])
-    counts = {"n_neighbors": "coalesce(known_within - known, 0)", "n_infested": "coalesce(infested_within - infested, 0)"}
+    without_itself = {
+        "n_neighbors": "coalesce(known_within - known, 0)",
+        "n_infested": "coalesce(infested_within - infested, 0)",
+    }
     return (
         union_all([surrounded, placed.where("NOT has_place")])
         .where("is_season")
-        .select(*GRAIN, "has_place", *named(counts))
+        .select(*GRAIN, "has_place", *named(without_itself))
         .selectExpr("*", "try_divide(n_infested, n_neighbors) AS infested_share")
     )
 
@@ -58,32 +68,29 @@ def buffer_overlap(
     not in degrees has ``has_outline`` false and null areas.
     """
     sources = outcomes.where("clean_target = 1").selectExpr(
-        LOT, f"explode(sequence({YEAR} + 1, {YEAR} + {lookback_years})) AS {YEAR}", "true AS is_source"
+        LOT, f"explode(sequence({YEAR} + 1, {YEAR} + {lookback_years})) AS {YEAR}", "clean_target"
     )
-    roles = {"is_season": "count(is_season) > 0", "is_source": "count(is_source) > 0"}
-    members = union_all([seasons.selectExpr(*GRAIN, "true AS is_season"), sources]).groupBy(*GRAIN).agg(*named(roles))
+    lots = _lots_in_play(seasons, sources, {"is_source": "count(clean_target) > 0"})
     # An outline serves several years but is traced once. Tracing costs far more than its bytes suggest, so
     # the partitions are not left to be coalesced.
     years_served = {f"{role}_years": f"collect_list(if(is_{role}, {YEAR}, NULL))" for role in ("season", "source")}
     outlines = checkpointed(
-        with_map(members, shapes, also=["geometry_wkt"])
+        with_map(lots, shapes, also=["geometry_wkt"])
         .repartition(shuffle_partitions(seasons.sparkSession), LOT)
         .groupBy(LOT, "shape.shape_year")
         .agg(*named({"wkt": "first(shape.geometry_wkt)", **years_served}))
     )
 
-    def stretches(years: str, margin_m: float) -> DataFrame:
-        traced = outlines.where(f"size({years}) > 0").withColumn("wkt", outline_stretches(F.col("wkt"), spacing_m, margin_m))
-        return traced.withColumnRenamed("wkt", "stretches")
+    def traced(years: str, margin_m: float) -> DataFrame:
+        stretches = outline_stretches(F.col("wkt"), spacing_m, margin_m).alias("stretches")
+        return outlines.where(f"size({years}) > 0").select(LOT, F.col(years).alias("years"), stretches)
 
-    def per_year(traced: DataFrame, years: str) -> DataFrame:
-        return traced.selectExpr(LOT, years, "inline(stretches)").selectExpr(
-            LOT, f"explode({years}) AS {YEAR}", "line", "start", "stop"
-        )
+    def per_year(traces: DataFrame) -> DataFrame:
+        stretches = traces.selectExpr(LOT, "years", "inline(stretches)")
+        return stretches.selectExpr("* EXCEPT (years)", f"explode(years) AS {YEAR}")
 
-    lots = per_year(checkpointed(stretches("season_years", 0.0)), "season_years")
-    buffers = per_year(stretches("source_years", buffer_m), "source_years")
-    lengths = covered_length(lots, buffers, line=[YEAR, "line"], owner=GRAIN)
+    areas, buffers = (checkpointed(traced(*part)) for part in [("season_years", 0.0), ("source_years", buffer_m)])
+    lengths = covered_length(per_year(areas), per_year(buffers), line=[YEAR, "line"], owner=GRAIN)
 
     # A lot that is a source itself lies wholly in its own buffer, so only a second cover is another lot's.
     overlap = f"if(array_contains(source_years, {YEAR}), covered_twice, covered)"

@@ -14,6 +14,7 @@ SELECT lot_key, target_rainy_year,
        if(raw = [], NULL, sign(n_obs_gt_050_raw))::INT AS target_plague_gt_050_raw,
        if(valid = [], NULL, sign(n_valid_obs_gt_050))::INT AS target_plague_gt_050_clean,
        CASE WHEN valid = [] THEN 'unknown_no_valid_nymph_observation' WHEN n_valid_obs_gt_050 > 0 THEN 'clean_positive'
-            WHEN suspects = 0 THEN 'clean_negative' ELSE 'clean_negative_with_suspicious_measurement' END AS target_status,
+            WHEN suspects = 0 THEN 'clean_negative'
+            ELSE 'clean_negative_with_suspicious_measurement' END AS target_status,
        valid <> [] AS target_trainable
 FROM readings

@@ -73,7 +73,8 @@ def load_deliveries(spark: SparkSession, source: str, target: str) -> DataFrame:
     outcome = load_lines(read_deliveries(spark, source, list(FIELD_SAMPLES)), table)
     publish_views(table.read())
 
-    expected = union_all([summarize_observations(before), outcome.selectExpr("n_loaded AS total_rows", "n_ml AS ml_rows")])
+    added = outcome.selectExpr("n_loaded AS total_rows", "n_ml AS ml_rows")
+    expected = union_all([summarize_observations(before), added])
     expected = expected.agg(*named({"total_rows": "sum(total_rows)", "ml_rows": "sum(ml_rows)"}))
     found = summarize_observations(table.read()).select(*expected.columns)
     expected, found = in_parallel(spark, [expected.first, found.first])

@@ -14,7 +14,8 @@ UNION ALL
 SELECT line_id, upload_id, column_name, 'unreadable', raw_value
 FROM fields
 WHERE raw_value <> '' AND CASE
-    WHEN column_name = 'record_id' THEN regexp_full_match(raw_value, '[[:xdigit:]]{8}-([[:xdigit:]]{4}-){3}[[:xdigit:]]{12}')
+    WHEN column_name = 'record_id'
+        THEN regexp_full_match(raw_value, '[[:xdigit:]]{8}-([[:xdigit:]]{4}-){3}[[:xdigit:]]{12}')
     WHEN column_name IN ('dedupe_fingerprint', 'observation_key') THEN length(raw_value) <= 64
     WHEN column_name IN ('source_row', 'ciclo_corte', 'no_muestreo', 'lote_candidato_repeticiones', 'qa_flag_count')
         THEN regexp_full_match(bare, '[+-]?\d+') AND try_cast(bare AS INT) IS NOT NULL

@@ -64,7 +64,9 @@ def shape_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @no_rows_if_refused(ddl(SLIM_SHAPES))
-def load_lot_shapes(spark: SparkSession, data_dir: str, target: str | None = None, output_dir: str | None = None) -> DataFrame:
+def load_lot_shapes(
+    spark: SparkSession, data_dir: str, target: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Load the data folder's map extract into the table at ``target``, report on it and return it."""
     reports = Reports(spark, "load-shapes", output_dir)
     table = VersionedTable(spark, target or reports.path("lot_shapes"))

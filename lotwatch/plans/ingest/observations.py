@@ -60,7 +60,12 @@ def observation_views(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = read_table(spark, data_dir, "field_samples")
     publish_views(samples)
     return samples.where(IS_USABLE).selectExpr(
-        "record_id", "environmental_lot_key", "fecha", "ninfas_tallo", "qa_status", f"{IS_FIT_FOR_LEARNING} AS in_ml_view"
+        "record_id",
+        "environmental_lot_key",
+        "fecha",
+        "ninfas_tallo",
+        "qa_status",
+        f"{IS_FIT_FOR_LEARNING} AS in_ml_view",
     )
 
 

@@ -1,10 +1,12 @@
 -- uses: field_violations
 WITH ids AS (
     SELECT line_id, upload_id, record_id
-    FROM sample_uploads ANTI JOIN (SELECT line_id FROM field_violations WHERE column_name = 'record_id') USING (line_id)
+    FROM sample_uploads
+    ANTI JOIN (SELECT line_id FROM field_violations WHERE column_name = 'record_id') USING (line_id)
 ), positions AS (
     SELECT line_id, upload_id, source_row, [source_file, source_sheet, try_cast(source_row AS INT)::VARCHAR] AS place
-    FROM sample_uploads ANTI JOIN (SELECT line_id FROM field_violations WHERE column_name LIKE 'source%') USING (line_id)
+    FROM sample_uploads
+    ANTI JOIN (SELECT line_id FROM field_violations WHERE column_name LIKE 'source%') USING (line_id)
 )
 SELECT * FROM field_violations
 UNION ALL

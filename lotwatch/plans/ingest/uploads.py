@@ -53,7 +53,8 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Type the lines once. Return the sound ones typed, and the others as delivered with their violations."""
     typed = type_lines(lines.selectExpr("*", "struct(*) AS delivered"), OBSERVATION_RULES, [*LINE, "delivered"])
     typed = checkpointed(typed.selectExpr("* EXCEPT (delivered)", f"if({IS_SOUND}, NULL, delivered) AS delivered"))
-    return typed.where(IS_SOUND).drop("delivered", VIOLATIONS), typed.where(f"NOT {IS_SOUND}").select("delivered.*", VIOLATIONS)
+    sound = typed.where(IS_SOUND).drop("delivered", VIOLATIONS)
+    return sound, typed.where(f"NOT {IS_SOUND}").select("delivered.*", VIOLATIONS)
 
 
 def upsert_lines(lines: DataFrame, table: VersionedTable, quarantine: VersionedTable) -> DataFrame:

@@ -61,7 +61,8 @@ def calibrate_log(spark: SparkSession, data_dir: str, method: str, output_dir: s
         calibration.save(spark, reports.folder)
         return calibration
 
-    calibration, _ = in_parallel(spark, [fit, partial(reports.csv, "refused_models", calibration_refusals(marked, MODEL))])
+    refusals = calibration_refusals(marked, MODEL)
+    calibration, _ = in_parallel(spark, [fit, partial(reports.csv, "refused_models", refusals)])
     return calibration.apply(read_scores(spark, data_dir)).select("score_id", *FOLD, RAW_SCORE, SCORE)
 
 
@@ -108,5 +109,6 @@ def postprocess_scores(
     }
     splits = rows.groupBy(*MODEL, "calibration", "threshold").agg(*named(split))
     reports = Reports(spark, "postprocess", output_dir)
-    in_parallel(spark, [partial(reports.csv, "alerts", rows), partial(splits.write.json, reports.path("period_split.json"))])
+    write_splits = partial(splits.write.json, reports.path("period_split.json"))
+    in_parallel(spark, [partial(reports.csv, "alerts", rows), write_splits])
     return rows

@@ -27,7 +27,9 @@ def run_tracking_log(
     )
     folds = folds.withColumnRenamed("model_name", RUN)
     numbered = folds.withColumn("fold", F.row_number().over(Window.partitionBy(RUN).orderBy(PERIOD)))
-    threshold = chosen.selectExpr(f"model_name AS {RUN}", "'selected_threshold' AS metric", "0 AS step", "threshold AS value")
+    threshold = chosen.selectExpr(
+        f"model_name AS {RUN}", "'selected_threshold' AS metric", "0 AS step", "threshold AS value"
+    )
     periods = folds.groupBy(RUN).agg(F.array_join(F.sort_array(F.collect_list(PERIOD)), ",").alias("periods"))
     settings = {"threshold_strategy": F.lit(rule.strategy), "minimum_recall": F.lit(str(rule.minimum_recall))}
     parameters = periods.withColumns(settings).unpivot(RUN, None, "name", "value")

@@ -1,6 +1,8 @@
 -- uses: walk_forward_rows
-SELECT fold, array_to_string(range(2019, 2019 + fold), ',') AS train_periods, (2019 + fold)::VARCHAR AS validation_period,
-       count(*) FILTER (role = 'train') AS train_rows, count(*) FILTER (role = 'train' AND target = 1) AS train_positives,
+SELECT fold, array_to_string(range(2019, 2019 + fold), ',') AS train_periods,
+       (2019 + fold)::VARCHAR AS validation_period,
+       count(*) FILTER (role = 'train') AS train_rows,
+       count(*) FILTER (role = 'train' AND target = 1) AS train_positives,
        train_positives / train_rows AS train_positive_rate,
        count(*) - train_rows AS validation_rows, sum(target)::BIGINT - train_positives AS validation_positives,
        validation_positives / validation_rows AS validation_positive_rate,

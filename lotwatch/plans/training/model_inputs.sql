@@ -8,5 +8,6 @@ FROM (
     SELECT record_id, zafra, target, coalesce(COLUMNS('^(ingenio|variedad|grupo_de_suelo)$'), '__MISSING__') AS '\0'
     FROM training_rows
 ) JOIN (
-    SELECT record_id, CASE WHEN isfinite(COLUMNS(* EXCLUDE record_id)) THEN COLUMNS(* EXCLUDE record_id) END FROM numbers
+    SELECT record_id, CASE WHEN isfinite(COLUMNS(* EXCLUDE record_id)) THEN COLUMNS(* EXCLUDE record_id) END
+    FROM numbers
 ) USING (record_id)

@@ -47,22 +47,22 @@ def class_balance(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
 
 def feature_missingness(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
     """The features, ranked by how often they are missing in the training periods."""
-    return _diagnostics(spark, data_dir, **changes).feature_missingness()
+    return _diagnostics(spark, data_dir, **changes).missingness()
 
 
 def feature_cardinality(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
     """Levels, rare levels and the dominant level's share of each categorical feature."""
-    return _diagnostics(spark, data_dir, **changes).feature_cardinality()
+    return _diagnostics(spark, data_dir, **changes).cardinality()
 
 
 def numeric_distributions(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
     """Count, moments and exact percentiles of each numeric feature."""
-    return _diagnostics(spark, data_dir, **changes).numeric_distributions()
+    return _diagnostics(spark, data_dir, **changes).distributions()
 
 
 def spearman_correlation(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
     """The exact rank correlation of every pair of numeric features."""
-    return _diagnostics(spark, data_dir, **changes).spearman_correlation()
+    return _diagnostics(spark, data_dir, **changes).correlations()
 
 
 def approx_feature_percentiles(spark: SparkSession, data_dir: str, **changes) -> DataFrame:

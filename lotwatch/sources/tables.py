@@ -7,11 +7,13 @@ the folder ``name``, as the loaders write it. Where both exist, the loaded table
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import ddl
+from lotwatch.session import in_parallel
 from lotwatch.sources import files
 from lotwatch.sources.schemas import TABLES
 from lotwatch.sources.versioned import VersionedTable, is_versioned
@@ -51,6 +53,7 @@ def require_tables(spark: SparkSession, data_dir: str, columns: Mapping[str, Ite
     """Refuse a folder that lacks a table or a column, which a declared schema would read as all null."""
     if absent := sorted(set(columns) - set(table_names(spark, data_dir))):
         raise Refused(f"{data_dir} lacks the tables {absent}")
-    for name, needed in columns.items():
-        if lacking := sorted(set(needed) - set(read_table(spark, data_dir, name, declared=False).columns)):
+    stored = in_parallel(spark, [partial(read_table, spark, data_dir, name, declared=False) for name in columns])
+    for (name, needed), table in zip(columns.items(), stored):
+        if lacking := sorted(set(needed) - set(table.columns)):
             raise Refused(f"Table {name} lacks the columns {lacking}")

@@ -40,7 +40,8 @@ def start_season_targets(
     batch_figures = {**VISIT_SUMMARY, **target_summary(rules)}
     figures = {name: batch_figures[name] for name in _STATUS}
     figures["first_exceedance"] = f"min(if({rules.is_high(VALID_READING)}, visit_date, NULL))"
-    status = season_visits(arriving_rows(spark, source, "field_samples", pace), rules).groupBy(*GRAIN).agg(*named(figures))
+    visits = season_visits(arriving_rows(spark, source, "field_samples", pace), rules)
+    status = visits.groupBy(*GRAIN).agg(*named(figures))
     return start_summary(status, GRAIN, target, pace)
 
 

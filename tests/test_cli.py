@@ -12,7 +12,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def run(command: str, **options) -> int:
-    return main([command, *(part for name, value in options.items() for part in (f"--{name.replace('_', '-')}", str(value)))])
+    return main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
 def test_from_a_delivery_to_scores(spark, tiny_dir, tmp_path):
@@ -30,7 +30,12 @@ def test_from_a_delivery_to_scores(spark, tiny_dir, tmp_path):
     dataset = tmp_path / "store" / "january_risk_v001"
     assert run("category-qa", dataset=dataset, output_dir=tmp_path / "qa", rare_rows=2) == 0
 
-    config = {"stage": "baseline", "model": "logistic_regression", "train_periods": "2018,2019,2020", "fixed_threshold": 0.3}
+    config = {
+        "stage": "baseline",
+        "model": "logistic_regression",
+        "train_periods": "2018,2019,2020",
+        "fixed_threshold": 0.3,
+    }
     (tmp_path / "run.json").write_text(json.dumps(config))
     overrides = {"model": "random_forest", "fixed_params": '{"n_trees": 5}', "calibration": "sigmoid"}
     assert run("train", config=tmp_path / "run.json", dataset=dataset, model_dir=tmp_path / "models", **overrides) == 0
@@ -38,15 +43,16 @@ def test_from_a_delivery_to_scores(spark, tiny_dir, tmp_path):
     description = json_at(bundle / "bundle.json")
     assert (description["model"], description["threshold"], len(description["features"])) == ("random_forest", 0.3, 63)
 
-    scores = tmp_path / "scores"
-    assert run("score", dataset=dataset, bundle=bundle, target=scores, periods=2025, period_column="target_rainy_year") == 0
+    scores, season = tmp_path / "scores", {"periods": 2025, "period_column": "target_rainy_year"}
+    assert run("score", dataset=dataset, bundle=bundle, target=scores, **season) == 0
     assert VersionedTable(spark, scores).read().count() > 0
 
 
 def test_diagnostics_of_a_csv_dataset(tmp_path):
     # A small dataset, made up for the test.
     rows = [(f"r{n}", 2019 + n % 3, ["07", "7", None][n % 3], n * 1.5, n % 2) for n in range(12)]
-    pd.DataFrame(rows, columns=["record_id", "zafra", "mill", "rain", "target"]).to_csv(tmp_path / "rows.csv", index=False)
+    columns = ["record_id", "zafra", "mill", "rain", "target"]
+    pd.DataFrame(rows, columns=columns).to_csv(tmp_path / "rows.csv", index=False)
     options = {"dataset": tmp_path / "rows.csv", "train_periods": "2019,2020,2021", "categorical_columns": "mill"}
     assert run("train", output_dir=tmp_path, **options) == 0
     assert csv_at(only(tmp_path.glob("diagnostics-*")) / "feature_cardinality.csv")["categories"].tolist() == [3]

@@ -99,7 +99,9 @@ def test_a_season_scored_in_january_has_the_features_that_it_is_later_trained_on
     }
     both = scored.keys() & trained.keys()
     assert len(both) > 50
-    assert_same_rows([scored[key] for key in both], [{name: trained[key][name] for name in scored[key]} for key in both])
+    assert_same_rows(
+        [scored[key] for key in both], [{name: trained[key][name] for name in scored[key]} for key in both]
+    )
     mapped = {row["lot_key"] for row in run_spec("ranked_maps", data_dir).to_pylist() if row["shape_year"] <= 2023}
     assert sorted(row["lot_key"] for row in scored.values()) == sorted(mapped)
 

@@ -63,7 +63,9 @@ def test_fractions_sort_exactly_where_doubles_tie(spark):
     big = 10**13
     fractions = [(big - 1, big), (big - 2, big - 1), (big, big + 1), (1, 3), (0, 5), (4, 4)]
     assert len({top / bottom for top, bottom in fractions}) < len(fractions)
-    keyed = literal_frame(spark, fractions, "a bigint, b bigint").selectExpr("*", f"{fraction_sort_key('a', 'b')} AS key")
+    keyed = literal_frame(spark, fractions, "a bigint, b bigint").selectExpr(
+        "*", f"{fraction_sort_key('a', 'b')} AS key"
+    )
     assert [row[:2] for row in keyed.orderBy("key").collect()] == sorted(fractions, key=lambda pair: Fraction(*pair))
 
 

@@ -56,7 +56,13 @@ def test_deliveries_load_whole_or_not_at_all(spark, tmp_path):
     farm = ' "La Ceiba",\nlote 2 '
     deliver(drop / "1 first.csv", line(1, finca_raw=farm, comentario="extra"), line(2, flag_duplicado_exacto="Y"))
     deliver(drop / "2.csv", line(3), line(4, fecha="2020-02-30"))
-    deliver(drop / "3.csv", line(3), line(4, fecha="2020-02-28"), order=lambda names: sorted(names)[::-1], encoding="utf-8-sig")
+    deliver(
+        drop / "3.csv",
+        line(3),
+        line(4, fecha="2020-02-28"),
+        order=lambda names: sorted(names)[::-1],
+        encoding="utf-8-sig",
+    )
     deliver(drop / "4.csv", line(5), line(6, record_id=record_id(1).upper()))
     deliver(drop / "5" / "a.csv", line(5))
     deliver(drop / "5" / "b.csv", line(7, ninfas_tallo=""))
@@ -106,7 +112,9 @@ def test_violations_name_the_field_and_keep_its_text(spark):
         line(4, record_id="none", source_sheet=None),
         line(4, record_id="none", source_sheet=None),
     )
-    found = {(row.line_id, row.column_name, row.rule, row.raw_value) for row in line_violations(lines, stored).collect()}
+    found = {
+        (row.line_id, row.column_name, row.rule, row.raw_value) for row in line_violations(lines, stored).collect()
+    }
     assert found == {
         (0, "qa_status", "missing", ""),
         (0, "area_ha", "unreadable", " "),
@@ -129,7 +137,10 @@ def test_upsert_takes_only_strictly_later_lines_and_can_be_repeated(spark, tmp_p
         line(3),
         line(4, fecha="yesterday"),
     )
-    assert sorted(upsert_lines(lines, table, quarantine).collect()) == [(record_id(2), "updated", 2), (record_id(3), "inserted", 3)]
+    assert sorted(upsert_lines(lines, table, quarantine).collect()) == [
+        (record_id(2), "updated", 2),
+        (record_id(3), "inserted", 3),
+    ]
     assert upsert_lines(lines, table, quarantine).isEmpty()
     assert sorted(table.read().select("source_row", "ninfas_tallo").collect()) == [(1, 0.7), (2, None), (3, 0.7)]
     assert quarantine.read().selectExpr("fecha", "violations.rule").collect() == [("yesterday", ["unreadable"])]
@@ -140,7 +151,9 @@ def test_a_faulty_map_extract_leaves_the_slim_table_alone(spark, tmp_path):
 
     def load(*lots):
         rows = [{"environmental_lot_key": lot} for lot in lots]
-        return replace_shapes(table_of(spark, "lot_shapes", rows, shape_year=2020, mill_name="", area_ha=float("nan")), table)
+        return replace_shapes(
+            table_of(spark, "lot_shapes", rows, shape_year=2020, mill_name="", area_ha=float("nan")), table
+        )
 
     assert load("a", "nan-nan", "nan-nan", None, "NAN-NAN").collect() == [(2, 2, 2020, 2020)]
     for faulty in (["b", "b"], [""]):
@@ -158,9 +171,13 @@ def database(spark):
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     connection = java.sql.DriverManager.getConnection(f"{url};create=true")
     statement = connection.createStatement()
-    statement.execute("CREATE TABLE radar (lote VARCHAR(9), fecha DATE, orbit VARCHAR(9), vv_db DECIMAL(5, 1), vh_db INT)")
+    statement.execute(
+        "CREATE TABLE radar (lote VARCHAR(9), fecha DATE, orbit VARCHAR(9), vv_db DECIMAL(5, 1), vh_db INT)"
+    )
     days = ["NULL", "NULL", *(f"'2020-01-{1 + number % 28:02d}'" for number in range(98))]
-    statement.execute("INSERT INTO radar VALUES " + ", ".join(f"('a', {day}, NULL, -7.5, {n})" for n, day in enumerate(days)))
+    statement.execute(
+        "INSERT INTO radar VALUES " + ", ".join(f"('a', {day}, NULL, -7.5, {n})" for n, day in enumerate(days))
+    )
     yield Database(url)
     connection.close()
 

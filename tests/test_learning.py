@@ -13,7 +13,7 @@ from lotwatch.learning.backtest import fit_fold, prepare_fold
 from lotwatch.learning.boosting import best_round, forest_learner, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
-from lotwatch.learning.inputs import INPUTS, MAX_BINS, MISSING_NUMBER, FeatureEncoder, clean_inputs, training_set
+from lotwatch.learning.inputs import INPUTS, MISSING_NUMBER, FeatureEncoder, clean_inputs, training_set
 from lotwatch.learning.models import DEFAULT_PARAMS, Model, fit_model, resolve_params
 from lotwatch.learning.roles import in_periods, resolve_roles
 from lotwatch.learning.settings import MODELS, RunSettings
@@ -26,7 +26,11 @@ from tests.brute_force import roc_auc
 BASE = {"train_periods": "2020, 2021", "categorical_columns": ["soil"], "forbidden_columns": ["cost"]}
 SETTINGS = RunSettings(stage="baseline", model="boosted_trees", early_stopping_rounds=10, **BASE)
 SCHEMA = "record_id string, zafra string, target int, soil string, rain double, cost double"
-SOUND_ROWS = [("a", "2020", 0, "clay", 1.0, 0.0), ("b", "2021", 1, None, math.inf, 9.0), ("c", "2030", None, "", 2.0, 0.0)]
+SOUND_ROWS = [
+    ("a", "2020", 0, "clay", 1.0, 0.0),
+    ("b", "2021", 1, None, math.inf, 9.0),
+    ("c", "2030", None, "", 2.0, 0.0),
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +51,7 @@ def roles(dataset):
 
 @pytest.fixture(scope="module")
 def prepared(dataset, roles):
-    return prepare_fold(dataset, roles, Fold(1, ("2020",), "2021"), "balanced")
+    return prepare_fold(dataset, roles, Fold(1, ("2020",), "2021"), SETTINGS)
 
 
 @pytest.mark.parametrize(
@@ -131,7 +135,7 @@ def test_folds_expand():
 @pytest.mark.parametrize("fold", [Fold(1, ("2019",), "2020"), Fold(1, ("2021",), "2022")])
 def test_a_fold_with_an_empty_side_is_refused(dataset, roles, fold):
     with pytest.raises(Refused, match="no labelled rows"):
-        prepare_fold(dataset, roles, fold, "balanced")
+        prepare_fold(dataset, roles, fold, SETTINGS)
 
 
 def test_inputs_have_a_missing_level_and_no_infinities(spark):
@@ -145,9 +149,11 @@ def test_inputs_have_a_missing_level_and_no_infinities(spark):
 
 
 def test_a_category_with_very_many_levels_can_be_learned_from(spark):
-    rows = spark.range(3000).selectExpr("id AS record_id", "2020 AS zafra", "string(id % 100) AS soil", "id % 2 AS target")
-    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], "none")
-    assert len(training.encoder.levels["soil"]) == MAX_BINS - 1 and training.rows.count() == 3000
+    rows = spark.range(3000).selectExpr(
+        "id AS record_id", "2020 AS zafra", "string(id % 100) AS soil", "id % 2 AS target"
+    )
+    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
+    assert len(training.encoder.levels["soil"]) == SETTINGS.max_bins - 1 and training.rows.count() == 3000
     assert fit_model("boosted_trees", training, {"n_trees": 5}, 0).score(rows).where(f"{SCORE} > 0.5").count() > 0
 
 
@@ -159,9 +165,10 @@ def test_balanced_weights_split_evenly_between_the_classes(prepared):
 def test_trees_read_out_of_a_forest_predict_what_the_forest_does(prepared):
     vector = prepared.training.encoder.vector()
     labelled = prepared.training.rows.select("*", vector).withColumnRenamed(LABEL, "label")
-    forest, trees = forest_learner(DEFAULT_PARAMS["random_forest"], 12, seed=1).fit(labelled), TreeSum()
+    forest, trees = forest_learner(DEFAULT_PARAMS["random_forest"], 12, max_bins=32, seed=1).fit(labelled), TreeSum()
     trees.add(forest, 1 / 12)
-    both = forest.transform(prepared.validation.select(vector, trees.output().alias("ours"))).drop("features").toPandas()
+    held_out = prepared.validation.select(vector, trees.output().alias("ours"))
+    both = forest.transform(held_out).drop("features").toPandas()
     assert len(trees) == 12 and any(split and isinstance(split[1], list) for split in trees.split)
     assert both["ours"].to_numpy() == approx(both["prediction"].to_numpy(), abs=1e-12)
 
@@ -186,7 +193,7 @@ def test_early_stopping_keeps_the_best_trees_and_shapes_none(prepared):
 
 
 def test_the_layout_of_the_rows_does_not_change_the_model(dataset, roles, prepared):
-    shuffled = training_set(dataset.orderBy("rain").repartition(5), roles, ["2020"], "balanced")
+    shuffled = training_set(dataset.orderBy("rain").repartition(5), roles, ["2020"], SETTINGS)
     first, second = (fit_model("boosted_trees", rows, {"n_trees": 30}, 42) for rows in (prepared.training, shuffled))
     assert first == second
 
@@ -210,6 +217,6 @@ def test_every_family_learns_survives_saving_and_explains_itself(dataset, prepar
 @pytest.mark.parametrize("family", MODELS)
 def test_a_single_row_of_a_single_class_still_gives_a_model(spark, family):
     rows = literal_frame(spark, SOUND_ROWS, SCHEMA)
-    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], "balanced")
+    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
     model = fit_model(family, training, {} if family == "logistic_regression" else {"n_trees": 30}, 42)
     assert all(0 <= row[SCORE] < 0.5 for row in model.score(rows).collect())

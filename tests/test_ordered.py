@@ -18,8 +18,10 @@ def test_buckets_stay_even_when_values_crowd(spark):
 @pytest.mark.parametrize("cuts", [[], [-1.0, 0.0, 0.0, 0.3, 9.0]])
 def test_running_totals_do_not_depend_on_the_cuts(spark, cuts):
     random = np.random.default_rng(0)
-    counts = pd.DataFrame({"g": random.choice(["a", "b"], 300), "v": random.normal(size=300), "n": random.integers(0, 9, 300)})
-    got = running_totals(spark.createDataFrame(counts), ["g"], "v", ["n"], cuts).toPandas().sort_values("v", ascending=False)
+    counts = pd.DataFrame(
+        {"g": random.choice(["a", "b"], 300), "v": random.normal(size=300), "n": random.integers(0, 9, 300)}
+    )
+    got = running_totals(spark.createDataFrame(counts), ["g"], "v", ["n"], cuts).orderBy(F.desc("v")).toPandas()
     assert len(got) == len(counts)
     assert got["n_from_top"].tolist() == got.groupby("g")["n"].cumsum().tolist()
     assert got["n_total"].tolist() == got.groupby("g")["n"].transform("sum").tolist()
@@ -36,7 +38,12 @@ def test_row_numbers_run_on_across_partitions(spark):
 
 
 def test_interval_join_is_closed_below_and_open_above(spark):
-    intervals = [("a", -math.inf, 0.0, "low"), ("a", 0.0, 1.0, "mid"), ("a", 1.0, math.inf, "high"), ("b", 0.0, 1.0, "only")]
+    intervals = [
+        ("a", -math.inf, 0.0, "low"),
+        ("a", 0.0, 1.0, "mid"),
+        ("a", 1.0, math.inf, "high"),
+        ("b", 0.0, 1.0, "only"),
+    ]
     rows = [("a", -5.0), ("a", -0.0), ("a", 0.5), ("a", 1.0), ("b", 0.5), ("b", 1.0), ("c", 0.5)]
     joined = interval_join(
         literal_frame(spark, rows, "g string, v double"),

@@ -26,7 +26,9 @@ def plan_of(spark, tiny_dir, capsys):
     return plan
 
 
-@pytest.mark.parametrize("job", [assembly.labelled_dataset, assembly.january_scoring_features, audit.spine_audit_summary])
+@pytest.mark.parametrize(
+    "job", [assembly.labelled_dataset, assembly.january_scoring_features, audit.spine_audit_summary]
+)
 def test_sources_are_aggregated_before_any_shuffle_and_joined_on_keys(plan_of, job):
     plan = plan_of(job)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

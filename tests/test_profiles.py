@@ -100,7 +100,8 @@ def test_estimated_percentiles_stand_near_their_rank(spark, rough_dir):
     assert len(rows) == 10 * table["zafra"].nunique()
     for row in rows:
         values = finite_only(table[row.feature][table["zafra"] == row.zafra]).dropna()
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values, default=None), max(values, default=None))
+        assert row.n_values == len(values)
+        assert (row.min_value, row.max_value) == (min(values, default=None), max(values, default=None))
         for name, share in PERCENTILES.items() if len(values) else ():
             slack = 0.001 * len(values) + 1
             assert (values < row[name]).sum() + 1 - slack <= share * len(values) <= (values <= row[name]).sum() + slack
@@ -111,7 +112,9 @@ def test_collisions_match_a_plain_grouping(spark, rough_dir):
     for cell in run_spec("category_cells", rough_dir).to_pylist():
         if form := re.sub("[^A-Z0-9]", "", unicodedata.normalize("NFKD", (cell["value"] or "").upper())):
             spellings[cell["column_name"], form].add(cell["value"])
-    expected = [(*key, len(values), " | ".join(sorted(values)[:25])) for key, values in spellings.items() if len(values) > 1]
+    expected = [
+        (*key, len(values), " | ".join(sorted(values)[:25])) for key, values in spellings.items() if len(values) > 1
+    ]
     assert sorted(category_qa.categorical_collisions(spark, rough_dir).collect()) == sorted(expected)
 
 
@@ -128,12 +131,14 @@ def test_whole_number_codes_stored_as_doubles_read_as_digits(spark):
 
 
 def test_category_reports_skip_absent_columns(spark, tmp_path):
-    pd.DataFrame({"prod_variedad": ["A-1", "a 1", None, None], "prod_estrato": "low"}).to_parquet(tmp_path / "d.parquet")
+    dataset = pd.DataFrame({"prod_variedad": ["A-1", "a 1", None, None], "prod_estrato": "low"})
+    dataset.to_parquet(tmp_path / "d.parquet")
     category_qa.write_category_reports(spark, str(tmp_path / "d.parquet"), str(tmp_path / "out"), rare_rows=1)
     folder = only((tmp_path / "out").iterdir())
     report = json_at(folder / "report.json")
     assert (report["collision_count"], report["columns_with_collisions"]) == (1, ["prod_variedad"])
-    assert [(row["column_name"], row["top_value"]) for row in report["summary"]] == [("prod_variedad", None), ("prod_estrato", "low")]
+    top_values = [(row["column_name"], row["top_value"]) for row in report["summary"]]
+    assert top_values == [("prod_variedad", None), ("prod_estrato", "low")]
     assert csv_at(folder / "summary.csv")["cardinality"].tolist() == [2, 1]
     assert sorted(csv_at(folder / "rare_values.csv")["value"]) == ["A-1", "a 1"]
 
@@ -157,12 +162,14 @@ def test_sketches_estimate_large_key_sets(spark):
 def test_exploring_goes_on_past_absent_and_unreadable_tables(spark, tmp_path):
     data = tmp_path / "data"
     data.mkdir()
-    pd.DataFrame({"lot_id": [" a", "a", ""], "Start_Date": ["2020-01-02", "2020-13-45", None]}).to_parquet(data / "plots.parquet")
+    plots = pd.DataFrame({"lot_id": [" a", "a", ""], "Start_Date": ["2020-01-02", "2020-13-45", None]})
+    plots.to_parquet(data / "plots.parquet")
     # Not Parquet at all: made up for the test.
     (data / "radar_readings.parquet").write_text("broken")
     profiles = tables.explore_sources(spark, str(data), ["nowhere", "radar_readings", "plots"], str(tmp_path / "out"))
     (row,) = profiles.collect()
-    assert (row.table_name, row.date_column, str(row.date_max), row.distinct_lots) == ("plots", "Start_Date", "2020-01-02", 2)
+    assert (row.table_name, row.distinct_lots) == ("plots", 2)
+    assert (row.date_column, str(row.date_max)) == ("Start_Date", "2020-01-02")
     catalogue = json_at(only((tmp_path / "out").iterdir()) / "catalogue.json")
     assert list(catalogue["tables"]["plots"]["columns"]) == ["lot_id", "Start_Date"]
     assert {"nowhere", "radar_readings"} <= catalogue["problems"].keys()

@@ -62,7 +62,8 @@ def test_exact_and_estimated_ranking_metrics(spark, awkward_scores):
     exact = {row.model: row for row in classification_metrics(scores, ["model"]).collect()}
     estimated = {row.model: row for row in score_sketches.approx_ranking_metrics(scores, ["model"]).collect()}
     for model, rows in awkward_scores.groupby("model"):
-        auc, precision = brute_force.roc_auc(rows[LABEL], rows[SCORE]), brute_force.average_precision(rows[LABEL], rows[SCORE])
+        auc = brute_force.roc_auc(rows[LABEL], rows[SCORE])
+        precision = brute_force.average_precision(rows[LABEL], rows[SCORE])
         assert (exact[model].roc_auc, exact[model].average_precision) == approx((auc, precision), abs=1e-12)
         assert exact[model].tp == rows[LABEL][rows[SCORE] >= 0.5].sum()
         assert (estimated[model].n_rows, estimated[model].positives) == (len(rows), rows[LABEL].sum())
@@ -87,13 +88,20 @@ def test_estimated_threshold_meets_the_goal_and_barely_more(spark, awkward_score
 def test_estimates_on_the_score_log(spark, rough_dir):
     by_model = usable_log(rough_dir).groupby("model_name")
     estimated = {row.model_name: row.roc_auc for row in evaluation.approx_ranking_metrics(spark, rough_dir).collect()}
-    assert estimated == approx({name: brute_force.roc_auc(rows[LABEL], rows[SCORE]) for name, rows in by_model}, abs=0.002)
+    assert estimated == approx(
+        {name: brute_force.roc_auc(rows[LABEL], rows[SCORE]) for name, rows in by_model}, abs=0.002
+    )
     periods = {row.model_name: row.zafra for row in alerts.approx_recall_threshold(spark, rough_dir).collect()}
     assert periods == by_model["zafra"].max().to_dict()
 
 
 def test_threshold_ties_and_the_fallback_without_positives(spark):
-    rows = [("clean", "2020", 1, 0.8), ("clean", "2020", 0, 0.2), ("quiet", "2020", 0, 0.004), ("quiet", "2020", 0, 0.7)]
+    rows = [
+        ("clean", "2020", 1, 0.8),
+        ("clean", "2020", 0, 0.2),
+        ("quiet", "2020", 0, 0.004),
+        ("quiet", "2020", 0, 0.7),
+    ]
     rows += [("exact", "2020", 1, 0.9)] * 17 + [("exact", "2020", 1, 0.1)] * 3 + [("exact", "2020", 0, 0.5)]
     sweep = threshold_sweep(literal_frame(spark, rows, SCHEMA), ["model"], also=[0.125])
     chosen = choose_thresholds(sweep, ["model"], [ThresholdRule(strategy, 0.125) for strategy in STRATEGIES])
@@ -119,7 +127,9 @@ def test_impossible_threshold_rules_are_refused(rule):
 )
 def test_calibration_is_exact_however_the_work_is_split(spark, awkward_scores, fit, apply, expected):
     scores = spark.createDataFrame(awkward_scores)
-    probes = scores.select("model").distinct().selectExpr("model", "explode(array(0D, .123D, .5D, .5000000004D, .85D, 1D)) AS p")
+    probes = scores.select("model").distinct().selectExpr(
+        "model", "explode(array(0D, .123D, .5D, .5000000004D, .85D, 1D)) AS p"
+    )
     images = apply(probes, fit(scores), ["model"], "p", "image").toPandas()
     assert set(awkward_scores["model"]) - set(images["model"]) == {"no_positives", "no_negatives"}
     for model, got in images.groupby("model"):
@@ -128,7 +138,9 @@ def test_calibration_is_exact_however_the_work_is_split(spark, awkward_scores, f
         assert got["image"].to_numpy() == approx(expected(rows[LABEL], rows[SCORE])(got["p"]), abs=1e-9)
 
 
-@pytest.mark.parametrize(("method", "fit"), [("isotonic", brute_force.isotonic_map), ("sigmoid", brute_force.sigmoid_map)])
+@pytest.mark.parametrize(
+    ("method", "fit"), [("isotonic", brute_force.isotonic_map), ("sigmoid", brute_force.sigmoid_map)]
+)
 def test_calibrating_the_log_saves_maps_and_refusals(spark, rough_dir, tmp_path, method, fit):
     expected = calibrated_log(usable_log(rough_dir), fit)
     got = alerts.calibrate_log(spark, rough_dir, method, str(tmp_path))
@@ -144,14 +156,17 @@ def test_calibrating_the_log_saves_maps_and_refusals(spark, rough_dir, tmp_path,
 def test_postprocessing_matches_brute_force(spark, rough_dir, tmp_path):
     log = usable_log(rough_dir)
     labelled = alerts.postprocess_scores(spark, rough_dir, str(tmp_path)).toPandas().set_index("score_id").sort_index()
-    for method, expected in {"none": log[SCORE].sort_index(), "isotonic": calibrated_log(log, brute_force.isotonic_map)}.items():
+    images = {"none": log[SCORE].sort_index(), "isotonic": calibrated_log(log, brute_force.isotonic_map)}
+    for method, expected in images.items():
         got = labelled[labelled["calibration"] == method]
         assert got[SCORE].to_numpy() == approx(expected.to_numpy(), abs=1e-12)
         assert got[RAW_SCORE].tolist() == log[SCORE][got.index].tolist()
         assert (got["predicted_class"] == (got[SCORE] >= got["threshold"])).all()
         for _, rows in got.groupby("model_name"):
             last = rows[rows["zafra"] == rows["zafra"].max()]
-            assert rows["threshold"].unique() == approx([brute_force.recall_threshold(last[LABEL], expected[last.index])])
+            assert rows["threshold"].unique() == approx(
+                [brute_force.recall_threshold(last[LABEL], expected[last.index])]
+            )
     assert len(csv_at(only(tmp_path.iterdir()) / "alerts.csv")) == len(labelled)
 
 
@@ -170,7 +185,8 @@ def test_earlier_periods_calibrate_and_the_last_one_selects(spark):
         ("long", "2022"): "threshold_selection",
     }
     uncalibrated = roles("none")
-    assert (uncalibrated["short", "2022"], uncalibrated["long", "2020"]) == ("threshold_selection", "model_validation_only")
+    assert uncalibrated["short", "2022"] == "threshold_selection"
+    assert uncalibrated["long", "2020"] == "model_validation_only"
     reasons = dict(calibration_refusals(marked, ["model"]).collect())
     assert reasons.keys() == {"short", "pure"}
     assert "at least two" in reasons["short"] and "both classes" in reasons["pure"]

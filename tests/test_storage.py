@@ -66,7 +66,8 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_csv_keeps_all_text_and_every_digit(spark, tmp_path):
     # Awkward text, made up for the test.
-    texts = [" 007 ", 'a,"b"', "x\ny", "x\r\ny", "x\ry", "\\", '\\"', '"', '""', "#c", "\t", " ", "é", "null", "NaN", "a\0b"]
+    texts = ['a,"b"', '"', '""', "\\", '\\"', "x\ny", "x\r\ny", "x\ry"]
+    texts += [" 007 ", " ", "\t", "#c", "é", "null", "NaN", "a\0b"]
     doubles = [0.1 + 0.2, math.inf, -math.inf, 5e-324, 1.7976931348623157e308, None]
     rows = [(text, number, doubles[number % len(doubles)]) for number, text in enumerate(texts)]
     frame = literal_frame(spark, [*rows, ("", 99, math.nan)], "text string, n int, x double")
@@ -80,7 +81,9 @@ def test_csv_types_are_inferred_except_for_text_columns(spark, tmp_path):
     assert rows.collect() == [("07", 2020, 1.5, True), ("12", 2021, math.inf, None)]
 
 
-@pytest.mark.parametrize(("name", "reason"), [("absent.parquet", "no dataset"), ("empty", "no .parquet parts"), ("rows.txt", "suffix")])
+@pytest.mark.parametrize(
+    ("name", "reason"), [("absent.parquet", "no dataset"), ("empty", "no .parquet parts"), ("rows.txt", "suffix")]
+)
 def test_unusable_dataset_paths_are_refused(spark, tmp_path, name, reason):
     (tmp_path / "empty").mkdir()
     (tmp_path / "rows.txt").write_text("a\n1\n")
@@ -108,7 +111,8 @@ def test_a_folder_is_identified_by_its_parts_names_and_bytes(spark, tmp_path):
 
     original = identity(first)
     assert identity(second) == identity(second, in_memory_bytes=1) == original
-    assert sorted(row.file_name for row in fingerprint(spark, str(second)).files.collect()) == ["a.parquet", "b c.parquet"]
+    parts = fingerprint(spark, str(second)).files.collect()
+    assert sorted(part.file_name for part in parts) == ["a.parquet", "b c.parquet"]
     (second / "a.parquet").rename(second / "z.parquet")
     pd.DataFrame({"x": ["changed"]}).to_parquet(first / "a.parquet")
     assert len({original, identity(first), identity(second)}) == 3

@@ -23,7 +23,8 @@ ORIGIN_LON, ORIGIN_LAT = -91.0, 14.0
 def ring(*corners) -> str:
     """Corners in metres east and north of the origin, as a closed ring in degrees."""
     east = METRES_PER_DEGREE * math.cos(math.radians(ORIGIN_LAT))
-    return "(" + ", ".join(f"{ORIGIN_LON + x / east} {ORIGIN_LAT + y / METRES_PER_DEGREE}" for x, y in [*corners, corners[0]]) + ")"
+    points = [f"{ORIGIN_LON + x / east} {ORIGIN_LAT + y / METRES_PER_DEGREE}" for x, y in [*corners, corners[0]]]
+    return f"({', '.join(points)})"
 
 
 def square(x, y, side) -> str:
@@ -32,7 +33,13 @@ def square(x, y, side) -> str:
 
 def test_totals_within_match_all_pairs_in_crowds_at_the_pole_and_on_the_date_line(spark):
     random = np.random.default_rng(2)
-    clusters = [(-91, 14, 0.03, 400), (-91, 14, 0.0005, 300), (-91.01, 14.01, 0, 100), (180, 0, 0.02, 100), (0, 89.99, 0.01, 50)]
+    clusters = [
+        (-91, 14, 0.03, 400),
+        (-91, 14, 0.0005, 300),
+        (-91.01, 14.01, 0, 100),
+        (180, 0, 0.02, 100),
+        (0, 89.99, 0.01, 50),
+    ]
     lon = np.concatenate([x + random.uniform(-1, 1, n) * (180 if y > 89 else spread) for x, y, spread, n in clusters])
     lat = np.concatenate([y + random.uniform(-1, 1, n) * spread for _, y, spread, n in clusters])
     points = pd.DataFrame({"id": range(len(lon)), "lon": (lon + 180) % 360 - 180, "lat": lat})
@@ -51,7 +58,9 @@ def test_covered_length_matches_counting_positions(spark):
     probes, covers = (np.sort(random.integers(-2 * TILE, 2 * TILE, (n, 2))).tolist() for n in (12, 3))
     probes += [probes[0], covers[0], [0, TILE]]
     got = covered_length(
-        literal_frame(spark, [(1, n, *probe) for n, probe in enumerate(probes)], "line int, n int, start long, stop long"),
+        literal_frame(
+            spark, [(1, n, *probe) for n, probe in enumerate(probes)], "line int, n int, start long, stop long"
+        ),
         literal_frame(spark, [(1, *cover) for cover in covers] + [(2, -TILE, TILE)], "line int, start long, stop long"),
         ["line"],
         ["n"],
@@ -86,8 +95,18 @@ def test_traced_areas_of_known_figures(spark):
 
 def test_buffer_overlap_matches_point_sampling(spark):
     corners = {"west": (0, 0), "middle": (700, 300), "east": (1300, 900), "old": (700, 800), "far": (9000, 0)}
-    maps = [{"environmental_lot_key": lot, "geometry_wkt": f"POLYGON ({square(x, y, 400)})"} for lot, (x, y) in corners.items()]
-    outcomes = [("west", 2022, 1), ("west", 2021, 1), ("east", 2020, 1), ("old", 2019, 1), ("middle", 2023, 1), ("far", 2022, 0)]
+    maps = [
+        {"environmental_lot_key": lot, "geometry_wkt": f"POLYGON ({square(x, y, 400)})"}
+        for lot, (x, y) in corners.items()
+    ]
+    outcomes = [
+        ("west", 2022, 1),
+        ("west", 2021, 1),
+        ("east", 2020, 1),
+        ("old", 2019, 1),
+        ("middle", 2023, 1),
+        ("far", 2022, 0),
+    ]
     got = neighbors.buffer_overlap(
         literal_frame(spark, [(lot, 2023) for lot in [*corners, "unmapped"]], "lot_key string, target_rainy_year int"),
         literal_frame(spark, outcomes, "lot_key string, target_rainy_year int, clean_target int"),
@@ -101,7 +120,9 @@ def test_buffer_overlap_matches_point_sampling(spark):
             return np.maximum(0, np.maximum(source - along, along - source - 400))
 
         sources = [corners[source] for source in ("west", "east") if source != lot]
-        near = [np.hypot(gap(x + corners[lot][0], east), gap(y + corners[lot][1], north)) <= 500 for east, north in sources]
+        near = [
+            np.hypot(gap(x + corners[lot][0], east), gap(y + corners[lot][1], north)) <= 500 for east, north in sources
+        ]
         return np.any(near, axis=0).mean()
 
     assert 0.5 < share("middle") < 1 and share("west") == 0
