@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def name_at(names: Iterable[str], index: str) -> str:
+    """The one of ``names`` at the position, from 0, that the expression ``index`` gives."""
+    return f"array({', '.join(map(literal, names))})[{index}]"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Columns from a mapping of output name to SQL expression."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

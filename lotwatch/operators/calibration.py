@@ -64,7 +64,7 @@ class Calibration:
 
 def mark_last_period(scores: DataFrame, by: Sequence[str], period: str) -> DataFrame:
     """Add ``IN_LAST_PERIOD``: whether the row belongs to its group's greatest period."""
-    latest = scores.groupBy(*by).agg(F.max(period).alias("_last"))
+    latest = scores.select(*by, period).distinct().groupBy(*by).agg(F.max(period).alias("_last"))
     marked = lookup_join(scores, latest, by)
     return marked.selectExpr(*map(quoted, scores.columns), f"{quoted(period)} = _last AS {IN_LAST_PERIOD}")
 

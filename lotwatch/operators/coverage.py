@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotwatch.functions.sql import named, quoted
-from lotwatch.operators.joins import SALT, with_salt
+from lotwatch.operators.joins import SALT, salt
+from lotwatch.session import shuffle_partitions
 
 # Lines are swept in tiles of this many positions, which bounds every window however the stretches pile up.
 TILE = 8_192
@@ -22,7 +23,7 @@ def covered_length(probes: DataFrame, covers: DataFrame, line: Sequence[str], ow
     """
     tile = [*line, "tile"]
     point = [*tile, "position", SALT]
-    probe_ends = _end_points(with_salt(probes, owner))
+    probe_ends = _end_points(probes.select("*", salt(owner, shuffle_partitions(probes.sparkSession))))
     events = _end_points(covers).selectExpr(*tile, "position", f"0 AS {SALT}", "-sign AS change")
     events = events.unionByName(probe_ends.selectExpr(*point, "0 AS change"))
     along = f"OVER (PARTITION BY {', '.join(map(quoted, tile))} ORDER BY position, {SALT})"

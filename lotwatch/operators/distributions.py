@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.numbers import finite
-from lotwatch.functions.sql import literal, named, quoted
+from lotwatch.functions.sql import literal, name_at, named, quoted
+from lotwatch.operators.joins import union_all
 from lotwatch.operators.ordered import BUCKET, cut_points, with_bucket
 from lotwatch.sources.literals import literal_frame
 from lotwatch.sources.workspace import checkpointed
@@ -101,6 +102,24 @@ def _percentiles(bucketed: DataFrame, ranges: DataFrame, percentiles: Mapping[st
     return steps.groupBy("slot", "n_all").agg(*named({name: interpolated(place) for name, place in places.items()}))
 
 
+def shift(known: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's missing rate and mean in both frames, and the change of the mean in ``known`` deviations."""
+    sides = {"known": known, "new": new}
+    values = union_all(
+        frame.selectExpr(f"'{side}' AS side", f"posexplode({finite_array(columns)}) AS (slot, value)")
+        for side, frame in sides.items()
+    )
+    figures = {f"{side}_missing_rate": f"avg(if(side = '{side}', int(value IS NULL), NULL))" for side in sides}
+    figures |= {f"{side}_mean": f"avg(if(side = '{side}', value, NULL))" for side in sides}
+    before = "if(side = 'known', value, NULL)"
+    deviation = {"deviation": f"if(min({before}) < max({before}), stddev_samp({before}), NULL)"}
+    return (
+        values.groupBy("slot")
+        .agg(*named(figures | deviation))
+        .selectExpr(f"{name_at(columns, 'slot')} AS feature", *figures, "(new_mean - known_mean) / deviation AS shift")
+    )
+
+
 def approx_percentiles(
     frame: DataFrame,
     by: Sequence[str],
@@ -122,7 +141,7 @@ def approx_percentiles(
         .agg(*named(figures))
         .selectExpr(
             *map(quoted, by),
-            f"array({', '.join(map(literal, columns))})[slot] AS feature",
+            f"{name_at(columns, 'slot')} AS feature",
             "n_values",
             "min_value",
             *[f"estimates[{index}] AS {name}" for index, name in enumerate(percentiles)],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import quoted
@@ -15,6 +15,7 @@ from lotwatch.sources.workspace import checkpointed
 # Lookup rows are a few keys and numbers, so this many stay within some tens of megabytes.
 BROADCAST_ROWS = 200_000
 SALT = "_salt"
+_ROWS_PER_SALT = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,22 +30,31 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> tupl
     return (F.broadcast(frame) if small else frame), small
 
 
-def with_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
-    """Add ``SALT``, an extra key that scatters rows over all tasks by the columns ``spread``."""
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    return rows.selectExpr("*", f"pmod(xxhash64({', '.join(map(quoted, spread))}), {salts}) AS {SALT}")
+def salt(spread: Sequence[str], salts: int | str) -> Column:
+    """The extra key ``SALT``, which scatters rows over ``salts`` values by the columns ``spread``."""
+    return F.expr(f"pmod(xxhash64({', '.join(map(quoted, spread))}), {salts}) AS {SALT}")
 
 
 def salt_sides(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join the key ``SALT``.
+    """Give both sides of a join the key ``SALT``, which splits the hot keys of ``rows`` and their null keys.
 
-    A lookup row is copied only to the salts that its key really has, so ordinary keys are not multiplied
-    and a hot key is shared by all tasks.
+    Only the lookup rows of hot keys are copied. The list of hot keys is short by construction: a key that is
+    not among the most frequent few per task has less than one task's share of the rows anyway.
     """
-    salted = with_salt(rows, spread)
-    return salted, lookup.join(salted.select(*on, SALT).distinct(), list(on))
+    most = 4 * shuffle_partitions(rows.sparkSession)
+    crowded = rows.groupBy(*on).agg(F.count("*").alias("_rows")).where(f"_rows > {_ROWS_PER_SALT}")
+    hottest = crowded.orderBy(F.desc("_rows"), *on).limit(most)
+    hot = F.broadcast(hottest.selectExpr(*map(quoted, on), f"least(ceil(_rows / {_ROWS_PER_SALT}), {most}) AS _salts"))
+    unkeyed = " OR ".join(f"{quoted(key)} IS NULL" for key in on)
+    salted = rows.join(hot, list(on), "left").select(
+        *map(quoted, rows.columns), salt(spread, f"coalesce(_salts, if({unkeyed}, {most}, 1))")
+    )
+    copies = lookup.join(hot, list(on), "left").selectExpr(
+        *map(quoted, lookup.columns), f"explode(sequence(0L, coalesce(_salts, 1) - 1)) AS {SALT}"
+    )
+    return salted, copies
 
 
 def salted_join(

@@ -97,6 +97,25 @@ def ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return score_steps(scores, by).groupBy(*by).agg(*named(RANKING))
 
 
+def budget_metrics(scores: DataFrame, by: Sequence[str], budgets: Sequence[float]) -> DataFrame:
+    """What is caught if only the top share ``budget`` of a group's rows is acted on.
+
+    Rows that tie at the cut count in proportion, as if they were drawn by lot.
+    """
+    taken = "least(pos + neg, greatest(0, budget * (tp + fp + fn + tn) - (tp + fp - pos - neg)))"
+    totals = {"n_rows": "sum(pos + neg)", "positives": "sum(pos)", "caught": f"sum(pos * {taken} / (pos + neg))"}
+    steps = score_steps(scores, by).withColumn("budget", F.explode(F.lit([float(share) for share in budgets])))
+    rates = {"recall": "try_divide(caught, positives)", "precision": "caught / (budget * n_rows)"}
+    return steps.groupBy(*by, "budget").agg(*named(totals)).select("*", *named(rates))
+
+
+def reliability(scores: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per equally wide ``band`` of scores, from 1: the mean probability beside the share that proved positive."""
+    band = {"band": f"int(least(floor({SCORE} * {bands}) + 1, {bands}))"}
+    figures = {"n_rows": "count(*)", "mean_probability": f"avg({SCORE})", "positive_rate": f"avg({LABEL})"}
+    return scores.groupBy(*by, *named(band)).agg(*named(figures))
+
+
 def confusion_counts(threshold: str) -> list[Column]:
     """The aggregates tp, fp, fn and tn over the usable rows; ``threshold`` is SQL text and itself alerts."""
     alert = f"{SCORE} >= {threshold}"

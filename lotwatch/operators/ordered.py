@@ -21,6 +21,7 @@ from lotwatch.sources.workspace import checkpointed
 BUCKET = "_bucket"
 MIN_BUCKETS, MAX_BUCKETS = 128, 20_000
 _INTERVAL_BUCKETS = 256
+_MAX_SKETCH_SIZE = 65_535
 
 
 def cut_points(frame: DataFrame, column: str, buckets: int | None = None) -> list[float]:
@@ -29,7 +30,11 @@ def cut_points(frame: DataFrame, column: str, buckets: int | None = None) -> lis
     They only balance the work. No result depends on where they fall.
     """
     buckets = buckets or min(max(4 * shuffle_partitions(frame.sparkSession), MIN_BUCKETS), MAX_BUCKETS)
-    return frame.approxQuantile(column, [share / buckets for share in range(1, buckets)], 0.25 / buckets)
+    shares = ", ".join(f"{step / buckets!r}D" for step in range(1, buckets))
+    value = quoted(column)
+    sketch = f"kll_sketch_agg_double(double({value}), {min(16 * buckets, _MAX_SKETCH_SIZE)})"
+    quantiles = f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array({shares})), array())"
+    return frame.selectExpr(quantiles).first()[0]
 
 
 def with_bucket(frame: DataFrame, column: str, cuts: Iterable[float], name: str = BUCKET) -> DataFrame:
@@ -50,7 +55,8 @@ def running_totals(
     over the values at or above the row's, and ``m_total``, its sum over the group.
     """
     bucketed = with_bucket(counts, value, cuts)
-    keys = [*by, BUCKET]
+    # The bucket leads because Spark's sort compares a short prefix of the first key before anything else.
+    keys = [BUCKET, *by]
     buckets = Window.partitionBy(*by).orderBy(F.desc(BUCKET))
     above = buckets.rowsBetween(Window.unboundedPreceding, -1)
     whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -21,6 +21,8 @@ from lotwatch.sources.workspace import checkpointed
 
 _AXES = ("x", "y", "z")
 _SPLIT = 4
+# The row of a crowded cell lists its finer cells, so it takes up to 3 kB.
+_BROADCAST_CELLS = 20_000
 # Cells are not split below a millimetre; hardly any circle cuts through one that small.
 _FINEST_EDGE_KM = 1e-6
 
@@ -58,7 +60,7 @@ def totals_within(
     found = []
     while True:
         filed = sites.selectExpr("*", *_cell(edge))
-        crowded, _ = broadcast_if_small(_crowded_cells(filed, cell, measures, edge, sparse_cell))
+        crowded, _ = broadcast_if_small(_crowded_cells(filed, cell, measures, edge, sparse_cell), _BROADCAST_CELLS)
         sparse = filed.join(crowded, cell, "left_anti")
         near = salted_join(visits, sparse, cell, ["lon", "lat"]).where(reaches("{axis} - from_{axis}"))
         found.append(near.select(*place, *measures))

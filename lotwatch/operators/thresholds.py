@@ -16,7 +16,7 @@ from lotwatch.operators.metrics import ALERT_RATES, DEFAULT_THRESHOLD, score_ste
 STRATEGIES = ("fixed", "f2", "recall_constraint")
 # Missing an outbreak costs far more than a false alarm, so alerts must catch this share of infested lots.
 RECALL_GOAL = 0.85
-ROUND_THRESHOLDS = tuple(hundredths / 100 for hundredths in range(1, 100))
+THRESHOLD_GRID = tuple(hundredths / 100 for hundredths in range(1, 100))
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def reaches_recall(goal: float) -> str:
 
 def threshold_sweep(scores: DataFrame, by: Sequence[str], also: Sequence[float] = ()) -> DataFrame:
     """Alert quality at each group's distinct scores, at 0.01, 0.02, ... 0.99 and at the thresholds ``also``."""
-    steps = score_steps(scores, by, [*ROUND_THRESHOLDS, *also])
+    steps = score_steps(scores, by, [*THRESHOLD_GRID, *also])
     return steps.select(*by, *named({"threshold": "score"}), "tp", "fp", "fn", "tn", *named(ALERT_RATES))
 
 

@@ -103,6 +103,27 @@ def with_features(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEF
     return enso.with_enso(described, sources.enso_forecasts, sources.enso_indices).drop(enso.HAS_ALL_WINDOWS)
 
 
+def feature_families(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The lot-seasons, and each family on its own beside their keys, by name."""
+    keys = seasons.select(LOT, YEAR, harvest.HARVEST_KEY)
+    weather = climate.climate_history(sources.lot_climate, rules)
+    infestation = plague.plague_history(sources.field_samples, rules)
+    return {
+        "season_spine": seasons,
+        "enso_features": enso.with_enso(keys, sources.enso_forecasts, sources.enso_indices),
+        "climate_history_features": with_history(keys, [weather], LOT, YEAR),
+        "plague_history_features": with_history(keys, [infestation], LOT, YEAR),
+        "harvest_asof_features": harvest.with_harvest(keys, sources.harvest_records),
+        "shape_asof_features": shapes.with_shape(keys, sources.lot_shapes),
+    }
+
+
+def publish_families(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> None:
+    """Make the ``feature_families`` available by name to SQL in this session."""
+    for name, family in feature_families(lot_seasons(sources.field_samples, rules), sources, rules).items():
+        family.createOrReplaceTempView(name)
+
+
 def labelled_seasons(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
     """The lot-seasons whose target is known, with the dataset's identity and outcome columns."""
     known = lot_seasons(samples, rules).where("target_trainable")

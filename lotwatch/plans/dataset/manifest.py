@@ -16,7 +16,7 @@ from lotwatch.operators.joins import union_all
 from lotwatch.plans.dataset import assembly
 from lotwatch.plans.dataset.assembly import DATASET_COLUMNS, FAMILY_COLUMNS, ROLE_SETTINGS, Sources
 from lotwatch.plans.features import climate, enso, harvest, plague, seasons, shapes
-from lotwatch.plans.features.seasons import DEFAULT_RULES, GRAIN, LOT, YEAR, SeasonRules
+from lotwatch.plans.features.seasons import DEFAULT_RULES, GRAIN, YEAR, SeasonRules
 from lotwatch.sources.reports import Reports, utc_now
 from lotwatch.sources.workspace import checkpointed
 
@@ -29,18 +29,7 @@ _RECIPE_MODULES = (seasons, enso, climate, plague, harvest, shapes, assembly, pa
 def family_counts(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
     """The row count of the lot-seasons and of each family on top of them. A difference means a faulty join."""
     spine = checkpointed(seasons.lot_seasons(sources.field_samples, rules).select(*GRAIN, harvest.HARVEST_KEY))
-    families = {
-        "season_spine": spine,
-        "enso_features": enso.with_enso(spine, sources.enso_forecasts, sources.enso_indices),
-        "climate_history_features": panel.with_history(
-            spine, [climate.climate_history(sources.lot_climate, rules)], LOT, YEAR
-        ),
-        "plague_history_features": panel.with_history(
-            spine, [plague.plague_history(sources.field_samples, rules)], LOT, YEAR
-        ),
-        "harvest_asof_features": harvest.with_harvest(spine, sources.harvest_records),
-        "shape_asof_features": shapes.with_shape(spine, sources.lot_shapes),
-    }
+    families = assembly.feature_families(spine, sources, rules)
     rows = union_all(family.selectExpr(f"'{name}' AS family") for name, family in families.items())
     return _section("view_counts", rows, {name: f"count_if(family = '{name}')" for name in families})
 

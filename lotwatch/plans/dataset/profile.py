@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators.binned_correlation import approx_spearman
-from lotwatch.operators.distributions import describe
-from lotwatch.plans.dataset.assembly import NUMERIC_FEATURES, labelled_dataset
+from lotwatch.operators.distributions import describe, shift
+from lotwatch.plans.dataset.assembly import COMING_SEASON, NUMERIC_FEATURES, january_scoring_features, labelled_dataset
 from lotwatch.plans.features.seasons import YEAR
 from lotwatch.sources.workspace import checkpointed
 
@@ -16,18 +16,30 @@ TRAINING_YEARS = (2018, 2023)
 
 def _training_features(spark: SparkSession, data_dir: str, years: tuple[int, int]) -> DataFrame:
     rows = labelled_dataset(spark, data_dir).where(f"{YEAR} BETWEEN {years[0]} AND {years[1]}")
-    return checkpointed(rows.selectExpr(*NUMERIC_FEATURES))
+    return rows.selectExpr(*NUMERIC_FEATURES)
 
 
 def built_dataset_distributions(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = TRAINING_YEARS
 ) -> DataFrame:
     """Count, moments and exact percentiles of every numeric feature in the training seasons."""
-    return describe(_training_features(spark, data_dir, years), NUMERIC_FEATURES)
+    return describe(checkpointed(_training_features(spark, data_dir, years)), NUMERIC_FEATURES)
 
 
 def built_dataset_rank_correlation(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = TRAINING_YEARS
 ) -> DataFrame:
     """The rank correlation of every pair of numeric features, within 0.02, to find redundant ones."""
-    return approx_spearman(_training_features(spark, data_dir, years), NUMERIC_FEATURES)
+    return approx_spearman(checkpointed(_training_features(spark, data_dir, years)), NUMERIC_FEATURES)
+
+
+def scoring_feature_shift(
+    spark: SparkSession, data_dir: str, season: int = COMING_SEASON, years: tuple[int, int] = TRAINING_YEARS
+) -> DataFrame:
+    """How the lots to be ranked differ from the training seasons, feature by feature.
+
+    Only sampled lots are learned from but all mapped lots are ranked, and a source may not have been
+    delivered for the new season. Either shows here before it spoils a ranking.
+    """
+    coming = january_scoring_features(spark, data_dir, season)
+    return shift(_training_features(spark, data_dir, years), coming, NUMERIC_FEATURES)

@@ -74,9 +74,11 @@ def buffer_overlap(
     # An outline serves several years but is traced once. Tracing costs far more than its bytes suggest, so
     # the partitions are not left to be coalesced.
     years_served = {f"{role}_years": f"collect_list(if(is_{role}, {YEAR}, NULL))" for role in ("season", "source")}
+    spark = seasons.sparkSession
+    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
     outlines = checkpointed(
         with_map(lots, shapes, also=["geometry_wkt"])
-        .repartition(shuffle_partitions(seasons.sparkSession), LOT)
+        .repartition(tasks, LOT)
         .groupBy(LOT, "shape.shape_year")
         .agg(*named({"wkt": "first(shape.geometry_wkt)", **years_served}))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.joins import union_all
-from lotwatch.session import in_parallel, shuffle_partitions
+from lotwatch.session import in_parallel
 from lotwatch.sources.datasets import read_dataset
 from lotwatch.sources.identity import fingerprint
 from lotwatch.sources.reports import Reports, utc_now
@@ -17,7 +17,7 @@ def read_dataset_formats(spark: SparkSession, data_dir: str, output_dir: str | N
     """Export the training rows as Parquet parts and as CSV, and read both back as a training run would."""
     rows = read_table(spark, data_dir, "training_rows")
     if len(rows.inputFiles()) == 1:
-        rows = rows.repartition(shuffle_partitions(spark), "record_id")
+        rows = rows.repartition(max(2, spark.sparkContext.defaultParallelism), "record_id")
     exports = Reports(spark, "dataset-export", output_dir)
     paths = {"parquet": exports.path("parts"), "csv": exports.path("rows.csv")}
     in_parallel(spark, [lambda: rows.write.parquet(paths["parquet"]), lambda: exports.csv("rows", rows)])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.sql import literal
+from lotwatch.functions.sql import name_at
 from lotwatch.operators.constraints import (
     IS_SOUND,
     KEY,
@@ -42,17 +44,19 @@ def line_violations(lines: DataFrame, stored: DataFrame) -> DataFrame:
     claims = key_claims(typed, OBSERVATION_RULES, [*LINE, "raw_keys"])
     duplicates = lookup_join(claims, clashes, ["upload_id", *KEY]).selectExpr(
         *LINE,
-        f"array({', '.join(map(literal, reported))})[key_no] AS column_name",
+        f"{name_at(reported, 'key_no')} AS column_name",
         "'duplicate' AS rule",
         "raw_keys[key_no] AS raw_value",
     )
     return typed.select(*LINE, F.inline(VIOLATIONS)).unionByName(duplicates)
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_lines(
+    lines: DataFrame, checkpoint: Callable[[DataFrame], DataFrame] = checkpointed
+) -> tuple[DataFrame, DataFrame]:
     """Type the lines once. Return the sound ones typed, and the others as delivered with their violations."""
     typed = type_lines(lines.selectExpr("*", "struct(*) AS delivered"), OBSERVATION_RULES, [*LINE, "delivered"])
-    typed = checkpointed(typed.selectExpr("* EXCEPT (delivered)", f"if({IS_SOUND}, NULL, delivered) AS delivered"))
+    typed = checkpoint(typed.selectExpr("* EXCEPT (delivered)", f"if({IS_SOUND}, NULL, delivered) AS delivered"))
     sound = typed.where(IS_SOUND).drop("delivered", VIOLATIONS)
     return sound, typed.where(f"NOT {IS_SOUND}").select("delivered.*", VIOLATIONS)
 

@@ -14,6 +14,7 @@ from lotwatch.sources.workspace import checkpointed
 MODEL = ["model_name"]
 PERIOD = "zafra"
 FOLD = [*MODEL, PERIOD]
+BUDGETS = (0.05, 0.1, 0.2, 0.3, 0.5)
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,16 @@ def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_curves(read_scores(spark, data_dir), FOLD)
 
 
+def scouting_budget_recall(spark: SparkSession, data_dir: str, budgets: Sequence[float] = BUDGETS) -> DataFrame:
+    """How many infested lots the scouts find if they can visit only the share that a model ranks highest."""
+    return metrics.budget_metrics(read_scores(spark, data_dir), FOLD, budgets)
+
+
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities come true as often as they say, and so whether it needs calibration."""
+    return metrics.reliability(read_scores(spark, data_dir), FOLD)
+
+
 def fold_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each model's metrics over its periods, each period weighing the same."""
     return metrics.fold_summary(metrics.classification_metrics(read_scores(spark, data_dir), FOLD), MODEL)

@@ -36,6 +36,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda target: target(), targets))

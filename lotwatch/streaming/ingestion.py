@@ -11,6 +11,7 @@ from lotwatch.plans.ingest.uploads import LINE, NEWEST, split_lines
 from lotwatch.sources import files
 from lotwatch.sources.schemas import FIELD_SAMPLES
 from lotwatch.sources.versioned import VersionedTable
+from lotwatch.sources.workspace import RollingCheckpoint
 from lotwatch.streaming.runner import Pace, arriving_rows, catch_up, start_batches
 
 QUARANTINE = "quarantined_lines"
@@ -27,12 +28,13 @@ def start_upload_ingest(spark: SparkSession, source: str, target: str, pace: Pac
     quarantine = VersionedTable(spark, files.join(target, QUARANTINE))
 
     def commit(lines: DataFrame, batch: int) -> None:
-        sound, faulty = split_lines(lines)
-        if batch > quarantine.last_batch:
-            quarantine.append(faulty, batch)
-        held = table.read().join(sound.select("record_id").distinct(), "record_id", "left_semi")
-        versions = sound.selectExpr("*", "1L AS n_lines").unionByName(held)
-        table.merge(newest_per_key(versions, "record_id", NEWEST, totals=["n_lines"]), ["record_id"], batch)
+        with RollingCheckpoint(spark) as typed:
+            sound, faulty = split_lines(lines, typed.advance)
+            if batch > quarantine.last_batch:
+                quarantine.append(faulty, batch)
+            held = table.read().join(sound.select("record_id").distinct(), "record_id", "left_semi")
+            versions = sound.selectExpr("*", "1L AS n_lines").unionByName(held)
+            table.merge(newest_per_key(versions, "record_id", NEWEST, totals=["n_lines"]), ["record_id"], batch)
 
     return start_batches(arriving_rows(spark, source, "sample_uploads", pace), table, commit, pace)
 

@@ -58,7 +58,8 @@ def start_batches(
 def start_summary(summary: DataFrame, keys: Sequence[str], target: str, pace: Pace) -> StreamingQuery:
     """Keep the table at ``target`` equal to a streaming aggregation, by merging in the groups that change."""
     table = VersionedTable(summary.sparkSession, target).create_if_absent(summary.schema)
-    return start_batches(summary, table, lambda rows, batch: table.merge(rows, keys, batch), pace)
+    # Without rebalancing, every batch would leave one small file per state partition.
+    return start_batches(summary, table, lambda rows, batch: table.merge(rows.hint("rebalance"), keys, batch), pace)
 
 
 def catch_up(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.plans.dataset import audit, storage
-from lotwatch.plans.dataset.assembly import DATASET_COLUMNS, FAMILY_COLUMNS, Sources, scoring_rows
+from lotwatch.plans.dataset.assembly import DATASET_COLUMNS, FAMILY_COLUMNS, Sources, publish_families, scoring_rows
 from lotwatch.plans.features import harvest, plague
 from lotwatch.plans.features.seasons import SUSPECT, SeasonRules, lot_seasons
 from lotwatch.sources.literals import literal_frame
@@ -115,6 +115,12 @@ def test_refreshing_gives_the_full_build_and_can_be_repeated(spark, data_dir, tm
         assert_matches_spec(store.table.read().toArrow(), "labelled_dataset", data_dir)
 
 
+def test_the_families_can_be_queried_by_name(spark, tiny_dir):
+    publish_families(Sources.read(spark, tiny_dir))
+    history = spark.sql("SELECT * EXCEPT (productivity_lot_key) FROM plague_history_features")
+    assert_matches_spec(history.toArrow(), "plague_history_features", tiny_dir)
+
+
 def test_a_build_stores_its_manifest(spark, tiny_dir, tmp_path):
     dataset = storage.build_dataset(spark, tiny_dir, str(tmp_path), version="smoke", limit=10)
     assert dataset.columns == list(DATASET_COLUMNS) and (len(DATASET_COLUMNS), len(FAMILY_COLUMNS)) == (89, 66)

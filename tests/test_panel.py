@@ -23,7 +23,7 @@ def test_history_counts_calendar_periods_and_never_the_current_one(spark):
 def test_asof_join_picks_the_greatest_record_of_the_latest_known_period(spark, spread):
     chance = random.Random(1)
     keys = ["hot"] * 5 + ["a", "b", "c", None]
-    panel = [(row, chance.choice([*keys, "unknown"]), chance.randrange(8)) for row in range(300)]
+    panel = [(row, chance.choice([*keys, "unknown"]), chance.randrange(8)) for row in range(5000)]
     records = [(chance.choice(keys), chance.choice([None, 2, 3, 6]), chance.choice([None, 1, 2, 3])) for _ in range(40)]
     joined = asof_join(
         literal_frame(spark, panel, "row int, key string, year int"),
@@ -44,15 +44,15 @@ def test_asof_join_picks_the_greatest_record_of_the_latest_known_period(spark, s
 
 
 def test_salting_scatters_a_hot_key_and_copies_only_its_lookup_row(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
-    salted, copies = salt_sides(rows, spark.range(-1, 3000).toDF("key"), ["key"], ["id"])
-    assert salted.groupBy("key", SALT).count().agg({"count": "max"}).first()[0] < 100
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 500 END AS key")
+    salted, copies = salt_sides(rows, spark.range(-1, 500).toDF("key"), ["key"], ["id"])
+    assert salted.groupBy("key", SALT).count().agg({"count": "max"}).first()[0] < 1200
     assert [row.key for row in copies.groupBy("key").count().where("count > 1").collect()] == [-1]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_gives_the_same_rows_beyond_the_broadcast_limit(spark, how):
-    rows = spark.range(200).selectExpr("nullif(id % 7, 3) AS key", "id")
+    rows = spark.range(20_000).selectExpr("nullif(id % 7, 3) AS key", "id")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
     expected = rows.join(lookup, "key", how).orderBy("id").collect()
     for max_rows in (2, 100):

@@ -16,7 +16,7 @@ from lotwatch.operators.binned_correlation import approx_spearman
 from lotwatch.operators.correlation import spearman
 from lotwatch.operators.distributions import PERCENTILES, describe, missingness
 from lotwatch.plans.dataset import category_qa, profile
-from lotwatch.plans.dataset.assembly import NUMERIC_FEATURES
+from lotwatch.plans.dataset.assembly import NUMERIC_FEATURES, january_scoring_features
 from lotwatch.plans.explore import lot_keys, tables
 from lotwatch.plans.training import readiness
 from lotwatch.sources.literals import literal_frame
@@ -94,6 +94,17 @@ def test_rank_correlation_of_the_built_dataset(spark, data_dir):
     assert_correlations(rows, finite_only(dataset[list(NUMERIC_FEATURES)]), 0.02)
 
 
+def test_the_shift_of_the_scoring_season_matches_pandas(spark, rough_dir):
+    features = list(NUMERIC_FEATURES)
+    dataset = run_spec("labelled_dataset", rough_dir).to_pandas()
+    known = finite_only(dataset.query("2018 <= target_rainy_year <= 2023")[features])
+    new = finite_only(january_scoring_features(spark, rough_dir).toPandas()[features])
+    change = (new.mean() - known.mean()) / known.std().where(known.min() < known.max())
+    expected = pd.concat([known.isna().mean(), new.isna().mean(), known.mean(), new.mean(), change], axis=1)
+    got = profile.scoring_feature_shift(spark, rough_dir).toPandas().set_index("feature")
+    np.testing.assert_allclose(got.loc[features].to_numpy(float), expected.to_numpy(), atol=1e-9)
+
+
 def test_estimated_percentiles_stand_near_their_rank(spark, rough_dir):
     table = pd.read_parquet(Path(rough_dir) / "training_rows.parquet")
     rows = readiness.approx_feature_percentiles(spark, rough_dir).collect()
