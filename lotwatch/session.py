@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, and fused code for the wide tables would exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job compiles more than the 100 classes that Spark keeps by default, and iterations reuse them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

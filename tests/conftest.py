@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import inspect
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,6 +30,32 @@ ODD_VALUES = {
 }
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Start all selected tests of a module on a few threads, because small Spark jobs leave most cores idle.
+
+    The module's tests must be independent, and use no function-scoped fixture other than ``tmp_path``.
+    """
+
+    def arguments(test) -> dict:
+        given = {"tmp_path": tmp_path_factory.mktemp("test"), **getattr(getattr(test, "callspec", None), "params", {})}
+        names = inspect.signature(test.function).parameters
+        return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+
+    calls = {test: arguments(test) for test in request.session.items if test.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(test.function, **given) for test, given in calls.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that ``side_by_side`` has started is not called again; its outcome is awaited."""
+    if "side_by_side" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["side_by_side"][pyfuncitem].result()
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})

@@ -68,8 +68,6 @@ def test_a_refusal_has_its_own_exit_status(tmp_path, caplog):
     assert "Contradictory settings" in caplog.text
 
 
-def test_the_help_lists_every_command(capsys):
-    with pytest.raises(SystemExit):
-        build_parser().parse_args(["--help"])
-    listed = capsys.readouterr().out
+def test_the_help_lists_every_command():
+    listed = build_parser().format_help()
     assert all(name in listed for name in ("extract", "explore", "audit", "refresh-dataset", "rank-season"))

@@ -26,6 +26,8 @@ from tests.support import (
     table_of,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_the_target_is_three_valued_and_ignores_suspect_readings(spark):
     samples = samples_of(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lotwatch.operators.ordered import BUCKET, cut_points, interval_join, running_totals, with_bucket, with_row_number
 from lotwatch.sources.literals import literal_frame
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_buckets_stay_even_when_values_crowd(spark):
     values = spark.range(20_000).selectExpr("if(id % 10 = 0, id / 20000, 0.5 + id * 1e-12) AS value")

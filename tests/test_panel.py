@@ -6,6 +6,8 @@ from lotwatch.operators.joins import SALT, lookup_join, salt_sides
 from lotwatch.operators.panel import History, Lookback, asof_join, with_history
 from lotwatch.sources.literals import literal_frame
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_history_counts_calendar_periods_and_never_the_current_one(spark):
     panel = literal_frame(spark, [("a", 2010), ("a", 2015), ("a", 2016), ("b", 2016)], "lot string, year int")

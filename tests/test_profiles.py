@@ -22,6 +22,8 @@ from lotwatch.plans.training import readiness
 from lotwatch.sources.literals import literal_frame
 from tests.support import assert_matches_spec, csv_at, json_at, only, run_spec
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.fixture(scope="module")
 def numbers() -> pd.DataFrame:

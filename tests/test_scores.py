@@ -19,6 +19,8 @@ from lotwatch.sources.literals import literal_frame
 from tests import brute_force
 from tests.support import assert_same_rows, csv_at, only, rows_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SCHEMA = f"model string, period string, {LABEL} int, {SCORE} double"
 
 

@@ -18,6 +18,8 @@ from lotwatch.streaming.runner import Pace
 from tests.brute_force import roc_auc
 from tests.support import assert_matches_spec, assert_same_rows, rows_of, run_spec
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def feed(spark, start, table: str, data_dir: str, tmp_path: Path) -> str:
     """Let a table arrive shuffled in three files, with a restart that repeats the second batch."""

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+import pytest
 from pytest import approx
 
 from lotwatch.functions.geometry import EARTH_RADIUS_KM, outline_stretches
@@ -16,6 +17,8 @@ from lotwatch.plans.features import neighbors, shapes
 from lotwatch.sources.literals import literal_frame
 from tests.support import table_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 METRES_PER_DEGREE = math.radians(1) * EARTH_RADIUS_KM * 1000
 ORIGIN_LON, ORIGIN_LAT = -91.0, 14.0
 
