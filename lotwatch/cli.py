@@ -64,10 +64,19 @@ def _command(name: str, **options: dict) -> Callable[[Command], Command]:
     return register
 
 
-@_command("load-observations", source=_required("a CSV file, or a folder of deliveries"), target=_TARGET)
-def _load_observations(spark: SparkSession, source: str, target: str) -> DataFrame:
+@_command(
+    "load-observations",
+    source=_required("a CSV file, or a folder of deliveries"),
+    target=_TARGET,
+    line_breaks={
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "whether values may hold line breaks; without them, a large file is read in parallel",
+    },
+)
+def _load_observations(spark: SparkSession, **options) -> DataFrame:
     """Load CSV deliveries into the observation table, each whole or not at all."""
-    return deliveries.load_deliveries(spark, source, target).orderBy("upload_id")
+    return deliveries.load_deliveries(spark, **options).orderBy("upload_id")
 
 
 @_command("upsert-observations", data_dir=_DATA_DIR, target_dir=_required("where the merged table lies"))

@@ -1,11 +1,14 @@
 """Gradient-boosted trees for log loss, grown by Spark ML's distributed forest learner.
 
-Growing a tree takes one pass over the data per level, and Spark's own booster grows one tree at a time, can
+Growing a tree takes one pass over the data per level. Spark's own booster grows one tree at a time, and can
 neither be resumed nor wait for a better validation loss. But with a small learning rate the gradients barely
 move from one tree to the next. So trees are grown here in stages: all trees of a stage are fitted to the same
-Newton step, each on its own sample of rows and features and all in the same passes. Every tree enters with
-the learning rate, and the gradients are renewed once a stage has taken about one whole step. At the default
-rate, that is 25 times fewer passes for the same number of trees.
+Newton step, each on its own sample of rows and features and all in the same passes.
+
+Every tree enters with the learning rate, and the gradients are renewed once those rates add up to
+``stage_step``. That may be a little over 1, because the mean of differently sampled trees falls short of the
+step they aim at. The defaults need 25 times fewer passes for the same number of trees; a ``stage_step`` equal
+to the learning rate gives classic boosting.
 """
 
 from __future__ import annotations
@@ -25,8 +28,6 @@ from lotwatch.learning.trees import TreeSum
 from lotwatch.operators.metrics import LABEL
 from lotwatch.sources.workspace import RollingCheckpoint
 
-# The mean of differently sampled trees falls short of the step that they aim at, so a stage may exceed 1.
-_STAGE_STEP = 1.25
 _MAX_STAGE_TREES = 100
 
 
@@ -70,7 +71,7 @@ def boost(
     With ``stopping``, only the trees up to the best loss are kept. Its rows never shape a tree.
     """
     n_trees, rate = params["n_trees"], params["learning_rate"]
-    stage_trees = max(1, min(_MAX_STAGE_TREES, round(_STAGE_STEP / rate)))
+    stage_trees = max(1, min(_MAX_STAGE_TREES, round(params["stage_step"] / rate)))
     share, n_rows = training.positive_share, training.n_rows
     trees = TreeSum(offset=math.log((share * n_rows + 0.5) / ((1 - share) * n_rows + 0.5)))
     # Damping the curvature bounds the step in leaves that are almost pure.

@@ -25,6 +25,8 @@ from lotwatch.sources.workspace import checkpointed
 INPUTS = "_inputs"
 # Spark's learners take no NaN. Below every real value, a missing one can be split off by a tree.
 MISSING_NUMBER = -1e300
+# Larger numbers would overflow a sum of squares.
+_MAX_NUMBER = 1e100
 MIN_LEVEL_ROWS = 20
 _MAX_PARTITION_ROWS = 1_000_000
 
@@ -84,7 +86,8 @@ class FeatureEncoder:
 
         def number(name: str) -> Column:
             if name not in self.levels:
-                return F.expr(f"coalesce({finite(quoted(name))}, {MISSING_NUMBER!r}D)")
+                value = finite(quoted(name))
+                return F.expr(f"coalesce(sign({value}) * least(abs({value}), {_MAX_NUMBER!r}D), {MISSING_NUMBER!r}D)")
             known = F.lit(list(self.levels[name])).cast("array<string>")
             return F.array_position(known, F.expr(category_level(category_text(name, kinds[name])))).cast("double")
 

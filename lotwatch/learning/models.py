@@ -24,6 +24,7 @@ DEFAULT_PARAMS = {
         "feature_fraction": 0.33,
         "min_leaf_rows": 20,
         "damping": 0.05,
+        "stage_step": 1.25,
     },
     "random_forest": {
         "n_trees": 200,

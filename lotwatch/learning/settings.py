@@ -13,6 +13,7 @@ from lotwatch.operators.metrics import DEFAULT_THRESHOLD, OBJECTIVE_METRICS
 STAGES = ("diagnostics", "baseline", "search")
 MODELS = ("boosted_trees", "random_forest", "logistic_regression")
 CLASS_WEIGHTS = ("none", "balanced", "ratio")
+RECALL_GOAL_SETTINGS = {"calibration": "isotonic", "threshold_strategy": "recall_constraint"}
 
 
 def _setting(default: Any, meaning: str, choices: tuple | None = None, least: int | None = None):

@@ -95,7 +95,7 @@ class Alerts:
     choice: DataFrame
 
 
-def derive_alerts(marked: DataFrame, by: Sequence[str], method: str, rule: ThresholdRule) -> Alerts:
+def derive_alerts(marked: DataFrame, by: Sequence[str], period: str, method: str, rule: ThresholdRule) -> Alerts:
     """Calibrate, choose a threshold and label every row of a score frame that has ``IN_LAST_PERIOD``.
 
     The threshold is chosen on rows that the calibration has not seen, so the recall it shows is honest.
@@ -103,8 +103,8 @@ def derive_alerts(marked: DataFrame, by: Sequence[str], method: str, rule: Thres
     calibration = Calibration.fit(marked.where(f"NOT {IN_LAST_PERIOD}"), method, by)
     calibrated = calibration.apply(marked)
     fixed = [rule.fixed_threshold] if rule.strategy == "fixed" else []
-    sweep = threshold_sweep(calibrated.where(IN_LAST_PERIOD), by, also=fixed)
-    choice = checkpointed(choose_thresholds(sweep, by, [rule]))
+    sweep = threshold_sweep(calibrated.where(IN_LAST_PERIOD), [*by, period], also=fixed)
+    choice = checkpointed(choose_thresholds(sweep, [*by, period], [rule]))
     earlier_role = "model_validation_only" if method == "none" else "calibration_fit"
     labels = {
         "postprocessing_role": f"if({IN_LAST_PERIOD}, 'threshold_selection', '{earlier_role}')",

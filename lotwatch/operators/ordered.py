@@ -57,6 +57,7 @@ def running_totals(
     bucketed = with_bucket(counts, value, cuts)
     # The bucket leads because Spark's sort compares a short prefix of the first key before anything else.
     keys = [BUCKET, *by]
+    # This window sees one row per bucket.
     buckets = Window.partitionBy(*by).orderBy(F.desc(BUCKET))
     above = buckets.rowsBetween(Window.unboundedPreceding, -1)
     whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

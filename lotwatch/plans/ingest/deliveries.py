@@ -62,7 +62,7 @@ def load_lines(lines: DataFrame, table: VersionedTable) -> DataFrame:
     return outcome
 
 
-def load_deliveries(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load_deliveries(spark: SparkSession, source: str, target: str, line_breaks: bool = True) -> DataFrame:
     """Load the CSV deliveries at ``source``, in order of their names, into the observation table at ``target``.
 
     The table is created if it is absent. Afterwards its views are published and its growth is verified. A
@@ -70,7 +70,7 @@ def load_deliveries(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     table = VersionedTable(spark, target).create_if_absent(ddl(FIELD_SAMPLES))
     before = table.read()
-    outcome = load_lines(read_deliveries(spark, source, list(FIELD_SAMPLES)), table)
+    outcome = load_lines(read_deliveries(spark, source, list(FIELD_SAMPLES), line_breaks), table)
     publish_views(table.read())
 
     added = outcome.selectExpr("n_loaded AS total_rows", "n_ml AS ml_rows")

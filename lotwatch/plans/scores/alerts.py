@@ -87,7 +87,7 @@ def postprocess_scores(
     marked = _marked_scores(spark, data_dir)
 
     def labelled(method: str) -> DataFrame:
-        return derive_alerts(marked, MODEL, method, rule).rows.select(
+        return derive_alerts(marked, MODEL, PERIOD, method, rule).rows.select(
             "score_id",
             F.lit(method).alias("calibration"),
             *FOLD,

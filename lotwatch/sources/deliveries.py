@@ -18,12 +18,12 @@ from lotwatch.sources.csv_files import csv_reader
 from lotwatch.sources.literals import empty_frame
 
 
-def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """All lines below ``source``, which may also be a single file.
 
     The result has ``upload_id`` (the delivery's name), ``malformed`` (the line has more or fewer fields than
     its header) and ``columns`` as text. Fields are matched by each file's own header: unknown ones are left
-    out and absent ones are null.
+    out and absent ones are null. If no value holds ``line_breaks``, a large file is split among tasks.
     """
     if not files.exists(spark, source):
         raise Refused(f"There are no deliveries at {source}")
@@ -36,7 +36,7 @@ def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str]) ->
     for header, paths in _files_by_header(spark, source).items():
         fields = [f"field_{position}" for position in range(len(header))]
         field_of = dict(zip(header, fields))
-        reader = csv_reader(spark).schema(ddl(dict.fromkeys([*fields, "unparsed"], "string")))
+        reader = csv_reader(spark, line_breaks).schema(ddl(dict.fromkeys([*fields, "unparsed"], "string")))
         values = {name: field_of.get(name, "CAST(NULL AS STRING)") for name in columns}
         frames.append(
             reader.load(paths, columnNameOfCorruptRecord="unparsed").select(
@@ -51,7 +51,10 @@ def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str]) ->
 
 
 def _files_by_header(spark: SparkSession, source: str) -> dict[tuple[str, ...], list[str]]:
-    """Spark applies one header to all files of a scan, so files are grouped by their first line."""
+    """Spark applies one header to all files of a scan, so files are grouped by their first line.
+
+    The result has one entry per file, like the listing that Spark holds for any scan.
+    """
     lines = spark.read.text(str(source), recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     first_lines = (
         lines.where("_metadata.file_block_start = 0")

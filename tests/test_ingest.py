@@ -13,6 +13,7 @@ from lotwatch.plans.ingest.database import Extract, extract_tables
 from lotwatch.plans.ingest.deliveries import load_deliveries
 from lotwatch.plans.ingest.map_extract import replace_shapes
 from lotwatch.plans.ingest.uploads import line_violations, split_lines, upsert_lines
+from lotwatch.sources.deliveries import read_deliveries
 from lotwatch.sources.jdbc import Database
 from lotwatch.sources.literals import literal_frame
 from lotwatch.sources.schemas import FIELD_SAMPLES
@@ -88,6 +89,16 @@ def test_deliveries_load_whole_or_not_at_all(spark, tmp_path):
     assert VersionedTable(spark, target).read().count() == 6
 
 
+def test_a_large_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    deliver(tmp_path / "large.csv", *map(line, range(500)))
+    lines = read_deliveries(session, str(tmp_path), ["source_row"], line_breaks=False)
+    rows = lines.selectExpr("int(source_row) AS number", "malformed", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(number, False) for number in range(500)]
+    assert len({row.task for row in rows}) > 4
+
+
 def test_overlapping_batches_are_settled_as_if_loaded_in_turn(spark):
     chance = random.Random(3)
     batches = {number: set(chance.sample(range(60), 3)) for number in range(40)}

@@ -214,6 +214,16 @@ def test_every_family_learns_survives_saving_and_explains_itself(dataset, prepar
     assert table["sensor.mv"][scored["sensor.mv"].isna()].mean() > 0
 
 
+@pytest.mark.parametrize("family", MODELS)
+def test_the_largest_numbers_can_be_learned_from(spark, family):
+    rows = spark.range(200).selectExpr(
+        "id AS record_id", "2020 AS zafra", "if(id % 2 = 1, 1.7e308, -1.7e308) AS rain", "id % 2 AS target"
+    )
+    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
+    model = fit_model(family, training, {} if family == "logistic_regression" else {"n_trees": 10}, 42)
+    assert all(round(row[SCORE]) == row.target for row in model.score(rows).collect())
+
+
 @pytest.mark.parametrize("family", MODELS)
 def test_a_single_row_of_a_single_class_still_gives_a_model(spark, family):
     rows = literal_frame(spark, SOUND_ROWS, SCHEMA)

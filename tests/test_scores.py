@@ -178,7 +178,7 @@ def test_earlier_periods_calibrate_and_the_last_one_selects(spark):
     marked = mark_last_period(literal_frame(spark, rows, SCHEMA), ["model"], "period")
 
     def roles(method):
-        labelled = derive_alerts(marked, ["model"], method, ThresholdRule()).rows
+        labelled = derive_alerts(marked, ["model"], "period", method, ThresholdRule()).rows
         return {(row.model, row.period): row.postprocessing_role for row in labelled.collect()}
 
     assert roles("sigmoid") == {
