@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.parsing import PARSERS
 from lotwatch.functions.sql import literal, quoted
-from lotwatch.operators.joins import broadcast_if_small
+from lotwatch.operators.joins import Counted
 from lotwatch.sources.workspace import checkpointed
 
 VIOLATIONS = "violations"
@@ -78,10 +78,10 @@ def batch_claims(rows: DataFrame, stored: DataFrame, rules: TableRules, batch: s
 
     The stored keys are only streamed past the claims while these are few.
     """
-    counted, _ = broadcast_if_small(key_claims(rows, rules, [batch]).groupBy(batch, *KEY).count())
-    taken = key_claims(stored, rules).join(counted, list(KEY))
-    clashes = counted.where("count > 1").unionByName(taken).select(batch, *KEY).distinct()
-    return counted.select(batch, *KEY), clashes
+    counted = Counted(key_claims(rows, rules, [batch]).groupBy(batch, *KEY).count())
+    taken = key_claims(stored, rules).join(counted.join_side(), list(KEY))
+    clashes = counted.rows.where("count > 1").unionByName(taken).select(batch, *KEY).distinct()
+    return counted.rows.select(batch, *KEY), clashes
 
 
 def outrun_batches(claims: DataFrame, batch: str) -> DataFrame:

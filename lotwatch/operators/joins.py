@@ -23,11 +23,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Compute ``frame`` once and count it. Return it, marked for broadcast if it is small, and whether it is."""
-    frame = checkpointed(frame)
-    small = frame.count() <= max_rows
-    return (F.broadcast(frame) if small else frame), small
+class Counted:
+    """A frame that has been computed once and counted, so that a join can rely on its size."""
+
+    def __init__(self, frame: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS):
+        self.rows = checkpointed(frame)
+        self.n_rows = self.rows.count()
+        self.is_small = self.n_rows <= max_broadcast_rows
+
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast only if they are few."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def salt(spread: Sequence[str], salts: int | str) -> Column:
@@ -76,5 +82,7 @@ def lookup_join(
         only = lookup.first()
         constants = {name: F.lit(only and only[name]).cast(kind) for name, kind in lookup.dtypes}
         return rows.withColumns(constants).where(F.lit(only is not None or how == "left"))
-    lookup, small = broadcast_if_small(lookup, max_rows)
-    return rows.join(lookup, list(on), how) if small else salted_join(rows, lookup, on, rows.columns, how)
+    counted = Counted(lookup, max_rows)
+    if counted.is_small:
+        return rows.join(counted.join_side(), list(on), how)
+    return salted_join(rows, counted.rows, on, rows.columns, how)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.geometry import EARTH_RADIUS_KM, sphere_point
 from lotwatch.functions.sql import named
-from lotwatch.operators.joins import broadcast_if_small, salted_join, union_all
+from lotwatch.operators.joins import Counted, salted_join, union_all
 from lotwatch.sources.workspace import checkpointed
 
 _AXES = ("x", "y", "z")
@@ -60,11 +60,12 @@ def totals_within(
     found = []
     while True:
         filed = sites.selectExpr("*", *_cell(edge))
-        crowded, _ = broadcast_if_small(_crowded_cells(filed, cell, measures, edge, sparse_cell), _BROADCAST_CELLS)
+        counted = Counted(_crowded_cells(filed, cell, measures, edge, sparse_cell), _BROADCAST_CELLS)
+        crowded = counted.join_side()
         sparse = filed.join(crowded, cell, "left_anti")
         near = salted_join(visits, sparse, cell, ["lon", "lat"]).where(reaches("{axis} - from_{axis}"))
         found.append(near.select(*place, *measures))
-        if crowded.isEmpty():
+        if not counted.n_rows:
             break
         met = visits.join(crowded, cell)
         all_near = reaches("greatest(from_{axis} - min_{axis}, max_{axis} - from_{axis})")

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.operators.joins import broadcast_if_small
+from lotwatch.operators.joins import Counted
 from lotwatch.plans.dataset.assembly import Sources, assemble, labelled_seasons, with_features
 from lotwatch.plans.dataset.manifest import (
     FIRST_VERSION,
@@ -51,12 +51,11 @@ class DatasetStore:
         A sample can change only its own lot, from its own season on. Those rows are built again from all
         their samples instead of being adjusted, so repeating a refresh changes nothing.
         """
-        first_changes = visits(arrivals, self.rules).groupBy(LOT).agg(F.min(YEAR).alias("changed_from"))
-        touched, few = broadcast_if_small(first_changes)
+        touched = Counted(visits(arrivals, self.rules).groupBy(LOT).agg(F.min(YEAR).alias("changed_from")))
         # With many lots, picking their raw rows would take a shuffle; then they are picked after aggregation.
-        if few:
-            sources = sources.of_lots(touched)
-        seasons = labelled_seasons(sources.field_samples, self.rules).join(touched, LOT)
+        if touched.is_small:
+            sources = sources.of_lots(touched.join_side())
+        seasons = labelled_seasons(sources.field_samples, self.rules).join(touched.join_side(), LOT)
         changed = seasons.where(f"{YEAR} >= changed_from").drop("changed_from")
         self.table.merge(_by_season(with_features(changed, sources, self.rules)), ["record_id"])
 

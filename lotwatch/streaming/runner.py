@@ -13,7 +13,9 @@ from lotwatch.sources import files
 from lotwatch.sources.schemas import TABLES
 from lotwatch.sources.tables import parquet_path
 from lotwatch.sources.versioned import VersionedTable
-from lotwatch.sources.workspace import new_folder
+from lotwatch.sources.workspace import RollingCheckpoint, new_folder
+
+_ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,14 @@ def start_batches(
 def start_summary(summary: DataFrame, keys: Sequence[str], target: str, pace: Pace) -> StreamingQuery:
     """Keep the table at ``target`` equal to a streaming aggregation, by merging in the groups that change."""
     table = VersionedTable(summary.sparkSession, target).create_if_absent(summary.schema)
-    # Without rebalancing, every batch would leave one small file per state partition.
-    return start_batches(summary, table, lambda rows, batch: table.merge(rows.hint("rebalance"), keys, batch), pace)
+
+    def commit(rows: DataFrame, batch: int) -> None:
+        # Written as they come, the changes would leave one small file per state partition and batch.
+        with RollingCheckpoint(table.spark) as state:
+            changed = state.advance(rows)
+            table.merge(changed.coalesce(1 + changed.count() // _ROWS_PER_FILE), keys, batch)
+
+    return start_batches(summary, table, commit, pace)
 
 
 def catch_up(
