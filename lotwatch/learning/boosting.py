@@ -6,9 +6,9 @@ move from one tree to the next. So trees are grown here in stages: all trees of
 Newton step, each on its own sample of rows and features and all in the same passes.
 
 Every tree enters with the learning rate, and the gradients are renewed once those rates add up to
-``stage_step``. That may be a little over 1, because the mean of differently sampled trees falls short of the
-step they aim at. The defaults need 25 times fewer passes for the same number of trees; a ``stage_step`` equal
-to the learning rate gives classic boosting.
+``stage_step``. ``damping`` is added to the curvature and so shortens each step; the stages are stable while
+``stage_step`` is below 2 + 8 * ``damping``. The defaults need 50 times fewer passes for the same number of
+trees, and a ``stage_step`` equal to the learning rate gives classic boosting.
 """
 
 from __future__ import annotations
@@ -71,10 +71,8 @@ def boost(
     With ``stopping``, only the trees up to the best loss are kept. Its rows never shape a tree.
     """
     n_trees, rate = params["n_trees"], params["learning_rate"]
-    stage_trees = max(1, min(_MAX_STAGE_TREES, round(params["stage_step"] / rate)))
     share, n_rows = training.positive_share, training.n_rows
     trees = TreeSum(offset=math.log((share * n_rows + 0.5) / ((1 - share) * n_rows + 0.5)))
-    # Damping the curvature bounds the step in leaves that are almost pure.
     curvature = f"({logistic('log_odds')} * {logistic('-log_odds')} + {float(params['damping'])!r}D)"
     newton_step = [f"({LABEL} - {logistic('log_odds')}) / {curvature} AS label", f"weight * {curvature} AS weight"]
 
@@ -82,7 +80,7 @@ def boost(
     seeds, losses, best = random.Random(seed), [], 0
     with RollingCheckpoint(rows.sparkSession) as state:
         while True:
-            size = min(stage_trees, n_trees - len(trees))
+            size = min(stage_size(params), n_trees - len(trees))
             # Spark adds the partition number to a seed, so the seeds of the stages must not be consecutive.
             learner = forest_learner(params, size, training.encoder.max_bins, seeds.getrandbits(31))
             forest = learner.fit(rows.selectExpr("features", *newton_step))
@@ -99,6 +97,11 @@ def boost(
             rows = state.advance(forest.transform(rows).selectExpr("features", LABEL, "weight", moved))
 
 
+def stage_size(params: Mapping[str, float]) -> int:
+    """The number of trees that are grown together."""
+    return max(1, min(_MAX_STAGE_TREES, round(params["stage_step"] / params["learning_rate"])))
+
+
 def best_round(losses: Sequence[float]) -> int:
     """The smallest number of trees with the lowest loss."""
     return losses.index(min(losses)) + 1

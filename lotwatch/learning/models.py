@@ -23,8 +23,8 @@ DEFAULT_PARAMS = {
         "row_fraction": 0.8,
         "feature_fraction": 0.33,
         "min_leaf_rows": 20,
-        "damping": 0.05,
-        "stage_step": 1.25,
+        "damping": 0.15,
+        "stage_step": 2.5,
     },
     "random_forest": {
         "n_trees": 200,

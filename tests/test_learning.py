@@ -10,7 +10,7 @@ from pytest import approx
 
 from lotwatch.errors import Refused
 from lotwatch.learning.backtest import fit_fold, prepare_fold
-from lotwatch.learning.boosting import best_round, forest_learner, until_stop
+from lotwatch.learning.boosting import best_round, forest_learner, stage_size, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
 from lotwatch.learning.inputs import INPUTS, MISSING_NUMBER, FeatureEncoder, clean_inputs, training_set
@@ -188,7 +188,8 @@ def test_early_stopping_keeps_the_best_trees_and_shapes_none(prepared):
     scored = prepared.validation.select(LABEL, model.probability().alias(SCORE)).toPandas()
     loss = -np.log(np.where(scored[LABEL] == 1, scored[SCORE], 1 - scored[SCORE])).mean()
     assert min(model.validation_losses) == approx(loss)
-    unstopped = fit_model("boosted_trees", prepared.training, {**params, "n_trees": 5 * math.ceil(best / 5)}, 42)
+    whole_stages = stage_size(model.params) * math.ceil(best / stage_size(model.params))
+    unstopped = fit_model("boosted_trees", prepared.training, {**params, "n_trees": whole_stages}, 42)
     assert unstopped.predictor.first(best) == model.predictor
 
 
