@@ -7,13 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lotwatch.functions.sql import quoted
 from lotwatch.session import shuffle_partitions
 from lotwatch.sources.workspace import checkpointed
 
-# Lookup rows are a few keys and numbers, so this many stay within some tens of megabytes.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 SALT = "_salt"
 _ROWS_PER_SALT = 1_000
 
@@ -24,15 +25,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 class Counted:
-    """A frame that has been computed once and counted, so that a join can rely on its size."""
+    """A frame that has been computed once and measured, so that a join can rely on its size."""
 
-    def __init__(self, frame: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS):
+    def __init__(self, frame: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES):
         self.rows = checkpointed(frame)
-        self.n_rows = self.rows.count()
-        self.is_small = self.n_rows <= max_broadcast_rows
+        # Eight bytes for each value, and for all but plain numbers their length as text.
+        wide = [field.name for field in frame.schema if not isinstance(field.dataType, NumericType)]
+        lengths = [f"coalesce(octet_length(CAST({quoted(name)} AS string)), 0)" for name in wide]
+        row_bytes = " + ".join([f"{8 * len(frame.columns)}L", *lengths])
+        self.n_rows, self.n_bytes = self.rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+        self.is_small = self.n_rows <= max_broadcast_rows and self.n_bytes <= max_bytes
 
     def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast only if they are few."""
+        """The rows, marked for broadcast only if they are few and short."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
