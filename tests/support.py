@@ -20,6 +20,8 @@ from lotwatch.specs import spec_sql
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the test tables in {name}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -27,10 +29,8 @@ def run_spec(name: str, data_dir: str) -> pa.Table:
     """The result of a plain SQL statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(spec_sql(name)).to_arrow_table()
 
 
