@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.sources.workspace import checkpointed
@@ -15,25 +15,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     to its grandparent, and its other links move to the parents (after Liu and Tarjan, 2019). Links never grow in
     number, chains halve, and a hub is met only by a partial aggregate and by joins that Spark can split.
     """
-    one, other = links.columns
-    edges = checkpointed(_downward(links, F.col(one), F.col(other)))
-    while True:
+    edges = checkpointed(_downward(links, *map(F.col, links.columns), moved=F.lit(True)))
+    while not edges.where("moved").isEmpty():
         parents = checkpointed(edges.groupBy("high").agg(F.min("low").alias("parent")))
         lifted = edges.join(parents, "high").join(parents.toDF("low", "above_low"), "low", "left")
         is_parent = F.col("low") == F.col("parent")
-        progress = Observation()
-        lifted = lifted.observe(progress, F.count_if(~is_parent | F.col("above_low").isNotNull()).alias("moved"))
-        if parents.isEmpty():
-            return parents.toDF("node", "root")
         source = F.when(is_parent, F.col("high")).otherwise(F.col("parent"))
-        edges = checkpointed(_downward(lifted, source, F.coalesce("above_low", "low")))
-        if not progress.get["moved"]:
-            return parents.toDF("node", "root")
+        moved = ~is_parent | F.col("above_low").isNotNull()
+        edges = checkpointed(_downward(lifted, source, F.coalesce("above_low", "low"), moved))
+    return edges.selectExpr("high AS node", "low AS root")
 
 
-def _downward(frame: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = frame.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return ends.where("high != low").distinct()
+def _downward(frame: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+    ends = frame.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved"))
+    return ends.where("high != low").groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
 def tiles(chunk: Column, n_partners: Column) -> Column:
