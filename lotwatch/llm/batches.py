@@ -21,7 +21,9 @@ SLICE_BYTES = 2 << 20
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
-def map_slices(frame: DataFrame, sized_by: str, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_slices(
+    frame: DataFrame, sized_by: str, function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """The rows that ``function`` makes of each slice of ``frame``. A value is never cut, however long it is."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
@@ -55,15 +57,22 @@ def append_columns(
     return inputs.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
     """The rows that ``function`` makes of each group. The caller must have bounded the size of the groups."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.table(list(function(group)), schema=arrow_schema), struct)
 
 
+def kept_aside(names: Sequence[str]) -> Column:
+    """A caller's columns as the struct ``kept``, in which they cannot clash with an operator's working columns."""
+    return F.struct(*map(quoted, names)).alias("kept")
+
+
 def beside_kept(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """The fields of the struct ``kept``, which carried a caller's columns safe from name clashes, then ``results``.
+    """The columns that were ``kept_aside``, then ``results``.
 
     A kept column that has the name of a result gives way to it.
     """
@@ -119,7 +128,9 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` between ``offsets`` as one binary each, which Spark moves without looking inside."""
     bounds = offsets.astype(np.int64) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+    )
 
 
 def lists_by_row(rows: np.ndarray, n_rows: int, **fields: np.ndarray | pa.Array) -> pa.Array:

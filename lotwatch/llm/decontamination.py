@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.llm.batches import Columns, append_columns, beside_kept, lists_by_row, map_slices, offsets_of, ranges
+from lotwatch.llm.batches import (
+    Columns,
+    append_columns,
+    beside_kept,
+    kept_aside,
+    lists_by_row,
+    map_slices,
+    offsets_of,
+    ranges,
+)
 from lotwatch.llm.words import NON_ALPHANUMERIC, Words, ascii_lower, split_words, text_id
 from lotwatch.operators.joins import Counted
 from lotwatch.sources.workspace import checkpointed
@@ -84,14 +93,16 @@ def benchmark_overlap(
     prefixes = checkpointed(_prefixes(item_windows, docs, rules))
     probe = partial(_probe, known=_ShingleFilter(prefixes), rules=rules)
     schema = "n_words long, probes array<struct<shingle: long, place: long, n_before: long, around: array<string>>>"
-    probed = append_columns(docs.select(F.struct(*keep).alias("kept"), "text"), "text", probe, schema, ["kept"])
+    probed = append_columns(docs.select(kept_aside(keep), "text"), "text", probe, schema, ["kept"])
     rows = checkpointed(probed.withColumn("row", F.monotonically_increasing_id()))
 
     candidates = rows.select("row", "n_words", F.inline("probes")).join(prefixes, "shingle")
     fitting = candidates.where("place >= offset AND place - offset + length <= n_words")
     differs = "zip_with(slice(around, n_before - offset + 1, length), split(passage, ' '), (a, b) -> a != b)"
     occurrences = fitting.where(f"if(n_before >= offset, size(array_remove({differs}, false)) <= max_changed, false)")
-    hits = checkpointed(occurrences.selectExpr("row", "passage", "place - offset AS start", "place - offset + length AS end"))
+    hits = checkpointed(
+        occurrences.selectExpr("row", "passage", "place - offset AS start", "place - offset + length AS end")
+    )
     items = hits.select("row", "passage").distinct().join(item_windows, "passage").groupBy("row")
     items = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
@@ -163,7 +174,9 @@ def _probe(texts: pa.Array, known: _ShingleFilter, rules: OverlapRules) -> Colum
     lengths = n_before + np.minimum(words.counts[text] - place, size + margin)
     spelled = words.spelled(ranges(words.offsets[text] + place - n_before, lengths))
     around = pa.ListArray.from_arrays(offsets_of(lengths), spelled)
-    return [words.counts, lists_by_row(text, len(texts), shingle=shingle, place=place, n_before=n_before, around=around)]
+    return [
+        words.counts, lists_by_row(text, len(texts), shingle=shingle, place=place, n_before=n_before, around=around)
+    ]
 
 
 def _spans(hits: DataFrame) -> DataFrame:

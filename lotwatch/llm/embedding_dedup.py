@@ -70,7 +70,8 @@ class _Subspaces:
             source, slab = np.repeat(np.arange(len(point)), high - low + 1), ranges(low, high - low + 1)
             walls = np.concatenate([[-np.inf], cuts, [np.inf]])
             gap = values[source] - np.clip(values[source], walls[slab], walls[slab + 1])
-            point, cell, left = point[source], cell[source] * (len(cuts) + 1) + slab, np.maximum(left[source] - gap**2, 0)
+            point, cell = point[source], cell[source] * (len(cuts) + 1) + slab
+            left = np.maximum(left[source] - gap**2, 0)
         return point, cell
 
     def in_range(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -111,12 +112,17 @@ def near_duplicate_vectors(
         "node long, block long, cell long, tile struct<low: long, high: long>, chunk long",
     )
     verify = partial(_verify_tile, subspaces=subspaces)
-    verified = checkpointed(map_groups(candidates.join(points, "node"), tile, verify, "node long, root long, n_links long"))
+    verified = checkpointed(
+        map_groups(candidates.join(points, "node"), tile, verify, "node long, root long, n_links long")
+    )
 
     n_links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = nodes.join(n_links, "node", "left").join(connected_components(verified.select("node", "root")), "node", "left")
+    roots = connected_components(verified.select("node", "root"))
+    linked = nodes.join(n_links, "node", "left").join(roots, "node", "left")
     linked = checkpointed(
-        linked.selectExpr("name", "first_id", "coalesce(root, node) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links")
+        linked.selectExpr(
+            "name", "first_id", "coalesce(root, node) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links"
+        )
     )
     groups = checkpointed(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = rows.select("vec_id", "name")

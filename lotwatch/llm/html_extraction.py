@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.learning.nodes import tree_nodes
-from lotwatch.llm.batches import Columns, append_columns, beside_kept
+from lotwatch.llm.batches import Columns, append_columns, beside_kept, kept_aside
 from lotwatch.llm.html_blocks import ARTICLE, BLOCK, FURNITURE, OUTSIDE, text_blocks
 
 
@@ -48,8 +48,9 @@ class BlockClassifier:
             array_to_vector(F.array(*_features(F.col("blocks"), F.col("place")))).alias("features"),
             F.col("block.is_content").cast("double").alias("label"),
         )
+        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0)
         # The table is small, and the learner passes over it once for each level.
-        model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0).fit(examples.coalesce(1))
+        model = learner.fit(examples.coalesce(1))
         return cls(tree_nodes(blocks.sparkSession, model).to_pylist())
 
     def is_content(self, blocks: Column, place: Column) -> Column:
@@ -78,11 +79,14 @@ def extract_main_text(
     classifier = classifier or BlockClassifier.fit(labelled_blocks(pages.sparkSession))
 
     def flatten(htmls: pa.Array) -> Columns:
-        return [[text_blocks((html or b"").decode(errors="replace")) for html in htmls.cast(pa.large_binary()).to_pylist()]]
+        sources = htmls.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return [[text_blocks(source.decode(errors="replace")) for source in sources]]
 
-    inputs = pages.select(F.struct(*keep).alias("kept"), "html")
+    inputs = pages.select(kept_aside(keep), "html")
     flat = append_columns(inputs, "html", flatten, f"blocks array<{BLOCK}>", ["kept"])
-    texts = F.transform("blocks", lambda block, place: F.when(classifier.is_content(F.col("blocks"), place), block["text"]))
+    texts = F.transform(
+        "blocks", lambda block, place: F.when(classifier.is_content(F.col("blocks"), place), block["text"])
+    )
     return beside_kept(flat, {"text": F.array_join(texts, "\n"), "n_blocks": F.size("blocks")})
 
 

@@ -101,18 +101,44 @@ def drop_near_duplicates(
     return kept.union(chosen.select("row.*"))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), text_id(F.col("text")).alias("text_id"), "text")
-    describe = partial(_describe, similarity=similarity)
-    rows = checkpointed(map_slices(texts, "text", describe, f"doc_id long, text_id binary, {_DESCRIPTION}"))
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()) -> DataFrame:
+    """Every link between two different texts: ``doc_a``, ``doc_b``, ``n_shared`` shingles and ``jaccard``.
+
+    A text is named by its smallest id, so exact copies add no pairs. Near copies do, by the square of their number;
+    ``near_duplicate_groups`` gives the groups without that.
+    """
+    rows, members, bodies = _candidates(docs, similarity, sizes)
+    tiled = members.join(bodies, "text_id").withColumn("tile", tiles(_chunk("n_chunks"), F.col("n_chunks")))
+    schema = "text_a binary, text_b binary, n_shared long, jaccard double"
+    pairs = map_groups(tiled, ["cell", "tile"], partial(_pair_tile, similarity=similarity), schema).distinct()
+    names = checkpointed(rows.groupBy("text_id").agg(F.min("doc_id")))
+    named = pairs.join(names.toDF("text_a", "a"), "text_a").join(names.toDF("text_b", "b"), "text_b")
+    ids = F.array_sort(F.array("a", "b"))
+    return named.select(ids[0].alias("doc_a"), ids[1].alias("doc_b"), "n_shared", "jaccard")
+
+
+def _candidates(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A description of every row, the members of all cells, and one copy of the text of each member."""
+    texts = docs.select("doc_id", text_id(F.col("text")).alias("text_id"), "text")
+    schema = f"{texts.drop('text').schema.toDDL()}, {_DESCRIPTION}"
+    rows = checkpointed(map_slices(texts, "text", partial(_describe, similarity=similarity), schema))
     members = _cell_members(rows, _shared_blocks(texts, rows, similarity, sizes), sizes)
-    roots = _link_cells(members, texts, similarity, sizes).toDF("text_id", "root")
+    wanted = Counted(members.select("text_id").distinct()).join_side()
+    bodies = texts.select("text_id", "text").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
+    return rows, members, checkpointed(bodies)
+
+
+def _grouped(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
+    rows, members, bodies = _candidates(docs, similarity, sizes)
+    roots = _link_cells(members, bodies, similarity, sizes).toDF("text_id", "root")
 
     worded = rows.where("n_shingles > 0").select("doc_id", "text_id", "n_shingles").join(roots, "text_id", "left")
     worded = checkpointed(worded.withColumn("root", F.coalesce("root", "text_id")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id"))
     groups = worded.groupBy("root").agg(
-        first["doc_id"].alias("component_id"), first["text_id"].alias("first_text"), F.count("*").alias("component_size")
+        first["doc_id"].alias("component_id"), first["text_id"].alias("first_text"), F.count("*").alias(
+            "component_size"
+        )
     )
     wordless = rows.where("n_shingles = 0").selectExpr(
         "doc_id", "text_id", "n_shingles", "doc_id AS component_id", "text_id AS first_text", "1L AS component_size"
@@ -144,30 +170,31 @@ def _cell_members(rows: DataFrame, shared: DataFrame, sizes: TaskSizes) -> DataF
     commonest_first = Window.partitionBy("sketch").orderBy(F.desc("holders"), "first_holder")
     ranked = shared.join(sketches, "sketch").withColumn("n_passed", F.sum("n_blocks").over(commonest_first))
     # Without its last bit, which tells the band, a sketch's name is that of its text.
-    needed = ranked.where("n_passed > spare").select(F.shiftright("first_holder", 1).alias("cell"), "text_id", "n_shingles")
+    needed = ranked.where("n_passed > spare").select(
+        F.shiftright("first_holder", 1).alias("cell"), "text_id", "n_shingles"
+    )
     members = checkpointed(needed.distinct())
     cells = members.groupBy("cell").agg(F.count("*").alias("n_texts"), F.sum("n_shingles").alias("total"))
-    cells = cells.where("n_texts > 1").select("cell", sizes.n_chunks(F.col("n_texts"), F.col("total")).alias("n_chunks"))
+    cells = cells.where("n_texts > 1").select(
+        "cell", sizes.n_chunks(F.col("n_texts"), F.col("total")).alias("n_chunks")
+    )
     return checkpointed(members.join(checkpointed(cells), "cell"))
 
 
-def _link_cells(members: DataFrame, texts: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
+def _link_cells(members: DataFrame, bodies: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
     """The components of all links inside cells.
 
     A crowded cell is first dealt into chunks twice over, which connects a mass of near copies in linear time.
     Then the texts outside its largest group are compared with all others, tile by tile.
     """
-    wanted = Counted(members.select("text_id").distinct()).join_side()
-    bodies = checkpointed(texts.select("text_id", "text").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]))
 
     def links(placed: DataFrame, tile: Column) -> DataFrame:
         tiled = placed.join(bodies, "text_id").select("cell", tile.alias("tile"), "root", "text")
-        return map_groups(tiled, ["cell", "tile"], partial(_link_tile, similarity=similarity), "node binary, root binary")
+        return map_groups(
+            tiled, ["cell", "tile"], partial(_link_tile, similarity=similarity), "node binary, root binary"
+        )
 
-    def chunk(n_chunks: str, deal: int) -> Column:
-        return F.pmod(F.xxhash64("text_id", "cell", F.lit(deal)), F.col(n_chunks))
-
-    two_chunks = F.explode(F.array_distinct(F.array(chunk("n_chunks", 0), chunk("n_chunks", 1))))
+    two_chunks = F.explode(F.array_distinct(F.array(_chunk("n_chunks"), _chunk("n_chunks", deal=1))))
     roots = connected_components(links(members.withColumn("root", F.col("text_id")), two_chunks))
     crowded = members.where("n_chunks > 1")
     if crowded.isEmpty():
@@ -183,12 +210,16 @@ def _link_cells(members: DataFrame, texts: DataFrame, similarity: Similarity, si
         sizes.n_chunks(F.sum("n_texts") - largest["n_texts"], F.sum("total") - largest["total"]).alias("n_open"),
     )
     is_settled, n_open = F.col("root") == F.col("largest"), F.col("n_open")
-    own_chunk = F.when(is_settled, n_open + chunk("n_settled", 0)).otherwise(chunk("n_open", 0))
+    own_chunk = F.when(is_settled, n_open + _chunk("n_settled")).otherwise(_chunk("n_open"))
     n_partners = F.when(is_settled, n_open).otherwise(n_open + F.col("n_settled"))
     rest = links(crowded.join(checkpointed(cells.where("n_open > 0")), "cell"), tiles(own_chunk, n_partners))
     return connected_components(roots.union(rest))
 
 
+def _chunk(n_chunks: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("text_id", "cell", F.lit(deal)), F.col(n_chunks))
+
+
 def _text_numbers(batch: pa.RecordBatch) -> np.ndarray:
     return flat_bytes(batch["text_id"])[0].view(np.int64)[::2]
 
@@ -253,17 +284,24 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
     """Links between the groups (``root``) of a tile's texts, enough to connect all that can be connected."""
     tile = tile.sort_by("root")
     sets = ShingleSets(tile["text"], similarity)
-    folded = sets.folded()
     roots = tile["root"].combine_chunks().dictionary_encode()
     before = roots.indices.to_numpy()
     groups = before.copy()
     for one in range(1, len(tile)):
-        others = np.flatnonzero(groups[:one] != groups[one])
-        distances = np.bitwise_count(folded[others] ^ folded[one]).sum(axis=1)
-        for other in others[distances <= sets.allowed_difference(sets.sizes[one], sets.sizes[others])].tolist():
-            if groups[other] != groups[one] and sets.are_linked(one, other):
+        for other in sets.within_distance(one, np.flatnonzero(groups[:one] != groups[one])):
+            if groups[other] != groups[one] and sets.overlap_if_linked(one, other):
                 low, high = sorted((groups[one], groups[other]))
                 groups[groups == high] = low
     firsts = run_starts(before)
     moved = firsts[groups[firsts] != before[firsts]]
     return [roots.dictionary.take(before[moved]), roots.dictionary.take(groups[moved])]
+
+
+def _pair_tile(tile: pa.Table, similarity: Similarity) -> Columns:
+    tile = tile.sort_by("text_id")
+    sets = ShingleSets(tile["text"], similarity)
+    near = ((one, other) for one in range(len(tile)) for other in sets.within_distance(one, np.arange(one)))
+    links = [(*pair, overlap) for pair in near if (overlap := sets.overlap_if_linked(*pair))]
+    one, other, n_shared = np.array(links, np.int64).reshape(-1, 3).T
+    jaccard = n_shared / (sets.sizes[one] + sets.sizes[other] - n_shared)
+    return [tile["text_id"].take(one), tile["text_id"].take(other), n_shared, jaccard]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
-from lotwatch.llm.batches import beside_kept
+from lotwatch.llm.batches import beside_kept, kept_aside
 from lotwatch.llm.license_templates import TEMPLATES, Template
 from lotwatch.llm.words import NON_ALPHANUMERIC, ascii_lower, split_words
 from lotwatch.sources.literals import literal_frame
@@ -114,7 +114,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
 def _votes(docs: DataFrame, grams: DataFrame, sizes: Sequence[int], keep: Sequence[str]) -> DataFrame:
     """The runs of words that a template has too. One run of no words stands for the row itself, with no ``notice``."""
     words = split_words(F.col("text"), NON_ALPHANUMERIC)
-    texts = docs.select(F.struct(*keep).alias("kept"), F.xxhash64("text").alias("text_hash"), words.alias("words"))
+    texts = docs.select(kept_aside(keep), F.xxhash64("text").alias("text_hash"), words.alias("words"))
     texts = texts.withColumns({"hashes": _word_hashes("words"), "n_words": F.size("words")})
     sized = texts.withColumn("size", F.explode(F.lit([0, *sizes]))).where("size <= n_words")
     runs = sized.withColumn("place", F.expr("explode(sequence(0, if(size = 0, 0, n_words - size)))"))

@@ -96,7 +96,9 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     def tokenised(line: Column, number: Column) -> Column:
         masked = F.when(line.rlike(_VARIABLE_MARK), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
         spelling = F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE.decode())))
-        return F.struct(number.alias("number"), spelling.alias("line"), split_words(masked, WHITE_SPACE).alias("tokens"))
+        return F.struct(
+            number.alias("number"), spelling.alias("line"), split_words(masked, WHITE_SPACE).alias("tokens")
+        )
 
     def parsed(line: Column) -> Column:
         tokens, depth = line["tokens"], rules.leading_tokens
@@ -157,4 +159,6 @@ def _recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     fits = checkpointed(fits.join(distinct.select("line", "occurrences", "first", "last"), "line"))
     templates = fits.groupBy("template").agg(*support)
     templates = checkpointed(templates.where(f"occurrences >= {rules.min_occurrences} AND first != last"))
-    return fits.select("line", "template").join(templates, "template").groupBy("line").agg(F.min("first").alias("first"))
+    return fits.select("line", "template").join(templates, "template").groupBy("line").agg(
+        F.min("first").alias("first")
+    )

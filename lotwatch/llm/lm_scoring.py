@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
-from lotwatch.llm.batches import Columns, append_columns, beside_kept, binaries, flat_bytes, map_groups, map_slices
+from lotwatch.llm.batches import (
+    Columns,
+    append_columns,
+    beside_kept,
+    binaries,
+    flat_bytes,
+    kept_aside,
+    map_groups,
+    map_slices,
+)
 from lotwatch.llm.log_bilinear import Architecture, LogBilinear
 from lotwatch.llm.words import WHITE_SPACE, Words
 from lotwatch.sources.workspace import checkpointed
@@ -123,7 +132,7 @@ class LanguageModel:
         vocabulary = self.vocabulary
         measure = partial(_measure, vocabulary=vocabulary, network=self.network)
         schema = "n_tokens long, n_known long, base_score double, score double, unresolved array<long>"
-        measured = append_columns(docs.select(F.struct(*keep).alias("kept"), "text"), "text", measure, schema, ["kept"])
+        measured = append_columns(docs.select(kept_aside(keep), "text"), "text", measure, schema, ["kept"])
         rows = checkpointed(measured.withColumn("row", F.monotonically_increasing_id()))
 
         # Tokens that are not resident were scored as unknown. Where the table knows them, both scores gain the same.

@@ -14,6 +14,7 @@ from itertools import pairwise
 import numpy as np
 
 _BATCH_TOKENS = 1024
+_NOISE_TABLE_SIZE = 4096
 # Keeps every exponential within single precision.
 _MAX_SCORE = 30
 
@@ -63,10 +64,10 @@ class LogBilinear:
         order = np.argsort(classes.astype(np.uint16), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(len(self._class_starts) + 1))
         places = _places_in_text(offsets, self.architecture.context)
-        result = np.empty(len(units))
+        result, all_classes = np.empty(len(units)), slice(self._n_units, self._first_input)
         for number, (low, high) in enumerate(pairwise(bounds)):
             first = self._class_starts[number]
-            members, all_classes = slice(first, first + self._class_sizes[number]), slice(self._n_units, self._first_input)
+            members = slice(first, first + self._class_sizes[number])
             for start in range(low, high, _BATCH_TOKENS):
                 batch = order[start : min(start + _BATCH_TOKENS, high)]
                 predicted = self._predict(self.weights.take(self._context_rows(units, places, batch), axis=0))
@@ -79,7 +80,8 @@ class LogBilinear:
         places = _places_in_text(offsets, self.architecture.context)
         n_batches = -(-len(units) // _BATCH_TOKENS)
         # Class noise follows the classes' frequencies, as far as a table can; member noise is uniform in the class.
-        class_table = np.repeat(np.arange(self._n_units, self._first_input), np.ceil(self._priors[self._n_units :] * 4096).astype(int))
+        n_entries = np.ceil(self._priors[self._n_units :] * _NOISE_TABLE_SIZE).astype(int)
+        class_table = np.repeat(np.arange(self._n_units, self._first_input), n_entries)
         noise = np.bincount(class_table) / len(class_table)
         noise[: self._n_units] = 1 / self._class_sizes[self._class_of]
         log_odds = np.log(self._priors / (noise * self.architecture.noise_samples)).astype(np.float32)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 from lotwatch.errors import Refused
-from lotwatch.llm.batches import offsets_of, ranges, run_starts
+from lotwatch.llm.batches import ranges, run_starts
 from lotwatch.llm.words import WHITE_SPACE, Words, mix
 
 # Band b holds the sets of up to 2**b shingles.
@@ -73,10 +74,16 @@ class ShingleSets:
         """The largest symmetric difference at which sets of these sizes link."""
         return (size + other_size) * (self._whole - self._part) // (self._whole + self._part)
 
-    def are_linked(self, one: int, other: int) -> bool:
+    def within_distance(self, one: int, others: np.ndarray) -> list[int]:
+        """Those of ``others`` whose sketch is so near to that of ``one`` that the sets may link."""
+        distances = np.bitwise_count(self.folded[others] ^ self.folded[one]).sum(axis=1)
+        return others[distances <= self.allowed_difference(self.sizes[one], self.sizes[others])].tolist()
+
+    def overlap_if_linked(self, one: int, other: int) -> int:
+        """The number of shared shingles if it reaches the threshold, else 0."""
         left, right = (self._shingles[self._offsets[text] : self._offsets[text + 1]] for text in (one, other))
         n_shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
-        return self._whole * n_shared >= self._part * (len(left) + len(right) - n_shared)
+        return n_shared if self._whole * n_shared >= self._part * (len(left) + len(right) - n_shared) else 0
 
     def sketches(self) -> Sketches:
         """The keys of the non-empty blocks. A pair meets in the band of its larger set."""
@@ -87,7 +94,9 @@ class ShingleSets:
         band = np.concatenate([own_band, top_band[top_band > own_band]])
         size, ceiling = self.sizes[text], 1 << band
         allowed = self.allowed_difference(size, np.minimum(largest_partner[text], ceiling))
-        n_blocks = (self.allowed_difference(ceiling, ceiling) * _BLOCKS_PER_DIFFERENCE).astype(np.uint64) + _EXTRA_BLOCKS
+        n_blocks = (
+            self.allowed_difference(ceiling, ceiling) * _BLOCKS_PER_DIFFERENCE
+        ).astype(np.uint64) + _EXTRA_BLOCKS
 
         sketch = np.repeat(np.arange(len(text)), size)
         bits = self._shingles[ranges(self._offsets[text], size)]
@@ -100,10 +109,11 @@ class ShingleSets:
         keys = mix(blocks + band.astype(np.uint64)[key_sketch]).view(np.int64)
         return Sketches(text, band, np.maximum(n_filled - allowed - 1, 0), keys, key_sketch)
 
+    @cached_property
     def folded(self) -> np.ndarray:
         """The sketches folded to a common width, as one row of 64-bit words per text."""
         n_words = int(self.sizes.max()) * _FOLDED_BITS_PER_SHINGLE // 64 + 1
-        row_starts = np.repeat(offsets_of(np.full(len(self.sizes), n_words))[:-1], self.sizes)
+        row_starts = np.repeat(np.arange(len(self.sizes)) * n_words, self.sizes)
         words = np.zeros(len(self.sizes) * n_words, np.uint64)
         places = row_starts + ((self._shingles >> 6) % n_words).astype(np.int64)
         np.bitwise_xor.at(words, places, np.uint64(1) << (self._shingles & 63))

@@ -58,7 +58,9 @@ class QualityModel:
         chosen = bounded(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id")
         texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
         texts = bounded(texts.select("quality", F.col("text").cast("binary"), F.xxhash64("text").alias("hash")), "hash")
-        sample = checkpointed(texts.withColumn("rank", F.row_number().over(Window.partitionBy("quality").orderBy("hash"))))
+        sample = checkpointed(
+            texts.withColumn("rank", F.row_number().over(Window.partitionBy("quality").orderBy("hash")))
+        )
 
         examples = sample.where("rank % 2 = 0").toArrow().sort_by("rank").to_pydict()
         classes = [[text for text, mark in zip(examples["text"], examples["quality"]) if mark == n] for n in (0, 1)]
@@ -70,7 +72,9 @@ class QualityModel:
         def measure(texts: pa.Array) -> Columns:
             return [_features(texts, dictionaries).tolist()]
 
-        unseen = append_columns(sample.where("rank % 2 = 1"), "text", measure, "features array<double>", ["quality", "rank"])
+        unseen = append_columns(
+            sample.where("rank % 2 = 1"), "text", measure, "features array<double>", ["quality", "rank"]
+        )
         measured = unseen.toArrow().sort_by([("quality", "ascending"), ("rank", "ascending")])
         return cls(dictionaries, _calibrate(np.array(measured["features"].to_pylist()), measured["quality"].to_numpy()))
 
@@ -115,7 +119,9 @@ def _features(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
     as_bad, as_good = map(sizes, dictionaries)
     length = np.array([sum(map(len, text)) for text in pieces]) + _SMOOTHING_BYTES
     larger = np.maximum(as_bad, as_good) + _SMOOTHING_BYTES / 2
-    return np.column_stack([(as_bad - as_good) / length, larger / length, _SMOOTHING_BYTES / length, np.ones(len(texts))])
+    return np.column_stack(
+        [(as_bad - as_good) / length, larger / length, _SMOOTHING_BYTES / length, np.ones(len(texts))]
+    )
 
 
 def _probabilities(log_odds: np.ndarray) -> np.ndarray:

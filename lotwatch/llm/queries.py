@@ -96,5 +96,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text again."""
-    encoded = pieces.encode(corpus_table(spark, data_dir, "documents"), pieces.load_transducer(), ["doc_id"], verify=True)
-    return encoded.selectExpr("doc_id", "token_ids", "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens", "round_trips")
+    encoded = pieces.encode(
+        corpus_table(spark, data_dir, "documents"), pieces.load_transducer(), ["doc_id"], verify=True
+    )
+    return encoded.selectExpr(
+        "doc_id", "token_ids", "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens", "round_trips"
+    )

@@ -50,7 +50,9 @@ class TokenFormat:
         return pa.record_batch({"path": [path], "first": [first], "file_tokens": [file_tokens], "ends": [ends]})
 
 
-def document_lengths(spark: SparkSession, path: str, token_format: TokenFormat, ranged: bool | None = None) -> DataFrame:
+def document_lengths(
+    spark: SparkSession, path: str, token_format: TokenFormat, ranged: bool | None = None
+) -> DataFrame:
     """One row per document of the token file ``path``, or of all files below that folder.
 
     The columns are ``path``, ``document`` (its number in the file, from 0), ``start`` (its first token), ``n_tokens``

@@ -33,9 +33,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     rows = [*CLEAN, *SPOILED, *((doc_id, f"{text}\n{FOOTER}") for doc_id, text in signed), *copies, *odd, leaked]
 
     result = pieces.decode(run_on(spark, tmp_path, rows), pieces.load_transducer()).collect()
-    assert bag((row.doc_id, row.text) for row in result) == bag([*CLEAN, (200, f"{signed[0][1]}\n{FOOTER}"), *signed[1:], *odd])
+    assert bag((row.doc_id, row.text) for row in result) == bag(
+        [*CLEAN, (200, f"{signed[0][1]}\n{FOOTER}"), *signed[1:], *odd]
+    )
     for row in result:
-        assert row.round_trips and row.n_tokens == len(row.token_ids or []) and (row.n_chars or 0) == len(row.text or "")
+        assert row.round_trips and row.n_tokens == len(
+            row.token_ids or []
+        ) and (row.n_chars or 0) == len(row.text or "")
         assert {row[name] for name in corpus.CLASHING} == {"untouched"}
 
 

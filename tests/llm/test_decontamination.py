@@ -37,7 +37,9 @@ def overlap_of(spark, docs, items, rules=OverlapRules()):
 def test_texts_of_two_words_overlap_as_in_a_full_search(spark, size):
     chance = random.Random(size)
     docs = [(number, " ".join(chance.choices("ab", k=chance.randint(0, 120)))) for number in range(60)]
-    items = [(number, ", ".join(chance.choices("AB", k=length))) for number, length in enumerate((4, 5, 9, 13, 14, 60, 90))]
+    items = [
+        (number, ", ".join(chance.choices("AB", k=length))) for number, length in enumerate((4, 5, 9, 13, 14, 60, 90))
+    ]
     found = overlap_of(spark, docs, items, OverlapRules(window_words=size))
     assert bag(found.drop("spans").collect()) == brute_force(docs, items, size)
 

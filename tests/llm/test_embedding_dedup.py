@@ -20,7 +20,9 @@ def vectors_of(spark, rows):
 
 def brute_force(rows, min_cosine=0.98):
     def unit(vector, label):
-        usable = label is not None and vector and all(x is not None and math.isfinite(x) for x in vector) and any(vector)
+        usable = label is not None and vector and all(
+            x is not None and math.isfinite(x) for x in vector
+        ) and any(vector)
         return np.array(vector) / math.hypot(*vector) if usable else None
 
     units = [unit(vector, label) for _, vector, label in rows]
@@ -57,7 +59,9 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
-    rows += [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (None, [1.0, -0.0], 1), (31, [1e300, 0.0], 1), (32, [1e-300, 0.0], 1)]
+    rows += [
+        (30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (None, [1.0, -0.0], 1), (31, [1e300, 0.0], 1), (32, [1e-300, 0.0], 1)
+    ]
     rows += [(40, at(0.980001), 2), (41, [-1.0, 0.0], 2), (50, at(1.0), 3), (51, at(0.979999), 3), (None, [5.0], 4)]
     rows += [(60, [1.0] * 2_000, 1), (61, [1.0] * 1_999 + [0.0], 1)]
     found = bag(near_duplicate_vectors(corpus.with_clashing_columns(vectors_of(spark, rows))).collect())

@@ -53,7 +53,9 @@ def classifier(spark):
 
 def extracted(spark, classifier, rows):
     pages = corpus.with_clashing_columns(literal_frame(spark, rows, "page_id long, url string, html string"))
-    return extract_main_text(pages.selectExpr("*", "'old' AS text", "1 AS blocks"), classifier).drop("n_blocks").collect()
+    return extract_main_text(
+        pages.selectExpr("*", "'old' AS text", "1 AS blocks"), classifier
+    ).drop("n_blocks").collect()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -81,7 +83,9 @@ def test_no_plain_block_of_an_article_is_lost_whatever_surrounds_it(spark, class
 
 
 def test_the_labels_decide(spark):
-    contrary = BlockClassifier.fit(labelled_blocks(spark).selectExpr("* EXCEPT (is_content)", "NOT is_content AS is_content"))
+    contrary = BlockClassifier.fit(
+        labelled_blocks(spark).selectExpr("* EXCEPT (is_content)", "NOT is_content AS is_content")
+    )
     assert extracted(spark, contrary, [(1, "u", f"<nav>Home</nav><article>{FIRST}</article>")])[0].text == "Home"
 
 
@@ -102,7 +106,9 @@ def test_blocks_of_careless_markup(page, texts):
 
 def test_odd_rows(spark, classifier):
     deep = "<article>" + "<div>" * 20_000 + f"<p>{SECOND}" * 20_000
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "just some text"), *[(3, "u", "<main>twice")] * 2, (4, "u", deep)]
+    rows = [
+        (1, None, None), (2, "u", ""), (None, "u", "just some text"), *[(3, "u", "<main>twice")] * 2, (4, "u", deep)
+    ]
     texts = ["", "", "just some text", "twice", "twice", "\n".join([SECOND] * 20_000)]
     assert bag(extracted(spark, classifier, rows)) == bag((*row[:2], text) for row, text in zip(rows, texts))
 

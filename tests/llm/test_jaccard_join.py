@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotwatch.llm.jaccard_join import TaskSizes, drop_near_duplicates, near_duplicate_groups
+from lotwatch.llm.jaccard_join import TaskSizes, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from lotwatch.llm.parity_sketch import ShingleSets, Similarity
 from lotwatch.llm.queries import text_groups
 from tests.llm import corpus
@@ -22,7 +22,9 @@ def shingle_set(text, size=5):
 
 
 def brute_force(rows, similarity=Similarity()):
-    sets, threshold = [shingle_set(text, similarity.shingle_words) for _, text in rows], Fraction(str(similarity.threshold))
+    sets, threshold = [shingle_set(text, similarity.shingle_words) for _, text in rows], Fraction(
+        str(similarity.threshold)
+    )
     sized = ((a, b) for a, b in combinations(range(len(rows)), 2) if not sets[a].isdisjoint(sets[b]))
     links = [(a, b) for a, b in sized if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold]
     return bag(
@@ -45,11 +47,26 @@ def borderline_texts():
 
 @pytest.mark.parametrize(
     ("similarity", "sizes"),
-    [(Similarity(), TaskSizes()), (Similarity(), CRAMPED), (Similarity(0.5, 2), CRAMPED), (Similarity(0.9, 3), CRAMPED)],
+    [
+        (Similarity(), TaskSizes()),
+        (Similarity(), CRAMPED),
+        (Similarity(0.5, 2), CRAMPED),
+        (Similarity(0.9, 3), CRAMPED),
+    ],
 )
 def test_groups_equal_those_of_all_pairs(spark, similarity, sizes):
     rows = [(number * 7919 % 1009, text) for number, text in enumerate(borderline_texts())]
-    assert bag(near_duplicate_groups(docs_of(spark, rows), similarity, sizes).collect()) == brute_force(rows, similarity)
+    assert bag(
+        near_duplicate_groups(docs_of(spark, rows), similarity, sizes).collect()
+    ) == brute_force(rows, similarity)
+
+
+def test_pairs_are_all_links_between_different_texts(spark):
+    texts = list(dict.fromkeys(borderline_texts()))
+    sets = [shingle_set(text) for text in texts]
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(texts)), 2))
+    expected = [(a, b, shared, shared / union) for a, b, shared, union in sizes if 4 * shared >= 3 * union]
+    assert bag(similar_pairs(docs_of(spark, enumerate(texts * 2)), sizes=CRAMPED).collect()) == bag(expected)
 
 
 def test_job_equals_all_pairs(spark, data_dir):
@@ -60,7 +77,7 @@ def test_job_equals_all_pairs(spark, data_dir):
 def test_linked_sets_share_more_keys_than_either_may_spare_and_pass_the_distance_test():
     texts = borderline_texts()
     sets, exact = ShingleSets(pa.array(texts), Similarity()), [shingle_set(text) for text in texts]
-    sketches, folded = sets.sketches(), sets.folded()
+    sketches, folded = sets.sketches(), sets.folded
     keys = [set(sketches.keys[sketches.key_sketch == number]) for number in range(len(sketches.text))]
     for a, b in combinations(range(len(texts)), 2):
         assert np.bitwise_count(folded[a] ^ folded[b]).sum() <= len(exact[a] ^ exact[b])
@@ -90,7 +107,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     rows = kept.collect()
     assert kept.columns == docs.columns and all(set(row[2:]) == {"untouched"} for row in rows)
-    assert bag(row[:1] for row in rows) == bag([n] for n in (1, 2, 2, 3, None, 10, 12, 13, 14, 20, 22, 30, 30, None, 40))
+    assert bag(row[:1] for row in rows) == bag(
+        [n] for n in (1, 2, 2, 3, None, 10, 12, 13, 14, 20, 22, 30, 30, None, 40)
+    )
 
 
 def test_empty_table(spark):

@@ -12,7 +12,9 @@ pytestmark = pytest.mark.usefixtures("side_by_side")
 
 def phrase_places(text):
     words, phrases = corpus.plain_words(text), {phrase.label: phrase.text.split() for phrase in KEY_PHRASES}
-    return [(at, label) for at in range(len(words)) for label, run in phrases.items() if words[at : at + len(run)] == run]
+    return [
+        (at, label) for at in range(len(words)) for label, run in phrases.items() if words[at : at + len(run)] == run
+    ]
 
 
 def test_job_finds_every_key_phrase_and_runs_no_python(spark, data_dir):
@@ -38,7 +40,9 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
         "half": (notice[:20], []),
         "halves swapped": (notice[20:] + notice[:20], []),
         "halves far apart": (notice[:20] + prose("gap", 30) + notice[20:], []),
-        "phrases out of order": ([word for at in range(0, 40, 8) for word in notice[at + 4 : at + 8] + notice[at : at + 4]], []),
+        "phrases out of order": (
+            [word for at in range(0, 40, 8) for word in notice[at + 4 : at + 8] + notice[at : at + 4]], []
+        ),
     }
     docs = docs_of(spark, enumerate(" ".join(words) for words, _ in texts.values()))
     rows = scan_licenses(docs, [Template("own", " ".join(notice))]).orderBy("doc_id").collect()

@@ -62,7 +62,9 @@ def test_templates_go_and_prose_stays(spark, keep_first):
 
 
 def test_job_equals_a_plain_parse_and_runs_no_python(spark, data_dir):
-    docs, cleaned = corpus.stored_rows(data_dir, "documents", "doc_id", "text"), texts_without_boilerplate(spark, data_dir)
+    docs, cleaned = corpus.stored_rows(
+        data_dir, "documents", "doc_id", "text"
+    ), texts_without_boilerplate(spark, data_dir)
     assert {row.doc_id: row.text for row in cleaned.collect()} == brute_force(docs) != dict(docs)
     assert not corpus.runs_python(cleaned)
 
@@ -72,7 +74,12 @@ UNCHANGED = [
     *[(1, None), (2, ""), (3, "\n \n"), (4, "only in this text\n" * 5), *[(5, "a row given thrice")] * 3],
     *[(6, "in just two texts"), (7, "in just two texts"), (8, FOOTER), (8, FOOTER)],
 ]
-CHANGED = [(None, f"x y z\n{FOOTER}"), (9, f"{FOOTER}\r\nHi"), (10, f"{LONG}\n{FOOTER}"), (10, f"{'w' * 500_000} a b\n{FOOTER}")]
+CHANGED = [
+    (None, f"x y z\n{FOOTER}"),
+    (9, f"{FOOTER}\r\nHi"),
+    (10, f"{LONG}\n{FOOTER}"),
+    (10, f"{'w' * 500_000} a b\n{FOOTER}"),
+]
 REMAINS = [(None, "x y z"), (9, "Hi"), (10, LONG), (10, f"{'w' * 500_000} a b")]
 
 

@@ -32,7 +32,9 @@ def assert_unigram_figures(rows, texts, training):
 def test_job_counts_exactly_and_beats_the_unigram_model_on_held_out_texts(spark, data_dir):
     texts = dict(corpus.stored_rows(data_dir, "documents", "doc_id", "text"))
     rows = language_model_scores(spark, data_dir).collect()
-    assert len(rows) == len(texts) and all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 1) for row in rows)
+    assert len(rows) == len(texts) and all(
+        row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 1) for row in rows
+    )
     seen, unseen = [row for row in rows if not row.held_out], [row for row in rows if row.held_out]
     assert_unigram_figures(rows, [texts[row.doc_id] for row in rows], [texts[row.doc_id] for row in seen])
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in seen)}
@@ -60,7 +62,9 @@ def test_rare_and_unknown_words_share_their_unit_by_their_counts(spark):
 
 def test_scores_depend_neither_on_layout_nor_on_what_is_resident(spark):
     docs = docs_of(spark, TRAINING)
-    models = LanguageModel.fit(docs, plan=SMALL), LanguageModel.fit(docs.repartition(5), plan=replace(SMALL, max_resident_tokens=999))
+    models = LanguageModel.fit(docs, plan=SMALL), LanguageModel.fit(
+        docs.repartition(5), plan=replace(SMALL, max_resident_tokens=999)
+    )
     one, other = (np.array(model.score(docs).orderBy("doc_id").collect()) for model in models)
     assert one == pytest.approx(other, rel=1e-6)
 

@@ -42,7 +42,9 @@ def unigram_model():
     texts = ["▁", "a", "aa", "▁a", "aaa", "t", "h", "e", "th", "he", "▁the", "tion", "on", "é", "-", "--", "---", "при"]
     scores = (pa.array([-(2 + place**0.5)], pa.float32()).buffers()[1].to_pybytes() for place in range(len(texts)))
     entries = [field(1, text.encode()) + b"\x15" + score for text, score in zip(texts, scores)]
-    return b"".join(field(1, entry) for entry in [field(1, b"<unk>") + b"\x18\x02", field(1, b"<s>") + b"\x18\x03", *entries])
+    return b"".join(
+        field(1, entry) for entry in [field(1, b"<unk>") + b"\x18\x02", field(1, b"<s>") + b"\x18\x03", *entries]
+    )
 
 
 @pytest.fixture(scope="module", params=[public_model, with_nfkc, unigram_model])
@@ -85,11 +87,19 @@ def test_job_equals_the_library_and_round_trips(spark, data_dir, library):
 
 def test_odd_rows(spark, library):
     transducer = pieces.load_transducer()
-    rows = [(1, None), (2, ""), (None, " "), *[(3, "twice")] * 2, (4, sentence(4, 300_000)), (5, "ab" * 10_000), (6, "a▁b")]
+    rows = [
+        (1, None), (2, ""), (None, " "), *[(3, "twice")] * 2, (4, sentence(4, 300_000)), (5, "ab" * 10_000), (6, "a▁b")
+    ]
     docs = corpus.with_clashing_columns(docs_of(spark, rows)).selectExpr("*", "1 AS token_ids")
     decoded = pieces.decode(pieces.encode(docs, transducer, verify=True), transducer).collect()
     assert [(row.doc_id, row.token_ids, row.round_trips, row.text, row["a.b"]) for row in decoded] == [
-        (doc_id, None if text is None else library.encode(text), doc_id != 6, text and text.replace("▁", " "), "untouched")
+        (
+            doc_id,
+            None if text is None else library.encode(text),
+            doc_id != 6,
+            text and text.replace("▁", " "),
+            "untouched",
+        )
         for doc_id, text in rows
     ]
     assert transducer.decode(pa.array([[None, -1, 32_000]])).to_pylist() == [" ⁇ " * 3]

@@ -41,7 +41,9 @@ def test_job_is_right_on_held_out_labels_and_never_reads_them(spark, data_dir, t
     held_out = {row.doc_id for row in rows if row.held_out}
     flipped = [(doc_id, quality ^ (doc_id in held_out)) for doc_id, quality in labels.items()]
     literal_frame(spark, flipped, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
-    spark.read.parquet(f"{data_dir}/documents.parquet").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{data_dir}/documents.parquet").repartition(3).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     assert bag(quality_scores(spark, str(tmp_path)).collect()) == bag(rows)
 
 
@@ -57,7 +59,9 @@ def test_odd_rows_are_scored_whole(spark, model):
 
 def test_odd_labels_and_repeated_rows_teach_nothing(spark, model):
     docs = [*DOCS, *DOCS[:50], (None, "x"), (300, None), (301, ""), (302, "y"), (303, "z")]
-    assert fit(spark, docs, [*LABELS, *LABELS[:9], (None, 1), (300, 0), (301, 0), (302, None), (303, 7), (999, 1)]) == model
+    assert fit(
+        spark, docs, [*LABELS, *LABELS[:9], (None, 1), (300, 0), (301, 0), (302, None), (303, 7), (999, 1)]
+    ) == model
 
 
 def test_few_labels_suffice(spark):
