@@ -10,7 +10,7 @@ from lotwatch.session import in_parallel
 from lotwatch.sources.datasets import read_dataset
 from lotwatch.sources.identity import fingerprint
 from lotwatch.sources.reports import Reports, utc_now
-from lotwatch.sources.tables import parquet_path, read_table
+from lotwatch.sources.tables import read_table, table_path
 
 
 def read_dataset_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def read_dataset_formats(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def dataset_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The size and SHA-256 of each file of the training rows and of all together, also written as a manifest."""
-    identity = fingerprint(spark, parquet_path(data_dir, "training_rows"))
+    identity = fingerprint(spark, table_path(spark, data_dir, "training_rows"))
     reports = Reports(spark, "dataset-identity", output_dir)
     reports.json("run_manifest", {"created_at_utc": utc_now(), "dataset": identity.summary})
     totals = {"n_parts": "bigint", "total_bytes": "bigint", "dataset_sha256": "string"}

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.sql import name_at
+from lotwatch.functions.sql import ddl, name_at
 from lotwatch.operators.constraints import (
     IS_SOUND,
     KEY,
@@ -21,7 +21,7 @@ from lotwatch.operators.joins import lookup_join
 from lotwatch.plans.ingest.observations import OBSERVATION_RULES
 from lotwatch.sources import files
 from lotwatch.sources.schemas import FIELD_SAMPLES
-from lotwatch.sources.tables import read_table
+from lotwatch.sources.tables import read_table, table_path
 from lotwatch.sources.versioned import VersionedTable
 from lotwatch.sources.workspace import checkpointed, new_folder
 
@@ -94,7 +94,7 @@ def upsert_observations(spark: SparkSession, data_dir: str, target_dir: str | No
     """
     target_dir = target_dir or new_folder(spark, "upsert")
     table = VersionedTable(spark, files.join(target_dir, "field_samples"))
-    table.start_from(read_table(spark, data_dir, "field_samples"))
+    table.start_from(table_path(spark, data_dir, "field_samples"), ddl(FIELD_SAMPLES))
     quarantine = VersionedTable(spark, files.join(target_dir, "quarantined_lines"))
     changes = upsert_lines(read_table(spark, data_dir, "sample_uploads"), table, quarantine)
     return table.read().join(changes, "record_id", "left").selectExpr(

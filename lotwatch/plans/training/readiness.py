@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lotwatch.learning.diagnostics import Diagnostics
 from lotwatch.learning.folds import walk_forward, weighted_fold_rows
 from lotwatch.learning.inputs import clean_inputs, fold_levels
+from lotwatch.learning.settings import RunSettings
 from lotwatch.learning.validation import check_dataset
 from lotwatch.operators.distributions import approx_percentiles
 from lotwatch.operators.joins import union_all
-from lotwatch.plans.training.setup import standard_settings, standard_setup
+from lotwatch.plans.training.setup import STANDARD, standard_setup
 from lotwatch.sources.tables import read_table
 
 # The candidates for training: which table, and how its settings differ from the standard.
@@ -28,7 +29,7 @@ CANDIDATES = {
 def dataset_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every kind of violation in each of the ``CANDIDATES``, and name the one that would stop a run."""
     return union_all(
-        check_dataset(read_table(spark, data_dir, table), standard_settings(data_dir, **changes)).select(
+        check_dataset(read_table(spark, data_dir, table), RunSettings.from_mapping(STANDARD | changes)).select(
             F.lit(name).alias("setup"), "*"
         )
         for name, (table, changes) in CANDIDATES.items()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.learning.roles import ColumnRoles, resolve_roles
 from lotwatch.learning.settings import RunSettings
-from lotwatch.sources.tables import parquet_path, read_table
+from lotwatch.sources.tables import read_table, table_path
 
 STANDARD = {
     "stage": "baseline",
@@ -32,10 +32,10 @@ class Setup(NamedTuple):
     settings: RunSettings
 
 
-def standard_settings(data_dir: str, **changes) -> RunSettings:
-    return RunSettings.from_mapping({**STANDARD, "dataset": parquet_path(data_dir, "training_rows"), **changes})
+def standard_settings(spark: SparkSession, data_dir: str, **changes) -> RunSettings:
+    return RunSettings.from_mapping({**STANDARD, "dataset": table_path(spark, data_dir, "training_rows"), **changes})
 
 
 def standard_setup(spark: SparkSession, data_dir: str, **changes) -> Setup:
-    dataset, settings = read_table(spark, data_dir, "training_rows"), standard_settings(data_dir, **changes)
+    dataset, settings = read_table(spark, data_dir, "training_rows"), standard_settings(spark, data_dir, **changes)
     return Setup(dataset, resolve_roles(dataset.schema, settings), settings)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,12 @@ from lotwatch.errors import Refused
 from lotwatch.functions.sql import ddl, named
 from lotwatch.sources import files
 from lotwatch.sources.csv_files import csv_reader
+from lotwatch.sources.lines import unsplit_lines
 from lotwatch.sources.literals import empty_frame
+from lotwatch.sources.workspace import checkpointed
+
+SMALL_FILE_BYTES = 16 << 20
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
 
 def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
@@ -39,7 +46,7 @@ def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str], li
         reader = csv_reader(spark, line_breaks).schema(ddl(dict.fromkeys([*fields, "unparsed"], "string")))
         values = {name: field_of.get(name, "CAST(NULL AS STRING)") for name in columns}
         frames.append(
-            reader.load(paths, columnNameOfCorruptRecord="unparsed").select(
+            reader.load(paths, **_CSV_FILES, columnNameOfCorruptRecord="unparsed").select(
                 *named({"upload_id": delivery, "malformed": "unparsed IS NOT NULL", **values})
             )
         )
@@ -53,16 +60,35 @@ def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str], li
 def _files_by_header(spark: SparkSession, source: str) -> dict[tuple[str, ...], list[str]]:
     """Spark applies one header to all files of a scan, so files are grouped by their first line.
 
-    The result has one entry per file, like the listing that Spark holds for any scan.
+    Only where headers differ are the files listed, as Spark itself does for any scan.
     """
-    lines = spark.read.text(str(source), recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position")
-        .groupBy("path")
-        .agg(F.min_by("value", "position"))
-    )
+    headers = checkpointed(_first_lines(spark, str(source)))
+    distinct = headers.select("header").distinct().take(2)
+    if len(distinct) < 2:
+        found = [(row.header, [str(source)]) for row in distinct]
+    else:
+        grouped = headers.groupBy("header").agg(F.collect_list("path")).collect()
+        found = [(header, map(unquote, paths)) for header, paths in grouped]
     groups = defaultdict(list)
-    for path, first_line in first_lines.collect():
-        groups[tuple(next(csv.reader([first_line])))].append(unquote(path))
+    for header, paths in found:
+        groups[tuple(next(csv.reader([header])))] += paths
     return groups
+
+
+def _first_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Small files are scanned many to a task. A large one gets a task that stops at its first batch of lines."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(0, 1) for batch in islice(batches, 1))
+
+    lines, columns = spark.read.options(**_CSV_FILES).text(source), ["_metadata.file_path AS path", "value AS header"]
+    small = (
+        lines.where(f"_metadata.file_size <= {SMALL_FILE_BYTES} AND _metadata.file_block_start = 0")
+        .selectExpr(*columns, "monotonically_increasing_id() AS position")
+        .groupBy("path")
+        .agg(F.min_by("header", "position").alias("header"))
+    )
+    if lines.where(f"_metadata.file_size > {SMALL_FILE_BYTES}").isEmpty():
+        return small
+    large = unsplit_lines(spark, [source], _CSV_FILES, SMALL_FILE_BYTES).selectExpr(*columns)
+    return small.union(checkpointed(large.mapInArrow(first, large.schema)))

@@ -37,11 +37,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str, files_only: bool = False) -> list[str]:
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``, without those that Spark treats as hidden."""
     system, location = locate(spark, folder)
-    entries = [entry for entry in system.listStatus(location) if not files_only or entry.isFile()]
-    names = (entry.getPath().getName() for entry in entries)
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

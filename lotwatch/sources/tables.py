@@ -19,16 +19,26 @@ from lotwatch.sources.schemas import TABLES
 from lotwatch.sources.versioned import VersionedTable, is_versioned
 
 
-def parquet_path(data_dir: str, name: str) -> str:
-    return files.join(data_dir, f"{name}.parquet")
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies. Batch jobs, streams and training runs all ask here, and an absent table is refused."""
+    loaded, plain = files.join(data_dir, name), files.join(data_dir, f"{name}.parquet")
+    if is_versioned(spark, loaded):
+        return loaded
+    if not files.exists(spark, plain):
+        raise Refused(f"{data_dir} lacks the table {name}")
+    return plain
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
     """A source table with its declared schema, or with ``declared=False`` the schema that its files hold."""
-    if is_versioned(spark, files.join(data_dir, name)):
-        return VersionedTable(spark, files.join(data_dir, name)).read()
-    reader = spark.read.schema(ddl(TABLES[name])) if declared else spark.read
-    return reader.parquet(parquet_path(data_dir, name))
+    path = table_path(spark, data_dir, name)
+    if not path.endswith(".parquet"):
+        return VersionedTable(spark, path).read()
+    if not declared:
+        return spark.read.parquet(path)
+    table = spark.read.schema(ddl(TABLES[name])).parquet(path)
+    # Spark moves the columns that a folder is partitioned by to the end.
+    return table.selectExpr(*TABLES[name]) if files.is_folder(spark, path) else table
 
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
@@ -44,9 +54,7 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
 
 def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """The space that a table takes, earlier versions included."""
-    loaded = files.join(data_dir, name)
-    system, location = files.locate(spark, loaded if is_versioned(spark, loaded) else parquet_path(data_dir, name))
-    return system.getContentSummary(location).getLength()
+    return files.total_bytes(spark, table_path(spark, data_dir, name))
 
 
 def require_tables(spark: SparkSession, data_dir: str, columns: Mapping[str, Iterable[str]]) -> None:

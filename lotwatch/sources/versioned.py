@@ -1,25 +1,45 @@
 """Parquet tables that change whole or not at all.
 
-Data files are only ever added. A numbered JSON commit lists the files of each version and is written
-last, so readers see the old table until a change is complete, and a stopped job leaves no trace in it.
-Two writers that start from the same version cannot both commit where renames are atomic, as on HDFS;
-on object stores, give each table one writer at a time.
+A table is a list of folders, its *layers*, which are written once and never changed. A numbered JSON commit lists
+the layers of each version and is written last, so readers see the old table until a change is complete, and a stopped
+job leaves no trace in it. Two writers that start from the same version cannot both commit where renames are atomic,
+as on HDFS; on object stores, give each table one writer at a time.
+
+A merge writes only its own rows. Their layer hides earlier rows with the same keys when the table is read, and now
+and then layers of similar size are folded into one.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwatch.errors import Refused
+from lotwatch.operators.joins import union_all
 from lotwatch.sources import files
 from lotwatch.sources.literals import empty_frame
 
-_COMMITS = "_commits"
+_COMMITS, _DATA = "_commits", "data"
+MAX_MERGED_LAYERS = 8
+# A reader may still be at work on one of the last few versions.
+KEPT_VERSIONS = 20
+
+
+class Layer(NamedTuple):
+    """``folder`` lies below the table's own, unless it is the absolute path of Parquet data that was taken over."""
+
+    folder: str
+    n_bytes: int
+    is_merged: bool = False
+
+    @property
+    def is_own(self) -> bool:
+        return self.folder.startswith(f"{_DATA}/")
 
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
@@ -29,8 +49,8 @@ def is_versioned(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """The table at ``path``, as of the moment this object was made or last committed to it.
 
-    ``last_batch`` is the newest stream batch that a commit has named, so that a replayed batch can be
-    recognised.
+    ``last_batch`` is the newest stream batch that a commit has named, so that a replayed batch can be recognised.
+    ``only_grew`` tells that no commit has replaced a row.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,78 +58,113 @@ class VersionedTable:
         self.path = str(path)
         self.version = self._latest_version()
         commit = files.read_json(spark, self._commit_path(self.version)) if self.version else {}
-        self._files: list[str] = commit.get("files", [])
-        self._schema = StructType.fromJson(commit["schema"]) if commit else None
+        self.layers = [Layer(*layer) for layer in commit.get("layers", [])]
         self.last_batch: int = commit.get("last_batch", -1)
+        self.only_grew: bool = commit.get("only_grew", True)
+        self._keys: list[str] = commit.get("keys", [])
+        self._schema = StructType.fromJson(commit["schema"]) if commit else None
+        # The folders that this object has written, each with the last version that needed it.
+        self._written: dict[str, int] = {}
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
-    def data_files(self) -> list[str]:
-        return self._absolute(self._files)
+    def location(self, layer: Layer) -> str:
+        return files.join(self.path, layer.folder) if layer.is_own else layer.folder
 
     def read(self) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        return self._scan(self._files, self._schema)
+        return self._resolved(self.layers, self._keys)
 
     def create_if_absent(self, schema: StructType | str) -> VersionedTable:
         if not self.exists:
-            self._commit([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            self._commit([], _struct(schema))
         return self
 
-    def start_from(self, scan: DataFrame) -> VersionedTable:
-        """Let an absent table begin with the files behind a plain Parquet scan, without copying them."""
-        if not self.exists:
-            self._commit(sorted(map(unquote, scan.inputFiles())), scan.schema)
+    def start_from(self, source: str, schema: StructType | str) -> VersionedTable:
+        """Let an absent table begin as the Parquet data or table at ``source``, which is not copied and must stay."""
+        source = files.qualified(self.spark, source)
+        if not self.exists and is_versioned(self.spark, source):
+            other = VersionedTable(self.spark, source)
+            layers = [layer._replace(folder=other.location(layer)) for layer in other.layers]
+            self._commit(layers, _struct(schema), keys=other._keys, replaces=any(layer.is_merged for layer in layers))
+        elif not self.exists:
+            self._commit([Layer(source, files.total_bytes(self.spark, source))], _struct(schema))
         return self
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table. ``check`` sees them as written and may raise to stop the commit."""
-        written = self._write(rows)
+        layer = self._write(rows)
         if check:
-            check(self._scan(written, rows.schema))
-        self._commit(written, rows.schema)
+            check(self.spark.read.schema(rows.schema).parquet(self.location(layer)))
+        self._commit([layer], rows.schema, replaces=bool(self.layers))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         rows = self._conformed(rows)
-        self._commit(self._files + self._write(rows), rows.schema, batch)
+        self._commit([*self.layers, self._write(rows)], rows.schema, batch)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same non-null ``keys``."""
-        rows = self._conformed(rows)
-        written = self._write(rows)
-        incoming = self._scan(written, rows.schema).select(*keys)
-        kept = self._files_without(
-            matching=lambda stored: stored.join(incoming, list(keys), "left_semi"),
-            others=lambda stored: stored.join(incoming, list(keys), "left_anti"),
-        )
-        self._commit(kept + written, rows.schema, batch)
+        rows, keys = self._conformed(rows), list(keys)
+        stored = self.layers if keys == self._keys else self._without_merges()
+        layers = self._folded([*stored, self._write(rows, is_merged=bool(stored))], keys)
+        self._commit(layers, rows.schema, batch, keys, replaces=bool(stored))
 
     def replace_where(self, rows: DataFrame, condition: Column) -> None:
-        """Add ``rows`` in place of the stored rows that meet ``condition``."""
-        rows = self._conformed(rows)
-        written = self._write(rows)
-        kept = self._files_without(
-            matching=lambda stored: stored.where(condition),
-            others=lambda stored: stored.where(~condition.eqNullSafe(True)),
+        """Add ``rows`` in place of the stored rows that meet ``condition``. Only their layers are rewritten."""
+        rows, stored = self._conformed(rows), self._without_merges()
+        touched = [layer for layer in stored if not self._scan([layer]).where(condition).isEmpty()]
+        layers = [layer for layer in stored if layer not in touched]
+        if touched and not (survivors := self._scan(touched).where(~condition.eqNullSafe(True))).isEmpty():
+            layers.append(self._write(survivors))
+        self._commit([*layers, self._write(rows)], rows.schema, replaces=bool(touched))
+
+    def obsolete_folders(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
+        """The folders that none of the latest versions needs. They can be removed while no job writes to the table."""
+        versions = range(max(self.version - kept_versions, 0) + 1, self.version + 1)
+        commits = [files.read_json(self.spark, self._commit_path(version)) for version in versions]
+        needed, data = {layer[0] for commit in commits for layer in commit["layers"]}, files.join(self.path, _DATA)
+        names = files.list_names(self.spark, data) if files.exists(self.spark, data) else []
+        return [files.join(data, name) for name in names if f"{_DATA}/{name}" not in needed]
+
+    def _resolved(self, layers: Sequence[Layer], keys: list[str]) -> DataFrame:
+        """The rows of ``layers`` that no later merge among them has replaced."""
+        first = _first_merged(layers)
+        if first == len(layers):
+            return self._scan(layers)
+        recent = union_all(
+            self._scan([layer]).withColumns({"_layer": F.lit(number), "_is_merged": F.lit(layer.is_merged)})
+            for number, layer in enumerate(layers[first:])
         )
-        self._commit(kept + written, rows.schema)
-
-    def _files_without(
-        self, matching: Callable[[DataFrame], DataFrame], others: Callable[[DataFrame], DataFrame]
-    ) -> list[str]:
-        """Files that hold the table less some rows. Only the files with such a row are rewritten."""
-        if not self._files:
-            return []
-        stored = self.read().selectExpr("*", "_metadata.file_name AS _file")
-        hit = {unquote(row["_file"]) for row in matching(stored).select("_file").distinct().collect()}
-        touched = {name for name in self._files if name.rpartition("/")[2] in hit}
-        if not touched:
-            return self._files
-        survivors = others(self._scan(sorted(touched), self._schema)).to(self._schema)
-        return [name for name in self._files if name not in touched] + self._write(survivors)
+        earlier = self._scan(layers[:first]).join(recent.where("_is_merged"), keys, "left_anti")
+        if first < len(layers) - 1:
+            latest = recent.where("_is_merged").groupBy(*keys).agg(F.max("_layer").alias("_latest"))
+            recent = recent.join(latest, keys, "left").where("_latest IS NULL OR _layer >= _latest")
+        return earlier.to(self._schema).union(recent.to(self._schema))
+
+    def _folded(self, layers: list[Layer], keys: list[str]) -> list[Layer]:
+        """If merges have piled up, fold the latest layers as far back as they are of a size with what lies before.
+
+        So a row is rewritten about once each time that the rows after it double.
+        """
+        first, start = _first_merged(layers), len(layers) - 2
+        if len(layers) - first <= MAX_MERGED_LAYERS:
+            return layers
+        while start:
+            earlier = start - 1 if start > first else 0
+            if sum(layer.n_bytes for layer in layers[earlier:start]) > 2 * sum(
+                layer.n_bytes for layer in layers[start:]
+            ):
+                break
+            start = earlier
+        # An appended layer hides nothing, so it cannot become part of one that does.
+        start = start if all(layer.is_merged for layer in layers[start:]) else 0
+        return [*layers[:start], self._write(self._resolved(layers[start:], keys), is_merged=start > 0)]
+
+    def _without_merges(self) -> list[Layer]:
+        return [self._write(self.read())] if any(layer.is_merged for layer in self.layers) else self.layers
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.exists:
@@ -119,26 +174,44 @@ class VersionedTable:
             raise Refused(f"The rows do not fit the table at {self.path}: {sorted(different)}")
         return rows.to(self._schema)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        location = files.join(self.path, folder)
-        rows.write.parquet(location)
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, location)]
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        if not names:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self._absolute(names))
-
-    def _absolute(self, names: Sequence[str]) -> list[str]:
-        return [files.join(self.path, name) if name.startswith("data/") else name for name in names]
-
-    def _commit(self, names: list[str], schema: StructType, batch: int | None = None) -> None:
-        schema = schema.toNullable()
-        last_batch = self.last_batch if batch is None else batch
-        commit = {"schema": schema.jsonValue(), "files": names, "last_batch": last_batch}
+    def _write(self, rows: DataFrame, is_merged: bool = False) -> Layer:
+        folder = f"{_DATA}/{uuid.uuid4().hex}"
+        rows.write.parquet(files.join(self.path, folder))
+        self._written[folder] = self.version
+        return Layer(folder, files.total_bytes(self.spark, files.join(self.path, folder)), is_merged)
+
+    def _scan(self, layers: Sequence[Layer]) -> DataFrame:
+        """Data that was taken over may be partitioned, and is then readable only from its own root."""
+        own = [self.location(layer) for layer in layers if layer.is_own]
+        roots = [[layer.folder] for layer in layers if not layer.is_own] + ([own] if own else [])
+        scans = [self.spark.read.schema(self._schema).parquet(*paths).to(self._schema) for paths in roots]
+        return union_all(scans) if scans else empty_frame(self.spark, self._schema)
+
+    def _commit(
+        self,
+        layers: list[Layer],
+        schema: StructType,
+        batch: int | None = None,
+        keys: list[str] | None = None,
+        replaces: bool = False,
+    ) -> None:
+        schema, keys = schema.toNullable(), keys or self._keys
+        state = {
+            "last_batch": self.last_batch if batch is None else batch, "only_grew": self.only_grew and not replaces
+        }
+        commit = {"schema": schema.jsonValue(), "layers": layers, "keys": keys, **state}
         files.write_json(self.spark, self._commit_path(self.version + 1), commit, indent=None)
-        self.version, self._files, self._schema, self.last_batch = self.version + 1, names, schema, last_batch
+        self.version, self.layers, self._schema, self._keys = self.version + 1, layers, schema, keys
+        self.last_batch, self.only_grew = state.values()
+        self._expire()
+
+    def _expire(self) -> None:
+        """Remove what this very object wrote and no recent version needs, so that a running stream stays lean."""
+        self._written |= {layer.folder: self.version for layer in self.layers if layer.folder in self._written}
+        for folder in [folder for folder, needed in self._written.items() if needed <= self.version - KEPT_VERSIONS]:
+            system, location = files.locate(self.spark, files.join(self.path, folder))
+            system.delete(location, True)
+            del self._written[folder]
 
     def _commit_path(self, version: int) -> str:
         return files.join(self.path, _COMMITS, f"{version:08d}.json")
@@ -152,3 +225,11 @@ class VersionedTable:
             else:
                 step //= 2
         return version
+
+
+def _first_merged(layers: Sequence[Layer]) -> int:
+    return next((number for number, layer in enumerate(layers) if layer.is_merged), len(layers))
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,6 +9,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,28 +47,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-class RollingCheckpoint:
-    """The state of an iteration. It keeps only its newest checkpoint, and none once the block is left."""
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``checkpointed`` whose files are removed when the block is left, for the batches of a long-running stream."""
+    folder = new_folder(spark, "batch")
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._written: str | None = None
+    def checkpoint(frame: DataFrame) -> DataFrame:
+        path = files.join(folder, uuid.uuid4().hex)
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
-    def __enter__(self) -> RollingCheckpoint:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._discard()
-
-    def advance(self, frame: DataFrame) -> DataFrame:
-        """Checkpoint ``frame``, then remove the checkpoint that the previous call wrote."""
-        state = checkpointed(frame)
-        self._discard()
-        self._written = state._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-        return state
-
-    def _discard(self) -> None:
-        if self._written:
-            system, location = files.locate(self._spark, self._written)
-            system.delete(location, True)
-            self._written = None
+    try:
+        yield checkpoint
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)

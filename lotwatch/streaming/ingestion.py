@@ -11,7 +11,7 @@ from lotwatch.plans.ingest.uploads import LINE, NEWEST, split_lines
 from lotwatch.sources import files
 from lotwatch.sources.schemas import FIELD_SAMPLES
 from lotwatch.sources.versioned import VersionedTable
-from lotwatch.sources.workspace import RollingCheckpoint
+from lotwatch.sources.workspace import temporary_checkpoints
 from lotwatch.streaming.runner import Pace, arriving_rows, catch_up, start_batches
 
 QUARANTINE = "quarantined_lines"
@@ -28,8 +28,8 @@ def start_upload_ingest(spark: SparkSession, source: str, target: str, pace: Pac
     quarantine = VersionedTable(spark, files.join(target, QUARANTINE))
 
     def commit(lines: DataFrame, batch: int) -> None:
-        with RollingCheckpoint(spark) as typed:
-            sound, faulty = split_lines(lines, typed.advance)
+        with temporary_checkpoints(spark) as checkpoint:
+            sound, faulty = split_lines(lines, checkpoint)
             if batch > quarantine.last_batch:
                 quarantine.append(faulty, batch)
             held = table.read().join(sound.select("record_id").distinct(), "record_id", "left_semi")

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotwatch.errors import Refused
 from lotwatch.functions.sql import ddl
+from lotwatch.operators.joins import union_all
 from lotwatch.sources import files
 from lotwatch.sources.schemas import TABLES
-from lotwatch.sources.tables import parquet_path
-from lotwatch.sources.versioned import VersionedTable
-from lotwatch.sources.workspace import RollingCheckpoint, new_folder
+from lotwatch.sources.tables import table_path
+from lotwatch.sources.versioned import VersionedTable, is_versioned
+from lotwatch.sources.workspace import new_folder
 
-_ROWS_PER_FILE = 500_000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_START_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -27,11 +32,29 @@ class Pace:
 
 
 def arriving_rows(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files at ``source`` as a stream, with the declared schema of ``table``."""
-    folder, _, name = str(source).rpartition("/")
-    # A stream watches a folder, so a single file is given as a pattern within its folder.
-    path = str(source) if files.is_folder(spark, source) else files.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    """A Parquet file or folder, or a loaded table, as a stream with the declared schema of ``table``."""
+    if not files.exists(spark, source):
+        raise Refused(f"There is nothing to read at {source}")
+    patterns = _committed(
+        VersionedTable(spark, source), pace
+    ) if is_versioned(spark, source) else [_watched(spark, source)]
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", pace.files_per_batch)
+    return union_all(reader.parquet(pattern) for pattern in patterns).selectExpr(*TABLES[table])
+
+
+def _watched(spark: SparkSession, path: str) -> str:
+    """A stream watches a folder, so a single file is given as a pattern within its folder."""
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    return str(path) if files.is_folder(spark, path) else files.join(folder, f"{{{name}}}")
+
+
+def _committed(table: VersionedTable, pace: Pace) -> list[str]:
+    """Patterns for the files that are committed by now. The next start of the query takes those committed since."""
+    if pace.interval or not table.only_grew:
+        raise Refused(f"The table at {table.path} can feed a stream only without an interval, and while it only grows")
+    own = ",".join(layer.folder for layer in table.layers if layer.is_own) or "none"
+    taken_over = [_watched(table.spark, layer.folder) for layer in table.layers if not layer.is_own]
+    return [*taken_over, files.join(table.path, f"{{{own}}}")]
 
 
 def start(writer: DataStreamWriter, target: str, pace: Pace) -> StreamingQuery:
@@ -58,22 +81,36 @@ def start_batches(
 
 
 def start_summary(summary: DataFrame, keys: Sequence[str], target: str, pace: Pace) -> StreamingQuery:
-    """Keep the table at ``target`` equal to a streaming aggregation, by merging in the groups that change."""
-    table = VersionedTable(summary.sparkSession, target).create_if_absent(summary.schema)
+    """Keep the table at ``target`` equal to a streaming aggregation, by merging in the groups that change.
+
+    Rows may come years late, so no group is ever closed. Unless the session names another store, their state is kept
+    on disk by RocksDB.
+    """
+    spark = summary.sparkSession
+    table = VersionedTable(spark, target).create_if_absent(summary.schema)
 
     def commit(rows: DataFrame, batch: int) -> None:
         # Written as they come, the changes would leave one small file per state partition and batch.
-        with RollingCheckpoint(table.spark) as state:
-            changed = state.advance(rows)
-            table.merge(changed.coalesce(1 + changed.count() // _ROWS_PER_FILE), keys, batch)
+        table.merge(rows.hint("rebalance"), keys, batch)
 
-    return start_batches(summary, table, commit, pace)
+    with _START_LOCK:
+        if spark.conf.get(_STATE_STORE, None):
+            return start_batches(summary, table, commit, pace)
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return start_batches(summary, table, commit, pace)
+        finally:
+            spark.conf.unset(_STATE_STORE)
 
 
 def catch_up(
     spark: SparkSession, data_dir: str, table: str, start_query: Callable[[SparkSession, str, str], StreamingQuery]
 ) -> str:
     """Run a query over all of a source table into a new target folder, and return that folder."""
-    target = new_folder(spark, f"stream-{table}")
-    start_query(spark, parquet_path(data_dir, table), target).awaitTermination()
+    source, target = table_path(spark, data_dir, table), new_folder(spark, f"stream-{table}")
+    if is_versioned(spark, source) and not (loaded := VersionedTable(spark, source)).only_grew:
+        # Its files also hold rows that have been replaced, so the query reads a copy of it as it stands.
+        source = new_folder(spark, table)
+        loaded.read().write.parquet(source)
+    start_query(spark, source, target).awaitTermination()
     return target

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
-from lotwatch.sources import files, workspace
+from lotwatch.sources import files, versioned, workspace
 from lotwatch.sources.csv_files import write_csv
 from lotwatch.sources.datasets import find_dataset, read_dataset
 from lotwatch.sources.identity import fingerprint
@@ -24,29 +24,65 @@ def pairs(spark, *rows):
     return literal_frame(spark, rows, "key int, value string").coalesce(1)
 
 
-def test_merge_rewrites_only_the_files_that_it_must(spark, tmp_path):
+def stored_files(table):
+    return {part for layer in table.layers for part in Path(table.location(layer)).glob("*.parquet")}
+
+
+def test_appends_merges_and_replacements_add_up(spark, tmp_path):
     table = VersionedTable(spark, tmp_path / "with space")
     table.append(pairs(spark, (1, "a"), (2, "b"), (None, "unkeyed")))
     table.append(pairs(spark, (3, "c")))
-    touched, untouched = table.data_files()
     before = table.read()
     table.merge(pairs(spark, (2, "B"), (4, "d")), ["key"])
+    table.append(pairs(spark, (2, "later")))
+    table.merge(pairs(spark, (5, "c")), ["value"])
     table.replace_where(pairs(spark, (1, "x"), (1, "y")), F.col("key") == 1)
 
     reopened = VersionedTable(spark, table.path)
-    assert reopened.version == 4
-    assert sorted(row.value for row in reopened.read().collect()) == ["B", "c", "d", "unkeyed", "x", "y"]
-    assert untouched in reopened.data_files() and touched not in reopened.data_files()
-    assert before.count() == 4
+    assert reopened.version == 6 and before.count() == 4
+    assert sorted(row.value for row in reopened.read().collect()) == ["B", "c", "d", "later", "unkeyed", "x", "y"]
 
 
-def test_a_table_can_start_from_files_that_it_never_changes(spark, tmp_path):
-    original = tmp_path / "old table.parquet"
+def test_a_merge_of_scattered_keys_writes_only_its_own_rows(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.replace(spark.range(16_000).selectExpr("int(id) AS key", "'old' AS value").repartition(16, "key"))
+    before = stored_files(table)
+    table.merge(pairs(spark, *((key * 160, "new") for key in range(100))), ["key"])
+    assert len(before) == 16 and before < stored_files(table)
+    assert sum(len(pd.read_parquet(part)) for part in stored_files(table) - before) == 100
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 15_900, "new": 100}
+
+
+@pytest.mark.parametrize("n_stored", [3, 20_000])
+def test_merges_are_folded_and_their_files_expire(spark, tmp_path, monkeypatch, n_stored):
+    monkeypatch.setattr(versioned, "MAX_MERGED_LAYERS", 2)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    expected = {key: str(key) for key in range(n_stored)}
+    VersionedTable(spark, tmp_path).replace(pairs(spark, *expected.items()))
+    table = VersionedTable(spark, tmp_path)
+    (first,) = table.layers
+    for number in range(8):
+        changes = dict.fromkeys([number % 3, -number], f"merge {number}")
+        table.merge(pairs(spark, *changes.items()), ["key"])
+        expected |= changes
+        assert len(table.layers) <= 3
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    # A large first layer is never rewritten. A small one is, but it was not this object's to remove.
+    assert (first in table.layers) == (n_stored > 3) and Path(table.location(first)).exists()
+    assert (table.location(first) in table.obsolete_folders(2)) == (n_stored == 3)
+    assert len(list(tmp_path.glob("data/*"))) <= 6
+
+
+def test_a_table_can_start_from_files_or_a_table_that_it_never_changes(spark, tmp_path):
+    original, schema = tmp_path / "old table.parquet", "key int, value string"
     pairs(spark, (1, "a"), (2, "b")).toPandas().to_parquet(original)
     content = original.read_bytes()
-    table = VersionedTable(spark, tmp_path / "new").start_from(spark.read.parquet(str(original)))
+    table = VersionedTable(spark, tmp_path / "new").start_from(str(original), schema)
     table.merge(pairs(spark, (2, "B")), ["key"])
+    successor = VersionedTable(spark, tmp_path / "newer").start_from(table.path, schema)
+    successor.merge(pairs(spark, (1, "A")), ["key"])
     assert sorted(table.read().collect()) == [(1, "a"), (2, "B")]
+    assert sorted(successor.read().collect()) == [(1, "A"), (2, "B")]
     assert original.read_bytes() == content
 
 
@@ -98,6 +134,17 @@ def test_a_file_is_identified_by_its_own_hash(spark, data_dir):
     assert (identity.summary["kind"], identity.summary["dataset_sha256"]) == ("parquet_file", digest)
 
 
+@pytest.mark.parametrize(
+    "content", [b"\xef\xbb\xbfa\r\n\n", b"\n\xff\x00\rb", b"\xef\xbb\xbfa", b"1\n" * 30_000], ids=len
+)
+def test_a_streamed_file_has_the_same_hash_also_in_a_store_that_only_spark_reads(spark, tmp_path, content):
+    (tmp_path / "rows.csv").write_bytes(content)
+    mount = f"mount{len(content)}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
+    summary = fingerprint(spark, f"viewfs://{mount}/data/rows.csv", in_memory_bytes=1).summary
+    assert summary["dataset_sha256"] == hashlib.sha256(content).hexdigest()
+
+
 def test_a_folder_is_identified_by_its_parts_names_and_bytes(spark, tmp_path):
     first, second = tmp_path / "first", tmp_path / "second place"
     first.mkdir()
@@ -126,16 +173,12 @@ def test_json_reports_are_valid_and_never_replaced(spark, tmp_path):
     assert files.read_json(spark, path) == {"año": ["nan", 1.5]}
 
 
-def test_an_iteration_keeps_only_its_newest_checkpoint(spark):
-    workspace.shared_folder(spark)
-    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    before, rows = set(folder.iterdir()), spark.range(3)
-    with workspace.RollingCheckpoint(spark) as state:
-        for _ in range(3):
-            rows = state.advance(rows.selectExpr("id + 1 AS id"))
-            assert len(set(folder.iterdir()) - before) == 1
-        assert sorted(rows.collect()) == [(3,), (4,), (5,)]
-    assert not set(folder.iterdir()) - before
+def test_temporary_checkpoints_leave_nothing_behind(spark):
+    with workspace.temporary_checkpoints(spark) as checkpoint:
+        rows = checkpoint(spark.range(3))
+        parts = [Path(urlparse(part).path) for part in rows.inputFiles()]
+        assert rows.count() == 3 and all(part.exists() for part in parts)
+    assert not any(part.parent.parent.exists() for part in parts)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -20,6 +20,8 @@ from tests.support import assert_matches_spec, assert_same_rows, rows_of, run_sp
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
+SMALL = {"n_trees": 8, "max_depth": 2, "learning_rate": 0.4}
+
 
 def feed(spark, start, table: str, data_dir: str, tmp_path: Path) -> str:
     """Let a table arrive shuffled in three files, with a restart that repeats the second batch."""
@@ -66,7 +68,7 @@ def test_every_line_is_counted_once_or_quarantined_once(spark, data_dir, tmp_pat
 
 def test_streamed_scores_equal_the_batch_scores_of_a_calibrated_bundle(spark, rough_dir, tmp_path):
     setup = standard_setup(spark, rough_dir)
-    model, _ = fit_final(*setup, {"n_trees": 25})
+    model, _ = fit_final(*setup, SMALL)
     held_out = model.score(setup.dataset.where("zafra = 2024 AND target IN (0, 1)")).withColumnRenamed("target", LABEL)
     bundle = Bundle(model, Calibration.fit(held_out, "isotonic"), 0.2, {"train_periods": setup.settings.train_periods})
     bundle.save(spark, str(tmp_path / "bundle"))
@@ -78,7 +80,7 @@ def test_streamed_scores_equal_the_batch_scores_of_a_calibrated_bundle(spark, ro
 
 
 def test_stream_scoring_ranks_the_held_out_periods(spark, data_dir):
-    scores = scoring.stream_scoring(spark, data_dir, fixed_params={"n_trees": 25}).toPandas()
+    scores = scoring.stream_scoring(spark, data_dir, fixed_params=SMALL).toPandas()
     later = pq.read_table(Path(data_dir) / "training_rows.parquet").to_pandas().query("zafra >= 2024")
     assert sorted(scores["record_id"]) == sorted(later["record_id"])
     labelled = scores.merge(later[["record_id", "target"]].dropna())
