@@ -1,17 +1,20 @@
 """Places on the globe, and outlines traced as stretches of evenly spaced parallels."""
 
 import math
-import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 _METRES_PER_DEGREE = math.radians(1) * EARTH_RADIUS_KM * 1000
-_POLYGON_BREAK = re.compile(r"(?<=\))\s*\)\s*,\s*\((?=\s*\()")
-_RING = re.compile(r"\(([^()]+)\)")
+_POLYGON_BREAK = r"(?<=\))\s*\)\s*,\s*\((?=\s*\()"
+_RING = r"\(([^()]+)\)"
+# Pairs of an edge and a line that are worked on at once.
+_CHUNK_CROSSINGS = 200_000
 
 
 def sphere_point(lon: str, lat: str) -> dict[str, str]:
@@ -23,62 +26,83 @@ def sphere_point(lon: str, lat: str) -> dict[str, str]:
     }
 
 
-def outline_stretches(wkt: Column, spacing_m: float, margin_m: float = 0.0) -> Column:
-    """The area of a well-known-text (multi)polygon, widened by ``margin_m``, as an array of disjoint stretches.
+def outline_stretches(outlines: DataFrame, wkt: str, spacing_m: float, margin_m: float = 0.0) -> DataFrame:
+    """The area of each well-known-text (multi)polygon, widened by ``margin_m``, as rows of disjoint stretches.
 
-    ``line`` numbers parallels that lie ``spacing_m`` apart; ``start`` and ``stop`` are whole metres along the
-    parallel, so length times spacing is area. Holes and self-crossings follow the even-odd rule. Text that is
-    no polygon in degrees, or that crosses the date line, has no stretches.
+    In place of the column ``wkt``, ``line`` numbers parallels that lie ``spacing_m`` apart, and ``start`` and ``stop``
+    are whole metres along the parallel, so length times spacing is area. Holes and self-crossings follow the even-odd
+    rule. Text that is no polygon in degrees, or that crosses the date line, has no stretches.
     """
 
-    def trace(outlines: pa.Array) -> pa.Array:
-        traced = [_trace(text or "", spacing_m, margin_m) for text in outlines.to_pylist()]
-        offsets = np.cumsum([0, *map(len, traced)], dtype=np.int32)
-        fields = [pa.array(values) for values in np.concatenate(traced).T]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["line", "start", "stop"]))
-
-    return F.arrow_udf(trace, "array<struct<line: bigint, start: bigint, stop: bigint>>")(wkt)
-
-
-def _trace(wkt: str, spacing: float, margin: float) -> np.ndarray:
-    edges = _edges(wkt)
-    if not len(edges):
-        return np.empty((0, 3), np.int64)
-    # Distances are measured in a flat map around the outline; lines are then laid back on their parallels.
-    squeeze = math.cos(math.radians(edges[:, 1].mean()))
-    x0, y0, x1, y1 = (edges[:, :4] * [squeeze, 1, squeeze, 1] * _METRES_PER_DEGREE).T
-    first = np.ceil((np.minimum(y0, y1) - margin) / spacing).astype(np.int64) - 1
-    reach = np.floor((np.maximum(y0, y1) + margin) / spacing).astype(np.int64) + 2 - first
-    edge = np.repeat(np.arange(len(edges)), reach)
-    line = first[edge] + np.arange(len(edge)) - (reach.cumsum() - reach)[edge]
-    x0, y0, x1, y1, y = x0[edge], y0[edge], x1[edge], y1[edge], line * spacing
-
-    crossing = _crossing(x0, y0, x1, y1, y)
-    hits = np.flatnonzero(~np.isnan(crossing))
-    hits = hits[np.lexsort((crossing[hits], line[hits], edges[edge[hits], 4]))]
-    stretches = np.column_stack([line[hits[::2]], crossing[hits[::2]], crossing[hits[1::2]]])
-    if margin:
-        band = np.column_stack([line, *_band(x0, y0, x1, y1, y, margin)])
-        stretches = np.concatenate([stretches, band[~np.isnan(band[:, 1])]])
-    parallel = np.cos(np.radians(stretches[:, :1] * spacing / _METRES_PER_DEGREE))
-    stretches[:, 1:] = (stretches[:, 1:] / squeeze).clip(-180 * _METRES_PER_DEGREE, 180 * _METRES_PER_DEGREE) * parallel
-    return _merged(np.rint(stretches).astype(np.int64))
-
-
-def _edges(wkt: str) -> np.ndarray:
-    """Rows of lon0, lat0, lon1, lat1 and the number of the polygon; none if the text is unusable."""
-    edges = [np.empty((0, 5))]
-    if wkt.lstrip().upper().startswith(("POLYGON", "MULTIPOLYGON")):
-        for number, polygon in enumerate(_POLYGON_BREAK.split(wkt)):
-            for ring in _RING.findall(polygon):
-                try:
-                    corners = np.array([corner.split()[:2] for corner in ring.split(",")], float)
-                except ValueError:
-                    return edges[0]
-                if corners.shape[1] != 2 or not (np.abs(corners) <= [180, 90]).all() or np.ptp(corners[:, 0]) > 180:
-                    return edges[0]
-                edges.append(np.column_stack([corners, np.roll(corners, -1, axis=0), np.full(len(corners), number)]))
-    return np.concatenate(edges)
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.drop_columns(wkt)
+            for outline, *stretches in _trace(*_edges(batch[wkt]), spacing_m, margin_m):
+                yield pa.record_batch([*others.take(outline).columns, *stretches], names=schema.names)
+
+    schema = outlines.drop(wkt).selectExpr("*", "0L AS line", "0L AS start", "0L AS stop").schema
+    polygons = outlines.where(F.col(wkt).rlike(r"(?i)^\s*(MULTI)?POLYGON"))
+    return polygons.withColumn(wkt, _corners(F.col(wkt))).mapInArrow(trace, schema)
+
+
+def _corners(wkt: Column) -> Column:
+    """Polygons of rings of corners. A coordinate that is absent or no number is null."""
+
+    def corner(text: Column) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda number: number.try_cast("double"))
+
+    def rings(polygon: Column) -> Column:
+        texts = F.regexp_extract_all(polygon, F.lit(_RING))
+        return F.transform(texts, lambda ring: F.transform(F.split(ring, ","), corner))
+
+    return F.transform(F.split(wkt, _POLYGON_BREAK), rings)
+
+
+def _edges(outlines: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each edge of the usable outlines: the numbers of its outline and polygon, and lon0, lat0, lon1, lat1."""
+    polygons = outlines.flatten()
+    corners = polygons.flatten().flatten()
+    ring = pc.list_parent_indices(polygons.flatten()).to_numpy()
+    polygon = pc.list_parent_indices(polygons).to_numpy()[ring]
+    outline = pc.list_parent_indices(outlines).to_numpy()[polygon]
+    points = pc.list_slice(corners, 0, 2, return_fixed_size_list=True).flatten()
+    points = points.to_numpy(zero_copy_only=False).reshape(-1, 2)
+
+    firsts, following = np.flatnonzero(np.diff(ring, prepend=-1)), np.arange(1, len(ring) + 1)
+    following[np.roll(firsts, -1) - 1] = firsts
+    widths = np.maximum.reduceat(points[:, 0], firsts) - np.minimum.reduceat(points[:, 0], firsts)
+    is_sound = (np.abs(points) <= [180, 90]).all(axis=1) & (widths[ring] <= 180)
+    usable = ~np.isin(outline, outline[~is_sound])
+    return outline[usable], polygon[usable], np.column_stack([points, points[following]])[usable]
+
+
+def _trace(
+    outline: np.ndarray, polygon: np.ndarray, edges: np.ndarray, spacing: float, margin: float
+) -> Iterator[list[np.ndarray]]:
+    """Outline, line, start and stop of the stretches, for as many whole outlines at a time as make a chunk."""
+    # Distances are measured in a flat map around each outline; lines are then laid back on their parallels.
+    squeeze = np.cos(np.radians(np.bincount(outline, edges[:, 1])[outline] / np.bincount(outline)[outline]))
+    flat = edges * _METRES_PER_DEGREE
+    flat[:, ::2] *= squeeze[:, None]
+    first = np.ceil((flat[:, 1::2].min(axis=1) - margin) / spacing).astype(np.int64) - 1
+    reach = np.floor((flat[:, 1::2].max(axis=1) + margin) / spacing).astype(np.int64) + 2 - first
+    before = reach.cumsum() - reach
+    chunks = before[np.searchsorted(outline, outline)] // _CHUNK_CROSSINGS
+    for chunk in np.unique(chunks):
+        edge = np.repeat(np.flatnonzero(chunks == chunk), reach[chunks == chunk])
+        line = first[edge] + np.arange(len(edge)) - (before[edge] - before[edge[0]])
+        ends = [*flat[edge].T, line * spacing]
+        crossing = _crossing(*ends)
+        hits = np.flatnonzero(~np.isnan(crossing))
+        hits = hits[np.lexsort((crossing[hits], line[hits], polygon[edge[hits]]))]
+        at, spans = hits[::2], crossing[hits].reshape(-1, 2).T
+        if margin:
+            band = np.stack(_band(*ends, margin))
+            near = np.flatnonzero(~np.isnan(band[0]))
+            at, spans = np.concatenate([at, near]), np.concatenate([spans, band[:, near]], axis=1)
+        parallel = np.cos(np.radians(line[at] * spacing / _METRES_PER_DEGREE))
+        spans = (spans / squeeze[edge[at]]).clip(-180 * _METRES_PER_DEGREE, 180 * _METRES_PER_DEGREE) * parallel
+        yield _merged(outline[edge[at]], line[at], *np.rint(spans).astype(np.int64))
 
 
 def _crossing(x0, y0, x1, y1, y) -> np.ndarray:
@@ -97,11 +121,12 @@ def _band(x0, y0, x1, y1, y, margin: float) -> tuple[np.ndarray, np.ndarray]:
     return np.fmin.reduce(bounds), np.fmax.reduce(bounds)
 
 
-def _merged(stretches: np.ndarray) -> np.ndarray:
-    """Join the stretches of a line that touch or overlap."""
-    line, start, stop = stretches[stretches[:, 1] < stretches[:, 2]].T
+def _merged(outline: np.ndarray, line: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
+    """Join the stretches of an outline and line that touch or overlap."""
+    outline, line, start, stop = np.stack([outline, line, start, stop])[:, start < stop]
     # With starts and stops sorted separately, there is a gap exactly where a start exceeds the stop before it.
-    line, start, stop = np.sort(line), start[np.lexsort((start, line))], stop[np.lexsort((stop, line))]
+    order, stop = np.lexsort((start, line, outline)), stop[np.lexsort((stop, line, outline))]
+    outline, line, start = outline[order], line[order], start[order]
     opens = np.ones(len(line), bool)
-    opens[1:] = (line[1:] != line[:-1]) | (start[1:] > stop[:-1])
-    return np.column_stack([line[opens], start[opens], stop[np.roll(opens, -1)]])
+    opens[1:] = (outline[1:] != outline[:-1]) | (line[1:] != line[:-1]) | (start[1:] > stop[:-1])
+    return [outline[opens], line[opens], start[opens], stop[np.roll(opens, -1)]]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwatch.functions.geometry import outline_stretches
 from lotwatch.functions.sql import named
@@ -84,15 +83,12 @@ def buffer_overlap(
     )
 
     def traced(years: str, margin_m: float) -> DataFrame:
-        stretches = outline_stretches(F.col("wkt"), spacing_m, margin_m).alias("stretches")
-        return outlines.where(f"size({years}) > 0").select(LOT, F.col(years).alias("years"), stretches)
+        served = outlines.where(f"size({years}) > 0").select(LOT, years, "wkt")
+        stretches = checkpointed(outline_stretches(served, "wkt", spacing_m, margin_m))
+        return stretches.selectExpr(f"* EXCEPT ({years})", f"explode({years}) AS {YEAR}")
 
-    def per_year(traces: DataFrame) -> DataFrame:
-        stretches = traces.selectExpr(LOT, "years", "inline(stretches)")
-        return stretches.selectExpr("* EXCEPT (years)", f"explode(years) AS {YEAR}")
-
-    areas, buffers = (checkpointed(traced(*part)) for part in [("season_years", 0.0), ("source_years", buffer_m)])
-    lengths = covered_length(per_year(areas), per_year(buffers), line=[YEAR, "line"], owner=GRAIN)
+    areas, buffers = traced("season_years", 0.0), traced("source_years", buffer_m)
+    lengths = covered_length(areas, buffers, line=[YEAR, "line"], owner=GRAIN)
 
     # A lot that is a source itself lies wholly in its own buffer, so only a second cover is another lot's.
     overlap = f"if(array_contains(source_years, {YEAR}), covered_twice, covered)"

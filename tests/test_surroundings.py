@@ -89,13 +89,23 @@ def test_traced_areas_of_known_figures(spark):
     frame = literal_frame(spark, [[text] for text in figures], "wkt string")
 
     def areas(margin):
-        traced = frame.select("wkt", outline_stretches(F.col("wkt"), 2.0, margin)).collect()
-        return {text: 2 * sum(part.stop - part.start for part in parts) for text, parts in traced}
+        traced = outline_stretches(frame.selectExpr("wkt AS text", "wkt").coalesce(1), "wkt", 2.0, margin)
+        return dict.fromkeys(figures, 0) | dict(traced.groupBy("text").agg(F.expr("2 * sum(stop - start)")).collect())
 
     assert areas(0) == approx(figures, rel=0.01)
     assert next(iter(areas(100).values())) == approx(160_000 + 4 * 400 * 100 + math.pi * 100**2, rel=0.01)
 
 
+def test_a_stray_vertex_gives_many_small_rows_and_leaves_other_outlines_alone(spark):
+    plain = f"POLYGON ({square(0, 0, 400)})"
+    texts = [plain, plain.replace(",", ", 0 0,", 1), plain]
+    traced = outline_stretches(
+        literal_frame(spark, enumerate(texts), "id int, wkt string").coalesce(1), "wkt", 10.0, 50.0
+    )
+    rows = traced.toPandas().groupby("id")[["line", "start", "stop"]]
+    assert len(rows.get_group(1)) > 100_000 and rows.get_group(0).values.tolist() == rows.get_group(2).values.tolist()
+
+
 def test_buffer_overlap_matches_point_sampling(spark):
     corners = {"west": (0, 0), "middle": (700, 300), "east": (1300, 900), "old": (700, 800), "far": (9000, 0)}
     maps = [
