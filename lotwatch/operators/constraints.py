@@ -90,8 +90,13 @@ def outrun_batches(claims: DataFrame, batch: str) -> DataFrame:
     A batch that is first on all its keys loads. Those behind it on some key do not, which frees their other
     keys for later batches. Each pass settles all such batches at once and looks only at keys that are still
     contested, so the number of passes is that of the longest chain of overlaps, not of the batches.
+
+    Keys that the same batches claim all have the same effect, so the passes see only one of them.
     """
-    outrun = claims.select(batch).limit(0)
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), batch)).alias(half) for half in ("upper", "lower")]
+    rivalries = claims.groupBy(*KEY).agg(F.count("*").alias("rivals"), *halves).where("rivals > 1")
+    typical = Counted(rivalries.groupBy("upper", "lower").agg(F.min(F.struct(*KEY)).alias("one")).select("one.*"))
+    outrun, claims = claims.select(batch).limit(0), claims.join(typical.join_side(), list(KEY), "left_semi")
     while True:
         leaders = claims.groupBy(*KEY).agg(F.min(batch).alias("leader"), F.count("*").alias("rivals"))
         contested = checkpointed(claims.join(leaders.where("rivals > 1").drop("rivals"), list(KEY)))
