@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import named
 from lotwatch.operators.panel import with_history
@@ -12,7 +14,10 @@ from lotwatch.plans.features import climate, enso, harvest, plague, shapes
 from lotwatch.plans.features.seasons import DEFAULT_RULES, LOT, YEAR, SeasonRules, lot_seasons
 from lotwatch.sources.schemas import SLIM_SHAPES, TABLES
 from lotwatch.sources.tables import read_table, require_tables
+from lotwatch.sources.workspace import checkpointed
 
+# Sampling began in this year; earlier dates are typing errors.
+FIRST_SEASON = 2018
 COMING_SEASON = 2026
 RECORD_ID = f"concat_ws('__', {LOT}, {YEAR})"
 
@@ -36,7 +41,14 @@ OUTCOME_COLUMNS = (
     "n_ninfas_outlier",
     "target_year_rules",
 )
-FAMILY_COLUMNS = (*enso.FEATURES, *climate.FEATURES, *plague.FEATURES, *harvest.FEATURES, *shapes.FEATURES)
+FAMILIES = {
+    "enso": enso.FEATURES,
+    "climate": tuple(climate.FEATURES),
+    "plague": tuple(plague.FEATURES),
+    "harvest": tuple(harvest.FEATURES),
+    "shape": tuple(shapes.FEATURES),
+}
+FAMILY_COLUMNS = tuple(name for family in FAMILIES.values() for name in family)
 DATASET_COLUMNS = (*IDENTITY_COLUMNS, *OUTCOME_COLUMNS, *FAMILY_COLUMNS)
 
 MODEL_FEATURES = tuple(name for name in FAMILY_COLUMNS if name not in harvest.PROVENANCE)
@@ -87,20 +99,27 @@ class Sources:
         )
 
 
-def with_features(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``FAMILY_COLUMNS`` to lot-seasons, labelled or not.
+def with_features(
+    seasons: DataFrame,
+    sources: Sources,
+    rules: SeasonRules = DEFAULT_RULES,
+    watch: Callable[..., DataFrame] = lambda rows, *families: rows,
+) -> DataFrame:
+    """Add ``FAMILY_COLUMNS`` to lot-seasons, labelled or not. The rows pass ``watch`` as families are added.
 
     Every source is reduced to at most one row per lot and year before it is shuffled. The harvest lookup
     has a key of its own and goes first, while the rows are narrow; both histories and the maps then share
-    one partitioning by lot, and the ocean tables are broadcast.
+    one partitioning by lot, and the ocean figures are a lookup by year.
     """
     histories = [
         climate.climate_history(sources.lot_climate, rules),
         plague.plague_history(sources.field_samples, rules),
     ]
-    described = with_history(harvest.with_harvest(seasons, sources.harvest_records), histories, LOT, YEAR)
-    described = shapes.with_shape(described, sources.lot_shapes)
-    return enso.with_enso(described, sources.enso_forecasts, sources.enso_indices).drop(enso.HAS_ALL_WINDOWS)
+    rows = watch(harvest.with_harvest(seasons, sources.harvest_records), "harvest_asof_features")
+    rows = watch(with_history(rows, histories, LOT, YEAR), "climate_history_features", "plague_history_features")
+    rows = watch(shapes.with_shape(rows, sources.lot_shapes), "shape_asof_features")
+    rows = watch(enso.with_enso(rows, sources.enso_forecasts, sources.enso_indices), "enso_features")
+    return rows.drop(enso.HAS_ALL_WINDOWS)
 
 
 def feature_families(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> dict[str, DataFrame]:
@@ -126,16 +145,39 @@ def publish_families(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> No
 
 def labelled_seasons(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
     """The lot-seasons whose target is known, with the dataset's identity and outcome columns."""
-    known = lot_seasons(samples, rules).where("target_trainable")
-    labelled = known.select("*", *named({"record_id": RECORD_ID, "target": "target_plague_gt_050_clean"}))
+    return _labelled(lot_seasons(samples, rules)).where("target IS NOT NULL")
+
+
+def _labelled(seasons: DataFrame) -> DataFrame:
+    labelled = seasons.select("*", *named({"record_id": RECORD_ID, "target": "target_plague_gt_050_clean"}))
     return labelled.selectExpr(*IDENTITY_COLUMNS, *OUTCOME_COLUMNS)
 
 
 def assemble(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
-    """The dataset as one lazy plan."""
+    """The dataset as one plan."""
     return with_features(labelled_seasons(sources.field_samples, rules), sources, rules).selectExpr(*DATASET_COLUMNS)
 
 
+def assemble_and_count(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> tuple[DataFrame, dict[str, int]]:
+    """The computed dataset, and the number of lot-seasons before and after each family joined them.
+
+    The counts are taken in passing and include seasons without a target. A difference means a faulty join.
+    """
+    spine, observations = checkpointed(_labelled(lot_seasons(sources.field_samples, rules))), {}
+
+    def watch(rows: DataFrame, *families: str) -> DataFrame:
+        observations.update(dict.fromkeys(families, Observation()))
+        return rows.observe(observations[families[0]], F.count("*").alias("n_rows"))
+
+    dataset = checkpointed(
+        with_features(spine, sources, rules, watch).where("target IS NOT NULL").selectExpr(*DATASET_COLUMNS)
+    )
+    # Spark skips the steps that follow an empty one, and their observations with them.
+    n_seasons = spine.count()
+    counts = {family: n_seasons and observed.get["n_rows"] for family, observed in observations.items()}
+    return dataset, {"season_spine": n_seasons, **counts}
+
+
 def scoring_rows(sources: Sources, season: int, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
     """The features of every lot that is mapped by ``season``, sampled before or not.
 

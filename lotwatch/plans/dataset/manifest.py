@@ -16,11 +16,10 @@ from lotwatch.operators.joins import union_all
 from lotwatch.plans.dataset import assembly
 from lotwatch.plans.dataset.assembly import DATASET_COLUMNS, FAMILY_COLUMNS, ROLE_SETTINGS, Sources
 from lotwatch.plans.features import climate, enso, harvest, plague, seasons, shapes
-from lotwatch.plans.features.seasons import DEFAULT_RULES, GRAIN, YEAR, SeasonRules
+from lotwatch.plans.features.seasons import DEFAULT_RULES, GRAIN, STANDARD_RECIPE, YEAR, SeasonRules
 from lotwatch.sources.reports import Reports, utc_now
 from lotwatch.sources.workspace import checkpointed
 
-RECIPE = "january_risk"
 FIRST_VERSION = "v001"
 EMPTIEST_COLUMNS = 20
 _RECIPE_MODULES = (seasons, enso, climate, plague, harvest, shapes, assembly, panel)
@@ -61,20 +60,21 @@ def emptiest_columns(dataset: DataFrame, listed: int = EMPTIEST_COLUMNS) -> Data
     return missingness(dataset, dataset.columns).where(f"position <= {listed} AND missing_rate IS NOT NULL")
 
 
-def manifest(figures: DataFrame, version: str, rules: SeasonRules = DEFAULT_RULES) -> dict:
+def manifest(figures: DataFrame, recipe: str, version: str, rules: SeasonRules = DEFAULT_RULES) -> dict:
     """The figures by section, with the recipe's identity, the meaning of the target and the column roles."""
     sections = defaultdict(dict)
     for section, name, value in sorted(figures.collect(), key=lambda row: row[:2]):
         sections[section][name] = value if name == "target_rate" else int(value)
+    code = {
+        module.__name__: hashlib.sha256(inspect.getsource(module).encode()).hexdigest() for module in _RECIPE_MODULES
+    }
     return {
-        "recipe": RECIPE,
+        "recipe": recipe,
         "version": version,
         "created_at_utc": utc_now(),
         **sections,
-        "recipe_sha256": {
-            module.__name__: hashlib.sha256(inspect.getsource(module).encode()).hexdigest()
-            for module in _RECIPE_MODULES
-        },
+        "recipe_sha256": code,
+        "recipe_fingerprint": hashlib.sha256(repr((rules, code)).encode()).hexdigest(),
         "target": {
             "one_row_per": GRAIN,
             "infested_if": f"a reading of ninfas_tallo without {seasons.SUSPECT} is above {rules.nymph_limit}",
@@ -90,7 +90,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
     sources = Sources.read(spark, data_dir)
     labelled = assembly.labelled_seasons(sources.field_samples)
     figures = checkpointed(family_counts(sources).unionByName(dataset_figures(labelled)))
-    Reports(spark, "dataset-manifest", output_dir).json("manifest", manifest(figures, FIRST_VERSION))
+    Reports(spark, "dataset-manifest", output_dir).json("manifest", manifest(figures, STANDARD_RECIPE, FIRST_VERSION))
     return figures
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators.binned_correlation import approx_spearman
 from lotwatch.operators.distributions import describe, shift
-from lotwatch.plans.dataset.assembly import COMING_SEASON, NUMERIC_FEATURES, january_scoring_features, labelled_dataset
+from lotwatch.plans.dataset.assembly import (
+    COMING_SEASON,
+    FIRST_SEASON,
+    NUMERIC_FEATURES,
+    january_scoring_features,
+    labelled_dataset,
+)
 from lotwatch.plans.features.seasons import YEAR
 from lotwatch.sources.workspace import checkpointed
 
@@ -33,13 +39,11 @@ def built_dataset_rank_correlation(
     return approx_spearman(checkpointed(_training_features(spark, data_dir, years)), NUMERIC_FEATURES)
 
 
-def scoring_feature_shift(
-    spark: SparkSession, data_dir: str, season: int = COMING_SEASON, years: tuple[int, int] = TRAINING_YEARS
-) -> DataFrame:
-    """How the lots to be ranked differ from the training seasons, feature by feature.
+def scoring_feature_shift(spark: SparkSession, data_dir: str, season: int = COMING_SEASON) -> DataFrame:
+    """How the lots to be ranked differ from all the seasons that their ranking learns from, feature by feature.
 
     Only sampled lots are learned from but all mapped lots are ranked, and a source may not have been
     delivered for the new season. Either shows here before it spoils a ranking.
     """
     coming = january_scoring_features(spark, data_dir, season)
-    return shift(_training_features(spark, data_dir, years), coming, NUMERIC_FEATURES)
+    return shift(_training_features(spark, data_dir, (FIRST_SEASON, season - 1)), coming, NUMERIC_FEATURES)

@@ -8,18 +8,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.errors import Refused
 from lotwatch.operators.joins import Counted
-from lotwatch.plans.dataset.assembly import Sources, assemble, labelled_seasons, with_features
-from lotwatch.plans.dataset.manifest import (
-    FIRST_VERSION,
-    RECIPE,
-    dataset_figures,
-    emptiest_columns,
-    family_counts,
-    manifest,
-)
+from lotwatch.plans.dataset.assembly import Sources, assemble_and_count, labelled_seasons, with_features
+from lotwatch.plans.dataset.manifest import FIRST_VERSION, dataset_figures, emptiest_columns, manifest
 from lotwatch.plans.features import plague
-from lotwatch.plans.features.seasons import DEFAULT_RULES, LOT, YEAR, SeasonRules, visits
+from lotwatch.plans.features.seasons import LOT, RECIPES, STANDARD_RECIPE, YEAR, SeasonRules, visits
 from lotwatch.session import in_parallel
 from lotwatch.sources import files
 from lotwatch.sources.versioned import VersionedTable, is_versioned
@@ -29,21 +23,33 @@ LAST_BUILD = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 class DatasetStore:
-    """The versioned table ``<output_dir>/<recipe>_<version>``. Each of its commits can have a manifest."""
+    """The versioned table ``<output_dir>/<recipe>_<version>``. Each of its commits has a manifest.
+
+    A ``recipe`` is one of ``RECIPES``, or a name of your own for the ``rules`` given.
+    """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, version: str = FIRST_VERSION, rules: SeasonRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        version: str = FIRST_VERSION,
+        recipe: str = STANDARD_RECIPE,
+        rules: SeasonRules | None = None,
     ):
+        if (recipe in RECIPES) == (rules is not None):
+            raise Refused(f"The recipe {recipe!r} must be one of {list(RECIPES)}, or else come with rules of its own")
+        self.recipe = recipe
         self.version = version
-        self.rules = rules
-        self.table = VersionedTable(spark, files.join(output_dir, f"{RECIPE}_{version}"))
+        self.rules = rules or RECIPES[recipe]
+        self.table = VersionedTable(spark, files.join(output_dir, f"{recipe}_{version}"))
 
     def build(self, sources: Sources, limit: int | None = None) -> None:
         """Replace the dataset. A ``limit`` keeps only that many rows, for a smoke test."""
-        dataset = assemble(sources, self.rules)
+        dataset, counts = assemble_and_count(sources, self.rules)
         if limit is not None:
             dataset = dataset.orderBy(YEAR, LOT).limit(limit)
         self.table.replace(_by_season(dataset))
+        self._write_manifest(view_counts=counts)
 
     def refresh(self, sources: Sources, arrivals: DataFrame) -> None:
         """Merge in the effect of ``arrivals``: samples that ``sources`` holds and the stored rows lack.
@@ -57,26 +63,25 @@ class DatasetStore:
             sources = sources.of_lots(touched.join_side())
         seasons = labelled_seasons(sources.field_samples, self.rules).join(touched.join_side(), LOT)
         changed = seasons.where(f"{YEAR} >= changed_from").drop("changed_from")
-        self.table.merge(_by_season(with_features(changed, sources, self.rules)), ["record_id"])
+        self.table.merge(_by_season(checkpointed(with_features(changed, sources, self.rules))), ["record_id"])
+        self._write_manifest(refreshed_lots=touched.n_rows)
 
-    def write_manifest(self, sources: Sources) -> None:
+    def _write_manifest(self, **details) -> None:
         spark, dataset = self.table.spark, self.table.read()
-        families, figures, emptiest = in_parallel(
+        described, emptiest = in_parallel(
             spark,
             [
-                lambda: checkpointed(family_counts(sources, self.rules)),
-                lambda: dataset_figures(dataset),
+                lambda: manifest(dataset_figures(dataset), self.recipe, self.version, self.rules),
                 lambda: dict(emptiest_columns(dataset).select("column_name", "missing_rate").collect()),
             ],
         )
-        described = manifest(families.unionByName(figures), self.version, self.rules)
-        described.update(path=self.table.path, commit=self.table.version, emptiest_columns=emptiest)
+        described.update(details, path=self.table.path, commit=self.table.version, emptiest_columns=emptiest)
         files.write_json(spark, _manifest_path(self.table), described)
 
 
 def _by_season(rows: DataFrame) -> DataFrame:
-    """Training reads by season, so seasons are kept together in the row groups of each file."""
-    return rows.sortWithinPartitions(YEAR, LOT)
+    """Training reads by season, so each file holds a range of seasons and lots, and a scan skips the others."""
+    return rows.repartitionByRange(YEAR, LOT).sortWithinPartitions(YEAR, LOT)
 
 
 def _manifest_path(table: VersionedTable) -> str:
@@ -97,13 +102,14 @@ def build_dataset(
     output_dir: str | None = None,
     version: str = FIRST_VERSION,
     limit: int | None = None,
+    recipe: str = STANDARD_RECIPE,
+    rules: SeasonRules | None = None,
 ) -> DataFrame:
     """Build the dataset from the source tables, store it with its manifest and return the stored rows."""
     Sources.require(spark, data_dir)
     sources = Sources.read(spark, data_dir)
-    store = DatasetStore(spark, output_dir or new_folder(spark, "dataset"), version)
+    store = DatasetStore(spark, output_dir or new_folder(spark, "dataset"), version, recipe, rules)
     store.build(sources, limit)
-    store.write_manifest(sources)
     return store.table.read()
 
 
@@ -113,6 +119,8 @@ def dataset_refresh(
     output_dir: str | None = None,
     version: str = FIRST_VERSION,
     since: datetime = LAST_BUILD,
+    recipe: str = STANDARD_RECIPE,
+    rules: SeasonRules | None = None,
 ) -> DataFrame:
     """Bring the stored dataset up to date with the samples ingested ``since`` then, and show what changed.
 
@@ -120,12 +128,11 @@ def dataset_refresh(
     """
     sources = Sources.read(spark, data_dir)
     is_new = F.col("ingested_at_utc") >= F.lit(since)
-    store = DatasetStore(spark, output_dir or new_folder(spark, "dataset"), version)
+    store = DatasetStore(spark, output_dir or new_folder(spark, "dataset"), version, recipe, rules)
     if not store.table.exists:
         store.build(replace(sources, field_samples=sources.field_samples.where(~is_new)))
     before = store.table.read().selectExpr("record_id", "target AS previous_target")
     store.refresh(sources, sources.field_samples.where(is_new))
-    store.write_manifest(sources)
     return store.table.read().join(before, "record_id", "left").selectExpr(
         "record_id",
         LOT,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import literal, named
+from lotwatch.operators.joins import lookup_join
 from lotwatch.plans.features.seasons import YEAR, read_seasons
 from lotwatch.sources.tables import read_table
 
@@ -28,9 +29,7 @@ HAS_ALL_WINDOWS = "enso_has_core_forecast_windows"
 
 
 def _per_year(rows: DataFrame, year: str, aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per four-digit year at most, and so safe to broadcast."""
-    dated = rows.where(f"{year} BETWEEN 0 AND 9999")
-    return F.broadcast(dated.groupBy(F.col(year).alias(YEAR)).agg(*named(aggregates)))
+    return rows.groupBy(F.col(year).alias(YEAR)).agg(*named(aggregates))
 
 
 def with_enso(seasons: DataFrame, forecasts: DataFrame, indices: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def with_enso(seasons: DataFrame, forecasts: DataFrame, indices: DataFrame) -> D
     complete = " AND ".join(f"any(target_season <=> {literal(window)})" for window in WINDOWS)
     outlook = _per_year(forecasts, "forecast_year", {**OUTLOOK, "_complete": complete})
     january = _per_year(indices.where("month = 1"), "year", JANUARY_STATE)
-    joined = seasons.join(outlook, YEAR, "left").join(january, YEAR, "left")
+    joined = lookup_join(seasons, outlook.join(january, YEAR, "full"), [YEAR], "left")
     return joined.selectExpr(*seasons.columns, *FEATURES, f"_complete IS TRUE AS {HAS_ALL_WINDOWS}")
 
 

@@ -33,10 +33,11 @@ class SeasonRules:
     """The agronomic conventions.
 
     A lot is infested when a reading is strictly above ``nymph_limit`` nymphs per stem. ``excluded_years`` were
-    sampled too thinly to be predicted, but still count as history.
+    sampled too thinly to be predicted, but still count as history. Only visits in ``target_months`` make a lot-season.
     """
 
     nymph_limit: float = 0.50
+    target_months: tuple[int, int] = (1, 12)
     core_months: tuple[int, int] = (5, 10)
     climate_months: tuple[int, int] = (6, 10)
     excluded_years: tuple[int, ...] = (2021,)
@@ -50,6 +51,12 @@ class SeasonRules:
 
 
 DEFAULT_RULES = SeasonRules()
+STANDARD_RECIPE = "standard"
+# The named rule sets under which a dataset can be built and stored.
+RECIPES = {
+    STANDARD_RECIPE: DEFAULT_RULES,
+    "core": SeasonRules(nymph_limit=0.30, target_months=DEFAULT_RULES.core_months, excluded_years=()),
+}
 
 _RULES_SEEN = ", ".join(f"if(bool_or(target_year_rule = '{rule}'), '{rule}', NULL)" for rule in (EARLY, LATE, CORE))
 
@@ -116,8 +123,9 @@ def eligible(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFram
 
 
 def season_visits(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
-    """The eligible visits that are dated in a year to be predicted."""
-    return eligible(samples, rules).where(F.col("fecha").isNotNull() & ~F.col(YEAR).isin(*rules.excluded_years))
+    """The eligible visits that are dated in a month and year to be predicted."""
+    in_months = F.col("visit_month").between(*rules.target_months)
+    return eligible(samples, rules).where(in_months & ~F.col(YEAR).isin(*rules.excluded_years))
 
 
 def lot_seasons(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:

@@ -27,7 +27,7 @@ def test_from_a_delivery_to_scores(spark, tiny_dir, tmp_path):
     assert VersionedTable(spark, data / "field_samples").read().count() == len(samples)
     assert run("load-shapes", source=Path(tiny_dir) / "lot_shapes.parquet", target=data / "lot_shapes") == 0
     assert run("build-dataset", data_dir=data, output_dir=tmp_path / "store") == 0
-    dataset = tmp_path / "store" / "january_risk_v001"
+    dataset = tmp_path / "store" / "standard_v001"
     assert run("category-qa", dataset=dataset, output_dir=tmp_path / "qa", rare_rows=2) == 0
 
     config = {

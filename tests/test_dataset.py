@@ -126,7 +126,7 @@ def test_the_families_can_be_queried_by_name(spark, tiny_dir):
 def test_a_build_stores_its_manifest(spark, tiny_dir, tmp_path):
     dataset = storage.build_dataset(spark, tiny_dir, str(tmp_path), version="smoke", limit=10)
     assert dataset.columns == list(DATASET_COLUMNS) and (len(DATASET_COLUMNS), len(FAMILY_COLUMNS)) == (89, 66)
-    manifest = storage.read_manifest(spark, str(tmp_path / "january_risk_smoke"))
+    manifest = storage.read_manifest(spark, str(tmp_path / "standard_smoke"))
     assert manifest["summary"]["rows"] == dataset.count() == sum(manifest["target_years"].values()) == 10
     assert len(set(manifest["view_counts"].values())) == 1
     assert len(manifest["emptiest_columns"]) == 20

@@ -99,7 +99,7 @@ def test_rank_correlation_of_the_built_dataset(spark, data_dir):
 def test_the_shift_of_the_scoring_season_matches_pandas(spark, rough_dir):
     features = list(NUMERIC_FEATURES)
     dataset = run_spec("labelled_dataset", rough_dir).to_pandas()
-    known = finite_only(dataset.query("2018 <= target_rainy_year <= 2023")[features])
+    known = finite_only(dataset.query("2018 <= target_rainy_year <= 2025")[features])
     new = finite_only(january_scoring_features(spark, rough_dir).toPandas()[features])
     change = (new.mean() - known.mean()) / known.std().where(known.min() < known.max())
     expected = pd.concat([known.isna().mean(), new.isna().mean(), known.mean(), new.mean(), change], axis=1)
