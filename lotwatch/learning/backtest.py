@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import named, quoted
 from lotwatch.learning.boosting import EarlyStopping
+from lotwatch.learning.fit_store import fit_or_reuse
 from lotwatch.learning.folds import Fold, walk_forward
 from lotwatch.learning.inputs import INPUTS, TrainingSet, training_set
-from lotwatch.learning.models import Model, fit_model
+from lotwatch.learning.models import Model
 from lotwatch.learning.roles import ColumnRoles
 from lotwatch.learning.settings import RunSettings
 from lotwatch.operators.joins import union_all
-from lotwatch.operators.metrics import LABEL, SCORE, classification_metrics
+from lotwatch.operators.metrics import LABEL, classification_metrics
 from lotwatch.session import in_parallel
 from lotwatch.sources.workspace import checkpointed
 
@@ -33,15 +34,13 @@ class PreparedFold:
     n_validation_rows: int
 
 
-def prepare_fold(
-    dataset: DataFrame, roles: ColumnRoles, fold: Fold, settings: RunSettings, concurrent_fits: int = 1
-) -> PreparedFold:
+def prepare_fold(dataset: DataFrame, roles: ColumnRoles, fold: Fold, settings: RunSettings) -> PreparedFold:
     """Encode both sides once, for any number of fits. A fold with an empty side is refused."""
     rows = roles.labelled_rows_of(dataset, [fold.validation_period])
     n_rows = rows.count()
     if not n_rows:
         raise Refused(f"Fold {fold.number} has no labelled rows to validate on in period {fold.validation_period}")
-    training = training_set(dataset, roles, fold.train_periods, settings, concurrent_fits)
+    training = training_set(dataset, roles, fold.train_periods, settings)
     encoded = training.encoder.encode(rows).select(*map(quoted, roles.metadata), *named({LABEL: roles.label}), INPUTS)
     return PreparedFold(fold, training, checkpointed(encoded), n_rows)
 
@@ -49,7 +48,7 @@ def prepare_fold(
 def fit_fold(prepared: PreparedFold, settings: RunSettings, params: Mapping[str, float]) -> Model:
     """The validation side decides where boosting stops and nothing else, so its metrics are a little kind."""
     stopping = EarlyStopping(prepared.validation, settings.early_stopping_rounds)
-    return fit_model(settings.model, prepared.training, params, settings.random_seed, stopping)
+    return fit_or_reuse(prepared.training, settings, params, stopping)
 
 
 def fit_final(
@@ -57,7 +56,7 @@ def fit_final(
 ) -> tuple[Model, TrainingSet]:
     """The model of all training periods, and what it learned from. It sees no other row and never stops early."""
     training = training_set(dataset, roles, settings.train_periods, settings)
-    return fit_model(settings.model, training, params, settings.random_seed), training
+    return fit_or_reuse(training, settings, params), training
 
 
 class Backtest:
@@ -68,9 +67,7 @@ class Backtest:
         self.roles = roles
         self.settings = settings
         folds = walk_forward(settings.train_periods, settings.min_train_periods)
-        together = settings.parallel_fits if settings.stage == "search" else min(len(folds), settings.parallel_fits)
-        preparations = [partial(prepare_fold, dataset, roles, fold, settings, together) for fold in folds]
-        self.folds = in_parallel(self.spark, preparations)
+        self.folds = in_parallel(self.spark, [partial(prepare_fold, dataset, roles, fold, settings) for fold in folds])
 
     def fit(self, params: Mapping[str, float]) -> list[Model]:
         """One model per fold."""
@@ -86,7 +83,7 @@ class Backtest:
     def predict(self, models: Sequence[Model]) -> DataFrame:
         """The out-of-fold predictions: ``fold``, the metadata, ``LABEL`` and ``SCORE``."""
         return union_all(
-            prepared.validation.select(F.lit(prepared.fold.number).alias("fold"), "*", model.probability().alias(SCORE))
+            model.predict(prepared.validation).select(F.lit(prepared.fold.number).alias("fold"), "*")
             for prepared, model in zip(self.folds, models, strict=True)
         ).drop(INPUTS)
 

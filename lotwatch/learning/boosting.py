@@ -1,105 +1,54 @@
-"""Gradient-boosted trees for log loss, grown by Spark ML's distributed forest learner.
+"""Early stopping with patience for Spark ML's gradient-boosted trees.
 
-Growing a tree takes one pass over the data per level. Spark's own booster grows one tree at a time, and can
-neither be resumed nor wait for a better validation loss. But with a small learning rate the gradients barely
-move from one tree to the next. So trees are grown here in stages: all trees of a stage are fitted to the same
-Newton step, each on its own sample of rows and features and all in the same passes.
-
-Every tree enters with the learning rate, and the gradients are renewed once those rates add up to
-``stage_step``. ``damping`` is added to the curvature and so shortens each step; the stages are stable while
-``stage_step`` is below 2 + 8 * ``damping``. The defaults need 50 times fewer passes for the same number of
-trees, and a ``stage_step`` equal to the learning rate gives classic boosting.
+Spark's booster takes one gradient step per tree. It can only stop at the first tree that fails to help, and cannot be
+resumed. But with a fixed seed a longer fit begins with the trees of a shorter one. So a fit is repeated with more
+trees until patience runs out within it, and the result is that of stopping as the trees grow.
 """
 
 from __future__ import annotations
 
 import math
-import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.numbers import logistic
-from lotwatch.learning.inputs import TrainingSet
-from lotwatch.learning.trees import TreeSum
-from lotwatch.operators.metrics import LABEL
-from lotwatch.sources.workspace import RollingCheckpoint
-
-_MAX_STAGE_TREES = 100
+# Spark's trees add up to half the log-odds, and the loss that it reports is twice the log loss.
+MARGIN_TO_LOG_ODDS = 2
+# The first attempt expects the best loss before the learning rates add up to this. It affects only the time taken.
+_EXPECTED_TOTAL_RATE = 3
 
 
 @dataclass(frozen=True)
 class EarlyStopping:
-    """Stop after ``patience`` trees without a lower log loss on the encoded, labelled ``rows``."""
+    """Stop after ``patience`` trees without a lower unweighted log loss on the encoded, labelled ``rows``."""
 
     rows: DataFrame
     patience: int
 
 
-class _Forest(RandomForestRegressionModel):
-    # PySpark wraps every tree as a Python model whenever a forest is fitted, which takes longer than a small fit.
-    trees = None
-
-
-class _ForestLearner(RandomForestRegressor):
-    def _create_model(self, java_model) -> _Forest:
-        return _Forest(java_model)
-
-
-def forest_learner(params: Mapping[str, float], n_trees: int, max_bins: int, seed: int) -> RandomForestRegressor:
-    """A learner of ``label`` from ``features`` and ``weight``."""
-    return _ForestLearner(
-        weightCol="weight",
-        numTrees=n_trees,
-        maxDepth=params["max_depth"],
-        maxBins=max_bins,
-        minInstancesPerNode=params["min_leaf_rows"],
-        subsamplingRate=params["row_fraction"],
-        featureSubsetStrategy=repr(float(params["feature_fraction"])),
-        seed=seed,
-    )
-
-
-def boost(
-    training: TrainingSet, params: Mapping[str, float], seed: int, stopping: EarlyStopping | None = None
-) -> tuple[TreeSum, list[float]]:
-    """The trees, whose sum is log-odds, and the validation losses up to the stop.
-
-    With ``stopping``, only the trees up to the best loss are kept. Its rows never shape a tree.
-    """
-    n_trees, rate = params["n_trees"], params["learning_rate"]
-    share, n_rows = training.positive_share, training.n_rows
-    trees = TreeSum(offset=math.log((share * n_rows + 0.5) / ((1 - share) * n_rows + 0.5)))
-    curvature = f"({logistic('log_odds')} * {logistic('-log_odds')} + {float(params['damping'])!r}D)"
-    newton_step = [f"({LABEL} - {logistic('log_odds')}) / {curvature} AS label", f"weight * {curvature} AS weight"]
-
-    rows = training.rows.select(training.encoder.vector(), LABEL, "weight", F.lit(trees.offset).alias("log_odds"))
-    seeds, losses, best = random.Random(seed), [], 0
-    with RollingCheckpoint(rows.sparkSession) as state:
-        while True:
-            size = min(stage_size(params), n_trees - len(trees))
-            # Spark adds the partition number to a seed, so the seeds of the stages must not be consecutive.
-            learner = forest_learner(params, size, training.encoder.max_bins, seeds.getrandbits(31))
-            forest = learner.fit(rows.selectExpr("features", *newton_step))
-            trees.add(forest, rate)
-            done = len(trees) == n_trees
-            # The loss is looked at only when patience could have run out.
-            if stopping and (done or len(trees) >= best + stopping.patience):
-                losses = until_stop(trees.log_losses(stopping.rows), stopping.patience)
-                best = best_round(losses)
-                done = done or len(losses) == best + stopping.patience
-            if done:
-                return trees.first(best or n_trees), losses
-            moved = f"log_odds + {size * rate!r}D * prediction AS log_odds"
-            rows = state.advance(forest.transform(rows).selectExpr("features", LABEL, "weight", moved))
-
-
-def stage_size(params: Mapping[str, float]) -> int:
-    """The number of trees that are grown together."""
-    return max(1, min(_MAX_STAGE_TREES, round(params["stage_step"] / params["learning_rate"])))
+def boost_until_stop(
+    learner: GBTClassifier, rows: DataFrame, stopping: EarlyStopping
+) -> tuple[GBTClassificationModel, list[float]]:
+    """The trees up to the best validation loss, and the losses up to the stop. Validation rows shape no tree."""
+    validation = stopping.rows.withColumn(learner.getWeightCol(), F.lit(1.0))
+    limit, n_trees = learner.getMaxIter(), stopping.patience + math.ceil(_EXPECTED_TOTAL_RATE / learner.getStepSize())
+    while True:
+        n_trees = limit if 1.5 * n_trees > limit else n_trees
+        model = learner.fit(rows, {learner.maxIter: n_trees})
+        losses = until_stop([loss / 2 for loss in model.evaluateEachIteration(validation)], stopping.patience)
+        if n_trees == limit or len(losses) == best_round(losses) + stopping.patience:
+            return first_trees(rows.sparkSession, model, best_round(losses)), losses
+        n_trees *= 2
+
+
+def first_trees(spark: SparkSession, model: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
+    """``model`` as it was after ``n_trees``, through a constructor that Spark offers in Scala only."""
+    whole, construct = model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    shorter = construct(model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees])
+    return GBTClassificationModel(shorter).setFeaturesCol(model.getFeaturesCol())
 
 
 def best_round(losses: Sequence[float]) -> int:

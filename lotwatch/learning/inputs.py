@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
@@ -22,12 +24,11 @@ from lotwatch.operators.metrics import LABEL
 from lotwatch.operators.ordered import with_row_number
 from lotwatch.sources.workspace import checkpointed
 
-INPUTS = "_inputs"
-# Spark's learners take no NaN. Below every real value, a missing one can be split off by a tree.
-MISSING_NUMBER = -1e300
-# Larger numbers would overflow a sum of squares.
-_MAX_NUMBER = 1e100
-MIN_LEVEL_ROWS = 20
+INPUTS, VECTOR, WEIGHT = "_inputs", "_features", "_weight"
+# A tree weighs all values of a nominal slot at every node, so a longer list of levels is spread over several slots.
+_LEVELS_PER_SLOT = 255
+# The levels are part of the model. A column with more than this names rows, not kinds of rows.
+_MAX_LEVELS = 1_000_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -55,88 +56,124 @@ def fold_levels(dataset: DataFrame, roles: ColumnRoles, folds: Sequence[Fold]) -
     return numbered.selectExpr(*levels.columns, "int(number - 1) AS code")
 
 
+class Slot(NamedTuple):
+    """One entry of a learner's vector: the feature it comes from, its SQL over ``INPUTS``, and if nominal its size."""
+
+    feature: int
+    sql: str
+    n_values: int = 0
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Turns a row into one number per feature.
+    """Turns a row into one number per feature, and those into a learner's vector without losing a distinction.
 
-    A category becomes its place in ``levels``, from 1. Those are the most frequent in training, as many as
-    fit into a tree's ``max_bins``. Rarer levels share the code 0 with those never seen.
+    A category becomes its place in ``levels``, which holds every level seen in training, the most frequent first. All
+    unseen levels share the place after the last. A number stays as it is, and is null if missing or not finite;
+    ``ranges`` holds its least and greatest value in training.
     """
 
     features: Sequence[str]
     levels: Mapping[str, Sequence[str]]
-    max_bins: int = RunSettings.max_bins
+    ranges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: ColumnRoles, max_bins: int) -> FeatureEncoder:
+    def fit(cls, rows: DataFrame, roles: ColumnRoles) -> FeatureEncoder:
         levels = {name: [] for name in roles.categorical}
         if levels:
-            counts = value_counts(rows, roles.categorical, missing_as_level=True).where(f"n_rows >= {MIN_LEVEL_ROWS}")
-            place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "value"))
-            common = counts.select("column_name", place.alias("place"), "value").where(f"place < {max_bins}")
-            for name, _, level in sorted(common.collect()):
+            counts = value_counts(rows, roles.categorical, missing_as_level=True)
+            ranked = sorted(counts.selectExpr("column_name", "-n_rows", "value").take(_MAX_LEVELS + 1))
+            if len(ranked) > _MAX_LEVELS:
+                raise Refused(f"The categories have over {_MAX_LEVELS} levels; exclude those that are identifiers")
+            for name, _, level in ranked:
                 levels[name].append(level)
-        return cls(roles.features, levels, max_bins)
+        ends = "array(coalesce(min({0}), 0D), coalesce(max({0}), 0D))"
+        ranges = rows.selectExpr("count(*)", *(ends.format(finite(quoted(name))) for name in roles.numeric)).first()
+        return cls(roles.features, levels, dict(zip(roles.numeric, ranges[1:])))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the array ``INPUTS``. Rows that lack a feature column are refused."""
         kinds = dict(rows.dtypes)
         if lacking := [name for name in self.features if name not in kinds]:
             raise Refused(f"The rows lack the feature columns {lacking}")
-
-        def number(name: str) -> Column:
+        texts = {f"_level_{place}": category_text(name, kinds[name]) for place, name in enumerate(self.levels)}
+        codes = {name: f"_code_{place}" for place, name in enumerate(self.levels)}
+        if codes:
+            indexer = StringIndexerModel.from_arrays_of_labels(
+                [list(levels) for levels in self.levels.values()], list(texts), list(codes.values()), "keep"
+            )
+            rows = indexer.transform(
+                rows.select("*", *named({name: category_level(text) for name, text in texts.items()}))
+            )
+        numbers = ", ".join(codes.get(name) or finite(quoted(name)) for name in self.features)
+        return rows.withColumn(INPUTS, F.expr(f"array({numbers})")).drop(*texts, *codes.values())
+
+    def slots(self, linear: bool = False) -> list[Slot]:
+        """A number gives its value, or else its least, and a mark if it is missing. A category gives a slot for each
+        few hundred levels, in which every one of those has a value of its own and all others share the last.
+
+        For a ``linear`` learner, each level gets an indicator instead, and numbers are scaled to about 1.
+        """
+        slots = []
+        for place, name in enumerate(self.features):
+            value = f"{INPUTS}[{place}]"
             if name not in self.levels:
-                value = finite(quoted(name))
-                return F.expr(f"coalesce(sign({value}) * least(abs({value}), {_MAX_NUMBER!r}D), {MISSING_NUMBER!r}D)")
-            known = F.lit(list(self.levels[name])).cast("array<string>")
-            return F.array_position(known, F.expr(category_level(category_text(name, kinds[name])))).cast("double")
+                least, greatest = self.ranges[name]
+                scale = max(abs(least), abs(greatest), 1.0) if linear else 1.0
+                slots += [Slot(place, f"coalesce({value}, {least!r}D) / {scale!r}D"), Slot(place, f"isnull({value})")]
+                continue
+            n_levels = len(self.levels[name])
+            for first in range(0, n_levels, 1 if linear else _LEVELS_PER_SLOT):
+                count = min(_LEVELS_PER_SLOT, n_levels - first)
+                own = f"if({value} BETWEEN {first} AND {first + count - 1}, {value} - {first}, {count})"
+                slots.append(Slot(place, f"{value} = {first}") if linear else Slot(place, own, count + 1))
+        return slots
+
+
+def slot_values(slots: Sequence[Slot]) -> Column:
+    return F.expr(f"array({', '.join(f'double({slot.sql})' for slot in slots)})")
 
-        return rows.withColumn(INPUTS, F.array(*map(number, self.features)))
 
-    def vector(self) -> Column:
-        """``INPUTS`` as the column ``features`` of Spark ML, with the categories marked as such."""
-        nominal = [
-            {"idx": slot, "name": name, "num_vals": len(self.levels[name]) + 1}
-            for slot, name in enumerate(self.features)
-            if name in self.levels
-        ]
-        attributes = {"num_attrs": len(self.features), "attrs": {"nominal": nominal} if nominal else {}}
-        return array_to_vector(F.col(INPUTS)).alias("features", metadata={"ml_attr": attributes})
+def vector(slots: Sequence[Slot], n_rows: int = 0) -> Column:
+    """The column ``VECTOR``. To learn from ``n_rows``, the nominal slots are marked where Spark has rows enough."""
+    nominal = [
+        {"idx": place, "num_vals": slot.n_values} for place, slot in enumerate(slots) if 0 < slot.n_values <= n_rows
+    ]
+    attributes = {"num_attrs": len(slots), "attrs": {"nominal": nominal} if nominal else {}}
+    return array_to_vector(slot_values(slots)).alias(VECTOR, metadata={"ml_attr": attributes})
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has ``INPUTS``, ``LABEL`` and ``weight``; ``positive_share`` is the positives' share of the weight."""
+    """``rows`` has ``INPUTS``, ``LABEL``, the id and ``WEIGHT``. ``max_bins`` has room for the values of every slot."""
 
     encoder: FeatureEncoder
     rows: DataFrame
     n_rows: int
-    positive_share: float
+    max_bins: int
 
 
-def training_set(
-    dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], settings: RunSettings, concurrent_fits: int = 1
-) -> TrainingSet:
-    """Encode and weigh the labelled rows of ``periods``. No other row has any influence.
+def training_set(dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], settings: RunSettings) -> TrainingSet:
+    """Encode and weigh all labelled rows of ``periods``. No other row has any influence.
 
-    Rows are placed and ordered by their ids, so a seeded learner repeats itself whatever the file layout.
+    Rows are placed and ordered by their ids, in partitions whose number follows from that of the rows. So a seeded
+    learner repeats itself, whatever the layout of the files and the size of the cluster.
     """
     rows = roles.labelled_rows_of(dataset, periods)
     n_rows, positives = rows.selectExpr("count(*)", f"sum({roles.label})").first()
     if not n_rows:
         raise Refused(f"There are no labelled rows to train on in the periods {list(periods)}")
-    encoder = FeatureEncoder.fit(rows, roles, settings.max_bins)
+    encoder = FeatureEncoder.fit(rows, roles)
     # More partitions share the rows, but each sends its own statistics for every tree node. The two costs
-    # balance at about the square root of the rows, and sooner when other fits keep the cores busy.
-    worthwhile = min(math.isqrt(n_rows // (600 * concurrent_fits)), rows.sparkSession.sparkContext.defaultParallelism)
-    partitions = max(worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    # balance at about the square root of the rows.
+    partitions = max(math.isqrt(n_rows // 5_000), math.ceil(n_rows / _MAX_PARTITION_ROWS))
     weight = class_weight(settings.imbalance, LABEL, f"{positives}L", f"{n_rows - positives}L")
     encoded = (
         encoder.encode(rows)
         .select(INPUTS, *named({LABEL: roles.label, "_id": quoted(roles.row_id)}))
         .repartition(partitions, "_id")
         .sortWithinPartitions("_id")
-        .select(INPUTS, LABEL, *named({"weight": weight}))
+        .select("*", *named({WEIGHT: weight}))
     )
-    balanced = settings.imbalance != "none" and 0 < positives < n_rows
-    return TrainingSet(encoder, checkpointed(encoded), n_rows, 0.5 if balanced else positives / n_rows)
+    max_bins = max(settings.max_bins, *(slot.n_values for slot in encoder.slots()))
+    return TrainingSet(encoder, checkpointed(encoded), n_rows, max_bins)

@@ -1,30 +1,36 @@
-"""The classifier families, behind one way to fit, score and save."""
+"""The classifier families, all of them Spark ML's, behind one way to fit, score and save."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
-from lotwatch.learning.boosting import EarlyStopping, boost, forest_learner
-from lotwatch.learning.inputs import INPUTS, FeatureEncoder, TrainingSet
-from lotwatch.learning.linear import LinearSum, fit_linear
-from lotwatch.learning.trees import TreeSum
+from lotwatch.learning.boosting import MARGIN_TO_LOG_ODDS, EarlyStopping, boost_until_stop
+from lotwatch.learning.inputs import INPUTS, VECTOR, WEIGHT, FeatureEncoder, Slot, TrainingSet, vector
 from lotwatch.operators.metrics import LABEL, SCORE
+from lotwatch.sources import files
 
 DEFAULT_PARAMS = {
     "boosted_trees": {
         "n_trees": 500,
         "learning_rate": 0.05,
         "max_depth": 6,
-        "row_fraction": 0.8,
-        "feature_fraction": 0.33,
+        "row_fraction": 1.0,
+        "feature_fraction": 1.0,
         "min_leaf_rows": 20,
-        "damping": 0.15,
-        "stage_step": 2.5,
+        "min_split_gain": 0.0,
     },
     "random_forest": {
         "n_trees": 200,
@@ -32,44 +38,60 @@ DEFAULT_PARAMS = {
         "row_fraction": 1.0,
         "feature_fraction": 0.33,
         "min_leaf_rows": 10,
+        "min_split_gain": 0.0,
     },
     "logistic_regression": {"penalty": 0.01, "l1_share": 0.0, "max_iterations": 100},
 }
+# On labels of 0 and 1, a regression forest splits by Gini impurity and predicts the share of positives. Spark's
+# classification forest would merge leaves of equal majority, and so coarsen the probabilities.
+_FITTED = {
+    "boosted_trees": GBTClassificationModel,
+    "random_forest": RandomForestRegressionModel,
+    "logistic_regression": LogisticRegressionModel,
+}
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted classifier. The output of ``predictor`` is log-odds, or for a random forest the probability."""
+    """A fitted classifier with the encoder of its inputs."""
 
     family: str
     params: Mapping[str, float]
     encoder: FeatureEncoder
-    predictor: TreeSum | LinearSum
+    predictor: GBTClassificationModel | RandomForestRegressionModel | LogisticRegressionModel
     validation_losses: Sequence[float] = ()
 
-    def probability(self) -> Column:
-        """The probability of target 1 for an encoded row."""
-        # Declaring the output non-null keeps the optimizer from evaluating it again for an inferred null check.
-        output = F.coalesce(self.predictor.output(), F.lit(float("nan")))
-        return F.least(output, F.lit(1.0)) if self.family == "random_forest" else 1 / (1 + F.exp(-output))
+    @property
+    def slots(self) -> list[Slot]:
+        return self.encoder.slots(linear=self.family == "logistic_regression")
+
+    def predict(self, encoded: DataFrame, output: str | None = None) -> DataFrame:
+        """Add ``SCORE`` to rows with ``INPUTS``, and as ``output`` the log-odds, or for a forest the probability."""
+        predicted = self.predictor.transform(encoded.select(F.struct("*").alias("row"), vector(self.slots)))
+        if self.family == "random_forest":
+            raw = score = F.least("prediction", F.lit(1.0))
+        else:
+            raw = vector_to_array("rawPrediction")[1] * (MARGIN_TO_LOG_ODDS if self.family == "boosted_trees" else 1)
+            score = vector_to_array("probability")[1]
+        added = {SCORE: score, output: raw} if output else {SCORE: score}
+        columns = {name: F.col("row")[name] for name in encoded.columns} | added
+        return predicted.select(*(column.alias(name) for name, column in columns.items()))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``SCORE``. Missing values and unseen categories are scored too."""
-        return self.encoder.encode(rows).withColumn(SCORE, self.probability()).drop(INPUTS)
+        """Add ``SCORE``, the probability of target 1. Missing values and unseen categories are scored too."""
+        return self.predict(self.encoder.encode(rows)).drop(INPUTS)
 
-    def to_json(self) -> dict:
-        return {
-            "family": self.family,
-            "params": self.params,
-            "encoder": vars(self.encoder),
-            "predictor": vars(self.predictor),
-        }
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.predictor.save(files.join(folder, "predictor"))
+        description = {"family": self.family, "params": self.params, "encoder": vars(self.encoder)}
+        description["validation_losses"] = self.validation_losses
+        files.write_json(spark, files.join(folder, "model.json"), description, indent=None)
 
     @classmethod
-    def from_json(cls, saved: Mapping) -> Model:
-        predictor = LinearSum if saved["family"] == "logistic_regression" else TreeSum
-        encoder = FeatureEncoder(**saved["encoder"])
-        return cls(saved["family"], saved["params"], encoder, predictor(**saved["predictor"]))
+    def load(cls, spark: SparkSession, folder: str) -> Model:
+        saved = files.read_json(spark, files.join(folder, "model.json"))
+        predictor = _FITTED[saved["family"]].load(files.join(folder, "predictor"))
+        return cls(**saved | {"encoder": FeatureEncoder(**saved["encoder"]), "predictor": predictor})
 
 
 def resolve_params(family: str, given: Mapping[str, float]) -> dict[str, float]:
@@ -78,7 +100,7 @@ def resolve_params(family: str, given: Mapping[str, float]) -> dict[str, float]:
     if unknown := sorted(set(given) - set(defaults)):
         raise Refused(f"{family} has no parameters {unknown}; it has {list(defaults)}")
     params = {name: type(default)(given.get(name, default)) for name, default in defaults.items()}
-    may_be_zero = ("penalty", "l1_share")
+    may_be_zero = ("penalty", "l1_share", "min_split_gain")
     if unusable := [name for name, value in params.items() if value < 0 or (value == 0 and name not in may_be_zero)]:
         raise Refused(f"The parameters {unusable} must be positive")
     return params
@@ -88,15 +110,33 @@ def fit_model(
     family: str, training: TrainingSet, params: Mapping[str, float], seed: int, stopping: EarlyStopping | None = None
 ) -> Model:
     """Fit one model. Only boosted trees stop early."""
-    params, losses = resolve_params(family, params), []
-    if family == "boosted_trees":
-        predictor, losses = boost(training, params, seed, stopping)
-    elif family == "random_forest":
-        # On labels of 0 and 1, variance is Gini impurity and a leaf's mean is its share of positives.
-        rows = training.rows.select(training.encoder.vector(), F.col(LABEL).alias("label"), "weight")
-        forest = forest_learner(params, params["n_trees"], training.encoder.max_bins, seed).fit(rows)
-        predictor = TreeSum()
-        predictor.add(forest, 1 / params["n_trees"])
-    else:
-        predictor = fit_linear(training, params)
+    params, slots = resolve_params(family, params), training.encoder.slots(linear=family == "logistic_regression")
+    learner = _learner(family, params, training.max_bins, seed)
+    rows = training.rows.select(vector(slots, training.n_rows), LABEL, WEIGHT)
+    if family != "boosted_trees" or stopping is None:
+        return Model(family, params, training.encoder, learner.fit(rows))
+    predictor, losses = boost_until_stop(
+        learner, rows, replace(stopping, rows=stopping.rows.select(vector(slots), LABEL))
+    )
     return Model(family, params, training.encoder, predictor, tuple(losses))
+
+
+def _learner(
+    family: str, params: Mapping[str, float], max_bins: int, seed: int
+) -> GBTClassifier | RandomForestRegressor | LogisticRegression:
+    columns = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
+    if family == "logistic_regression":
+        penalty = {"regParam": params["penalty"], "elasticNetParam": params["l1_share"]}
+        return LogisticRegression(maxIter=params["max_iterations"], **penalty, **columns)
+    trees = {
+        "maxDepth": params["max_depth"],
+        "maxBins": max_bins,
+        "minInstancesPerNode": params["min_leaf_rows"],
+        "minInfoGain": params["min_split_gain"],
+        "subsamplingRate": params["row_fraction"],
+        "featureSubsetStrategy": repr(params["feature_fraction"]),
+        "seed": seed,
+    }
+    if family == "random_forest":
+        return RandomForestRegressor(numTrees=params["n_trees"], **trees, **columns)
+    return GBTClassifier(maxIter=params["n_trees"], stepSize=params["learning_rate"], **trees, **columns)

@@ -25,7 +25,7 @@ def tree_nodes(spark: SparkSession, model: MLWritable) -> pa.Table:
         "treeID AS tree",
         "id",
         "prediction",
-        "impurityStats AS statistics",
+        "rawCount AS n_rows",
         "leftChild AS left",
         "rightChild AS right",
         "split.featureIndex AS feature",

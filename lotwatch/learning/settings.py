@@ -29,6 +29,7 @@ class RunSettings:
     output_dir: str | None = _setting(None, "where each run gets a folder of reports")
     model_dir: str | None = _setting(None, "where each run gets a serving bundle; by default beside its reports")
     tracking_dir: str | None = _setting(None, "the run log; by default 'tracking' in the output folder")
+    experiment: str | None = _setting(None, "groups the run with others in the log; by default the dataset's name")
 
     row_id_column: str = _setting("record_id", "identifies a row")
     period_column: str = _setting("zafra", "places a row in time")
@@ -49,13 +50,13 @@ class RunSettings:
     model: str | None = _setting(None, "the classifier family", (None, *MODELS))
     fixed_params: Mapping[str, float] = field(default_factory=dict, metadata={"help": "model parameters, as JSON"})
     imbalance: str = _setting("balanced", "how the classes are weighted", CLASS_WEIGHTS)
-    max_bins: int = _setting(32, "how many ranges of a number or levels of a category a tree tells apart", least=2)
+    max_bins: int = _setting(32, "the ranges of a number that a tree tells apart, at least", least=2)
     early_stopping_rounds: int = _setting(50, "trees without a better validation loss before a fold stops", least=1)
     random_seed: int = _setting(42, "seeds learning, search and sampling", least=0)
     parallel_fits: int = _setting(8, "how many models learn at the same time", least=1)
+    reuse_fits: str = _setting("yes", "load a model from the shared folder if it was fitted before", ("yes", "no"))
 
     trials: int = _setting(20, "how many parameter sets the search tries", least=1)
-    proposals: str = _setting("frugal", "how the search proposes them", ("frugal", "random"))
     objective_metric: str = _setting("average_precision", "the fold metric that the search raises", OBJECTIVE_METRICS)
     stability_penalty: float = _setting(0.0, "what a unit of deviation between folds costs", least=0)
 

@@ -1,7 +1,12 @@
 """The parts of training: settings, validation, roles, folds, inputs and learners."""
 
-import json
 import math
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from pathlib import Path
+from unittest import TestCase
 
 import numpy as np
 import pandas as pd
@@ -10,19 +15,21 @@ from pytest import approx
 
 from lotwatch.errors import Refused
 from lotwatch.learning.backtest import fit_fold, prepare_fold
-from lotwatch.learning.boosting import best_round, forest_learner, stage_size, until_stop
+from lotwatch.learning.boosting import best_round, first_trees, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
-from lotwatch.learning.inputs import INPUTS, MISSING_NUMBER, FeatureEncoder, clean_inputs, training_set
-from lotwatch.learning.models import DEFAULT_PARAMS, Model, fit_model, resolve_params
+from lotwatch.learning.inputs import INPUTS, WEIGHT, FeatureEncoder, clean_inputs, training_set
+from lotwatch.learning.models import Model, fit_model, resolve_params
 from lotwatch.learning.roles import in_periods, resolve_roles
+from lotwatch.learning.search import SEARCH_SPACES, proposals
 from lotwatch.learning.settings import MODELS, RunSettings
-from lotwatch.learning.trees import TreeSum
 from lotwatch.learning.validation import validated
 from lotwatch.operators.metrics import LABEL, SCORE
 from lotwatch.sources.literals import literal_frame
 from tests.brute_force import roc_auc
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 BASE = {"train_periods": "2020, 2021", "categorical_columns": ["soil"], "forbidden_columns": ["cost"]}
 SETTINGS = RunSettings(stage="baseline", model="boosted_trees", early_stopping_rounds=10, **BASE)
 SCHEMA = "record_id string, zafra string, target int, soil string, rain double, cost double"
@@ -81,10 +88,11 @@ def test_unknown_and_impossible_parameters_are_refused(params):
         resolve_params("boosted_trees", params)
 
 
-def test_a_sound_dataset_passes_without_its_forbidden_columns(spark, caplog):
-    passed = validated(literal_frame(spark, SOUND_ROWS, SCHEMA), SETTINGS)
+def test_a_sound_dataset_passes_without_its_forbidden_columns(spark):
+    with TestCase().assertLogs("lotwatch") as logs:
+        passed = validated(literal_frame(spark, SOUND_ROWS, SCHEMA), SETTINGS)
     assert passed.count() == 3 and "cost" not in passed.columns
-    assert "forbidden columns ['cost']" in caplog.text
+    assert "forbidden columns ['cost']" in "".join(logs.output)
 
 
 @pytest.mark.parametrize(
@@ -142,35 +150,95 @@ def test_inputs_have_a_missing_level_and_no_infinities(spark):
     rows = literal_frame(spark, SOUND_ROWS, SCHEMA)
     cleaned = clean_inputs(rows, resolve_roles(rows.schema, SETTINGS))
     assert cleaned.where("record_id = 'b'").first() == ("b", "2021", 1, "__MISSING__", None)
-    encoder = FeatureEncoder(["soil", "rain"], {"soil": ["__MISSING__", "clay"]})
-    assert [row[INPUTS] for row in encoder.encode(rows).collect()] == [[2, 1], [1, MISSING_NUMBER], [0, 2]]
+    encoder = FeatureEncoder(["soil", "rain"], {"soil": ["__MISSING__", "clay"]}, {"rain": (1.0, 2.0)})
+    assert [row[INPUTS] for row in encoder.encode(rows).collect()] == [[1, 1], [0, None], [2, 2]]
     with pytest.raises(Refused, match="rain"):
         encoder.encode(rows.drop("rain"))
 
 
-def test_a_category_with_very_many_levels_can_be_learned_from(spark):
-    rows = spark.range(3000).selectExpr(
-        "id AS record_id", "2020 AS zafra", "string(id % 100) AS soil", "id % 2 AS target"
-    )
+def learned_from(rows, family, params):
     training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
-    assert len(training.encoder.levels["soil"]) == SETTINGS.max_bins - 1 and training.rows.count() == 3000
-    assert fit_model("boosted_trees", training, {"n_trees": 5}, 0).score(rows).where(f"{SCORE} > 0.5").count() > 0
+    return fit_model(family, training, params, 42).score(rows).collect()
+
+
+@pytest.mark.parametrize(
+    ("n_levels", "family", "params"),
+    [
+        (100, "boosted_trees", {"n_trees": 1}),
+        (100, "logistic_regression", {}),
+        (400, "boosted_trees", {"n_trees": 1}),
+    ],
+)
+def test_a_category_that_decides_the_target_is_learned_for_every_level(spark, n_levels, family, params):
+    rows = spark.range(30 * n_levels).selectExpr(
+        "id AS record_id", "2020 AS zafra", f"string(id % {n_levels}) AS soil", "pmod(hash(soil), 2) AS target"
+    )
+    assert all(round(row[SCORE]) == row.target for row in learned_from(rows, family, params))
+
+
+def test_a_rarely_missing_number_is_told_from_the_lowest_values(spark):
+    rows = spark.range(4_000).selectExpr(
+        "id AS record_id", "2020 AS zafra", "if(id % 100 = 0, NULL, id % 50) AS rain", "int(rain IS NULL) AS target"
+    )
+    assert all(round(row[SCORE]) == row.target for row in learned_from(rows, "boosted_trees", {"n_trees": 2}))
 
 
 def test_balanced_weights_split_evenly_between_the_classes(prepared):
-    weights = dict(prepared.training.rows.groupBy(LABEL).sum("weight").collect())
+    weights = dict(prepared.training.rows.groupBy(LABEL).sum(WEIGHT).collect())
     assert weights == approx({0: 400, 1: 400})
 
 
-def test_trees_read_out_of_a_forest_predict_what_the_forest_does(prepared):
-    vector = prepared.training.encoder.vector()
-    labelled = prepared.training.rows.select("*", vector).withColumnRenamed(LABEL, "label")
-    forest, trees = forest_learner(DEFAULT_PARAMS["random_forest"], 12, max_bins=32, seed=1).fit(labelled), TreeSum()
-    trees.add(forest, 1 / 12)
-    held_out = prepared.validation.select(vector, trees.output().alias("ours"))
-    both = forest.transform(held_out).drop("features").toPandas()
-    assert len(trees) == 12 and any(split and isinstance(split[1], list) for split in trees.split)
-    assert both["ours"].to_numpy() == approx(both["prediction"].to_numpy(), abs=1e-12)
+def scores_of(model, prepared):
+    return sorted(model.predict(prepared.validation).select("record_id", SCORE).collect())
+
+
+def test_each_tree_fits_the_residuals_of_all_before_it(spark, prepared):
+    model = fit_model("boosted_trees", prepared.training, {"n_trees": 4, "max_depth": 2, "learning_rate": 0.5}, 42)
+    stages = [replace(model, predictor=first_trees(spark, model.predictor, size)) for size in (1, 2, 3, 4)]
+    outputs = [stage.predict(prepared.training.rows, output="log_odds").toPandas() for stage in stages]
+    for before, after in zip(outputs, outputs[1:]):
+        step = after["log_odds"] - before["log_odds"]
+        # Spark's gradient is four times the residual, and its trees count twice towards the log-odds.
+        weighted = before.assign(pull=before[WEIGHT] * 8 * 0.5 * (before[LABEL] - before[SCORE]))
+        leaves = weighted.groupby(step.round(9))[["pull", WEIGHT]].sum()
+        assert 1 < len(leaves) <= 4 and (leaves["pull"] / leaves[WEIGHT]).tolist() == approx(leaves.index.tolist())
+
+
+_FIT_ON_CORES = """
+import sys
+from lotwatch.learning.backtest import fit_final
+from lotwatch.learning.roles import resolve_roles
+from lotwatch.learning.settings import RunSettings
+from lotwatch.session import build_session
+
+spark = build_session(f"local[{sys.argv[1]}]", {"spark.sql.shuffle.partitions": sys.argv[1]})
+rows = spark.range(24_000).selectExpr(
+    "id AS record_id", "id % 2 AS zafra", "hash(id) AS rain", "hash(id, 1) AS wind", "int(rain > hash(id, 2)) AS target"
+)
+settings = RunSettings(stage="baseline", model="boosted_trees", train_periods="0, 1")
+params = {"n_trees": 3, "max_depth": 3, "row_fraction": 0.7}
+model, _ = fit_final(rows, resolve_roles(rows.schema, settings), settings, params)
+print(model.score(rows).selectExpr("bit_xor(xxhash64(record_id, predicted_probability))").first()[0])
+"""
+
+
+def test_the_number_of_cores_does_not_change_the_model():
+    def digest(cores: int) -> int:
+        command = [sys.executable, "-c", _FIT_ON_CORES, str(cores)]
+        return int(subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600).split()[-1])
+
+    with ThreadPoolExecutor() as pool:
+        assert len(set(pool.map(digest, (2, 4)))) == 1
+
+
+@pytest.mark.parametrize("family", MODELS)
+def test_the_default_trials_reach_both_halves_of_every_range(family):
+    settings = RunSettings(stage="search", model=family, **BASE)
+    trials = proposals(settings)
+    assert len(trials) == 20 and trials == proposals(settings) != proposals(replace(settings, random_seed=1))
+    for name, bounds in SEARCH_SPACES[family].items():
+        tried = [trial[name] for trial in trials]
+        assert bounds.low <= min(tried) < (bounds.low + bounds.high) / 2 < max(tried) <= bounds.high
 
 
 def test_patience_counts_from_the_earliest_best_loss():
@@ -180,29 +248,46 @@ def test_patience_counts_from_the_earliest_best_loss():
 
 
 def test_early_stopping_keeps_the_best_trees_and_shapes_none(prepared):
-    params = {"n_trees": 200, "learning_rate": 0.25, "min_leaf_rows": 3}
+    params = {"n_trees": 200, "learning_rate": 0.25, "min_leaf_rows": 3, "max_depth": 3, "row_fraction": 0.8}
     model = fit_fold(prepared, SETTINGS, params)
     best = best_round(model.validation_losses)
-    assert len(model.predictor) == best and len(model.validation_losses) == best + 10 < 200
+    assert model.predictor.getNumTrees == best and len(model.validation_losses) == best + 10 < 200
 
-    scored = prepared.validation.select(LABEL, model.probability().alias(SCORE)).toPandas()
+    scored = model.predict(prepared.validation).toPandas()
     loss = -np.log(np.where(scored[LABEL] == 1, scored[SCORE], 1 - scored[SCORE])).mean()
     assert min(model.validation_losses) == approx(loss)
-    whole_stages = stage_size(model.params) * math.ceil(best / stage_size(model.params))
-    unstopped = fit_model("boosted_trees", prepared.training, {**params, "n_trees": whole_stages}, 42)
-    assert unstopped.predictor.first(best) == model.predictor
+    unstopped = fit_model("boosted_trees", prepared.training, {**params, "n_trees": best}, 42)
+    assert scores_of(unstopped, prepared) == scores_of(model, prepared)
+
+
+def test_a_fit_is_reused_only_for_the_same_rows_and_settings(dataset, roles, prepared):
+    params, fold = {"n_trees": 2, "max_depth": 1}, prepared.fold
+    first = fit_fold(prepared, SETTINGS, params)
+    again = fit_fold(prepare_fold(dataset.repartition(3), roles, fold, SETTINGS), SETTINGS, params)
+    assert again.predictor.uid == first.predictor.uid and scores_of(again, prepared) == scores_of(first, prepared)
+    assert list(again.validation_losses) == list(first.validation_losses)
+
+    flipped = (dataset.withColumn("target", dataset["target"] != (dataset["record_id"] == row)) for row in (0, 1))
+    others = [fit_fold(prepare_fold(rows, roles, fold, SETTINGS), SETTINGS, params) for rows in flipped]
+    others += [
+        fit_fold(prepared, replace(SETTINGS, **change), params) for change in ({"random_seed": 1}, {"reuse_fits": "no"})
+    ]
+    assert first.predictor.uid not in {model.predictor.uid for model in others}
 
 
 def test_the_layout_of_the_rows_does_not_change_the_model(dataset, roles, prepared):
     shuffled = training_set(dataset.orderBy("rain").repartition(5), roles, ["2020"], SETTINGS)
-    first, second = (fit_model("boosted_trees", rows, {"n_trees": 30}, 42) for rows in (prepared.training, shuffled))
-    assert first == second
+    params = {"n_trees": 4, "row_fraction": 0.8}
+    first, second = (fit_model("boosted_trees", rows, params, 42) for rows in (prepared.training, shuffled))
+    assert scores_of(first, prepared) == scores_of(second, prepared)
 
 
 @pytest.mark.parametrize("family", MODELS)
-def test_every_family_learns_survives_saving_and_explains_itself(dataset, prepared, family):
-    fitted = fit_model(family, prepared.training, {} if family == "logistic_regression" else {"n_trees": 50}, 42)
-    model, held_out = Model.from_json(json.loads(json.dumps(fitted.to_json()))), dataset.where("zafra = 2021")
+def test_every_family_learns_survives_saving_and_explains_itself(spark, dataset, prepared, family, tmp_path):
+    fitted = fit_model(family, prepared.training, {} if family == "logistic_regression" else {"n_trees": 10}, 42)
+    fitted.save(spark, str(tmp_path))
+    model, held_out = Model.load(spark, str(tmp_path)), dataset.where("zafra = 2021")
+    assert "Python" not in model.score(held_out)._jdf.queryExecution().analyzed().toString()
     scored = model.score(held_out).toPandas().set_index("record_id")
     assert scored[SCORE].tolist() == fitted.score(held_out).toPandas()[SCORE].tolist()
     assert scored[SCORE].between(0, 1).all() and roc_auc(scored["target"], scored[SCORE]) > 0.85
@@ -229,5 +314,5 @@ def test_the_largest_numbers_can_be_learned_from(spark, family):
 def test_a_single_row_of_a_single_class_still_gives_a_model(spark, family):
     rows = literal_frame(spark, SOUND_ROWS, SCHEMA)
     training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
-    model = fit_model(family, training, {} if family == "logistic_regression" else {"n_trees": 30}, 42)
+    model = fit_model(family, training, {} if family == "logistic_regression" else {"n_trees": 3}, 42)
     assert all(0 <= row[SCORE] < 0.5 for row in model.score(rows).collect())
