@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.errors import Refused
 from lotwatch.learning.run import run_training
 from lotwatch.learning.settings import RunSettings
+from lotwatch.learning.tracking import RunLog
 from lotwatch.operators.categories import RARE_ROWS
-from lotwatch.plans.dataset import audit, category_qa, storage
+from lotwatch.plans.dataset import audit, category_qa, recipes, storage
 from lotwatch.plans.dataset.manifest import FIRST_VERSION
 from lotwatch.plans.explore import tables
+from lotwatch.plans.features.seasons import RECIPES, STANDARD_RECIPE
 from lotwatch.plans.ingest import database, deliveries, map_extract, uploads
-from lotwatch.plans.training import final_model, january
+from lotwatch.plans.scores import tracking
+from lotwatch.plans.training import final_model, january, studies
 from lotwatch.session import build_session
 from lotwatch.sources import files
 from lotwatch.sources.datasets import read_dataset
@@ -45,6 +48,8 @@ _OUTPUT_DIR = _required("where the run gets a folder of reports")
 _STORE = _required("the folder of stored datasets")
 _TARGET = _required("the table to write")
 _VERSION = {"default": FIRST_VERSION, "help": "the dataset's version name"}
+_RECIPE = {"default": STANDARD_RECIPE, "choices": list(RECIPES), "help": "the rules for seasons and targets"}
+_CHANGES = {"help": "a JSON file of training settings to change"}
 _STREAMS = {
     "uploads": ingestion.start_upload_ingest,
     "season-targets": summaries.start_season_targets,
@@ -125,6 +130,7 @@ def _audit(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     "build-dataset",
     data_dir=_DATA_DIR,
     output_dir=_STORE,
+    recipe=_RECIPE,
     version=_VERSION,
     limit={"type": int, "help": "keep only this many rows, for a smoke test"},
 )
@@ -137,6 +143,7 @@ def _build_dataset(spark: SparkSession, **options) -> DataFrame:
     "refresh-dataset",
     data_dir=_DATA_DIR,
     output_dir=_STORE,
+    recipe=_RECIPE,
     version=_VERSION,
     since=_required("when it was last built; UTC unless an offset is given", type=datetime.fromisoformat),
 )
@@ -146,6 +153,18 @@ def _refresh_dataset(spark: SparkSession, since: datetime, **options) -> DataFra
     return storage.dataset_refresh(spark, since=since, **options).groupBy("is_new", "previous_target", "target").count()
 
 
+@_command(
+    "compare-recipes",
+    data_dir=_DATA_DIR,
+    output_dir=_STORE,
+    version=_VERSION,
+    recipes=_required("the two recipes", nargs=2, choices=list(RECIPES)),
+)
+def _compare_recipes(spark: SparkSession, **options) -> DataFrame:
+    """Build and store the dataset under two recipes, and count the rows that differ."""
+    return recipes.recipe_comparison(spark, **options).groupBy("outcome").count()
+
+
 @_command(
     "category-qa",
     dataset=_required("the stored dataset"),
@@ -179,6 +198,49 @@ def _train(spark: SparkSession, config: str | None, **given) -> DataFrame:
     return run.tables.get("fold_metrics", run.tables["folds"])
 
 
+@_command(
+    "regularisation",
+    data_dir=_DATA_DIR,
+    output_dir=_OUTPUT_DIR,
+    config=_CHANGES,
+    leaf_sizes={"nargs": "*", "type": int, "default": argparse.SUPPRESS, "help": "least numbers of rows in a leaf"},
+    penalties={"nargs": "*", "type": float, "default": argparse.SUPPRESS, "help": "least gains of a split"},
+)
+def _regularisation(spark: SparkSession, config: str | None, **options) -> DataFrame:
+    """Compare leaf sizes and split penalties of the boosted trees on the walk-forward folds."""
+    changes = files.read_json(spark, config) if config else {}
+    return studies.regularisation_study(spark, **{**changes, **options}).orderBy("setting", "fold")
+
+
+@_command(
+    "ablation",
+    data_dir=_DATA_DIR,
+    output_dir=_OUTPUT_DIR,
+    config=_CHANGES,
+    groups={"type": json.loads, "default": argparse.SUPPRESS, "help": "JSON of names with their lists of features"},
+)
+def _ablation(spark: SparkSession, config: str | None, **options) -> DataFrame:
+    """Learn the January model without each group of features, by default each family."""
+    changes = files.read_json(spark, config) if config else {}
+    return studies.feature_family_ablation(
+        spark, **{**changes, **options}
+    ).select("left_out", "mean_ap_loss").distinct()
+
+
+@_command(
+    "leaderboard",
+    tracking_dir=_required("the run log"),
+    data_dir={"help": "first enter the models of this folder's score log"},
+    experiment={"help": "the only experiment to enter and show"},
+)
+def _leaderboard(spark: SparkSession, tracking_dir: str, data_dir: str | None, experiment: str | None) -> DataFrame:
+    """Rank the logged runs within their experiments."""
+    if data_dir:
+        tracking.experiment_leaderboard(spark, data_dir, tracking_dir, experiment)
+    board = RunLog(spark, tracking_dir).leaderboard().orderBy("experiment", "position")
+    return board.where(board["experiment"] == experiment) if experiment else board
+
+
 @_command(
     "score",
     dataset=_required("the rows to score"),
@@ -209,7 +271,7 @@ def _score(
     season=_required("the year of the coming rainy season", type=int),
     output_dir=_OUTPUT_DIR,
     target=_TARGET,
-    config={"help": "a JSON file of training settings to change"},
+    config=_CHANGES,
 )
 def _rank_season(spark: SparkSession, config: str | None, **options) -> DataFrame:
     """Train on all earlier seasons and rank every mapped lot by its risk."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators import metrics, score_sketches
+from lotwatch.operators.paired_auc import paired_auc_test
 from lotwatch.sources.tables import read_table
 from lotwatch.sources.workspace import checkpointed
 
@@ -68,6 +69,13 @@ def model_stability_ranking(spark: SparkSession, data_dir: str, penalties: Seque
     return objectives.join(winners, contest, "left").selectExpr(*objectives.columns, "model_name <=> winner AS is_best")
 
 
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In each period, whether one of two models ranks better on the records both scored. The latest score counts."""
+    scores = metrics.usable_scores(read_table(spark, data_dir, "risk_scores")).where("record_id IS NOT NULL")
+    latest = [F.max_by(name, "score_id").alias(name) for name in (metrics.LABEL, metrics.SCORE)]
+    return paired_auc_test(scores.groupBy(*FOLD, "record_id").agg(*latest), [PERIOD], "model_name", "record_id")
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC AUC and average precision over all its periods, estimated without sorting the log."""
     return score_sketches.approx_ranking_metrics(read_scores(spark, data_dir), MODEL)

@@ -5,35 +5,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwatch.learning.tracking import RUN, RunLog, fold_entries
+from lotwatch.functions.sql import literal, named
+from lotwatch.learning.tracking import EXPERIMENT, RUN, RUN_KEY, RunLog, fold_entries
 from lotwatch.operators.metrics import classification_metrics
-from lotwatch.operators.thresholds import ThresholdRule, choose_thresholds
-from lotwatch.plans.scores.alerts import threshold_sweep
+from lotwatch.operators.thresholds import ThresholdRule, choose_thresholds, threshold_sweep
 from lotwatch.plans.scores.evaluation import FOLD, PERIOD, read_scores
 from lotwatch.session import in_parallel
 from lotwatch.sources.workspace import checkpointed, new_folder
 
 
-def run_tracking_log(
-    spark: SparkSession, data_dir: str, tracking_dir: str | None = None, rule: ThresholdRule = ThresholdRule()
-) -> DataFrame:
-    """Log each model as a run with its fold metrics, their summary and its threshold; return the metric log."""
-    folds, chosen = in_parallel(
+def _measured_periods(spark: SparkSession, data_dir: str, rule: ThresholdRule) -> DataFrame:
+    """The metrics of each model and period, with the threshold that ``rule`` selects there."""
+    scores = read_scores(spark, data_dir)
+    metrics, chosen = in_parallel(
         spark,
         [
-            lambda: checkpointed(classification_metrics(read_scores(spark, data_dir), FOLD)),
-            lambda: checkpointed(choose_thresholds(threshold_sweep(spark, data_dir), FOLD, [rule])),
+            lambda: checkpointed(classification_metrics(scores, FOLD)),
+            lambda: checkpointed(choose_thresholds(threshold_sweep(scores, FOLD), FOLD, [rule])),
         ],
     )
-    folds = folds.withColumnRenamed("model_name", RUN)
-    numbered = folds.withColumn("fold", F.row_number().over(Window.partitionBy(RUN).orderBy(PERIOD)))
-    threshold = chosen.selectExpr(
-        f"model_name AS {RUN}", "'selected_threshold' AS metric", "0 AS step", "threshold AS value"
-    )
-    periods = folds.groupBy(RUN).agg(F.array_join(F.sort_array(F.collect_list(PERIOD)), ",").alias("periods"))
-    settings = {"threshold_strategy": F.lit(rule.strategy), "minimum_recall": F.lit(str(rule.minimum_recall))}
-    parameters = periods.withColumns(settings).unpivot(RUN, None, "name", "value")
+    return metrics.join(chosen.selectExpr(*FOLD, "threshold AS selected_threshold"), FOLD)
 
+
+def _logged(folds: DataFrame, rule: ThresholdRule, tracking_dir: str | None) -> RunLog:
+    """Log measured periods as the folds of the runs that ``RUN_KEY`` names. A run's last period sets its threshold."""
+    folds = checkpointed(folds.withColumn("fold", F.row_number().over(Window.partitionBy(*RUN_KEY).orderBy(PERIOD))))
+    threshold = {"metric": "'selected_threshold'", "step": "0", "value": "max_by(selected_threshold, fold)"}
+    settings = {
+        "stage": "'baseline'",
+        "model": "min(model_name)",
+        "dataset": "min(dataset)",
+        "periods": f"array_join(sort_array(collect_list({PERIOD})), ',')",
+        "threshold_strategy": literal(rule.strategy),
+        "minimum_recall": literal(str(rule.minimum_recall)),
+    }
+    runs, spark = folds.groupBy(*RUN_KEY), folds.sparkSession
     run_log = RunLog(spark, tracking_dir or new_folder(spark, "tracking"))
-    run_log.record(parameters, fold_entries(numbered).unionByName(threshold))
-    return run_log.metrics()
+    parameters = runs.agg(*named(settings)).unpivot(RUN_KEY, None, "name", "value")
+    run_log.record(parameters, fold_entries(folds).unionByName(runs.agg(*named(threshold))))
+    return run_log
+
+
+def run_tracking_log(
+    spark: SparkSession, data_dir: str, tracking_dir: str | None = None, rule: ThresholdRule = ThresholdRule()
+) -> DataFrame:
+    """Log each model as a run with its fold metrics, their summary and its threshold; return those metrics."""
+    names = {EXPERIMENT: "'risk_scores'", RUN: "model_name", "dataset": "'risk_scores.parquet'"}
+    run_log = _logged(_measured_periods(spark, data_dir, rule).select("*", *named(names)), rule, tracking_dir)
+    return run_log.metrics().where(f"{EXPERIMENT} = {names[EXPERIMENT]}").drop(EXPERIMENT)
+
+
+def experiment_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    tracking_dir: str | None = None,
+    experiment: str | None = None,
+    rule: ThresholdRule = ThresholdRule(),
+) -> DataFrame:
+    """Log every model on the score log as it stood after each period, and return the log's leaderboard.
+
+    Each such dataset is an experiment of its own, unless all are given one ``experiment``; then a run's name also
+    tells its dataset. A period is measured once, however many datasets hold it.
+    """
+    measured = _measured_periods(spark, data_dir, rule)
+    periods = F.lit([row[PERIOD] for row in measured.select(PERIOD).distinct().collect()]).cast("array<string>")
+    folds = measured.withColumn("last_period", F.explode(periods)).where(f"{PERIOD} <= last_period")
+    dataset = "'scores_' || last_period"
+    names = {
+        EXPERIMENT: literal(experiment) if experiment else dataset,
+        RUN: f"'baseline__' || model_name || '__' || {dataset}" if experiment else "'baseline__' || model_name",
+        "dataset": f"{dataset} || '.parquet'",
+    }
+    return _logged(folds.select("*", *named(names)), rule, tracking_dir).leaderboard()
