@@ -1,15 +1,15 @@
 """A quality classifier that asks whether a text compresses better among good texts or among bad ones.
 
-A zstandard dictionary is trained for each class. The difference of a text's two compressed sizes, per byte, is
-calibrated by a logistic regression on labelled texts that the dictionaries have not seen. The calibration also
-knows how far the text compresses at all and how short it is, because a text that only repeats itself, or has a few
-bytes, shows no difference for quite opposite reasons.
+Each class gets a few zstandard dictionaries, which specialise in its languages or kinds of junk. The difference of a
+text's least compressed sizes in the two classes, per byte, is calibrated by a logistic regression on labelled texts
+that the dictionaries have not seen. The calibration also knows how far the text compresses at all and how short it
+is, because a text that only repeats itself, or has a few bytes, shows no difference for quite opposite reasons.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +28,9 @@ MIN_SCORE = 0.3
 # A text is compressed in pieces. Else a long one would soon be its own dictionary, and length would hide the classes.
 _PIECE_BYTES = 1024
 _DICTIONARY_BYTES = 32 << 10
+_DOUBLINGS = 2
+# With less text, a half could not fill a dictionary.
+_PIECES_TO_SPLIT = 4 * _DICTIONARY_BYTES // _PIECE_BYTES
 _LEVEL = 3
 _FRAME_BYTES = 9
 # Ratios of texts of about this length are drawn halfway to neutral.
@@ -39,14 +42,14 @@ _PENALTY = 0.1
 class QualityModel:
     """The dictionaries of bad and good text, and the calibration's weights with its intercept last."""
 
-    dictionaries: tuple[bytes, bytes]
+    dictionaries: Sequence[Sequence[bytes]]
     weights: tuple[float, ...]
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 12_000) -> QualityModel:
         """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) covers.
 
-        At most ``max_labelled_rows`` are used, chosen by hash. Half of each class builds its dictionary and the
+        At most ``max_labelled_rows`` are used, chosen by hash. Half of each class builds its dictionaries and the
         other half calibrates. Labels other than 0 and 1, null ids and empty texts teach nothing, and a repeated text
         counts once per label. Without two texts of each class, every score is the smoothed share of good ones.
         """
@@ -66,8 +69,8 @@ class QualityModel:
         classes = [[text for text, mark in zip(examples["text"], examples["quality"]) if mark == n] for n in (0, 1)]
         if not all(classes):
             n_good, n_bad = sample.selectExpr("count_if(quality = 1)", "count_if(quality = 0)").first()
-            return cls((b"", b""), (0.0, 0.0, 0.0, math.log((n_good + 1) / (n_bad + 1))))
-        dictionaries = (_dictionary(classes[0]), _dictionary(classes[1]))
+            return cls(([b""], [b""]), (0.0, 0.0, 0.0, math.log((n_good + 1) / (n_bad + 1))))
+        dictionaries = [_specialised([piece for text in texts for piece in _pieces(text)]) for texts in classes]
 
         def measure(texts: pa.Array) -> Columns:
             return [_features(texts, dictionaries).tolist()]
@@ -98,8 +101,7 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[number * len(text) // count : (number + 1) * len(text) // count] for number in range(count)]
 
 
-def _dictionary(texts: Sequence[bytes]) -> bytes:
-    pieces = [piece for text in texts for piece in _pieces(text)]
+def _dictionary(pieces: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=256, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -107,17 +109,46 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
         return b"".join(pieces)
 
 
-def _features(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text: the size difference per byte, the larger size per byte, the shortness, and 1 for the intercept."""
+def _specialised(pieces: list[bytes]) -> list[bytes]:
+    """Dictionaries for one class. A single one would serve only its most common kind of text.
+
+    As in vector quantisation, each is replaced by one for the half of its pieces that it compresses better and one
+    for the other half, and then every piece moves to the dictionary that suits it best.
+    """
+
+    def trained(groups: Iterable[np.ndarray]) -> list[bytes]:
+        return [_dictionary([pieces[number] for number in np.sort(group)]) for group in groups if len(group)]
+
+    def served_by(dictionaries: list[bytes]) -> list[np.ndarray]:
+        sizes = _sizes(pieces, dictionaries)
+        order = np.argsort(sizes.min(axis=0) / [len(piece) for piece in pieces], kind="stable")
+        return [order[sizes.argmin(axis=0)[order] == number] for number in range(len(dictionaries))]
+
+    dictionaries = [_dictionary(pieces)]
+    for _ in range(_DOUBLINGS):
+        groups = served_by(dictionaries)
+        halves = [
+            half for group in groups for half in np.array_split(group, 2 if len(group) >= _PIECES_TO_SPLIT else 1)
+        ]
+        dictionaries = trained(served_by(trained(halves)))
+    return dictionaries
+
+
+def _sizes(pieces: list[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
+    """The compressed size of each piece, in one row per dictionary."""
     settings = {"level": _LEVEL, "write_dict_id": False, "write_content_size": False}
-    pieces = [_pieces(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+    loaded = map(zstandard.ZstdCompressionDict, dictionaries)
+    compressors = (zstandard.ZstdCompressor(dict_data=dictionary, **settings) for dictionary in loaded)
+    return np.array([[len(each.compress(piece)) - _FRAME_BYTES for piece in pieces] for each in compressors])
 
-    def sizes(dictionary: bytes) -> np.ndarray:
-        compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), **settings).compress
-        return np.array([sum(len(compress(piece)) - _FRAME_BYTES for piece in text) for text in pieces])
 
-    as_bad, as_good = map(sizes, dictionaries)
-    length = np.array([sum(map(len, text)) for text in pieces]) + _SMOOTHING_BYTES
+def _features(texts: pa.Array, dictionaries: Sequence[Sequence[bytes]]) -> np.ndarray:
+    """Per text: the size difference per byte, the larger size per byte, the shortness, and 1 for the intercept."""
+    contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    cut = [_pieces(text) for text in contents]
+    pieces, owner = [piece for own in cut for piece in own], np.repeat(np.arange(len(cut)), [*map(len, cut)])
+    as_bad, as_good = (np.bincount(owner, _sizes(pieces, own).min(axis=0), len(texts)) for own in dictionaries)
+    length = np.array([*map(len, contents)]) + _SMOOTHING_BYTES
     larger = np.maximum(as_bad, as_good) + _SMOOTHING_BYTES / 2
     return np.column_stack(
         [(as_bad - as_good) / length, larger / length, _SMOOTHING_BYTES / length, np.ones(len(texts))]
@@ -128,7 +159,7 @@ def _probabilities(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _scores(texts: pa.Array, dictionaries: tuple[bytes, bytes], weights: Sequence[float]) -> Columns:
+def _scores(texts: pa.Array, dictionaries: Sequence[Sequence[bytes]], weights: Sequence[float]) -> Columns:
     return [_probabilities((_features(texts, dictionaries) * weights).sum(axis=1))]
 
 
