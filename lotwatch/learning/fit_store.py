@@ -7,6 +7,7 @@ evaluate, explain or apply it, and a search that was stopped should not repeat t
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Mapping
 from contextlib import suppress
 
@@ -21,6 +22,9 @@ from lotwatch.learning.settings import RunSettings
 from lotwatch.sources import files
 from lotwatch.sources.workspace import new_folder, shared_folder
 
+# A thread that wants a model which another is fitting waits for it.
+_FITTING: dict[str, threading.Lock] = {}
+
 
 def fit_or_reuse(
     training: TrainingSet, settings: RunSettings, params: Mapping[str, float], stopping: EarlyStopping | None = None
@@ -37,13 +41,14 @@ def fit_or_reuse(
     folder = files.join(shared_folder(spark), "lotwatch", "fits", hashlib.sha256(repr(deciding).encode()).hexdigest())
     # The entry is written after the model, so one that exists names a complete model.
     entry = files.join(folder, "fit.json")
-    if files.exists(spark, entry):
-        return Model.load(spark, files.read_json(spark, entry)["model"])
-    model, location = fit_model(family, training, params, seed, stopping), new_folder(spark, "model", folder)
-    model.save(spark, location)
-    with suppress(FileExistsError):
-        files.write_json(spark, entry, {"model": location})
-    return model
+    with _FITTING.setdefault(folder, threading.Lock()):
+        if files.exists(spark, entry):
+            return Model.load(spark, files.read_json(spark, entry)["model"])
+        model, location = fit_model(family, training, params, seed, stopping), new_folder(spark, "model", folder)
+        model.save(spark, location)
+        with suppress(FileExistsError):
+            files.write_json(spark, entry, {"model": location})
+        return model
 
 
 def _digest(rows: DataFrame) -> tuple:
