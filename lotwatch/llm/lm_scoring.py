@@ -159,9 +159,12 @@ def _vocabulary(counts: DataFrame, plan: TrainingPlan) -> _Vocabulary:
     # N tokens have fewer than sqrt(2 N) different counts.
     spectrum = counts.groupBy("count").agg(F.count("*").alias("n_types")).toArrow().sort_by([("count", "descending")])
     count, n_types = spectrum["count"].to_numpy(), spectrum["n_types"].to_numpy()
-    too_rare = count[np.cumsum(n_types) > plan.max_resident_tokens].max(initial=0)
-    units = counts.orderBy(F.desc("count"), "token").limit(plan.max_units - 1)
-    resident = counts.where(F.col("count") > int(too_rare)).union(units.where(F.col("count") <= int(too_rare)))
+    too_rare, least_of_unit = (
+        int(count[np.cumsum(n_types) > most].max(initial=0)) for most in (plan.max_resident_tokens, plan.max_units)
+    )
+    # Without the filter, every task would send its own most frequent tokens to the one that picks the units.
+    units = counts.where(F.col("count") >= least_of_unit).orderBy(F.desc("count"), "token").limit(plan.max_units - 1)
+    resident = counts.where(F.col("count") > too_rare).union(units.where(F.col("count") <= too_rare))
     table = resident.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     tokens, rare_unit = pd.Index(table["token"].to_numpy()), min(len(table), plan.max_units - 1)
     return _Vocabulary(tokens, table["count"].to_numpy(), int(count @ n_types), int(n_types.sum()), rare_unit)
