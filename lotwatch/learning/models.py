@@ -21,6 +21,7 @@ from lotwatch.learning.boosting import MARGIN_TO_LOG_ODDS, EarlyStopping, boost_
 from lotwatch.learning.inputs import INPUTS, VECTOR, WEIGHT, FeatureEncoder, Slot, TrainingSet, vector
 from lotwatch.operators.metrics import LABEL, SCORE
 from lotwatch.sources import files
+from lotwatch.sources.workspace import new_folder
 
 DEFAULT_PARAMS = {
     "boosted_trees": {
@@ -113,7 +114,9 @@ def fit_model(
     params, slots = resolve_params(family, params), training.encoder.slots(linear=family == "logistic_regression")
     learner = _learner(family, params, training.max_bins, seed)
     rows = training.rows.select(vector(slots, training.n_rows), LABEL, WEIGHT)
-    if family != "boosted_trees" or stopping is None:
+    if family == "logistic_regression":
+        return Model(family, params, training.encoder, _without_summary(rows.sparkSession, learner.fit(rows)))
+    if family == "random_forest" or stopping is None:
         return Model(family, params, training.encoder, learner.fit(rows))
     predictor, losses = boost_until_stop(
         learner, rows, replace(stopping, rows=stopping.rows.select(vector(slots), LABEL))
@@ -121,6 +124,13 @@ def fit_model(
     return Model(family, params, training.encoder, predictor, tuple(losses))
 
 
+def _without_summary(spark: SparkSession, fitted: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A training summary holds the session, which Spark cannot send to a task once it has observed a metric."""
+    folder = new_folder(spark, "regression")
+    fitted.save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
 def _learner(
     family: str, params: Mapping[str, float], max_bins: int, seed: int
 ) -> GBTClassifier | RandomForestRegressor | LogisticRegression:

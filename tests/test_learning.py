@@ -11,6 +11,8 @@ from unittest import TestCase
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pytest import approx
 
 from lotwatch.errors import Refused
@@ -176,6 +178,12 @@ def test_a_category_that_decides_the_target_is_learned_for_every_level(spark, n_
     assert all(round(row[SCORE]) == row.target for row in learned_from(rows, family, params))
 
 
+def test_a_regression_scores_in_a_session_that_has_observed_metrics(spark):
+    rows = spark.range(40).selectExpr("id AS record_id", "2020 AS zafra", "id AS rain", "int(id >= 20) AS target")
+    rows.observe(Observation(), F.count("*")).collect()
+    assert all(round(row[SCORE]) == row.target for row in learned_from(rows, "logistic_regression", {}))
+
+
 def test_a_rarely_missing_number_is_told_from_the_lowest_values(spark):
     rows = spark.range(4_000).selectExpr(
         "id AS record_id", "2020 AS zafra", "if(id % 100 = 0, NULL, id % 50) AS rain", "int(rain IS NULL) AS target"
