@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import islice
+from collections.abc import Sequence
+from functools import partial, reduce
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import ddl, named
+from lotwatch.session import in_parallel
 from lotwatch.sources import files
 from lotwatch.sources.csv_files import csv_reader
-from lotwatch.sources.lines import unsplit_lines
-from lotwatch.sources.literals import empty_frame
+from lotwatch.sources.literals import empty_frame, literal_frame
 from lotwatch.sources.workspace import checkpointed
 
 SMALL_FILE_BYTES = 16 << 20
@@ -76,19 +74,16 @@ def _files_by_header(spark: SparkSession, source: str) -> dict[tuple[str, ...],
 
 
 def _first_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Small files are scanned many to a task. A large one gets a task that stops at its first batch of lines."""
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.slice(0, 1) for batch in islice(batches, 1))
-
-    lines, columns = spark.read.options(**_CSV_FILES).text(source), ["_metadata.file_path AS path", "value AS header"]
+    """Small files are scanned, many to a task. A scan cannot stop early, so a large one is only peeked at."""
     small = (
-        lines.where(f"_metadata.file_size <= {SMALL_FILE_BYTES} AND _metadata.file_block_start = 0")
-        .selectExpr(*columns, "monotonically_increasing_id() AS position")
+        spark.read.options(**_CSV_FILES)
+        .text(source)
+        .where(f"_metadata.file_size <= {SMALL_FILE_BYTES} AND _metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position")
         .groupBy("path")
-        .agg(F.min_by("header", "position").alias("header"))
+        .agg(F.min_by("value", "position").alias("header"))
     )
-    if lines.where(f"_metadata.file_size > {SMALL_FILE_BYTES}").isEmpty():
-        return small
-    large = unsplit_lines(spark, [source], _CSV_FILES, SMALL_FILE_BYTES).selectExpr(*columns)
-    return small.union(checkpointed(large.mapInArrow(first, large.schema)))
+    large = spark.read.format("binaryFile").options(**_CSV_FILES).load(source).where(f"length > {SMALL_FILE_BYTES}")
+    paths = [path for (path,) in large.select("_metadata.file_path").collect()]
+    headers = in_parallel(spark, [partial(files.first_line, spark, unquote(path)) for path in paths])
+    return small.union(literal_frame(spark, zip(paths, headers), small.schema)) if paths else small

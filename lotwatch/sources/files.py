@@ -49,6 +49,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, without a byte order mark."""
+    system, location = locate(spark, path)
+    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(system.open(location), "UTF-8"))
+    try:
+        return reader.readLine().removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = locate(spark, path)
     if not system.exists(location):

@@ -1,14 +1,21 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from lotwatch.plans.dataset import assembly, audit, category_qa
+from lotwatch.operators import constraints
+from lotwatch.operators.correlation import spearman
+from lotwatch.operators.joins import Counted
+from lotwatch.plans.dataset import assembly, audit, category_qa, storage
 from lotwatch.plans.explore import lot_keys
 from lotwatch.plans.features import climate, plague
 from lotwatch.plans.scores import alerts, evaluation
 from lotwatch.plans.training import readiness
+from lotwatch.sources import deliveries
+from lotwatch.sources.workspace import checkpointed
 
 
 @pytest.fixture
@@ -64,3 +71,44 @@ def test_scores_are_never_sorted_by_whole_group(plan_of, job):
 @pytest.mark.parametrize("job", [lot_keys.source_key_samples, category_qa.categorical_top_values])
 def test_top_lists_are_cut_before_the_shuffle(plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job))
+
+
+def test_few_but_long_rows_are_not_broadcast(spark):
+    short, long = (spark.range(9).selectExpr(f"array(repeat('x', {length})) AS key") for length in (9, 999))
+    assert Counted(short, max_bytes=999).is_small and not Counted(long, max_bytes=999).is_small
+
+
+def test_a_build_reads_the_weather_once_although_it_counts_the_families(spark, tiny_dir, tmp_path):
+    sources, n_read = assembly.Sources.read(spark, tiny_dir), spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    storage.DatasetStore(spark, str(tmp_path)).build(
+        replace(sources, lot_climate=sources.lot_climate.where(counting()))
+    )
+    assert n_read.value == sources.lot_climate.count()
+
+
+def test_ranks_are_kept_per_pattern_of_missing_rows_not_per_column(spark, capsys):
+    columns = [f"if(id % 3 = 0 AND {n % 2} = 0, NULL, hash(id, {n})) AS c{n}" for n in range(12)]
+    frame = spark.range(100).selectExpr(*columns)
+    spearman(frame, frame.columns).explain()
+    assert set(re.findall(r"within_(\d+)#", capsys.readouterr().out)) == {"0", "1"}
+
+
+def test_overlapping_deliveries_are_settled_on_one_key_of_each_kind(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(constraints, "checkpointed", lambda rows: sizes.append(rows.count()) or checkpointed(rows))
+    claims = spark.range(10_000).selectExpr("id % 2 AS batch", "0 AS key_no", "array(string(id div 2)) AS key")
+    assert constraints.outrun_batches(claims, "batch").collect() == [(1,)] and max(sizes) == 2
+
+
+def test_only_the_start_of_a_large_delivery_is_read_for_its_header(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    size = 4 * deliveries.SMALL_FILE_BYTES
+    (tmp_path / "large.csv").write_text("a,b\n" + "first field,second field\n" * (size // 25))
+    (tmp_path / "small.csv").write_text("b,a\n1,2\n")
+    before = bytes_read()
+    lines = deliveries.read_deliveries(spark, str(tmp_path), ["a", "b"], line_breaks=False)
+    assert bytes_read() - before < size / 2
+    assert sorted(lines.select("a", "b").distinct().collect()) == [("2", "1"), ("first field", "second field")]
