@@ -136,9 +136,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataF
     worded = checkpointed(worded.withColumn("root", F.coalesce("root", "text_id")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id"))
     groups = worded.groupBy("root").agg(
-        first["doc_id"].alias("component_id"), first["text_id"].alias("first_text"), F.count("*").alias(
-            "component_size"
-        )
+        first["doc_id"].alias("component_id"),
+        first["text_id"].alias("first_text"),
+        F.count("*").alias("component_size"),
     )
     wordless = rows.where("n_shingles = 0").selectExpr(
         "doc_id", "text_id", "n_shingles", "doc_id AS component_id", "text_id AS first_text", "1L AS component_size"

@@ -159,6 +159,5 @@ def _recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     fits = checkpointed(fits.join(distinct.select("line", "occurrences", "first", "last"), "line"))
     templates = fits.groupBy("template").agg(*support)
     templates = checkpointed(templates.where(f"occurrences >= {rules.min_occurrences} AND first != last"))
-    return fits.select("line", "template").join(templates, "template").groupBy("line").agg(
-        F.min("first").alias("first")
-    )
+    fitting = fits.select("line", "template").join(templates, "template")
+    return fitting.groupBy("line").agg(F.min("first").alias("first"))
