@@ -152,11 +152,10 @@ class VersionedTable:
         first, start = _first_merged(layers), len(layers) - 2
         if len(layers) - first <= MAX_MERGED_LAYERS:
             return layers
+        sizes = [layer.n_bytes for layer in layers]
         while start:
             earlier = start - 1 if start > first else 0
-            if sum(layer.n_bytes for layer in layers[earlier:start]) > 2 * sum(
-                layer.n_bytes for layer in layers[start:]
-            ):
+            if sum(sizes[earlier:start]) > 2 * sum(sizes[start:]):
                 break
             start = earlier
         # An appended layer hides nothing, so it cannot become part of one that does.
