@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from lotwatch.functions.sql import quoted
 
 # Working arrays are some tens of times larger than the text they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -32,7 +33,7 @@ def map_slices(
         for part in _slices(batches, sized_by):
             yield pa.record_batch(list(function(part)), schema=arrow_schema)
 
-    return frame.mapInArrow(run, struct)
+    return _in_small_batches(frame).mapInArrow(run, struct)
 
 
 def append_columns(
@@ -54,7 +55,7 @@ def append_columns(
             computed = pa.record_batch(list(function(part.column(sent.index(source)))), schema=arrow_schema)
             yield pa.record_batch([*part.columns[: len(kept)], *computed.columns], names=result.names)
 
-    return inputs.mapInArrow(run, result).toDF(*kept, *added.names)
+    return _in_small_batches(inputs).mapInArrow(run, result).toDF(*kept, *added.names)
 
 
 def map_groups(
@@ -86,6 +87,17 @@ def with_neutral_names(frame: DataFrame, *inputs: str) -> DataFrame:
     return frame.toDF(*(name if name in inputs else f"column_{place}" for place, name in enumerate(frame.columns)))
 
 
+def _in_small_batches(frame: DataFrame) -> DataFrame:
+    """Bound Arrow batches to a few slices, unless the session has a bound of its own.
+
+    Spark's default lets a whole split of texts into one batch, and holds several copies of it outside the heap.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    return frame
+
+
 def _slices(batches: Iterator[pa.RecordBatch], sized_by: str | int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch.column(sized_by)
