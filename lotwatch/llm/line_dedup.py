@@ -4,7 +4,8 @@ As in the log parser Drain (He et al., 2017), tokens that look like numbers or a
 routed to a leaf by its number of tokens and its leading tokens. Drain then merges lines one by one, which depends on
 their order. Here the rest of a line is cut into a few fields. A field is *constant* if its value recurs at that place
 in the leaf, and the line proposes the template that has wildcards for its other fields. Every line of the leaf that
-fits a template counts for it.
+fits a template counts for it. A *passage*, a line too long to be written twice by chance, is its own template and
+recurs as soon as a second document holds it.
 
 Only hashes are shuffled. Each distinct line is counted before any join, and no step gathers the lines of a leaf.
 """
@@ -27,6 +28,8 @@ _VARIABLE_MARK = "[0-9@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VARIABLE_MARK}))\S+"
 # A leaf has at most 2 ** _MAX_FIELDS patterns of wildcards. In a longer line, a field spans several tokens.
 _MAX_FIELDS = 8
+# A document's outline has a mark for every so many tokens. Copies have this share of their marks in common.
+_TOKENS_PER_MARK, _COPY_SHARE = 4, 0.75
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,11 @@ class TemplateRules:
     min_constant_share: float = 0.7
     # The document with the smallest id keeps its lines, so that a passage stays in the corpus once.
     keep_first: bool = True
+    # A line of more tokens than this is a passage.
+    passage_tokens: int = 50
+    # Leave a passage alone if its only two documents look like copies of each other. This is for corpora whose
+    # near duplicates are removed next: a copy that has lost its passages would no longer be found, and stay as a stub.
+    spare_copies: bool = False
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -51,10 +59,13 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     null and empty texts pass unchanged. Rows with the same id and text are one document. Among tied ids a hash of
     the text decides which is first, and null ids come last.
     """
-    lines = checkpointed(_parsed_lines(docs, rules))
-    busy_leaves = checkpointed(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_occurrences))
-    lines = checkpointed(lines.join(busy_leaves, "leaf", "left_semi"))
-    recurring = checkpointed(_recurring_lines(lines, rules))
+    parsed = checkpointed(_parsed_lines(docs, rules))
+    needed = F.when(F.col("n_tokens") > rules.passage_tokens, 2).otherwise(rules.min_occurrences)
+    busy_leaves = checkpointed(parsed.groupBy("leaf", "n_tokens").count().where(F.col("count") >= needed))
+    lines = checkpointed(parsed.join(busy_leaves, "leaf", "left_semi"))
+    distinct = checkpointed(_distinct_lines(lines))
+    recurring = _templated_lines(distinct, rules).union(_passages(distinct, parsed, rules))
+    recurring = checkpointed(recurring.groupBy("line").agg(F.min("first").alias("first")))
 
     dropped = lines.join(recurring, "line").where((F.col("document") != F.col("first")) | F.lit(not rules.keep_first))
     verdicts = dropped.groupBy("document", "n_parsed").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
@@ -132,13 +143,46 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return exploded.where("line IS NOT NULL")
 
 
-def _recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The distinct lines that fit a recurring template, each with the ``first`` document of those templates."""
-    support = [F.sum("occurrences").alias("occurrences"), F.min("first").alias("first"), F.max("last").alias("last")]
-    distinct = lines.drop("number", "n_parsed").distinct()
-    distinct = distinct.selectExpr("*", "1 AS occurrences", "document AS first", "document AS last")
-    distinct = checkpointed(distinct.groupBy("line", "leaf", "n_tokens", "fields").agg(*support))
+def _support() -> list[Column]:
+    return [F.sum("occurrences").alias("occurrences"), F.min("first").alias("first"), F.max("last").alias("last")]
 
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, with the number of its documents (``occurrences``) and the ``first`` and ``last`` of them."""
+    held = lines.drop("number", "n_parsed").distinct()
+    held = held.selectExpr("*", "1 AS occurrences", "document AS first", "document AS last")
+    return held.groupBy("line", "leaf", "n_tokens", "fields").agg(*_support())
+
+
+def _passages(distinct: DataFrame, parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The long lines that several documents hold, each with the ``first`` of those."""
+    passages = distinct.where(f"n_tokens > {rules.passage_tokens} AND occurrences > 1")
+    if rules.spare_copies:
+        holders = ["first", "last", "occurrences"]
+        pairs = checkpointed(passages.where("occurrences = 2").select(*holders).distinct())
+        passages = passages.join(_copies(pairs, parsed), holders, "left_anti")
+    return passages.select("line", "first")
+
+
+def _copies(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The ``pairs`` of documents (``first``, ``last``) whose tokens lie mostly in lines that begin alike in both."""
+    involved = checkpointed(pairs.select(F.explode(F.array("first", "last")).alias("document")).distinct())
+    openings = parsed.selectExpr("document", "fields[0].value AS opening", "n_tokens")
+    marks = F.expr(f"transform(sequence(0, n_tokens div {_TOKENS_PER_MARK}), mark -> hash(opening, mark))")
+    outlines = openings.join(involved, "document", "left_semi").groupBy("document")
+    outlines = checkpointed(outlines.agg(F.array_distinct(F.flatten(F.collect_list(marks))).alias("outline")))
+
+    # Sizes are compared first, so that the outline of a huge document is not sent to each small one that quotes it.
+    sizes = outlines.select("document", F.size("outline"))
+    sized = pairs.join(sizes.toDF("first", "n_first"), "first").join(sizes.toDF("last", "n_last"), "last")
+    needed = _COPY_SHARE * (F.col("n_first") + F.col("n_last")) / 2
+    alike = sized.where(F.least("n_first", "n_last") >= needed)
+    alike = alike.join(outlines.toDF("first", "of_first"), "first").join(outlines.toDF("last", "of_last"), "last")
+    return alike.where(F.size(F.array_intersect("of_first", "of_last")) >= needed).select(*pairs.columns)
+
+
+def _templated_lines(distinct: DataFrame, rules: TemplateRules) -> DataFrame:
+    """One row for each line and recurring template that it fits, with the template's ``first`` document."""
     fields = distinct.select("line", "leaf", "n_tokens", "occurrences", F.posexplode("fields").alias("place", "field"))
     values = fields.groupBy("leaf", "place", "field").agg(F.sum("occurrences").alias("total"))
     constants = checkpointed(values.where(F.col("total") >= rules.min_occurrences))
@@ -157,7 +201,6 @@ def _recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     general = shapes.join(patterns, "leaf").where("constant_places & pattern = pattern").selectExpr("line", template)
     fits = general.union(distinct.selectExpr("line", "line AS template"))
     fits = checkpointed(fits.join(distinct.select("line", "occurrences", "first", "last"), "line"))
-    templates = fits.groupBy("template").agg(*support)
+    templates = fits.groupBy("template").agg(*_support())
     templates = checkpointed(templates.where(f"occurrences >= {rules.min_occurrences} AND first != last"))
-    fitting = fits.select("line", "template").join(templates, "template")
-    return fitting.groupBy("line").agg(F.min("first").alias("first"))
+    return fits.select("line", "template").join(templates, "template").select("line", "first")

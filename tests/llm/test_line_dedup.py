@@ -33,6 +33,8 @@ def brute_force(docs):
             fitting = [other for other in lines if other == line or (is_specific and template <= lines[other])]
             if len(ids := [doc_id for other in fitting for doc_id in holders[other]]) >= 3:
                 first_of_line |= {other: min(*ids, first_of_line.get(other, ids[0])) for other in fitting}
+            if n_tokens > 50 and len(ids := list(holders[line])) > 1:
+                first_of_line[line] = min(*ids, first_of_line.get(line, ids[0]))
     return {
         doc_id: "\n".join(line for line in text.split("\n") if first_of_line.get(line.strip(" \t\r"), doc_id) == doc_id)
         for doc_id, text in docs
@@ -61,10 +63,27 @@ def test_templates_go_and_prose_stays(spark, keep_first):
     assert bag(rows) == ([(*docs[0], [], False), *expected[1:]] if keep_first else expected)
 
 
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_a_passage_recurs_in_two_documents_unless_copies_are_spared(spark, spare_copies):
+    passage, too_short = sentence("passage", 51), sentence("too short", 50)
+    docs = [
+        (1, [sentence(1, 60), passage, too_short]),
+        (2, [too_short, passage, sentence(2, 60)]),
+        *((doc_id, [sentence("copied", 70), sentence("end", 5)]) for doc_id in (3, 4)),
+        *((doc_id, [sentence("kept", 70), sentence("edited", 68 + doc_id)]) for doc_id in (5, 6)),
+        (7, [sentence("quoted", 55), sentence("book", 2_000)]),
+        (8, [sentence("quoted", 55)]),
+        *[(9, [sentence("twice in one", 55)] * 2)] * 2,
+    ]
+    texts = docs_of(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in docs])
+    cleaned = drop_recurring_lines(texts, TemplateRules(spare_copies=spare_copies))
+    dropped = {row.doc_id: row.dropped_lines for row in cleaned.collect() if row.dropped_lines}
+    assert dropped == {2: [1], 8: [0]} | ({} if spare_copies else {4: [0], 6: [0]})
+
+
 def test_job_equals_a_plain_parse_and_runs_no_python(spark, data_dir):
-    docs, cleaned = corpus.stored_rows(
-        data_dir, "documents", "doc_id", "text"
-    ), texts_without_boilerplate(spark, data_dir)
+    docs = corpus.stored_rows(data_dir, "documents", "doc_id", "text")
+    cleaned = texts_without_boilerplate(spark, data_dir)
     assert {row.doc_id: row.text for row in cleaned.collect()} == brute_force(docs) != dict(docs)
     assert not corpus.runs_python(cleaned)
 
