@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotwatch.llm import pieces
 from lotwatch.llm.decontamination import drop_contaminated
 from lotwatch.llm.jaccard_join import drop_near_duplicates
-from lotwatch.llm.line_dedup import without_boilerplate
+from lotwatch.llm.line_dedup import TemplateRules, without_boilerplate
 from lotwatch.llm.quality import QualityModel
 from lotwatch.llm.queries import corpus_table
 from lotwatch.sources import files
@@ -27,8 +27,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines from all but their first document, and drop the documents that held nothing else."""
-    cleaned = without_boilerplate(docs)
+    """Remove recurring lines from all but their first document, and drop the documents that held nothing else.
+
+    A lone copy of a document keeps its passages, so that the next stage recognises it and removes it whole.
+    """
+    cleaned = without_boilerplate(docs, TemplateRules(spare_copies=True))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
