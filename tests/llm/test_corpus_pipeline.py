@@ -30,16 +30,17 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     copies = [(300, CLEAN[70][1]), (301, edited(prose(75, 151), "edit", 2)), CLEAN[60]]
     odd = [(None, sentence("unnamed", 50)), (400, None), (401, ""), (402, sentence("long", 100_000))]
     leaked = (500, f"{sentence('leak', 90)} {QUESTION}")
+    quoting = (600, sentence("quoting", 90))
     rows = [*CLEAN, *SPOILED, *((doc_id, f"{text}\n{FOOTER}") for doc_id, text in signed), *copies, *odd, leaked]
+    rows.append((quoting[0], f"{quoting[1]}\n{CLEAN[30][1]}"))
 
     result = pieces.decode(run_on(spark, tmp_path, rows), pieces.load_transducer()).collect()
     assert bag((row.doc_id, row.text) for row in result) == bag(
-        [*CLEAN, (200, f"{signed[0][1]}\n{FOOTER}"), *signed[1:], *odd]
+        [*CLEAN, (200, f"{signed[0][1]}\n{FOOTER}"), *signed[1:], *odd, quoting]
     )
     for row in result:
-        assert row.round_trips and row.n_tokens == len(
-            row.token_ids or []
-        ) and (row.n_chars or 0) == len(row.text or "")
+        assert row.round_trips and row.n_tokens == len(row.token_ids or [])
+        assert (row.n_chars or 0) == len(row.text or "")
         assert {row[name] for name in corpus.CLASHING} == {"untouched"}
 
 
