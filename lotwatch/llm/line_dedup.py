@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import quoted
 from lotwatch.llm.batches import with_neutral_names
-from lotwatch.llm.words import WHITE_SPACE, split_words
 from lotwatch.operators.joins import Counted
 from lotwatch.sources.workspace import checkpointed
 
 WILDCARD = "<*>"
-_VARIABLE_MARK = "[0-9@]|://"
-_VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VARIABLE_MARK}))\S+"
+_OTHER_SPACES = "\t\v\f\r"
 # A leaf has at most 2 ** _MAX_FIELDS patterns of wildcards. In a longer line, a field spans several tokens.
-_MAX_FIELDS = 8
+_FIELD_BITS = 3
+_MAX_FIELDS = 1 << _FIELD_BITS
 # A document's outline has a mark for every so many tokens. Copies have this share of their marks in common.
 _TOKENS_PER_MARK, _COPY_SHARE = 4, 0.75
 
@@ -101,38 +100,51 @@ def _without(text: Column, numbers: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), rest)[0]
 
 
+def _between_spaces(line: Column) -> Column:
+    # Splitting at a single character needs no regular expression.
+    return F.array_remove(F.split(line, " "), "")
+
+
 def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """One row per line of enough tokens: its document and number, its hash, its leaf and its fields."""
+    """One row per line of enough tokens: its document and number, its hash, its leaf and its fields.
 
-    def tokenised(line: Column, number: Column) -> Column:
-        masked = F.when(line.rlike(_VARIABLE_MARK), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
-        spelling = F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE.decode())))
-        return F.struct(
-            number.alias("number"), spelling.alias("line"), split_words(masked, WHITE_SPACE).alias("tokens")
-        )
+    Spark interprets the bodies of lambdas, so they repeat as little as they can for each token and field.
+    """
+    depth = rules.leading_tokens
 
-    def parsed(line: Column) -> Column:
-        tokens, depth = line["tokens"], rules.leading_tokens
-        n_rest = F.greatest(F.size(tokens) - depth, F.lit(0)).cast("long")
-        n_fields = F.least(n_rest, F.lit(_MAX_FIELDS))
+    def tokenised(line: Column, number: Column) -> Column:
+        def described(trimmed: Column, tokens: Column, is_plain: bool) -> Column:
+            parts = {"number": number, "line": F.xxhash64(trimmed), "tokens": tokens, "is_plain": F.lit(is_plain)}
+            return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-        def end(place: Column) -> Column:
-            return (depth + F.floor(place * n_rest / F.greatest(n_fields, F.lit(1)))).cast("int")
+        marked = F.replace(F.regexp_replace(line, "[0-9]", "@"), F.lit("://"), F.lit("@"))
+        tokens = _between_spaces(F.regexp_replace(marked, f"[{_OTHER_SPACES}]", " "))
+        masked = F.transform(tokens, lambda token: F.when(token.contains("@"), WILDCARD).otherwise(token))
+        general = described(F.btrim(line, F.lit(f" {_OTHER_SPACES}")), masked, is_plain=False)
+        plain = described(F.trim(line), _between_spaces(line), is_plain=True)
+        return F.when(line.rlike(f"[0-9@/{_OTHER_SPACES}]"), general).otherwise(plain)
 
-        def field(place: Column) -> Column:
-            start = F.when(place == 0, 0).otherwise(end(place - 1))
-            return F.slice(tokens, start + 1, end(place) - start)
+    def parsed(line: Column) -> Column:
+        tokens = line["tokens"]
 
         def described(part: Column) -> Column:
-            n_literals = F.size(F.array_remove(part, WILDCARD))
+            n_literals = F.size(F.when(line["is_plain"], part).otherwise(F.array_remove(part, WILDCARD)))
             return F.struct(F.hash(part).alias("value"), F.size(part).alias("width"), n_literals.alias("n_literals"))
 
+        def end(place: int) -> Column:
+            return depth + F.shiftright(place * (F.size(tokens) - depth), _FIELD_BITS)
+
+        leading = F.slice(tokens, 1, depth)
+        wide = [F.slice(tokens, end(place) + 1, end(place + 1) - end(place)) for place in range(_MAX_FIELDS)]
+        narrow = F.transform(F.slice(tokens, depth + 1, _MAX_FIELDS), lambda token: F.array(token))
+        is_long = F.size(tokens) > depth + _MAX_FIELDS
+        fields = F.when(is_long, F.array(leading, *wide)).otherwise(F.concat(F.array(leading), narrow))
         return F.struct(
             line["number"].alias("number"),
             line["line"].alias("line"),
-            F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
+            F.xxhash64(F.size(tokens), leading).alias("leaf"),
             F.size(tokens).alias("n_tokens"),
-            F.transform(F.transform(F.sequence(F.lit(0), n_fields), field), described).alias("fields"),
+            F.transform(fields, described).alias("fields"),
         )
 
     lines = F.transform(F.split("text", "\n"), tokenised)
