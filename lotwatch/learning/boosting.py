@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 # Spark's trees add up to half the log-odds, and the loss that it reports is twice the log loss.
 MARGIN_TO_LOG_ODDS = 2
-# The first attempt expects the best loss before the learning rates add up to this. It affects only the time taken.
-_EXPECTED_TOTAL_RATE = 3
+# More rows take longer to overfit. The best loss is expected before the learning rates add up to the root of the rows
+# times this factor, or to the least total. Both affect only the time taken.
+_RATE_PER_ROOT_OF_ROWS, _LEAST_TOTAL_RATE = 0.15, 3
 
 
 @dataclass(frozen=True)
@@ -30,11 +31,11 @@ class EarlyStopping:
 
 
 def boost_until_stop(
-    learner: GBTClassifier, rows: DataFrame, stopping: EarlyStopping
+    learner: GBTClassifier, rows: DataFrame, n_rows: int, stopping: EarlyStopping
 ) -> tuple[GBTClassificationModel, list[float]]:
     """The trees up to the best validation loss, and the losses up to the stop. Validation rows shape no tree."""
     validation = stopping.rows.withColumn(learner.getWeightCol(), F.lit(1.0))
-    limit, n_trees = learner.getMaxIter(), stopping.patience + math.ceil(_EXPECTED_TOTAL_RATE / learner.getStepSize())
+    limit, n_trees = learner.getMaxIter(), expected_best_round(n_rows, learner.getStepSize()) + stopping.patience
     while True:
         n_trees = limit if 1.5 * n_trees > limit else n_trees
         model = learner.fit(rows, {learner.maxIter: n_trees})
@@ -44,6 +45,11 @@ def boost_until_stop(
         n_trees *= 2
 
 
+def expected_best_round(n_rows: int, learning_rate: float) -> int:
+    """A guess that sizes the first fit. On large data it passes any limit, so that no tree is grown twice."""
+    return math.ceil(max(_RATE_PER_ROOT_OF_ROWS * math.sqrt(n_rows), _LEAST_TOTAL_RATE) / learning_rate)
+
+
 def first_trees(spark: SparkSession, model: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
     """``model`` as it was after ``n_trees``, through a constructor that Spark offers in Scala only."""
     whole, construct = model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel

@@ -118,9 +118,8 @@ def fit_model(
         return Model(family, params, training.encoder, _without_summary(rows.sparkSession, learner.fit(rows)))
     if family == "random_forest" or stopping is None:
         return Model(family, params, training.encoder, learner.fit(rows))
-    predictor, losses = boost_until_stop(
-        learner, rows, replace(stopping, rows=stopping.rows.select(vector(slots), LABEL))
-    )
+    stopping = replace(stopping, rows=stopping.rows.select(vector(slots), LABEL))
+    predictor, losses = boost_until_stop(learner, rows, training.n_rows, stopping)
     return Model(family, params, training.encoder, predictor, tuple(losses))
 
 

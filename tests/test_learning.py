@@ -17,7 +17,7 @@ from pytest import approx
 
 from lotwatch.errors import Refused
 from lotwatch.learning.backtest import fit_fold, prepare_fold
-from lotwatch.learning.boosting import best_round, first_trees, until_stop
+from lotwatch.learning.boosting import best_round, expected_best_round, first_trees, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
 from lotwatch.learning.inputs import INPUTS, WEIGHT, FeatureEncoder, clean_inputs, training_set
@@ -255,6 +255,10 @@ def test_patience_counts_from_the_earliest_best_loss():
     assert until_stop(losses, 4) == losses
 
 
+def test_large_data_is_boosted_to_the_limit_in_one_fit():
+    assert expected_best_round(1, 0.05) < expected_best_round(2_000, 0.05) < 500 < expected_best_round(100_000, 0.05)
+
+
 def test_early_stopping_keeps_the_best_trees_and_shapes_none(prepared):
     params = {"n_trees": 200, "learning_rate": 0.25, "min_leaf_rows": 3, "max_depth": 3, "row_fraction": 0.8}
     model = fit_fold(prepared, SETTINGS, params)
