@@ -7,6 +7,7 @@ evaluate, explain or apply it, and a search that was stopped should not repeat t
 from __future__ import annotations
 
 import hashlib
+import inspect
 import threading
 from collections.abc import Mapping
 from contextlib import suppress
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import lotwatch
+from lotwatch.learning import boosting, inputs, models
 from lotwatch.learning.boosting import EarlyStopping
 from lotwatch.learning.inputs import TrainingSet
 from lotwatch.learning.models import Model, fit_model, resolve_params
@@ -35,6 +37,8 @@ def fit_or_reuse(
         return fit_model(family, training, params, seed, stopping)
     deciding = (
         (lotwatch.__version__, spark.version, family, resolve_params(family, params), seed),
+        # The shared folder may outlive a change to the learner.
+        [inspect.getsource(module) for module in (boosting, inputs, models)],
         (training.encoder, training.max_bins, _digest(training.rows)),
         stopping and (stopping.patience, _digest(stopping.rows)),
     )
