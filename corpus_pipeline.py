@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines from all but their first document, and drop the documents that held nothing else.
 
-    A lone copy of a document keeps its passages, so that the next stage recognises it and removes it whole.
+    A lone copy of a document keeps its passages only if the next stage will link the two, and so remove it whole.
     """
     cleaned = without_boilerplate(docs, TemplateRules(spare_copies=True))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

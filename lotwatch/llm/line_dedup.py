@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import quoted
 from lotwatch.llm.batches import with_neutral_names
+from lotwatch.llm.parity_sketch import Similarity
+from lotwatch.llm.words import WHITE_SPACE, ascii_lower, split_words
 from lotwatch.operators.joins import Counted
 from lotwatch.sources.workspace import checkpointed
 
@@ -27,8 +29,7 @@ _OTHER_SPACES = "\t\v\f\r"
 # A leaf has at most 2 ** _MAX_FIELDS patterns of wildcards. In a longer line, a field spans several tokens.
 _FIELD_BITS = 3
 _MAX_FIELDS = 1 << _FIELD_BITS
-# A document's outline has a mark for every so many tokens. Copies have this share of their marks in common.
-_TOKENS_PER_MARK, _COPY_SHARE = 4, 0.75
+_PAIR = ["first", "last"]
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,9 @@ class TemplateRules:
     keep_first: bool = True
     # A line of more tokens than this is a passage.
     passage_tokens: int = 50
-    # Leave a passage alone if its only two documents look like copies of each other. This is for corpora whose
-    # near duplicates are removed next: a copy that has lost its passages would no longer be found, and stay as a stub.
+    # Leave a passage alone if its only two documents, as they are returned, link under the default ``Similarity``.
+    # This is for corpora whose near duplicates are removed next: a copy that has lost its passages would no longer be
+    # found, and stay as a stub.
     spare_copies: bool = False
 
 
@@ -63,10 +65,12 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     busy_leaves = checkpointed(parsed.groupBy("leaf", "n_tokens").count().where(F.col("count") >= needed))
     lines = checkpointed(parsed.join(busy_leaves, "leaf", "left_semi"))
     distinct = checkpointed(_distinct_lines(lines))
-    recurring = _templated_lines(distinct, rules).union(_passages(distinct, parsed, rules))
-    recurring = checkpointed(recurring.groupBy("line").agg(F.min("first").alias("first")))
+    recurring = checkpointed(_templated_lines(distinct, rules).groupBy("line").agg(F.min("first").alias("first")))
 
-    dropped = lines.join(recurring, "line").where((F.col("document") != F.col("first")) | F.lit(not rules.keep_first))
+    is_surplus = (F.col("document") != F.col("first")) | F.lit(not rules.keep_first)
+    templated = lines.join(recurring, "line").where(is_surplus).select("document", "n_parsed", "number")
+    passages = _passage_lines(lines, distinct, rules).where(is_surplus)
+    dropped = _sparing_copies(docs, templated, passages) if rules.spare_copies else _added(templated, passages)
     verdicts = dropped.groupBy("document", "n_parsed").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     verdicts = Counted(verdicts).join_side()
     joined = docs.join(verdicts, _document(docs["doc_id"], docs["text"]) == verdicts["document"], "left")
@@ -166,31 +170,70 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
     return held.groupBy("line", "leaf", "n_tokens", "fields").agg(*_support())
 
 
-def _passages(distinct: DataFrame, parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The long lines that several documents hold, each with the ``first`` of those."""
+def _passage_lines(lines: DataFrame, distinct: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The long lines that several documents hold, each with the number and the ``first`` and ``last`` of those."""
     passages = distinct.where(f"n_tokens > {rules.passage_tokens} AND occurrences > 1")
-    if rules.spare_copies:
-        holders = ["first", "last", "occurrences"]
-        pairs = checkpointed(passages.where("occurrences = 2").select(*holders).distinct())
-        passages = passages.join(_copies(pairs, parsed), holders, "left_anti")
-    return passages.select("line", "first")
-
-
-def _copies(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The ``pairs`` of documents (``first``, ``last``) whose tokens lie mostly in lines that begin alike in both."""
-    involved = checkpointed(pairs.select(F.explode(F.array("first", "last")).alias("document")).distinct())
-    openings = parsed.selectExpr("document", "fields[0].value AS opening", "n_tokens")
-    marks = F.expr(f"transform(sequence(0, n_tokens div {_TOKENS_PER_MARK}), mark -> hash(opening, mark))")
-    outlines = openings.join(involved, "document", "left_semi").groupBy("document")
-    outlines = checkpointed(outlines.agg(F.array_distinct(F.flatten(F.collect_list(marks))).alias("outline")))
-
-    # Sizes are compared first, so that the outline of a huge document is not sent to each small one that quotes it.
-    sizes = outlines.select("document", F.size("outline"))
+    return lines.select("line", "document", "n_parsed", "number").join(
+        passages.select("line", "occurrences", *_PAIR), "line"
+    )
+
+
+def _added(dropped: DataFrame, passages: DataFrame) -> DataFrame:
+    return dropped.union(passages.select(*dropped.columns))
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("document"))
+
+
+def _sparing_copies(docs: DataFrame, templated: DataFrame, passages: DataFrame) -> DataFrame:
+    """The lines to drop: ``templated``, and ``passages`` unless their only two documents remain near copies.
+
+    A pair that is not spared loses lines, so the other pairs of the shortened documents are compared again.
+    """
+    passages = checkpointed(passages)
+    paired = passages.where("occurrences = 2")
+    dropped = checkpointed(_added(templated, passages.where("occurrences > 2")))
+    spared = doubtful = checkpointed(paired.select(*_PAIR).distinct())
+    while not doubtful.isEmpty():
+        unlike = checkpointed(doubtful.join(_copies(doubtful, docs, dropped), _PAIR, "left_anti"))
+        if unlike.isEmpty():
+            break
+        lost = paired.join(unlike, _PAIR, "left_semi")
+        dropped = checkpointed(_added(dropped, lost))
+        spared = checkpointed(spared.join(unlike, _PAIR, "left_anti"))
+        shortened = _members(spared).join(lost.select("document"), "document", "left_semi")
+        doubtful = checkpointed(shortened.select(*_PAIR).distinct())
+    return dropped
+
+
+def _shingles(text: Column, size: int) -> Column:
+    """The distinct hashes of a text's runs of ``size`` words. A shorter text is one run."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size))))
+
+    return F.transform(F.array(split_words(ascii_lower(text), WHITE_SPACE)), hashes)[0]
+
+
+def _copies(pairs: DataFrame, docs: DataFrame, dropped: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``pairs`` of documents (``first``, ``last``) whose texts link once the lines ``dropped`` are gone."""
+    losses = _members(pairs).select("document").distinct().join(dropped, "document", "left")
+    losses = Counted(losses.groupBy("document").agg(F.collect_set("number").alias("numbers"))).join_side()
+    texts = docs.select(_document(F.col("doc_id"), F.col("text")).alias("document"), "text").join(losses, "document")
+    shingles = _shingles(_without(F.col("text"), F.col("numbers")), similarity.shingle_words)
+    sets = checkpointed(texts.select("document", shingles.alias("shingles")))
+
+    # Sizes are compared first, so that the shingles of a huge document are not sent to each small one that quotes it.
+    part, whole = similarity.as_ratio()
+    sizes = checkpointed(sets.select("document", F.size("shingles")).distinct())
     sized = pairs.join(sizes.toDF("first", "n_first"), "first").join(sizes.toDF("last", "n_last"), "last")
-    needed = _COPY_SHARE * (F.col("n_first") + F.col("n_last")) / 2
-    alike = sized.where(F.least("n_first", "n_last") >= needed)
-    alike = alike.join(outlines.toDF("first", "of_first"), "first").join(outlines.toDF("last", "of_last"), "last")
-    return alike.where(F.size(F.array_intersect("of_first", "of_last")) >= needed).select(*pairs.columns)
+    alike = sized.where(f"{whole}L * least(n_first, n_last) >= {part}L * greatest(n_first, n_last)")
+    sides = [F.expr(f"any_value(if(document = {side}, shingles, NULL), true) AS of_{side}") for side in _PAIR]
+    both = sets.join(Counted(_members(alike)).join_side(), "document").groupBy(*_PAIR).agg(*sides)
+    n_shared, n_both = "size(array_intersect(of_first, of_last))", "(size(of_first) + size(of_last))"
+    return both.where(f"{whole + part}L * {n_shared} >= {part}L * {n_both}").select(*_PAIR)
 
 
 def _templated_lines(distinct: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -81,6 +81,29 @@ def test_a_passage_recurs_in_two_documents_unless_copies_are_spared(spark, spare
     assert dropped == {2: [1], 8: [0]} | ({} if spare_copies else {4: [0], 6: [0]})
 
 
+def dropped_lines(spark, docs, **rules):
+    texts = docs_of(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in docs])
+    cleaned = drop_recurring_lines(texts, TemplateRules(**rules))
+    return {row.doc_id: row.dropped_lines for row in cleaned.collect() if row.dropped_lines}
+
+
+def test_copies_are_spared_from_the_jaccard_threshold_on(spark):
+    def pair(ids, n_shared, n_own):
+        return [(doc_id, [sentence(ids, n_shared), f"And then {sentence(doc_id, n_own)}"]) for doc_id in ids]
+
+    # The pairs share 98 of 150, 90 of 120 and 89 of 119 shingles.
+    docs = [*pair((1, 2), 100, 26), *pair((3, 4), 92, 15) * 2, *pair((5, 6), 91, 15)]
+    ending = sentence("ending", 60)
+    docs += [(7, [sentence("case", 60), ending]), (None, [sentence("case", 60), ending.replace("a", "A")])]
+    assert dropped_lines(spark, docs, spare_copies=True) == {2: [0], 6: [0]}
+
+
+def test_copies_are_judged_on_the_texts_that_are_returned(spark):
+    quote, passage = sentence("quote", 100), sentence("passage", 60)
+    docs = [(1, [quote, sentence(1, 300)]), (2, [quote, passage]), (3, [f"{quote} indeed", passage])]
+    assert dropped_lines(spark, docs, spare_copies=True) == {2: [0], 3: [1]}
+
+
 def test_job_equals_a_plain_parse_and_runs_no_python(spark, data_dir):
     docs = corpus.stored_rows(data_dir, "documents", "doc_id", "text")
     cleaned = texts_without_boilerplate(spark, data_dir)
