@@ -4,8 +4,10 @@ As in the log parser Drain (He et al., 2017), tokens that look like numbers or a
 routed to a leaf by its number of tokens and its leading tokens. Drain then merges lines one by one, which depends on
 their order. Here the rest of a line is cut into a few fields. A field is *constant* if its value recurs at that place
 in the leaf, and the line proposes the template that has wildcards for its other fields. Every line of the leaf that
-fits a template counts for it. A *passage*, a line too long to be written twice by chance, is its own template and
-recurs as soon as a second document holds it.
+fits a template counts for it.
+
+A *passage* is a run of whole lines too long to be written twice by chance. It recurs as soon as a second document
+holds the same lines in the same order, whatever blank lines lie between them.
 
 Only hashes are shuffled. Each distinct line is counted before any join, and no step gathers the lines of a leaf.
 """
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import quoted
@@ -44,7 +46,7 @@ class TemplateRules:
     min_constant_share: float = 0.7
     # The document with the smallest id keeps its lines, so that a passage stays in the corpus once.
     keep_first: bool = True
-    # A line of more tokens than this is a passage.
+    # A line, or a run of consecutive lines, of more tokens than this is a passage.
     passage_tokens: int = 50
     # Leave a passage alone if its only two documents, as they are returned, link under the default ``Similarity``.
     # This is for corpora whose near duplicates are removed next: a copy that has lost its passages would no longer be
@@ -53,33 +55,38 @@ class TemplateRules:
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with all its rows and columns, and the lines of recurring templates removed.
+    """``docs`` (``doc_id``, ``text``) with all its rows and columns, and recurring templates and passages removed.
 
-    ``dropped_lines`` lists their numbers from 0, and ``is_emptied`` tells that they were all the lines long enough
-    to have a template. Columns of those two names are replaced. Other lines stay as they are, however long, and
-    null and empty texts pass unchanged. Rows with the same id and text are one document. Among tied ids a hash of
-    the text decides which is first, and null ids come last.
+    ``dropped_lines`` lists their line numbers from 0. ``is_emptied`` tells that they include all the lines long enough
+    to have a template or, in a text without such lines, all that are not blank. Columns of those two names are
+    replaced. Other lines stay as they are, however long, and null and empty texts pass unchanged. Rows with the same
+    id and text are one document. Among tied ids a hash of the text decides which is first, and null ids come last.
     """
     parsed = checkpointed(_parsed_lines(docs, rules))
-    needed = F.when(F.col("n_tokens") > rules.passage_tokens, 2).otherwise(rules.min_occurrences)
-    busy_leaves = checkpointed(parsed.groupBy("leaf", "n_tokens").count().where(F.col("count") >= needed))
-    lines = checkpointed(parsed.join(busy_leaves, "leaf", "left_semi"))
-    distinct = checkpointed(_distinct_lines(lines))
+    has_template = F.col("n_tokens") >= rules.min_tokens
+    leaves = parsed.where(has_template).groupBy("leaf").count()
+    busy_leaves = checkpointed(leaves.where(F.col("count") >= rules.min_occurrences))
+    lines = checkpointed(parsed.where(has_template).drop("position").join(busy_leaves, "leaf", "left_semi"))
+    distinct = checkpointed(_with_holders(lines, "line", "leaf", "n_tokens", "fields"))
     recurring = checkpointed(_templated_lines(distinct, rules).groupBy("line").agg(F.min("first").alias("first")))
 
     is_surplus = (F.col("document") != F.col("first")) | F.lit(not rules.keep_first)
-    templated = lines.join(recurring, "line").where(is_surplus).select("document", "n_parsed", "number")
-    passages = _passage_lines(lines, distinct, rules).where(is_surplus)
+    templated = lines.join(recurring, "line").where(is_surplus).select("document", "n_parsed", "number", "n_tokens")
+    passages = _passage_lines(parsed, rules).where(is_surplus)
     dropped = _sparing_copies(docs, templated, passages) if rules.spare_copies else _added(templated, passages)
-    verdicts = dropped.groupBy("document", "n_parsed").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    verdicts = dropped.groupBy("document", "n_parsed").agg(
+        F.sort_array(F.collect_set("number")).alias("numbers"),
+        F.size(F.collect_set(F.when(has_template, F.col("number")))).alias("n_lost"),
+    )
     verdicts = Counted(verdicts).join_side()
     joined = docs.join(verdicts, _document(docs["doc_id"], docs["text"]) == verdicts["document"], "left")
 
+    text = F.when(verdicts["numbers"].isNull(), docs["text"]).otherwise(_without(docs["text"], verdicts["numbers"]))
+    is_emptied = F.when(verdicts["n_parsed"] == 0, ~text.rlike(r"\S"))
     results = {
         "dropped_lines": F.coalesce(verdicts["numbers"], F.array()),
-        "is_emptied": F.coalesce(F.array_size(verdicts["numbers"]) == verdicts["n_parsed"], F.lit(False)),
+        "is_emptied": F.coalesce(is_emptied, verdicts["n_lost"] == verdicts["n_parsed"], F.lit(False)),
     }
-    text = F.when(verdicts["numbers"].isNull(), docs["text"]).otherwise(_without(docs["text"], verdicts["numbers"]))
     columns = {name: docs[quoted(name)] for name in docs.columns if name.lower() not in results}
     return joined.select(*(column.alias(name) for name, column in (columns | {"text": text} | results).items()))
 
@@ -110,8 +117,9 @@ def _between_spaces(line: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """One row per line of enough tokens: its document and number, its hash, its leaf and its fields.
+    """One row per line that is not blank: its document and number, its hash, its leaf and its fields.
 
+    ``position`` numbers just these lines, and ``n_parsed`` counts those of the document that can have a template.
     Spark interprets the bodies of lambdas, so they repeat as little as they can for each token and field.
     """
     depth = rules.leading_tokens
@@ -128,7 +136,7 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         plain = described(F.trim(line), _between_spaces(line), is_plain=True)
         return F.when(line.rlike(f"[0-9@/{_OTHER_SPACES}]"), general).otherwise(plain)
 
-    def parsed(line: Column) -> Column:
+    def parsed(line: Column, position: Column) -> Column:
         tokens = line["tokens"]
 
         def described(part: Column) -> Column:
@@ -145,6 +153,7 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         fields = F.when(is_long, F.array(leading, *wide)).otherwise(F.concat(F.array(leading), narrow))
         return F.struct(
             line["number"].alias("number"),
+            position.alias("position"),
             line["line"].alias("line"),
             F.xxhash64(F.size(tokens), leading).alias("leaf"),
             F.size(tokens).alias("n_tokens"),
@@ -152,10 +161,11 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         )
 
     lines = F.transform(F.split("text", "\n"), tokenised)
-    lines = F.transform(F.filter(lines, lambda line: F.size(line["tokens"]) >= rules.min_tokens), parsed)
+    lines = F.transform(F.filter(lines, lambda line: F.size(line["tokens"]) > 0), parsed)
     parsed_docs = docs.select(_document(F.col("doc_id"), F.col("text")).alias("document"), lines.alias("lines"))
+    n_parsed = F.size(F.filter("lines", lambda line: line["n_tokens"] >= rules.min_tokens))
     # With a plain inline, the optimiser would parse every text a second time to see whether it has lines.
-    exploded = parsed_docs.select("document", F.size("lines").alias("n_parsed"), F.inline_outer("lines"))
+    exploded = parsed_docs.withColumn("n_parsed", n_parsed).select("document", "n_parsed", F.inline_outer("lines"))
     return exploded.where("line IS NOT NULL")
 
 
@@ -163,19 +173,45 @@ def _support() -> list[Column]:
     return [F.sum("occurrences").alias("occurrences"), F.min("first").alias("first"), F.max("last").alias("last")]
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, with the number of its documents (``occurrences``) and the ``first`` and ``last`` of them."""
-    held = lines.drop("number", "n_parsed").distinct()
+def _with_holders(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key once, with the number of its documents (``occurrences``) and the ``first`` and ``last`` of them."""
+    held = rows.select(*keys, "document").distinct()
     held = held.selectExpr("*", "1 AS occurrences", "document AS first", "document AS last")
-    return held.groupBy("line", "leaf", "n_tokens", "fields").agg(*_support())
+    return held.groupBy(*keys).agg(*_support())
 
 
-def _passage_lines(lines: DataFrame, distinct: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The long lines that several documents hold, each with the number and the ``first`` and ``last`` of those."""
-    passages = distinct.where(f"n_tokens > {rules.passage_tokens} AND occurrences > 1")
-    return lines.select("line", "document", "n_parsed", "number").join(
-        passages.select("line", "occurrences", *_PAIR), "line"
-    )
+def _shortest_passages(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The shortest ``passage`` of repeated ``lines`` that begins at each line, and the shortest that ends there.
+
+    These cover every longer passage, so two documents share a passage just if they share all of these inside it.
+    """
+    repeated = checkpointed(parsed.groupBy("line").count().where("count > 1").select("line"))
+    lines = parsed.drop("leaf", "fields").join(repeated, "line", "left_semi")
+    lines = checkpointed(lines).repartition("document").distinct()
+    in_order = Window.partitionBy("document").orderBy("position")
+    run, end = F.col("position") - F.row_number().over(in_order), F.sum("n_tokens").over(in_order)
+    lines = lines.withColumns({"run": run, "end": end}).withColumn("start", F.col("end") - F.col("n_tokens"))
+
+    def passage(reach: WindowSpec) -> Column:
+        total, longest = F.sum("n_tokens").over(reach), F.max("n_tokens").over(reach)
+        # A token or two beside a line that is a passage by itself are equal by chance.
+        is_chance = (longest > rules.passage_tokens) & (total - longest).between(1, rules.min_tokens - 1)
+        name = F.xxhash64(F.collect_list("line").over(reach)).alias("passage")
+        members = F.collect_list(F.struct("number", "n_tokens")).over(reach).alias("lines")
+        return F.when((total > rules.passage_tokens) & ~is_chance, F.struct(name, members))
+
+    in_run = Window.partitionBy("document", "run")
+    onward = passage(in_run.orderBy("start").rangeBetween(0, rules.passage_tokens))
+    backward = passage(in_run.orderBy("end").rangeBetween(-rules.passage_tokens, 0))
+    found = lines.withColumn("found", F.array_distinct(F.array_compact(F.array(onward, backward))))
+    return found.select("document", "n_parsed", F.inline("found"))
+
+
+def _passage_lines(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The lines of each passage that several documents hold, with the number, ``first`` and ``last`` of those."""
+    passages = checkpointed(_shortest_passages(parsed, rules))
+    recurring = checkpointed(_with_holders(passages, "passage").where("occurrences > 1"))
+    return passages.join(recurring, "passage").select("document", "n_parsed", "occurrences", *_PAIR, F.inline("lines"))
 
 
 def _added(dropped: DataFrame, passages: DataFrame) -> DataFrame:

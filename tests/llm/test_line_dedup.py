@@ -2,17 +2,49 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate
+from os.path import commonprefix
 
 import pytest
 
 from lotwatch.llm.line_dedup import TemplateRules, drop_recurring_lines, without_boilerplate
 from lotwatch.llm.queries import texts_without_boilerplate
 from tests.llm import corpus
-from tests.llm.corpus import bag, docs_of, edited, prose, sentence
+from tests.llm.corpus import bag, docs_of, edited, prose, sentence, spaced_words
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
+def passage_lines(docs):
+    """The ids and line numbers inside runs of over 50 words that an earlier document holds too."""
+    seen, found = defaultdict(list), set()
+    for doc_id, text in sorted(docs):
+        numbered = [(number, line.strip(" \t\r")) for number, line in enumerate(text.split("\n")) if spaced_words(line)]
+        lines = [line for _, line in numbered]
+        for start, line in enumerate(lines):
+            for other, place in seen[line]:
+                if start and place and lines[start - 1] == other[place - 1]:
+                    continue
+                sizes = [len(spaced_words(shared)) for shared in commonprefix([lines[start:], other[place:]])]
+                found |= {
+                    (doc_id, numbered[start + step][0])
+                    for first in range(len(sizes))
+                    for steps in (range(first, len(sizes)), range(first, -1, -1))
+                    for step in shortest_passage(steps, sizes)
+                }
+        for place, line in enumerate(lines):
+            seen[line].append((lines, place))
+    return found
+
+
+def shortest_passage(steps, sizes):
+    for n_lines, total in enumerate(accumulate(sizes[step] for step in steps), 1):
+        if total > 50:
+            last = sizes[steps[n_lines - 1]]
+            return [] if last > 50 and total - last in (1, 2) else steps[:n_lines]
+    return []
+
+
 def brute_force(docs):
     """The default rules, leaf by leaf on the tokens themselves."""
     holders, leaves, first_of_line = defaultdict(set), defaultdict(dict), {}
@@ -35,8 +67,13 @@ def brute_force(docs):
                 first_of_line |= {other: min(*ids, first_of_line.get(other, ids[0])) for other in fitting}
             if n_tokens > 50 and len(ids := list(holders[line])) > 1:
                 first_of_line[line] = min(*ids, first_of_line.get(line, ids[0]))
+    in_passages = passage_lines(docs)
     return {
-        doc_id: "\n".join(line for line in text.split("\n") if first_of_line.get(line.strip(" \t\r"), doc_id) == doc_id)
+        doc_id: "\n".join(
+            line
+            for number, line in enumerate(text.split("\n"))
+            if first_of_line.get(line.strip(" \t\r"), doc_id) == doc_id and (doc_id, number) not in in_passages
+        )
         for doc_id, text in docs
     }
 
@@ -78,7 +115,7 @@ def test_a_passage_recurs_in_two_documents_unless_copies_are_spared(spark, spare
     texts = docs_of(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in docs])
     cleaned = drop_recurring_lines(texts, TemplateRules(spare_copies=spare_copies))
     dropped = {row.doc_id: row.dropped_lines for row in cleaned.collect() if row.dropped_lines}
-    assert dropped == {2: [1], 8: [0]} | ({} if spare_copies else {4: [0], 6: [0]})
+    assert dropped == {2: [1], 8: [0]} | ({} if spare_copies else {4: [0, 1], 6: [0]})
 
 
 def dropped_lines(spark, docs, **rules):
@@ -104,6 +141,37 @@ def test_copies_are_judged_on_the_texts_that_are_returned(spark):
     assert dropped_lines(spark, docs, spare_copies=True) == {2: [0], 3: [1]}
 
 
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_a_passage_may_span_lines(spark, spare_copies):
+    def lines(seed, *sizes):
+        return [sentence((seed, place), size) for place, size in enumerate(sizes)]
+
+    common, (head, tail), apart = sentence("common", 8), lines("around", 22, 21), lines("apart", 30, 30)
+    shared = {
+        0: [common],
+        **dict.fromkeys((1, 2), lines("three", 37, 30, 37)),
+        **dict.fromkeys((3, 4), lines("too short", 25, 25)),
+        **dict.fromkeys((5, 6), [head, common, tail]),
+        **dict.fromkeys((7, 8), lines("mixed", 10, 60, 10)),
+        9: lines("brief", 25, 1, 25),
+        10: ["\r\n\n".join(lines("brief", 25, 1, 25))],
+        11: [apart[0], sentence("between", 5), apart[1]],
+        12: apart,
+        13: lines("reversed", 30, 30),
+        14: lines("reversed", 30, 30)[::-1],
+        15: lines("twice in one", 30, 30) * 2,
+    }
+    docs = [(doc_id, [sentence(doc_id, 80), *held]) for doc_id, held in shared.items()]
+    expected = {2: [1, 2, 3], 5: [2], 6: [1, 2, 3], 8: [1, 2, 3], 10: [1, 3, 5]}
+    assert dropped_lines(spark, docs + docs[2:5], spare_copies=spare_copies) == expected
+
+
+def test_a_list_of_single_words_is_emptied_only_if_none_is_left(spark):
+    shared, own = "\n".join(prose("list", 60)), "\n".join(prose("own", 5))
+    docs = [(1, shared), (2, f"{shared}\n{own}"), (3, f"{shared}\n"), (4, f"{shared}\n{sentence(4, 9)}")]
+    assert bag(without_boilerplate(docs_of(spark, docs)).collect()) == [(1, shared), (2, own), (4, sentence(4, 9))]
+
+
 def test_job_equals_a_plain_parse_and_runs_no_python(spark, data_dir):
     docs = corpus.stored_rows(data_dir, "documents", "doc_id", "text")
     cleaned = texts_without_boilerplate(spark, data_dir)
