@@ -21,6 +21,9 @@ JOBS = (
     queries.embedding_groups,
     queries.contamination_report,
     queries.encoded_documents,
+    queries.nearest_neighbours,
+    queries.conversation_prefixes,
+    queries.filter_interactions,
 )
 
 

@@ -33,7 +33,7 @@ def map_slices(
         for part in _slices(batches, sized_by):
             yield pa.record_batch(list(function(part)), schema=arrow_schema)
 
-    return _in_small_batches(frame).mapInArrow(run, struct)
+    return in_small_batches(frame).mapInArrow(run, struct)
 
 
 def append_columns(
@@ -55,7 +55,7 @@ def append_columns(
             computed = pa.record_batch(list(function(part.column(sent.index(source)))), schema=arrow_schema)
             yield pa.record_batch([*part.columns[: len(kept)], *computed.columns], names=result.names)
 
-    return _in_small_batches(inputs).mapInArrow(run, result).toDF(*kept, *added.names)
+    return in_small_batches(inputs).mapInArrow(run, result).toDF(*kept, *added.names)
 
 
 def map_groups(
@@ -87,7 +87,7 @@ def with_neutral_names(frame: DataFrame, *inputs: str) -> DataFrame:
     return frame.toDF(*(name if name in inputs else f"column_{place}" for place, name in enumerate(frame.columns)))
 
 
-def _in_small_batches(frame: DataFrame) -> DataFrame:
+def in_small_batches(frame: DataFrame) -> DataFrame:
     """Bound Arrow batches to a few slices, unless the session has a bound of its own.
 
     Spark's default lets a whole split of texts into one batch, and holds several copies of it outside the heap.

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from lotwatch.llm import pieces
 from lotwatch.llm.decontamination import benchmark_overlap
 from lotwatch.llm.embedding_dedup import near_duplicate_vectors
+from lotwatch.llm.filter_audit import audit_filters
 from lotwatch.llm.html_extraction import extract_main_text
 from lotwatch.llm.jaccard_join import near_duplicate_groups
 from lotwatch.llm.license_scan import scan_licenses
 from lotwatch.llm.license_templates import KEY_PHRASES, NOTICES
 from lotwatch.llm.line_dedup import drop_recurring_lines
 from lotwatch.llm.lm_scoring import LanguageModel
+from lotwatch.llm.neighbours import VectorIndex
+from lotwatch.llm.prefix_trie import PrefixTrie
 from lotwatch.llm.quality import MIN_SCORE, QualityModel
 from lotwatch.sources.tables import read_table
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``."""
+    """One of ``documents``, ``embeddings``, ``pages``, ``benchmark``, ``labels`` and ``conversations``."""
     return read_table(spark, data_dir, name, declared=False)
 
 
@@ -102,3 +105,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr(
         "doc_id", "token_ids", "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens", "round_trips"
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth, with pruning relaxed as far as measured recall allows."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    index, queries = VectorIndex.build(vectors), vectors.where("vec_id % 50 = 0")
+    relaxation, recall = index.tune(queries, k=5)
+    found = index.search(queries, 5, relaxation).withColumnRenamed("neighbour_id", "vec_id")
+    return found.withColumns({"relaxation": F.lit(relaxation), "measured_recall": F.lit(recall)})
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the ids of the conversations that end there."""
+    nodes = trie.nodes().join(trie.ending_digests(), "node", "left")
+    return nodes.withColumn("ends_sha256", F.expr("coalesce(ends_sha256, sha2('', 256))")).drop("node", "parent")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and what sharing it saves."""
+    return trie_report(PrefixTrie.build(corpus_table(spark, data_dir, "conversations")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what each of five filters removes at every step of every order, and its Shapley share."""
+    return audit_filters(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
