@@ -1,82 +1,83 @@
 """Parquet tables that change whole or not at all.
 
-A table is a list of folders, its *layers*, which are written once and never changed. A numbered JSON commit lists
-the layers of each version and is written last, so readers see the old table until a change is complete, and a stopped
-job leaves no trace in it. Two writers that start from the same version cannot both commit where renames are atomic,
-as on HDFS; on object stores, give each table one writer at a time.
+Every change is written as a new folder of plain Parquet. A numbered marker, written last, lists the folders that make
+up the table, so readers see the old table until a change is complete, and a stopped job leaves no trace in it. Two
+writers that start from the same marker cannot both commit where renames are atomic, as on HDFS; on object stores, give
+each table one writer at a time. Nothing is ever removed.
 
-A merge writes only its own rows. Their layer hides earlier rows with the same keys when the table is read, and now
-and then layers of similar size are folded into one.
+A merge writes only its own rows, with a batch number. Reading keeps the latest batch of each key.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwatch.errors import Refused
+from lotwatch.functions.sql import quoted
 from lotwatch.operators.joins import union_all
 from lotwatch.sources import files
 from lotwatch.sources.literals import empty_frame
 
-_COMMITS, _DATA = "_commits", "data"
-MAX_MERGED_LAYERS = 8
-# A reader may still be at work on one of the last few versions.
-KEPT_VERSIONS = 20
-
-
-class Layer(NamedTuple):
-    """``folder`` lies below the table's own, unless it is the absolute path of Parquet data that was taken over."""
-
-    folder: str
-    n_bytes: int
-    is_merged: bool = False
-
-    @property
-    def is_own(self) -> bool:
-        return self.folder.startswith(f"{_DATA}/")
+BATCH, FILE = "_batch", "_file"
+_COMMITS, _DATA = "_commits", "data/"
 
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, files.join(path, _COMMITS))
 
 
+def is_own(folder: str) -> bool:
+    """Whether a folder lies below its table. The others are absolute paths of Parquet data that was taken over."""
+    return folder.startswith(_DATA)
+
+
 class VersionedTable:
     """The table at ``path``, as of the moment this object was made or last committed to it.
 
-    ``last_batch`` is the newest stream batch that a commit has named, so that a replayed batch can be recognised.
-    ``only_grew`` tells that no commit has replaced a row.
+    The last ``n_merges`` of its ``folders`` were merged in by ``keys``. ``last_batch`` is the newest stream batch that
+    a commit has named, so that a replayed batch can be recognised. ``only_grew`` tells that no row was ever replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.version = self._latest_version()
-        commit = files.read_json(spark, self._commit_path(self.version)) if self.version else {}
-        self.layers = [Layer(*layer) for layer in commit.get("layers", [])]
-        self.last_batch: int = commit.get("last_batch", -1)
-        self.only_grew: bool = commit.get("only_grew", True)
-        self._keys: list[str] = commit.get("keys", [])
-        self._schema = StructType.fromJson(commit["schema"]) if commit else None
-        # The folders that this object has written, each with the last version that needed it.
-        self._written: dict[str, int] = {}
+        markers = files.list_names(spark, files.join(self.path, _COMMITS)) if is_versioned(spark, self.path) else []
+        self.version = int(markers[-1].removesuffix(".json")) if markers else 0
+        self._adopt(files.read_json(spark, self._marker_path(self.version)) if markers else {})
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
-    def location(self, layer: Layer) -> str:
-        return files.join(self.path, layer.folder) if layer.is_own else layer.folder
+    def location(self, folder: str) -> str:
+        return files.join(self.path, folder) if is_own(folder) else folder
 
     def read(self) -> DataFrame:
+        return self.current(self.scan(self.folders))
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """All rows in ``folders``, also replaced ones, with their ``BATCH`` and the name of their ``FILE``."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        return self._resolved(self.layers, self._keys)
+        stored = StructType([*self.schema]).add(BATCH, "integer")
+        columns = [*map(quoted, stored.names), f"_metadata.file_name AS {FILE}"]
+        # Data that was taken over may be partitioned, and is then readable only from its own root.
+        own = [self.location(folder) for folder in folders if is_own(folder)]
+        roots = [[folder] for folder in folders if not is_own(folder)] + ([own] if own else [])
+        scans = [self.spark.read.schema(stored).parquet(*paths).selectExpr(*columns) for paths in roots]
+        return union_all(scans) if scans else empty_frame(self.spark, stored.add(FILE, "string"))
+
+    def current(self, scanned: DataFrame) -> DataFrame:
+        """The scanned rows that no later merge among them has replaced, with the table's columns."""
+        if self.n_merges:
+            latest_first = Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc_nulls_last(BATCH))
+            scanned = scanned.withColumn(BATCH, F.rank().over(latest_first)).where(f"{BATCH} = 1")
+        return scanned.drop(BATCH, FILE)
 
     def create_if_absent(self, schema: StructType | str) -> VersionedTable:
         if not self.exists:
@@ -88,147 +89,90 @@ class VersionedTable:
         source = files.qualified(self.spark, source)
         if not self.exists and is_versioned(self.spark, source):
             other = VersionedTable(self.spark, source)
-            layers = [layer._replace(folder=other.location(layer)) for layer in other.layers]
-            self._commit(layers, _struct(schema), keys=other._keys, replaces=any(layer.is_merged for layer in layers))
+            self._commit([*map(other.location, other.folders)], _struct(schema), None, other.keys, other.n_merges)
         elif not self.exists:
-            self._commit([Layer(source, files.total_bytes(self.spark, source))], _struct(schema))
+            self._commit([source], _struct(schema))
         return self
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table. ``check`` sees them as written and may raise to stop the commit."""
-        layer = self._write(rows)
+        folder = self._write(rows)
         if check:
-            check(self.spark.read.schema(rows.schema).parquet(self.location(layer)))
-        self._commit([layer], rows.schema, replaces=bool(self.layers))
+            check(self.spark.read.schema(rows.schema).parquet(self.location(folder)))
+        self._commit([folder], rows.schema)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         rows = self._conformed(rows)
-        self._commit([*self.layers, self._write(rows)], rows.schema, batch)
+        self._commit([*self._without_merges(), self._write(rows)], rows.schema, batch)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """Add ``rows`` in place of the stored rows with the same non-null ``keys``."""
+        """Add ``rows`` in place of the stored rows with the same ``keys``."""
         rows, keys = self._conformed(rows), list(keys)
-        stored = self.layers if keys == self._keys else self._without_merges()
-        layers = self._folded([*stored, self._write(rows, is_merged=bool(stored))], keys)
-        self._commit(layers, rows.schema, batch, keys, replaces=bool(stored))
+        if not self.folders:
+            return self.append(rows, batch)
+        stored, number = (self.folders, self.n_merges + 1) if keys == self.keys else (self._without_merges(), 1)
+        self._commit([*stored, self._write(rows.withColumn(BATCH, F.lit(number)))], rows.schema, batch, keys, number)
 
     def replace_where(self, rows: DataFrame, condition: Column) -> None:
-        """Add ``rows`` in place of the stored rows that meet ``condition``. Only their layers are rewritten."""
+        """Add ``rows`` in place of the stored rows that meet ``condition``. Only their folders are rewritten."""
         rows, stored = self._conformed(rows), self._without_merges()
-        touched = [layer for layer in stored if not self._scan([layer]).where(condition).isEmpty()]
-        layers = [layer for layer in stored if layer not in touched]
-        if touched and not (survivors := self._scan(touched).where(~condition.eqNullSafe(True))).isEmpty():
-            layers.append(self._write(survivors))
-        self._commit([*layers, self._write(rows)], rows.schema, replaces=bool(touched))
-
-    def obsolete_folders(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
-        """The folders that none of the latest versions needs. They can be removed while no job writes to the table."""
-        versions = range(max(self.version - kept_versions, 0) + 1, self.version + 1)
-        commits = [files.read_json(self.spark, self._commit_path(version)) for version in versions]
-        needed, data = {layer[0] for commit in commits for layer in commit["layers"]}, files.join(self.path, _DATA)
-        names = files.list_names(self.spark, data) if files.exists(self.spark, data) else []
-        return [files.join(data, name) for name in names if f"{_DATA}/{name}" not in needed]
-
-    def _resolved(self, layers: Sequence[Layer], keys: list[str]) -> DataFrame:
-        """The rows of ``layers`` that no later merge among them has replaced."""
-        first = _first_merged(layers)
-        if first == len(layers):
-            return self._scan(layers)
-        recent = union_all(
-            self._scan([layer]).withColumns({"_layer": F.lit(number), "_is_merged": F.lit(layer.is_merged)})
-            for number, layer in enumerate(layers[first:])
-        )
-        earlier = self._scan(layers[:first]).join(recent.where("_is_merged"), keys, "left_anti")
-        if first < len(layers) - 1:
-            latest = recent.where("_is_merged").groupBy(*keys).agg(F.max("_layer").alias("_latest"))
-            recent = recent.join(latest, keys, "left").where("_latest IS NULL OR _layer >= _latest")
-        return earlier.to(self._schema).union(recent.to(self._schema))
-
-    def _folded(self, layers: list[Layer], keys: list[str]) -> list[Layer]:
-        """If merges have piled up, fold the latest layers as far back as they are of a size with what lies before.
-
-        So a row is rewritten about once each time that the rows after it double.
-        """
-        first, start = _first_merged(layers), len(layers) - 2
-        if len(layers) - first <= MAX_MERGED_LAYERS:
-            return layers
-        sizes = [layer.n_bytes for layer in layers]
-        while start:
-            earlier = start - 1 if start > first else 0
-            if sum(sizes[earlier:start]) > 2 * sum(sizes[start:]):
-                break
-            start = earlier
-        # An appended layer hides nothing, so it cannot become part of one that does.
-        start = start if all(layer.is_merged for layer in layers[start:]) else 0
-        return [*layers[:start], self._write(self._resolved(layers[start:], keys), is_merged=start > 0)]
-
-    def _without_merges(self) -> list[Layer]:
-        return [self._write(self.read())] if any(layer.is_merged for layer in self.layers) else self.layers
+        touched = [folder for folder in stored if not self.scan([folder]).where(condition).isEmpty()]
+        kept = [folder for folder in stored if folder not in touched]
+        if touched and not (survivors := self.scan(touched).where(~condition.eqNullSafe(True))).isEmpty():
+            kept.append(self._write(survivors.drop(BATCH, FILE)))
+        self._commit([*kept, self._write(rows)], rows.schema)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder. Until its next merge, reading it then needs no shuffle."""
+        self.replace(self.read())
+
+    def _without_merges(self) -> list[str]:
+        return [self._write(self.read())] if self.n_merges else self.folders
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.exists:
             return rows
-        stored = {(field.name, field.dataType.simpleString()) for field in self._schema}
+        stored = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if different := stored ^ set(rows.dtypes):
             raise Refused(f"The rows do not fit the table at {self.path}: {sorted(different)}")
-        return rows.to(self._schema)
-
-    def _write(self, rows: DataFrame, is_merged: bool = False) -> Layer:
-        folder = f"{_DATA}/{uuid.uuid4().hex}"
-        rows.write.parquet(files.join(self.path, folder))
-        self._written[folder] = self.version
-        return Layer(folder, files.total_bytes(self.spark, files.join(self.path, folder)), is_merged)
+        return rows.to(self.schema)
 
-    def _scan(self, layers: Sequence[Layer]) -> DataFrame:
-        """Data that was taken over may be partitioned, and is then readable only from its own root."""
-        own = [self.location(layer) for layer in layers if layer.is_own]
-        roots = [[layer.folder] for layer in layers if not layer.is_own] + ([own] if own else [])
-        scans = [self.spark.read.schema(self._schema).parquet(*paths).to(self._schema) for paths in roots]
-        return union_all(scans) if scans else empty_frame(self.spark, self._schema)
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{_DATA}{uuid.uuid4().hex}"
+        rows.write.parquet(self.location(folder))
+        return folder
 
     def _commit(
         self,
-        layers: list[Layer],
+        folders: list[str],
         schema: StructType,
         batch: int | None = None,
-        keys: list[str] | None = None,
-        replaces: bool = False,
+        keys: Sequence[str] = (),
+        n_merges: int = 0,
     ) -> None:
-        schema, keys = schema.toNullable(), keys or self._keys
-        state = {
-            "last_batch": self.last_batch if batch is None else batch, "only_grew": self.only_grew and not replaces
+        marker = {
+            "schema": schema.toNullable().jsonValue(),
+            "folders": folders,
+            "keys": list(keys),
+            "n_merges": n_merges,
+            "last_batch": self.last_batch if batch is None else batch,
+            "only_grew": self.only_grew and not n_merges and set(self.folders) <= set(folders),
         }
-        commit = {"schema": schema.jsonValue(), "layers": layers, "keys": keys, **state}
-        files.write_json(self.spark, self._commit_path(self.version + 1), commit, indent=None)
-        self.version, self.layers, self._schema, self._keys = self.version + 1, layers, schema, keys
-        self.last_batch, self.only_grew = state.values()
-        self._expire()
-
-    def _expire(self) -> None:
-        """Remove what this very object wrote and no recent version needs, so that a running stream stays lean."""
-        self._written |= {layer.folder: self.version for layer in self.layers if layer.folder in self._written}
-        for folder in [folder for folder, needed in self._written.items() if needed <= self.version - KEPT_VERSIONS]:
-            system, location = files.locate(self.spark, files.join(self.path, folder))
-            system.delete(location, True)
-            del self._written[folder]
-
-    def _commit_path(self, version: int) -> str:
+        files.write_json(self.spark, self._marker_path(self.version + 1), marker, indent=None)
+        self.version += 1
+        self._adopt(marker)
+
+    def _adopt(self, marker: dict) -> None:
+        self.schema = StructType.fromJson(marker["schema"]) if marker else None
+        self.folders: list[str] = marker["folders"] if marker else []
+        self.keys: list[str] = marker.get("keys", [])
+        self.n_merges: int = marker.get("n_merges", 0)
+        self.last_batch: int = marker.get("last_batch", -1)
+        self.only_grew: bool = marker.get("only_grew", True)
+
+    def _marker_path(self, version: int) -> str:
         return files.join(self.path, _COMMITS, f"{version:08d}.json")
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling steps find the last one without listing them all."""
-        version, step = 0, 1
-        while step:
-            if files.exists(self.spark, self._commit_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
-
-def _first_merged(layers: Sequence[Layer]) -> int:
-    return next((number for number, layer in enumerate(layers) if layer.is_merged), len(layers))
-
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -18,10 +18,10 @@ QUARANTINE = "quarantined_lines"
 
 
 def start_upload_ingest(spark: SparkSession, source: str, target: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep the newest typed line of each record at ``target``, with ``n_lines``, the number of its sound lines.
+    """Append each batch's newest typed line of every record at ``target``, where ``ingested_records`` reads them.
 
-    Lines that cannot be typed go, with their broken rules, to the table ``QUARANTINE`` in the same folder.
-    The table itself is the state, so the wide rows are not held a second time in a state store.
+    Lines that cannot be typed go, with their broken rules, to the table ``QUARANTINE`` in the same folder. A batch
+    reads nothing that is stored, and the wide rows are not held a second time in a state store.
     """
     columns = {**dict.fromkeys([*LINE, "n_lines"], "bigint"), **FIELD_SAMPLES}
     table = VersionedTable(spark, target).create_if_absent(ddl(columns))
@@ -32,16 +32,25 @@ def start_upload_ingest(spark: SparkSession, source: str, target: str, pace: Pac
             sound, faulty = split_lines(lines, checkpoint)
             if batch > quarantine.last_batch:
                 quarantine.append(faulty, batch)
-            held = table.read().join(sound.select("record_id").distinct(), "record_id", "left_semi")
-            versions = sound.selectExpr("*", "1L AS n_lines").unionByName(held)
-            table.merge(newest_per_key(versions, "record_id", NEWEST, totals=["n_lines"]), ["record_id"], batch)
+            table.append(_newest(sound.selectExpr("*", "1L AS n_lines")), batch)
+        if len(table.folders) > pace.batches_per_rewrite:
+            table.replace(_newest(table.read()))
 
     return start_batches(arriving_rows(spark, source, "sample_uploads", pace), table, commit, pace)
 
 
+def ingested_records(spark: SparkSession, target: str) -> DataFrame:
+    """The newest typed line of each record so far, with ``n_lines``, the number of its sound lines."""
+    return _newest(VersionedTable(spark, target).read())
+
+
+def _newest(lines: DataFrame) -> DataFrame:
+    return newest_per_key(lines, "record_id", NEWEST, totals=["n_lines"])
+
+
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """``start_upload_ingest`` over all delivered lines, showing the main columns of each record."""
-    records = VersionedTable(spark, catch_up(spark, data_dir, "sample_uploads", start_upload_ingest)).read()
+    records = ingested_records(spark, catch_up(spark, data_dir, "sample_uploads", start_upload_ingest))
     return records.select(
         "record_id",
         *LINE,

@@ -15,7 +15,7 @@ from lotwatch.operators.joins import union_all
 from lotwatch.sources import files
 from lotwatch.sources.schemas import TABLES
 from lotwatch.sources.tables import table_path
-from lotwatch.sources.versioned import VersionedTable, is_versioned
+from lotwatch.sources.versioned import VersionedTable, is_own, is_versioned
 from lotwatch.sources.workspace import new_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -25,19 +25,22 @@ _START_LOCK = threading.Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """A query takes ``files_per_batch`` at a time. It polls at ``interval``, or without one stops when caught up."""
+    """A query takes ``files_per_batch`` at a time. It polls at ``interval``, or without one stops when caught up.
+
+    Its table is rewritten as one folder whenever it has gathered more than ``batches_per_rewrite``.
+    """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    batches_per_rewrite: int = 100
 
 
 def arriving_rows(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
     """A Parquet file or folder, or a loaded table, as a stream with the declared schema of ``table``."""
     if not files.exists(spark, source):
         raise Refused(f"There is nothing to read at {source}")
-    patterns = _committed(
-        VersionedTable(spark, source), pace
-    ) if is_versioned(spark, source) else [_watched(spark, source)]
+    loaded = VersionedTable(spark, source)
+    patterns = _committed(loaded, pace) if loaded.exists else [_watched(spark, source)]
     reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", pace.files_per_batch)
     return union_all(reader.parquet(pattern) for pattern in patterns).selectExpr(*TABLES[table])
 
@@ -52,8 +55,8 @@ def _committed(table: VersionedTable, pace: Pace) -> list[str]:
     """Patterns for the files that are committed by now. The next start of the query takes those committed since."""
     if pace.interval or not table.only_grew:
         raise Refused(f"The table at {table.path} can feed a stream only without an interval, and while it only grows")
-    own = ",".join(layer.folder for layer in table.layers if layer.is_own) or "none"
-    taken_over = [_watched(table.spark, layer.folder) for layer in table.layers if not layer.is_own]
+    own = ",".join(filter(is_own, table.folders)) or "none"
+    taken_over = [_watched(table.spark, folder) for folder in table.folders if not is_own(folder)]
     return [*taken_over, files.join(table.path, f"{{{own}}}")]
 
 
@@ -92,6 +95,8 @@ def start_summary(summary: DataFrame, keys: Sequence[str], target: str, pace: Pa
     def commit(rows: DataFrame, batch: int) -> None:
         # Written as they come, the changes would leave one small file per state partition and batch.
         table.merge(rows.hint("rebalance"), keys, batch)
+        if len(table.folders) > pace.batches_per_rewrite:
+            table.compact()
 
     with _START_LOCK:
         if spark.conf.get(_STATE_STORE, None):

@@ -67,6 +67,10 @@ def assert_matches_spec(actual: pa.Table, name: str, data_dir: str) -> None:
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def first_seasons(dataset: pa.Table, n_rows: int) -> list[dict]:
+    return sorted(dataset.to_pylist(), key=lambda row: (row["target_rainy_year"], row["lot_key"]))[:n_rows]
+
+
 def table_of(spark: SparkSession, name: str, rows: list[dict], **shared) -> DataFrame:
     """Rows of a source table. A column that neither a row nor ``shared`` names is null."""
     columns = TABLES[name]
@@ -91,6 +95,15 @@ def samples_of(spark: SparkSession, *visits: tuple) -> DataFrame:
     return table_of(spark, "field_samples", rows, zafra="2019/2020", **dict.fromkeys(OBSERVATION_FLAGS, False))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """What the session's process has read from files so far. Tests that use this cannot run side by side."""
+    return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def only(paths) -> Path:
     (path,) = paths
     return path

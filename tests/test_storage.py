@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
-from lotwatch.sources import files, versioned, workspace
+from lotwatch.sources import files, workspace
 from lotwatch.sources.csv_files import write_csv
 from lotwatch.sources.datasets import find_dataset, read_dataset
 from lotwatch.sources.identity import fingerprint
 from lotwatch.sources.literals import literal_frame
 from lotwatch.sources.versioned import VersionedTable
+from tests.support import physical_plan
 
 
 def pairs(spark, *rows):
@@ -25,7 +26,7 @@ def pairs(spark, *rows):
 
 
 def stored_files(table):
-    return {part for layer in table.layers for part in Path(table.location(layer)).glob("*.parquet")}
+    return {part for folder in table.folders for part in Path(table.location(folder)).glob("*.parquet")}
 
 
 def test_appends_merges_and_replacements_add_up(spark, tmp_path):
@@ -54,23 +55,18 @@ def test_a_merge_of_scattered_keys_writes_only_its_own_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_stored", [3, 20_000])
-def test_merges_are_folded_and_their_files_expire(spark, tmp_path, monkeypatch, n_stored):
-    monkeypatch.setattr(versioned, "MAX_MERGED_LAYERS", 2)
-    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+def test_the_latest_merge_of_a_key_counts_before_and_after_compacting(spark, tmp_path, n_stored):
     expected = {key: str(key) for key in range(n_stored)}
     VersionedTable(spark, tmp_path).replace(pairs(spark, *expected.items()))
     table = VersionedTable(spark, tmp_path)
-    (first,) = table.layers
     for number in range(8):
         changes = dict.fromkeys([number % 3, -number], f"merge {number}")
         table.merge(pairs(spark, *changes.items()), ["key"])
         expected |= changes
-        assert len(table.layers) <= 3
-    assert sorted(table.read().collect()) == sorted(expected.items())
-    # A large first layer is never rewritten. A small one is, but it was not this object's to remove.
-    assert (first in table.layers) == (n_stored > 3) and Path(table.location(first)).exists()
-    assert (table.location(first) in table.obsolete_folders(2)) == (n_stored == 3)
-    assert len(list(tmp_path.glob("data/*"))) <= 6
+    before = table.read()
+    table.compact()
+    assert sorted(before.collect()) == sorted(table.read().collect()) == sorted(expected.items())
+    assert len(table.folders) == 1 and "Exchange" not in physical_plan(table.read())
 
 
 def test_a_table_can_start_from_files_or_a_table_that_it_never_changes(spark, tmp_path):

@@ -24,18 +24,18 @@ SMALL = {"n_trees": 8, "max_depth": 2, "learning_rate": 0.4}
 
 
 def feed(spark, start, table: str, data_dir: str, tmp_path: Path) -> str:
-    """Let a table arrive shuffled in three files, with a restart that repeats the second batch."""
+    """Let a table arrive shuffled in three files, with a rewrite and a restart that repeats the second batch."""
     rows = pq.read_table(Path(data_dir) / f"{table}.parquet")
     order = random.Random(0).sample(range(len(rows)), len(rows))
     source, target = tmp_path / "arrivals", tmp_path / "target"
     source.mkdir()
 
-    def arrive(*parts):
+    def arrive(*parts, **pace):
         for part in parts:
             pq.write_table(rows.take(order[part::3]), source / f"{part}.parquet")
-        start(spark, str(source), str(target), Pace(files_per_batch=1)).awaitTermination()
+        start(spark, str(source), str(target), Pace(files_per_batch=1, **pace)).awaitTermination()
 
-    arrive(0, 1)
+    arrive(0, 1, batches_per_rewrite=1)
     # As if the job had stopped after writing batch 1 and before Spark recorded it.
     for name in ("1", ".1.crc"):
         (target / "_checkpoint" / "commits" / name).unlink()
@@ -59,7 +59,7 @@ def test_running_summaries(spark, rough_dir, tmp_path, start, table, statement):
 def test_every_line_is_counted_once_or_quarantined_once(spark, data_dir, tmp_path):
     target = feed(spark, ingestion.start_upload_ingest, "sample_uploads", data_dir, tmp_path)
     expected = run_spec("newest_upload_lines", data_dir)
-    records = rows_of(VersionedTable(spark, target).read().select(*expected.column_names))
+    records = rows_of(ingestion.ingested_records(spark, target).select(*expected.column_names))
     assert_same_rows(records, expected.to_pylist())
     quarantined = VersionedTable(spark, f"{target}/{ingestion.QUARANTINE}").read().count()
     delivered = pq.read_metadata(Path(data_dir) / "sample_uploads.parquet").num_rows
