@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial, reduce
+import io
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import ddl, named
-from lotwatch.session import in_parallel
+from lotwatch.operators.joins import lookup_join, union_all
 from lotwatch.sources import files
 from lotwatch.sources.csv_files import csv_reader
-from lotwatch.sources.literals import empty_frame, literal_frame
+from lotwatch.sources.literals import empty_frame
 from lotwatch.sources.workspace import checkpointed
 
 SMALL_FILE_BYTES = 16 << 20
+# Each distinct header takes a scan of its own.
+MAX_LAYOUTS = 200
+# Up to so many files with an unusual header are named to their scans. More are picked out by a join.
+MAX_NAMED_FILES = 10_000
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_PATH = "_metadata.file_path AS path"
 
 
 def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
@@ -34,56 +40,66 @@ def read_deliveries(spark: SparkSession, source: str, columns: Sequence[str], li
         raise Refused(f"There are no deliveries at {source}")
     # Counted in the path without its scheme and host, which different calls spell differently.
     depth = files.locate(spark, files.qualified(spark, source))[1].depth() + files.is_folder(spark, source)
-    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    delivery = f"url_decode(replace(split({path}, '/')[{depth}], '+', '%2B'))"
+    bare_path = "regexp_replace(path, '^[^/]*(//[^/]*)?', '')"
+    delivery = f"url_decode(replace(split({bare_path}, '/')[{depth}], '+', '%2B'))"
 
     frames = []
-    for header, paths in _files_by_header(spark, source).items():
-        fields = [f"field_{position}" for position in range(len(header))]
-        field_of = dict(zip(header, fields))
-        reader = csv_reader(spark, line_breaks).schema(ddl(dict.fromkeys([*fields, "unparsed"], "string")))
+    for header, lines in _lines_by_header(spark, str(source), line_breaks):
+        field_of = {name: f"field_{position}" for position, name in enumerate(header)}
         values = {name: field_of.get(name, "CAST(NULL AS STRING)") for name in columns}
-        frames.append(
-            reader.load(paths, **_CSV_FILES, columnNameOfCorruptRecord="unparsed").select(
-                *named({"upload_id": delivery, "malformed": "unparsed IS NOT NULL", **values})
-            )
-        )
-    if not frames:
-        return empty_frame(
-            spark, ddl({"upload_id": "string", "malformed": "boolean", **dict.fromkeys(columns, "string")})
-        )
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _files_by_header(spark: SparkSession, source: str) -> dict[tuple[str, ...], list[str]]:
-    """Spark applies one header to all files of a scan, so files are grouped by their first line.
-
-    Only where headers differ are the files listed, as Spark itself does for any scan.
-    """
-    headers = checkpointed(_first_lines(spark, str(source)))
-    distinct = headers.select("header").distinct().take(2)
-    if len(distinct) < 2:
-        found = [(row.header, [str(source)]) for row in distinct]
-    else:
-        grouped = headers.groupBy("header").agg(F.collect_list("path")).collect()
-        found = [(header, map(unquote, paths)) for header, paths in grouped]
-    groups = defaultdict(list)
-    for header, paths in found:
-        groups[tuple(next(csv.reader([header])))] += paths
-    return groups
+        frames.append(lines.select(*named({"upload_id": delivery, "malformed": "unparsed IS NOT NULL", **values})))
+    schema = ddl({"upload_id": "string", "malformed": "boolean", **dict.fromkeys(columns, "string")})
+    return union_all(frames) if frames else empty_frame(spark, schema)
+
+
+def _lines_by_header(spark: SparkSession, source: str, line_breaks: bool) -> Iterator[tuple[list[str], DataFrame]]:
+    """Spark applies one header to all files of a scan, so each header comes with a scan of its files."""
+    headers = _first_lines(spark, source)
+    layouts = headers.groupBy("header").count().orderBy(F.desc("count"), "header").take(MAX_LAYOUTS + 1)
+    if len(layouts) > MAX_LAYOUTS:
+        raise Refused(f"The files at {source} begin with over {MAX_LAYOUTS} different lines; do they lack headers?")
+    n_unusual, named_files = sum(n_files for _, n_files in layouts[1:]), {}
+    if 0 < n_unusual <= MAX_NAMED_FILES:
+        named_files = dict(headers.where(F.col("header") != layouts[0].header).collect())
+
+    for first_line, _ in layouts:
+        header = next(csv.reader([first_line]))
+        fields = [*(f"field_{position}" for position in range(len(header))), "unparsed"]
+        reader = csv_reader(spark, line_breaks).schema(ddl(dict.fromkeys(fields, "string")))
+        own = [unquote(path) for path, line in named_files.items() if line == first_line]
+        lines = reader.load(own or source, **_CSV_FILES, columnNameOfCorruptRecord="unparsed").selectExpr("*", _PATH)
+        if n_unusual > MAX_NAMED_FILES:
+            lines = lookup_join(lines, headers.where(F.col("header") == first_line).select("path"), ["path"])
+        elif named_files and not own:
+            lines = lines.where(~F.col("path").isin(*named_files))
+        yield header, lines
 
 
 def _first_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Small files are scanned, many to a task. A scan cannot stop early, so a large one is only peeked at."""
-    small = (
-        spark.read.options(**_CSV_FILES)
-        .text(source)
-        .where(f"_metadata.file_size <= {SMALL_FILE_BYTES} AND _metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position")
-        .groupBy("path")
-        .agg(F.min_by("value", "position").alias("header"))
-    )
+    """``path`` and ``header`` of every file that has a line, as tasks find them.
+
+    A scan cannot stop early, so a large file is only peeked at, unless it lies in a store that Arrow cannot open.
+    """
+
+    def scanned(size: str) -> DataFrame:
+        lines = spark.read.options(**_CSV_FILES).text(source)
+        starts = lines.where(f"_metadata.file_size {size} AND _metadata.file_block_start = 0")
+        numbered = starts.selectExpr(_PATH, "value", "monotonically_increasing_id() AS position")
+        return numbered.groupBy("path").agg(F.min_by("value", "position").alias("header"))
+
+    small = scanned(f"<= {SMALL_FILE_BYTES}")
     large = spark.read.format("binaryFile").options(**_CSV_FILES).load(source).where(f"length > {SMALL_FILE_BYTES}")
-    paths = [path for (path,) in large.select("_metadata.file_path").collect()]
-    headers = in_parallel(spark, [partial(files.first_line, spark, unquote(path)) for path in paths])
-    return small.union(literal_frame(spark, zip(paths, headers), small.schema)) if paths else small
+    if large.isEmpty():
+        return checkpointed(small)
+    peeked = checkpointed(large.selectExpr(_PATH).withColumn("header", F.udf(_peek, "string", useArrow=True)("path")))
+    all_opened = peeked.where("header IS NULL").isEmpty()
+    return checkpointed(small.union(peeked if all_opened else scanned(f"> {SMALL_FILE_BYTES}")))
+
+
+def _peek(uri: str) -> str | None:
+    try:
+        system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        with io.TextIOWrapper(system.open_input_file(path), "utf-8-sig", "replace") as text:
+            return text.readline().removesuffix("\n")
+    except (OSError, pa.ArrowException):
+        return None

@@ -49,27 +49,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, without a byte order mark."""
-    system, location = locate(spark, path)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(system.open(location), "UTF-8"))
-    try:
-        return reader.readLine().removeprefix("\ufeff")
-    finally:
-        reader.close()
-
-
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_text(spark, path).removeprefix("\ufeff"))
+
+
 def write_json(spark: SparkSession, path: str, payload: Any, indent: int | None = 2) -> None:
     """Create a JSON file whole or not at all. An existing file is never replaced."""
     system, location = locate(spark, path)

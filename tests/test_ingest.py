@@ -13,6 +13,7 @@ from lotwatch.plans.ingest.database import Extract, extract_tables
 from lotwatch.plans.ingest.deliveries import load_deliveries
 from lotwatch.plans.ingest.map_extract import replace_shapes
 from lotwatch.plans.ingest.uploads import line_violations, split_lines, upsert_lines
+from lotwatch.sources import deliveries
 from lotwatch.sources.deliveries import read_deliveries
 from lotwatch.sources.jdbc import Database
 from lotwatch.sources.literals import literal_frame
@@ -99,6 +100,23 @@ def test_a_large_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
     assert len({row.task for row in rows}) > 4
 
 
+@pytest.mark.parametrize("max_named_files", [0, 9])
+@pytest.mark.parametrize("only_spark_opens", [False, True])
+def test_large_files_are_read_by_their_own_headers(spark, tmp_path, monkeypatch, max_named_files, only_spark_opens):
+    monkeypatch.setattr(deliveries, "SMALL_FILE_BYTES", 9)
+    monkeypatch.setattr(deliveries, "MAX_NAMED_FILES", max_named_files)
+    texts = {"1": "a,b\n1,2\n", "2 %": "\ufeffa,b\r\n30,40\r\n", "3": "b,c,a\n5,6,7\n", "4": ""}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.drop{max_named_files}.link./in", tmp_path.as_uri())
+    source = f"viewfs://drop{max_named_files}/in" if only_spark_opens else str(tmp_path)
+    assert sorted(read_deliveries(spark, source, ["a", "b"]).collect()) == [
+        ("1.csv", False, "1", "2"),
+        ("2 %.csv", False, "30", "40"),
+        ("3.csv", False, "7", "5"),
+    ]
+
+
 def test_overlapping_batches_are_settled_as_if_loaded_in_turn(spark):
     chance = random.Random(3)
     batches = {number: set(chance.sample(range(60), 3)) for number in range(40)}
