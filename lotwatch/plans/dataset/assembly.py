@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import named
+from lotwatch.operators.joins import Counted
+from lotwatch.operators.key_filter import KeyFilter
 from lotwatch.operators.panel import with_history
 from lotwatch.plans.features import climate, enso, harvest, plague, shapes
 from lotwatch.plans.features.seasons import DEFAULT_RULES, LOT, YEAR, SeasonRules, lot_seasons
@@ -19,6 +21,7 @@ from lotwatch.sources.workspace import checkpointed
 # Sampling began in this year; earlier dates are typing errors.
 FIRST_SEASON = 2018
 COMING_SEASON = 2026
+SPINE = "season_spine"
 RECORD_ID = f"concat_ws('__', {LOT}, {YEAR})"
 
 IDENTITY_COLUMNS = ("record_id", LOT, "productivity_lot_key", YEAR, "plague_zafras", "ingenio", "mill_name")
@@ -85,20 +88,38 @@ class Sources:
         columns = {table.name: TABLES[table.name] for table in fields(cls)}
         require_tables(spark, data_dir, {**columns, "lot_shapes": SLIM_SHAPES})
 
-    def of_lots(self, lots: DataFrame) -> Sources:
-        """The sources without the samples, weather and maps of other lots than ``lots``."""
-
-        def matching(table: DataFrame, key: str) -> DataFrame:
-            return table.join(lots.selectExpr(f"{LOT} AS {key}"), key, "left_semi")
+    def with_weather_of(self, lots: Counted) -> Sources:
+        """The sources with the largest of them cut down to about the ``lots``, before it is aggregated."""
+        return replace(self, lot_climate=KeyFilter(lots, LOT).keep(self.lot_climate, "cod_cg"))
 
+    def of_lots(self, lots: Counted) -> Sources:
+        """All sources cut down to about the ``lots``; the harvests too, if the lots come with their key."""
+        wanted, harvests = KeyFilter(lots, LOT), self.harvest_records
+        if harvest.HARVEST_KEY in lots.rows.columns:
+            harvests = KeyFilter(lots, harvest.HARVEST_KEY).keep(harvests, "lote")
         return replace(
             self,
-            field_samples=matching(self.field_samples, "environmental_lot_key"),
-            lot_climate=matching(self.lot_climate, "cod_cg"),
-            lot_shapes=matching(self.lot_shapes, "environmental_lot_key"),
+            field_samples=wanted.keep(self.field_samples, "environmental_lot_key"),
+            lot_climate=wanted.keep(self.lot_climate, "cod_cg"),
+            lot_shapes=wanted.keep(self.lot_shapes, "environmental_lot_key"),
+            harvest_records=harvests,
         )
 
 
+# How each family on its own is added to the keys of lot-seasons.
+FAMILY_BUILDERS: Mapping[str, Callable[[DataFrame, Sources, SeasonRules], DataFrame]] = {
+    "enso_features": lambda keys, sources, _: enso.with_enso(keys, sources.enso_forecasts, sources.enso_indices),
+    "climate_history_features": lambda keys, sources, rules: with_history(
+        keys, [climate.climate_history(sources.lot_climate, rules)], LOT, YEAR
+    ),
+    "plague_history_features": lambda keys, sources, rules: with_history(
+        keys, [plague.plague_history(sources.field_samples, rules)], LOT, YEAR
+    ),
+    "harvest_asof_features": lambda keys, sources, _: harvest.with_harvest(keys, sources.harvest_records),
+    "shape_asof_features": lambda keys, sources, _: shapes.with_shape(keys, sources.lot_shapes),
+}
+
+
 def with_features(
     seasons: DataFrame,
     sources: Sources,
@@ -125,16 +146,7 @@ def with_features(
 def feature_families(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """The lot-seasons, and each family on its own beside their keys, by name."""
     keys = seasons.select(LOT, YEAR, harvest.HARVEST_KEY)
-    weather = climate.climate_history(sources.lot_climate, rules)
-    infestation = plague.plague_history(sources.field_samples, rules)
-    return {
-        "season_spine": seasons,
-        "enso_features": enso.with_enso(keys, sources.enso_forecasts, sources.enso_indices),
-        "climate_history_features": with_history(keys, [weather], LOT, YEAR),
-        "plague_history_features": with_history(keys, [infestation], LOT, YEAR),
-        "harvest_asof_features": harvest.with_harvest(keys, sources.harvest_records),
-        "shape_asof_features": shapes.with_shape(keys, sources.lot_shapes),
-    }
+    return {SPINE: seasons, **{name: build(keys, sources, rules) for name, build in FAMILY_BUILDERS.items()}}
 
 
 def publish_families(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> None:
@@ -143,39 +155,55 @@ def publish_families(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> No
         family.createOrReplaceTempView(name)
 
 
-def labelled_seasons(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
-    """The lot-seasons whose target is known, with the dataset's identity and outcome columns."""
-    return _labelled(lot_seasons(samples, rules)).where("target IS NOT NULL")
+def spine_of(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES, limit: int | None = None) -> DataFrame:
+    """All lot-seasons, or for a smoke test the first ``limit`` whose target is known."""
+    seasons = lot_seasons(samples, rules)
+    return seasons if limit is None else seasons.where("target_trainable").orderBy(YEAR, LOT).limit(limit)
 
 
-def _labelled(seasons: DataFrame) -> DataFrame:
+def with_dataset_identity(seasons: DataFrame) -> DataFrame:
+    """The identity and outcome columns of lot-seasons, as the dataset names them."""
     labelled = seasons.select("*", *named({"record_id": RECORD_ID, "target": "target_plague_gt_050_clean"}))
     return labelled.selectExpr(*IDENTITY_COLUMNS, *OUTCOME_COLUMNS)
 
 
+def labelled_seasons(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
+    """The lot-seasons whose target is known, with the dataset's identity and outcome columns."""
+    return with_dataset_identity(lot_seasons(samples, rules)).where("target IS NOT NULL")
+
+
+def dataset_of(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
+    """The dataset's rows for those of the lot-seasons whose target is known."""
+    labelled = with_dataset_identity(seasons).where("target IS NOT NULL")
+    return with_features(labelled, sources, rules).selectExpr(*DATASET_COLUMNS)
+
+
 def assemble(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
     """The dataset as one plan."""
-    return with_features(labelled_seasons(sources.field_samples, rules), sources, rules).selectExpr(*DATASET_COLUMNS)
+    return dataset_of(lot_seasons(sources.field_samples, rules), sources, rules)
 
 
-def assemble_and_count(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> tuple[DataFrame, dict[str, int]]:
+def assemble_and_count(
+    sources: Sources, rules: SeasonRules = DEFAULT_RULES, limit: int | None = None
+) -> tuple[DataFrame, dict[str, int]]:
     """The computed dataset, and the number of lot-seasons before and after each family joined them.
 
-    The counts are taken in passing and include seasons without a target. A difference means a faulty join.
+    The counts are taken in passing and include seasons without a target. A difference means a faulty join. With a
+    ``limit``, features are computed only for the lots of that many rows.
     """
-    spine, observations = checkpointed(_labelled(lot_seasons(sources.field_samples, rules))), {}
+    spine, observations = Counted(with_dataset_identity(spine_of(sources.field_samples, rules, limit))), {}
+    sources = sources.with_weather_of(spine) if limit is None else sources.of_lots(spine)
 
     def watch(rows: DataFrame, *families: str) -> DataFrame:
         observations.update(dict.fromkeys(families, Observation()))
         return rows.observe(observations[families[0]], F.count("*").alias("n_rows"))
 
     dataset = checkpointed(
-        with_features(spine, sources, rules, watch).where("target IS NOT NULL").selectExpr(*DATASET_COLUMNS)
+        with_features(spine.rows, sources, rules, watch).where("target IS NOT NULL").selectExpr(*DATASET_COLUMNS)
     )
     # Spark skips the steps that follow an empty one, and their observations with them.
-    n_seasons = spine.count()
-    counts = {family: n_seasons and observed.get["n_rows"] for family, observed in observations.items()}
-    return dataset, {"season_spine": n_seasons, **counts}
+    counts = {family: spine.n_rows and observed.get["n_rows"] for family, observed in observations.items()}
+    return dataset, {SPINE: spine.n_rows, **counts}
 
 
 def scoring_rows(sources: Sources, season: int, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:

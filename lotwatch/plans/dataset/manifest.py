@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from lotwatch.operators import panel
 from lotwatch.operators.distributions import missingness
 from lotwatch.operators.joins import union_all
 from lotwatch.plans.dataset import assembly
-from lotwatch.plans.dataset.assembly import DATASET_COLUMNS, FAMILY_COLUMNS, ROLE_SETTINGS, Sources
+from lotwatch.plans.dataset.assembly import DATASET_COLUMNS, IDENTITY_COLUMNS, OUTCOME_COLUMNS, ROLE_SETTINGS, Sources
 from lotwatch.plans.features import climate, enso, harvest, plague, seasons, shapes
 from lotwatch.plans.features.seasons import DEFAULT_RULES, GRAIN, STANDARD_RECIPE, YEAR, SeasonRules
 from lotwatch.sources.reports import Reports, utc_now
@@ -22,6 +23,7 @@ from lotwatch.sources.workspace import checkpointed
 
 FIRST_VERSION = "v001"
 EMPTIEST_COLUMNS = 20
+_FEATURE_TYPES = ("string", "boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 _RECIPE_MODULES = (seasons, enso, climate, plague, harvest, shapes, assembly, panel)
 
 
@@ -33,14 +35,14 @@ def family_counts(sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataF
     return _section("view_counts", rows, {name: f"count_if(family = '{name}')" for name in families})
 
 
-def dataset_figures(labelled: DataFrame) -> DataFrame:
+def dataset_figures(labelled: DataFrame, columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
     """Size, class balance, years and target statuses, from the dataset or just its labelled lot-seasons."""
     cells = checkpointed(labelled.groupBy(YEAR, "target_status", "target").agg(*named({"n": "count(*)"})))
     summary = {
         "rows": "coalesce(sum(n), 0)",
-        "columns": str(len(DATASET_COLUMNS)),
+        "columns": str(len(columns)),
         # The season year is known in January too.
-        "feature_columns": str(len(FAMILY_COLUMNS) + 1),
+        "feature_columns": str(len(set(columns) - {*IDENTITY_COLUMNS, *OUTCOME_COLUMNS}) + 1),
         "target_positive": "coalesce(sum(n * target), 0)",
         "target_negative": "coalesce(sum(n * (1 - target)), 0)",
         "target_rate": "sum(n * target) / sum(n)",
@@ -60,6 +62,18 @@ def emptiest_columns(dataset: DataFrame, listed: int = EMPTIEST_COLUMNS) -> Data
     return missingness(dataset, dataset.columns).where(f"position <= {listed} AND missing_rate IS NOT NULL")
 
 
+def role_settings(columns: Mapping[str, str], not_features: Collection[str] = ()) -> dict:
+    """The training settings for a dataset's columns and types. An added number is a feature, added text a category."""
+    added = [
+        name
+        for name, kind in columns.items()
+        if name not in DATASET_COLUMNS and kind.partition("(")[0] in _FEATURE_TYPES
+    ]
+    features = [name for name in (*assembly.MODEL_FEATURES, *added) if name in columns and name not in not_features]
+    categories = [name for name in features if name in harvest.CATEGORIES or columns[name] == "string"]
+    return {**ROLE_SETTINGS, "feature_columns": features, "categorical_columns": categories}
+
+
 def manifest(figures: DataFrame, recipe: str, version: str, rules: SeasonRules = DEFAULT_RULES) -> dict:
     """The figures by section, with the recipe's identity, the meaning of the target and the column roles."""
     sections = defaultdict(dict)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lotwatch.errors import Refused
 from lotwatch.operators.joins import Counted
 from lotwatch.plans.dataset.assembly import Sources, assemble_and_count, labelled_seasons, with_features
-from lotwatch.plans.dataset.manifest import FIRST_VERSION, dataset_figures, emptiest_columns, manifest
+from lotwatch.plans.dataset.manifest import FIRST_VERSION, dataset_figures, emptiest_columns, manifest, role_settings
 from lotwatch.plans.features import plague
 from lotwatch.plans.features.seasons import LOT, RECIPES, STANDARD_RECIPE, YEAR, SeasonRules, visits
 from lotwatch.session import in_parallel
@@ -44,12 +45,14 @@ class DatasetStore:
         self.table = VersionedTable(spark, files.join(output_dir, f"{recipe}_{version}"))
 
     def build(self, sources: Sources, limit: int | None = None) -> None:
-        """Replace the dataset. A ``limit`` keeps only that many rows, for a smoke test."""
-        dataset, counts = assemble_and_count(sources, self.rules)
-        if limit is not None:
-            dataset = dataset.orderBy(YEAR, LOT).limit(limit)
-        self.table.replace(_by_season(dataset))
-        self._write_manifest(view_counts=counts)
+        """Replace the dataset. A ``limit`` builds only that many rows, for a smoke test."""
+        dataset, counts = assemble_and_count(sources, self.rules, limit)
+        self.replace(dataset)
+        self.write_manifest(view_counts=counts)
+
+    def replace(self, dataset: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Store computed rows as the dataset, unless ``check`` raises on them."""
+        self.table.replace(_by_season(dataset), check)
 
     def refresh(self, sources: Sources, arrivals: DataFrame) -> None:
         """Merge in the effect of ``arrivals``: samples that ``sources`` holds and the stored rows lack.
@@ -58,24 +61,24 @@ class DatasetStore:
         their samples instead of being adjusted, so repeating a refresh changes nothing.
         """
         touched = Counted(visits(arrivals, self.rules).groupBy(LOT).agg(F.min(YEAR).alias("changed_from")))
-        # With many lots, picking their raw rows would take a shuffle; then they are picked after aggregation.
-        if touched.is_small:
-            sources = sources.of_lots(touched.join_side())
+        sources = sources.of_lots(touched)
         seasons = labelled_seasons(sources.field_samples, self.rules).join(touched.join_side(), LOT)
         changed = seasons.where(f"{YEAR} >= changed_from").drop("changed_from")
         self.table.merge(_by_season(checkpointed(with_features(changed, sources, self.rules))), ["record_id"])
-        self._write_manifest(refreshed_lots=touched.n_rows)
+        self.write_manifest(refreshed_lots=touched.n_rows)
 
-    def _write_manifest(self, **details) -> None:
+    def write_manifest(self, not_features: Collection[str] = (), **details) -> None:
+        """Describe the dataset as it is stored. Its added columns are features, except for ``not_features``."""
         spark, dataset = self.table.spark, self.table.read()
         described, emptiest = in_parallel(
             spark,
             [
-                lambda: manifest(dataset_figures(dataset), self.recipe, self.version, self.rules),
+                lambda: manifest(dataset_figures(dataset, dataset.columns), self.recipe, self.version, self.rules),
                 lambda: dict(emptiest_columns(dataset).select("column_name", "missing_rate").collect()),
             ],
         )
         described.update(details, path=self.table.path, commit=self.table.version, emptiest_columns=emptiest)
+        described["training_settings"] = role_settings(dict(dataset.dtypes), not_features)
         files.write_json(spark, _manifest_path(self.table), described)
 
 

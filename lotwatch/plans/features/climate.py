@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.sql import named
+from lotwatch.operators.joins import Counted
+from lotwatch.operators.key_filter import KeyFilter
 from lotwatch.operators.panel import History, Lookback, with_history
 from lotwatch.plans.features.seasons import DEFAULT_RULES, LOT, YEAR, SeasonRules, read_seasons, season_visits
 from lotwatch.sources.tables import read_table
@@ -55,16 +57,21 @@ def climate_history(climate: DataFrame, rules: SeasonRules = DEFAULT_RULES) -> H
     return History(annual_climate(climate, rules).withColumnRenamed("climate_year", YEAR), FEATURES)
 
 
+def _weather_of(spark: SparkSession, data_dir: str, lots: Counted) -> DataFrame:
+    return KeyFilter(lots, LOT).keep(read_table(spark, data_dir, "lot_climate"), "cod_cg")
+
+
 def climate_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rainy-season weather of every sampled lot in each calendar year.
 
-    The rows are summed up first and matched with the lots after, so the five-day rows are never shuffled.
+    Nearly all rows of other lots are dropped as they are read, and the rest once they are summed up. So the five-day
+    rows are never shuffled.
     """
-    sampled = season_visits(read_table(spark, data_dir, "field_samples")).select(LOT).distinct()
-    return annual_climate(read_table(spark, data_dir, "lot_climate")).join(sampled, LOT, "left_semi")
+    sampled = Counted(season_visits(read_table(spark, data_dir, "field_samples")).select(LOT).distinct())
+    return annual_climate(_weather_of(spark, data_dir, sampled)).join(sampled.join_side(), LOT, "left_semi")
 
 
 def climate_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot-season with the lot's rainy-season weather in all strictly earlier years."""
-    history = climate_history(read_table(spark, data_dir, "lot_climate"))
-    return with_history(read_seasons(spark, data_dir), [history], LOT, YEAR)
+    seasons = Counted(read_seasons(spark, data_dir))
+    return with_history(seasons.rows, [climate_history(_weather_of(spark, data_dir, seasons))], LOT, YEAR)
