@@ -31,6 +31,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster, catalog and settings, but with temporary views of its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which also sizes value buckets and salts."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
