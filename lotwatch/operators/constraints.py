@@ -62,15 +62,19 @@ def type_lines(lines: DataFrame, rules: TableRules, keep: Sequence[str] = ()) ->
     return lines.selectExpr("*", *readings).selectExpr(*map(quoted, keep), *typed, violations)
 
 
-def key_claims(rows: DataFrame, rules: TableRules, keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each complete unique key of each row: ``key_no`` says which key, ``key`` holds its values."""
-    keys = [
+def key_values(rows: DataFrame, keys: Sequence[Sequence[str]], keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each of ``keys`` of each row: ``key_no`` says which, ``key`` holds its values if none is null."""
+    values = [
         f"if({' AND '.join(f'{quoted(name)} IS NOT NULL' for name in key)},"
         f" array({', '.join(f'string({quoted(name)})' for name in key)}), NULL)"
-        for key in rules.unique_keys
+        for key in keys
     ]
-    claims = rows.selectExpr(*map(quoted, keep), f"posexplode(array({', '.join(keys)})) AS (key_no, key)")
-    return claims.where("key IS NOT NULL")
+    return rows.selectExpr(*map(quoted, keep), f"posexplode(array({', '.join(values)})) AS (key_no, key)")
+
+
+def key_claims(rows: DataFrame, rules: TableRules, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``key_values`` of each row's complete unique keys."""
+    return key_values(rows, rules.unique_keys, keep).where("key IS NOT NULL")
 
 
 def batch_claims(rows: DataFrame, stored: DataFrame, rules: TableRules, batch: str) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,8 @@ from lotwatch.operators.joins import lookup_join, union_all
 from lotwatch.plans.ingest.observations import (
     IS_FIT_FOR_LEARNING,
     OBSERVATION_RULES,
+    UNIQUE_KEYS,
+    observation_index,
     publish_views,
     summarize_observations,
 )
@@ -30,7 +32,8 @@ def load_lines(lines: DataFrame, table: VersionedTable) -> DataFrame:
     ``lines`` has upload_id, malformed and the table's columns as text. The outcome is that of loading one
     delivery after the other by ascending upload_id: 'bad_value' if a line cannot be typed, else
     'duplicate_key' if a key is repeated in it or already taken, else 'loaded'. But all deliveries are judged
-    together, and those that pass are appended in one commit.
+    together, and those that pass are appended in one commit. A small load reads only the stored files that its keys
+    point to.
     """
     typed = checkpointed(type_lines(lines, OBSERVATION_RULES, ["upload_id", "malformed"]))
     figures = {
@@ -39,7 +42,8 @@ def load_lines(lines: DataFrame, table: VersionedTable) -> DataFrame:
         "faulty": f"any(malformed OR NOT {IS_SOUND})",
     }
     deliveries = typed.groupBy("upload_id").agg(*named(figures))
-    claims, clashes = batch_claims(typed, table.read(), OBSERVATION_RULES, "upload_id")
+    rivals = observation_index(table).candidates(typed, UNIQUE_KEYS)
+    claims, clashes = batch_claims(typed, rivals, OBSERVATION_RULES, "upload_id")
     clashing = clashes.selectExpr("upload_id", "true AS clashes").distinct()
     deliveries = checkpointed(deliveries.join(clashing, "upload_id", "left"))
 
@@ -65,8 +69,8 @@ def load_lines(lines: DataFrame, table: VersionedTable) -> DataFrame:
 def load_deliveries(spark: SparkSession, source: str, target: str, line_breaks: bool = True) -> DataFrame:
     """Load the CSV deliveries at ``source``, in order of their names, into the observation table at ``target``.
 
-    The table is created if it is absent. Afterwards its views are published and its growth is verified. A
-    load that was stopped has committed nothing, and one that is repeated finds its keys taken.
+    The table is created if it is absent. Afterwards its new keys are entered, its views are published and its growth
+    is verified. A load that was stopped has committed nothing, and one that is repeated finds its keys taken.
     """
     table = VersionedTable(spark, target).create_if_absent(ddl(FIELD_SAMPLES))
     before = table.read()
@@ -77,7 +81,7 @@ def load_deliveries(spark: SparkSession, source: str, target: str, line_breaks:
     expected = union_all([summarize_observations(before), added])
     expected = expected.agg(*named({"total_rows": "sum(total_rows)", "ml_rows": "sum(ml_rows)"}))
     found = summarize_observations(table.read()).select(*expected.columns)
-    expected, found = in_parallel(spark, [expected.first, found.first])
+    expected, found, _ = in_parallel(spark, [expected.first, found.first, observation_index(table).update])
     if found != expected:
         raise RuntimeError(f"After the load, {target} holds {found} instead of {expected}")
     log.info("%s now holds %d observations, %d of them fit for learning", target, *found)

@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.functions.parsing import parse_short_text, parse_uuid
 from lotwatch.functions.sql import named
 from lotwatch.operators.constraints import TableRules
+from lotwatch.sources.key_index import KeyIndex
 from lotwatch.sources.schemas import FIELD_SAMPLES, OBSERVATION_FLAGS
 from lotwatch.sources.tables import read_table
+from lotwatch.sources.versioned import VersionedTable
 
 SHEET_POSITION = ("source_file", "source_sheet", "source_row")
 _FINGERPRINTS = ("dedupe_fingerprint", "observation_key")
+# The keys by which stored observations can be found, and those of them that no two rows may share.
+OBSERVATION_KEYS = {
+    "record": ("record_id",),
+    "position": SHEET_POSITION,
+    "visit": ("ingenio", "codigo_finca", "lote", "fecha"),
+    "observation": ("observation_key",),
+    "fingerprint": ("dedupe_fingerprint",),
+    "environmental_lot": ("environmental_lot_key",),
+    "productivity_lot": ("productivity_lot_key",),
+}
+UNIQUE_KEYS = ("record", "position")
 
 OBSERVATION_RULES = TableRules(
     columns=FIELD_SAMPLES,
@@ -27,7 +40,7 @@ OBSERVATION_RULES = TableRules(
         "qa_flag_count",
         "qa_status",
     },
-    unique_keys=[("record_id",), SHEET_POSITION],
+    unique_keys=[OBSERVATION_KEYS[name] for name in UNIQUE_KEYS],
     defaults=dict.fromkeys(OBSERVATION_FLAGS, "false"),
     text_forms={"record_id": parse_uuid, **dict.fromkeys(_FINGERPRINTS, partial(parse_short_text, max_length=64))},
 )
@@ -37,6 +50,10 @@ IS_FIT_FOR_LEARNING = f"{IS_USABLE} AND NOT flag_ninfas_posible_error_muestreo A
 VIEWS = {"field_samples_usable": IS_USABLE, "field_samples_ml": IS_FIT_FOR_LEARNING}
 
 
+def observation_index(table: VersionedTable) -> KeyIndex:
+    return KeyIndex(table, OBSERVATION_KEYS)
+
+
 def publish_views(samples: DataFrame) -> None:
     """Make ``VIEWS`` of the observations available by name to SQL in this session, with all columns."""
     for name, condition in VIEWS.items():
