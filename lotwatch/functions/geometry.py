@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 _METRES_PER_DEGREE = math.radians(1) * EARTH_RADIUS_KM * 1000
+_POLYGON_TAG = r"(?i)^\s*(MULTI)?POLYGON"
 _POLYGON_BREAK = r"(?<=\))\s*\)\s*,\s*\((?=\s*\()"
 _RING = r"\(([^()]+)\)"
 # Pairs of an edge and a line that are worked on at once.
@@ -41,10 +42,23 @@ def outline_stretches(outlines: DataFrame, wkt: str, spacing_m: float, margin_m:
                 yield pa.record_batch([*others.take(outline).columns, *stretches], names=schema.names)
 
     schema = outlines.drop(wkt).selectExpr("*", "0L AS line", "0L AS start", "0L AS stop").schema
-    polygons = outlines.where(F.col(wkt).rlike(r"(?i)^\s*(MULTI)?POLYGON"))
+    polygons = outlines.where(F.col(wkt).rlike(_POLYGON_TAG))
     return polygons.withColumn(wkt, _corners(F.col(wkt))).mapInArrow(trace, schema)
 
 
+def outline_edges(wkt: Column) -> Column:
+    """The edges of a well-known-text (multi)polygon in degrees. Text that would have no stretches has none."""
+
+    def edges_of(outlines: pa.Array) -> pa.Array:
+        outline, polygon, ends = _edges(outlines)
+        place = (polygon - polygon[np.searchsorted(outline, outline)]).astype(np.int32)
+        edges = pa.StructArray.from_arrays([place, *ends.T], ["polygon", "x0", "y0", "x1", "y1"])
+        return pa.ListArray.from_arrays(np.searchsorted(outline, np.arange(len(outlines) + 1)), edges)
+
+    kind = "array<struct<polygon: int, x0: double, y0: double, x1: double, y1: double>>"
+    return F.arrow_udf(edges_of, kind)(_corners(F.when(wkt.rlike(_POLYGON_TAG), wkt).otherwise("")))
+
+
 def _corners(wkt: Column) -> Column:
     """Polygons of rings of corners. A coordinate that is absent or no number is null."""
 

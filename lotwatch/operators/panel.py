@@ -47,6 +47,16 @@ def with_history(panel: DataFrame, histories: Sequence[History], entity: str, pe
     return described.where("_in_panel").drop("_in_panel")
 
 
+def validity_spans(records: DataFrame, key: str, period: str, ranked_by: Sequence[str], name: str) -> DataFrame:
+    """The greatest record of each key and period as the struct ``name``, valid ``_from`` then ``_until`` the next."""
+    return (
+        records.where(f"{quoted(key)} IS NOT NULL AND {quoted(period)} IS NOT NULL")
+        .groupBy(key, F.col(period).alias("_from"))
+        .agg(F.max(F.struct(*ranked_by)).alias(name))
+        .withColumn("_until", F.lead("_from").over(Window.partitionBy(key).orderBy("_from")))
+    )
+
+
 def asof_join(
     panel: DataFrame,
     records: DataFrame,
@@ -66,12 +76,7 @@ def asof_join(
     so a panel row meets exactly one. Where many panel rows may share a key, name columns that tell them
     apart as ``spread``.
     """
-    winners = (
-        records.where(f"{quoted(key)} IS NOT NULL AND {quoted(period)} IS NOT NULL")
-        .groupBy(key, F.col(period).alias("_from"))
-        .agg(F.max(F.struct(*ranked_by)).alias(name))
-        .withColumn("_until", F.lead("_from").over(Window.partitionBy(key).orderBy("_from")))
-    )
+    winners = validity_spans(records, key, period, ranked_by, name)
     rows, keys = panel, [key]
     if spread:
         rows, winners = salt_sides(panel, winners, keys, spread)
