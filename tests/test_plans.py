@@ -6,9 +6,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.operators import constraints
-from lotwatch.operators.correlation import spearman
-from lotwatch.operators.joins import Counted
+from lotwatch.operators import constraints, correlation
+from lotwatch.operators.joins import Counted, lookup_join
 from lotwatch.plans.dataset import assembly, audit, category_qa, storage
 from lotwatch.plans.explore import lot_keys
 from lotwatch.plans.features import climate, plague
@@ -16,6 +15,7 @@ from lotwatch.plans.scores import alerts, evaluation
 from lotwatch.plans.training import readiness
 from lotwatch.sources import deliveries
 from lotwatch.sources.workspace import checkpointed
+from tests.support import bytes_read
 
 
 @pytest.fixture
@@ -87,11 +87,13 @@ def test_a_build_reads_the_weather_once_although_it_counts_the_families(spark, t
     assert n_read.value == sources.lot_climate.count()
 
 
-def test_ranks_are_kept_per_pattern_of_missing_rows_not_per_column(spark, capsys):
-    columns = [f"if(id % 3 = 0 AND {n % 2} = 0, NULL, hash(id, {n})) AS c{n}" for n in range(12)]
-    frame = spark.range(100).selectExpr(*columns)
-    spearman(frame, frame.columns).explain()
-    assert set(re.findall(r"within_(\d+)#", capsys.readouterr().out)) == {"0", "1"}
+def test_ranks_are_kept_per_distinct_value_and_pattern_of_missing_rows(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(correlation, "lookup_join", lambda *sides: joined.append(sides[1]) or lookup_join(*sides))
+    columns = [f"if(id % 3 = 0 AND {n % 2} = 0, NULL, pmod(hash(id, {n}), 7)) AS c{n}" for n in range(12)]
+    frame = spark.range(1_000).selectExpr(*columns)
+    correlation.spearman(frame, frame.columns)
+    assert joined[0].selectExpr("count(*)", "max(size(leads))").first() == (12 * 7, 2)
 
 
 def test_overlapping_deliveries_are_settled_on_one_key_of_each_kind(spark, monkeypatch):
@@ -102,13 +104,10 @@ def test_overlapping_deliveries_are_settled_on_one_key_of_each_kind(spark, monke
 
 
 def test_only_the_start_of_a_large_delivery_is_read_for_its_header(spark, tmp_path):
-    def bytes_read() -> int:
-        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
-
     size = 4 * deliveries.SMALL_FILE_BYTES
     (tmp_path / "large.csv").write_text("a,b\n" + "first field,second field\n" * (size // 25))
     (tmp_path / "small.csv").write_text("b,a\n1,2\n")
-    before = bytes_read()
+    before = bytes_read(spark)
     lines = deliveries.read_deliveries(spark, str(tmp_path), ["a", "b"], line_breaks=False)
-    assert bytes_read() - before < size / 2
+    assert bytes_read(spark) - before < size / 2
     assert sorted(lines.select("a", "b").distinct().collect()) == [("2", "1"), ("first field", "second field")]

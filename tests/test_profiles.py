@@ -83,8 +83,9 @@ def test_spearman_ranks_each_pair_within_its_own_rows(spark, numbers):
     assert_correlations(rows, finite_only(numbers), 1e-12)
 
 
-def test_binned_spearman_keeps_its_bound_where_bins_are_useless(spark, numbers):
-    rows = approx_spearman(to_spark(spark, numbers), list(numbers)).collect()
+@pytest.mark.parametrize("bins", [256, 2], ids=["narrow table", "as for 2,000 columns"])
+def test_binned_spearman_keeps_its_bound_where_bins_are_useless(spark, numbers, bins):
+    rows = approx_spearman(to_spark(spark, numbers), list(numbers), bins=bins).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 21
     assert_correlations(rows, finite_only(numbers), 0.02)
 
