@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
+import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from lotwatch.functions.sql import named, quoted
 from lotwatch.learning.boosting import EarlyStopping
 from lotwatch.learning.fit_store import fit_or_reuse
 from lotwatch.learning.folds import Fold, walk_forward
-from lotwatch.learning.inputs import INPUTS, TrainingSet, training_set
+from lotwatch.learning.inputs import INPUTS, ROUNDED, TrainingSet, training_set
 from lotwatch.learning.models import Model
 from lotwatch.learning.roles import ColumnRoles
 from lotwatch.learning.settings import RunSettings
@@ -33,6 +35,18 @@ class PreparedFold:
     validation: DataFrame
     n_validation_rows: int
 
+    def with_only(self, features: Sequence[str]) -> PreparedFold:
+        """The fold as it would be prepared from some of its features, each of which is encoded on its own."""
+        encoder = self.training.encoder
+        inputs, rounded = (
+            F.expr(f"array({', '.join(f'{name}[{encoder.features.index(feature)}]' for feature in features)})")
+            for name in (INPUTS, ROUNDED)
+        )
+        levels = {name: own for name, own in encoder.levels.items() if name in features}
+        rows = self.training.rows.withColumns({INPUTS: inputs, ROUNDED: rounded})
+        training = replace(self.training, encoder=replace(encoder, features=features, levels=levels), rows=rows)
+        return replace(self, training=training, validation=self.validation.withColumn(INPUTS, inputs))
+
 
 def prepare_fold(dataset: DataFrame, roles: ColumnRoles, fold: Fold, settings: RunSettings) -> PreparedFold:
     """Encode both sides once, for any number of fits. A fold with an empty side is refused."""
@@ -66,19 +80,24 @@ class Backtest:
         self.spark = dataset.sparkSession
         self.roles = roles
         self.settings = settings
+        self._turns = threading.Semaphore(settings.parallel_fits)
         folds = walk_forward(settings.train_periods, settings.min_train_periods)
         self.folds = in_parallel(self.spark, [partial(prepare_fold, dataset, roles, fold, settings) for fold in folds])
 
+    def with_only(self, roles: ColumnRoles) -> Backtest:
+        """The same folds with just the features of ``roles``, without preparing them again."""
+        narrowed = copy.copy(self)
+        narrowed.roles, narrowed.folds = roles, [prepared.with_only(roles.features) for prepared in self.folds]
+        return narrowed
+
     def fit(self, params: Mapping[str, float]) -> list[Model]:
-        """One model per fold."""
-        return self.fit_each([params])[0]
-
-    def fit_each(self, param_sets: Sequence[Mapping[str, float]]) -> list[list[Model]]:
-        """``fit`` for each parameter set. All fits share the cluster, the largest folds first."""
-        tasks = [(index, prepared) for prepared in reversed(self.folds) for index in range(len(param_sets))]
-        fits = [partial(fit_fold, prepared, self.settings, param_sets[index]) for index, prepared in tasks]
-        models = in_parallel(self.spark, fits, self.settings.parallel_fits)
-        return [models[index :: len(param_sets)][::-1] for index in range(len(param_sets))]
+        """One model per fold, the largest folds first. All callers together run at most ``parallel_fits``."""
+
+        def fit_in_turn(prepared: PreparedFold) -> Model:
+            with self._turns:
+                return fit_fold(prepared, self.settings, params)
+
+        return in_parallel(self.spark, [partial(fit_in_turn, prepared) for prepared in reversed(self.folds)])[::-1]
 
     def predict(self, models: Sequence[Model]) -> DataFrame:
         """The out-of-fold predictions: ``fold``, the metadata, ``LABEL`` and ``SCORE``."""

@@ -7,6 +7,7 @@ trees until patience runs out within it, and the result is that of stopping as t
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,11 +16,15 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Spark's trees add up to half the log-odds, and the loss that it reports is twice the log loss.
 MARGIN_TO_LOG_ODDS = 2
 # More rows take longer to overfit. The best loss is expected before the learning rates add up to the root of the rows
 # times this factor, or to the least total. Both affect only the time taken.
 _RATE_PER_ROOT_OF_ROWS, _LEAST_TOTAL_RATE = 0.15, 3
+# Trees without a split go on improving the loss by ever less, down to rounding. Beyond these digits that is no gain.
+_LOSS_DIGITS = 7
 
 
 @dataclass(frozen=True)
@@ -36,13 +41,17 @@ def boost_until_stop(
     """The trees up to the best validation loss, and the losses up to the stop. Validation rows shape no tree."""
     validation = stopping.rows.withColumn(learner.getWeightCol(), F.lit(1.0))
     limit, n_trees = learner.getMaxIter(), expected_best_round(n_rows, learner.getStepSize()) + stopping.patience
+    n_regrown = 0
     while True:
-        n_trees = limit if 1.5 * n_trees > limit else n_trees
+        n_trees = limit if 1.25 * n_trees > limit else n_trees
         model = learner.fit(rows, {learner.maxIter: n_trees})
-        losses = until_stop([loss / 2 for loss in model.evaluateEachIteration(validation)], stopping.patience)
+        measured = [round(loss / 2, _LOSS_DIGITS) for loss in model.evaluateEachIteration(validation)]
+        losses = until_stop(measured, stopping.patience)
         if n_trees == limit or len(losses) == best_round(losses) + stopping.patience:
+            log.info("%d trees needed, %d grown, %d of them again", len(losses), n_trees + n_regrown, n_regrown)
             return first_trees(rows.sparkSession, model, best_round(losses)), losses
-        n_trees *= 2
+        # Leave room for the best round to lie half as far again.
+        n_regrown, n_trees = n_regrown + n_trees, math.ceil(1.5 * best_round(losses)) + stopping.patience
 
 
 def expected_best_round(n_rows: int, learning_rate: float) -> int:

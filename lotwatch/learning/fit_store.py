@@ -1,7 +1,7 @@
 """Fitted models in the shared folder, filed under a fingerprint of all that decides them.
 
 Boosting passes over the data several times for each of hundreds of trees. Several jobs need the very same model, to
-evaluate, explain or apply it, and a search that was stopped should not repeat the fits it had finished.
+evaluate, explain or apply it. On request, fits of earlier sessions count too, so that a stopped search can resume.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import lotwatch
-from lotwatch.learning import boosting, inputs, models
+from lotwatch.learning import boosting, inputs, leaf_penalties, models
 from lotwatch.learning.boosting import EarlyStopping
 from lotwatch.learning.inputs import TrainingSet
 from lotwatch.learning.models import Model, fit_model, resolve_params
@@ -38,8 +38,9 @@ def fit_or_reuse(
     deciding = (
         (lotwatch.__version__, spark.version, family, resolve_params(family, params), seed),
         # The shared folder may outlive a change to the learner.
-        [inspect.getsource(module) for module in (boosting, inputs, models)],
-        (training.encoder, training.max_bins, _digest(training.rows)),
+        [inspect.getsource(module) for module in (boosting, inputs, leaf_penalties, models)],
+        settings.reuse_fits == "session" and spark.sparkContext.applicationId,
+        (training.encoder, _digest(training.rows)),
         stopping and (stopping.patience, _digest(stopping.rows)),
     )
     folder = files.join(shared_folder(spark), "lotwatch", "fits", hashlib.sha256(repr(deciding).encode()).hexdigest())

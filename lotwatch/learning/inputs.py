@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
+import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,22 +17,26 @@ from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.functions.numbers import finite
-from lotwatch.functions.sql import named, quoted
+from lotwatch.functions.sql import literal, named, quoted
 from lotwatch.functions.text import category_level
 from lotwatch.learning.folds import Fold, class_weight, with_folds
 from lotwatch.learning.roles import ColumnRoles
 from lotwatch.learning.settings import RunSettings
 from lotwatch.operators.categories import category_text, value_counts
+from lotwatch.operators.distributions import finite_array
 from lotwatch.operators.metrics import LABEL
 from lotwatch.operators.ordered import with_row_number
 from lotwatch.sources.workspace import checkpointed
 
-INPUTS, VECTOR, WEIGHT = "_inputs", "_features", "_weight"
+INPUTS, ROUNDED, VECTOR, WEIGHT = "_inputs", "_rounded", "_features", "_weight"
 # A tree weighs all values of a nominal slot at every node, so a longer list of levels is spread over several slots.
-_LEVELS_PER_SLOT = 255
+MAX_SLOT_VALUES = 256
+_LEVELS_PER_SLOT = MAX_SLOT_VALUES - 1
 # The levels are part of the model. A column with more than this names rows, not kinds of rows.
 _MAX_LEVELS = 1_000_000
 _MAX_PARTITION_ROWS = 1_000_000
+# The bins of a number are placed on a sample of this many rows, as Spark itself would place them.
+_BIN_SAMPLE_ROWS = 10_000
 
 
 def clean_inputs(dataset: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -70,12 +77,14 @@ class FeatureEncoder:
 
     A category becomes its place in ``levels``, which holds every level seen in training, the most frequent first. All
     unseen levels share the place after the last. A number stays as it is, and is null if missing or not finite;
-    ``ranges`` holds its least and greatest value in training.
+    ``ranges`` holds its least and greatest value in training, and ``moments`` its mean and population deviation.
     """
 
     features: Sequence[str]
     levels: Mapping[str, Sequence[str]]
     ranges: Mapping[str, Sequence[float]]
+    # Their last digits depend on the order of the rows, so they are no part of the encoder's identity.
+    moments: Mapping[str, Sequence[float | None]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, roles: ColumnRoles) -> FeatureEncoder:
@@ -84,12 +93,20 @@ class FeatureEncoder:
             counts = value_counts(rows, roles.categorical, missing_as_level=True)
             ranked = sorted(counts.selectExpr("column_name", "-n_rows", "value").take(_MAX_LEVELS + 1))
             if len(ranked) > _MAX_LEVELS:
-                raise Refused(f"The categories have over {_MAX_LEVELS} levels; exclude those that are identifiers")
+                raise Refused(f"The categories have over {_MAX_LEVELS} levels; name the largest as rate_columns")
             for name, _, level in ranked:
                 levels[name].append(level)
-        ends = "array(coalesce(min({0}), 0D), coalesce(max({0}), 0D))"
-        ranges = rows.selectExpr("count(*)", *(ends.format(finite(quoted(name))) for name in roles.numeric)).first()
-        return cls(roles.features, levels, dict(zip(roles.numeric, ranges[1:])))
+        ranges, moments = dict.fromkeys(roles.numeric, [0.0, 0.0]), dict.fromkeys(roles.numeric, [None, None])
+        if roles.numeric:
+            cells = rows.selectExpr(f"posexplode({finite_array(roles.numeric)}) AS (place, value)").dropna()
+            figures = map(F.expr, ["min(value)", "max(value)", finite("avg(value)"), finite("stddev_pop(value)")])
+            for place, *found in cells.groupBy("place").agg(*figures).collect():
+                ranges[roles.numeric[place]], moments[roles.numeric[place]] = found[:2], found[2:]
+        return cls(roles.features, levels, ranges, moments)
+
+    def typical(self) -> list[float | None]:
+        """The ``INPUTS`` of a record with every number at its mean and every category at its commonest level."""
+        return [0 if name in self.levels else self.moments[name][0] for name in self.features]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the array ``INPUTS``. Rows that lack a feature column are refused."""
@@ -108,49 +125,62 @@ class FeatureEncoder:
         numbers = ", ".join(codes.get(name) or finite(quoted(name)) for name in self.features)
         return rows.withColumn(INPUTS, F.expr(f"array({numbers})")).drop(*texts, *codes.values())
 
-    def slots(self, linear: bool = False) -> list[Slot]:
+    def slots(self, linear: bool = False, standardised: bool = False) -> list[Slot]:
         """A number gives its value, or else its least, and a mark if it is missing. A category gives a slot for each
-        few hundred levels, in which every one of those has a value of its own and all others share the last.
+        few hundred levels, in which every one of those has a value of its own and all others share one more.
 
-        For a ``linear`` learner, each level gets an indicator instead, and numbers are scaled to about 1.
+        For a ``linear`` learner, each level gets an indicator instead, and numbers are scaled to about 1. A
+        ``standardised`` number is its deviations from the mean, and 0 if it is missing or has no finite spread.
         """
         slots = []
         for place, name in enumerate(self.features):
             value = f"{INPUTS}[{place}]"
-            if name not in self.levels:
+            if name in self.levels and linear:
+                slots += [Slot(place, f"{value} = {code}") for code in range(len(self.levels[name]))]
+            elif name in self.levels:
+                slots += _nominal_slots(place, value, len(self.levels[name]))
+            elif standardised:
+                (least, greatest), (mean, deviation) = self.ranges[name], self.moments[name]
+                has_spread = least < greatest and deviation and mean is not None
+                standard_score = f"coalesce(({value} - ({mean!r}D)) / {deviation!r}D, 0)"
+                slots.append(Slot(place, standard_score if has_spread else "0"))
+            else:
                 least, greatest = self.ranges[name]
                 scale = max(abs(least), abs(greatest), 1.0) if linear else 1.0
                 slots += [Slot(place, f"coalesce({value}, {least!r}D) / {scale!r}D"), Slot(place, f"isnull({value})")]
-                continue
-            n_levels = len(self.levels[name])
-            for first in range(0, n_levels, 1 if linear else _LEVELS_PER_SLOT):
-                count = min(_LEVELS_PER_SLOT, n_levels - first)
-                own = f"if({value} BETWEEN {first} AND {first + count - 1}, {value} - {first}, {count})"
-                slots.append(Slot(place, f"{value} = {first}") if linear else Slot(place, own, count + 1))
         return slots
 
 
+def _nominal_slots(place: int, value: str, n_levels: int) -> list[Slot]:
+    """A slot declares just the values that occur in training. Trees send any other to the side that has more."""
+    if n_levels <= _LEVELS_PER_SLOT:
+        return [Slot(place, value, n_levels if n_levels > 1 else 0)]
+    slots = []
+    for first in range(0, n_levels, _LEVELS_PER_SLOT):
+        count = min(_LEVELS_PER_SLOT, n_levels - first)
+        own = f"if({value} BETWEEN {first} AND {first + count - 1}, {value} - {first}, {count})"
+        slots.append(Slot(place, own, count + 1))
+    return slots
+
+
 def slot_values(slots: Sequence[Slot]) -> Column:
     return F.expr(f"array({', '.join(f'double({slot.sql})' for slot in slots)})")
 
 
-def vector(slots: Sequence[Slot], n_rows: int = 0) -> Column:
-    """The column ``VECTOR``. To learn from ``n_rows``, the nominal slots are marked where Spark has rows enough."""
-    nominal = [
-        {"idx": place, "num_vals": slot.n_values} for place, slot in enumerate(slots) if 0 < slot.n_values <= n_rows
-    ]
+def vector(slots: Sequence[Slot]) -> Column:
+    """The column ``VECTOR``, with its nominal slots marked as such."""
+    nominal = [{"idx": place, "num_vals": slot.n_values} for place, slot in enumerate(slots) if slot.n_values]
     attributes = {"num_attrs": len(slots), "attrs": {"nominal": nominal} if nominal else {}}
     return array_to_vector(slot_values(slots)).alias(VECTOR, metadata={"ml_attr": attributes})
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has ``INPUTS``, ``LABEL``, the id and ``WEIGHT``. ``max_bins`` has room for the values of every slot."""
+    """``rows`` has ``INPUTS``, ``LABEL``, the id and ``WEIGHT``, and the ``ROUNDED`` inputs that trees learn from."""
 
     encoder: FeatureEncoder
     rows: DataFrame
     n_rows: int
-    max_bins: int
 
 
 def training_set(dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], settings: RunSettings) -> TrainingSet:
@@ -173,7 +203,32 @@ def training_set(dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str],
         .select(INPUTS, *named({LABEL: roles.label, "_id": quoted(roles.row_id)}))
         .repartition(partitions, "_id")
         .sortWithinPartitions("_id")
-        .select("*", *named({WEIGHT: weight}))
+        .select("*", *named({WEIGHT: weight, ROUNDED: _rounded(rows, roles, encoder, settings.max_bins)}))
     )
-    max_bins = max(settings.max_bins, *(slot.n_values for slot in encoder.slots()))
-    return TrainingSet(encoder, checkpointed(encoded), n_rows, max_bins)
+    return TrainingSet(encoder, checkpointed(encoded), n_rows)
+
+
+def _rounded(rows: DataFrame, roles: ColumnRoles, encoder: FeatureEncoder, n_bins: int) -> str:
+    """SQL for ``INPUTS`` with every number moved to the nearest of ``n_bins`` of its values.
+
+    Spark has one limit for the levels of a category and the bins of a number, so numbers are binned beforehand. Trees
+    split half-way between two values, which is where the bins meet, so they score unrounded numbers alike.
+    """
+    if not roles.numeric:
+        return INPUTS
+    sample = rows.orderBy(F.xxhash64(quoted(roles.row_id)), quoted(roles.row_id)).limit(_BIN_SAMPLE_ROWS)
+    numbers = sample.select(*named({name: finite(quoted(name)) for name in roles.numeric})).toArrow()
+
+    def bins(name: str) -> list[dict]:
+        values = numbers[name].drop_null().to_numpy() if name in roles.numeric else []
+        if len(centres := np.unique(values)) > n_bins:
+            centres = np.unique(np.quantile(values, (np.arange(n_bins) + 0.5) / n_bins, method="inverted_cdf"))
+        if len(centres):
+            # A missing number stands at the least value, and must share the lowest bin.
+            centres[0] = encoder.ranges[name][0]
+        tops = [*(centres[:-1] / 2 + centres[1:] / 2), sys.float_info.max]
+        return [{"centre": centre, "top": top} for centre, top in zip(centres, tops)]
+
+    described = literal(json.dumps([bins(name) for name in roles.features]))
+    table = f"from_json({described}, 'array<array<struct<centre: double, top: double>>>')"
+    return f"zip_with({INPUTS}, {table}, (x, own) -> coalesce(get(filter(own, bin -> x <= bin.top), 0).centre, x))"

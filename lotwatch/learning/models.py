@@ -18,7 +18,18 @@ from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.learning.boosting import MARGIN_TO_LOG_ODDS, EarlyStopping, boost_until_stop
-from lotwatch.learning.inputs import INPUTS, VECTOR, WEIGHT, FeatureEncoder, Slot, TrainingSet, vector
+from lotwatch.learning.inputs import (
+    INPUTS,
+    MAX_SLOT_VALUES,
+    ROUNDED,
+    VECTOR,
+    WEIGHT,
+    FeatureEncoder,
+    Slot,
+    TrainingSet,
+    vector,
+)
+from lotwatch.learning.leaf_penalties import Leaves
 from lotwatch.operators.metrics import LABEL, SCORE
 from lotwatch.sources import files
 from lotwatch.sources.workspace import new_folder
@@ -32,6 +43,8 @@ DEFAULT_PARAMS = {
         "feature_fraction": 1.0,
         "min_leaf_rows": 20,
         "min_split_gain": 0.0,
+        "leaf_l1": 0.0,
+        "leaf_l2": 0.0,
     },
     "random_forest": {
         "n_trees": 200,
@@ -42,13 +55,16 @@ DEFAULT_PARAMS = {
         "min_split_gain": 0.0,
     },
     "logistic_regression": {"penalty": 0.01, "l1_share": 0.0, "max_iterations": 100},
+    # The textbook model: summed log loss plus this much of half the squared weights, on standardised numbers.
+    "ridge_regression": {"penalty": 1.0, "max_iterations": 500},
 }
+LINEAR = ("logistic_regression", "ridge_regression")
 # On labels of 0 and 1, a regression forest splits by Gini impurity and predicts the share of positives. Spark's
 # classification forest would merge leaves of equal majority, and so coarsen the probabilities.
 _FITTED = {
     "boosted_trees": GBTClassificationModel,
     "random_forest": RandomForestRegressionModel,
-    "logistic_regression": LogisticRegressionModel,
+    **dict.fromkeys(LINEAR, LogisticRegressionModel),
 }
 
 
@@ -64,7 +80,7 @@ class Model:
 
     @property
     def slots(self) -> list[Slot]:
-        return self.encoder.slots(linear=self.family == "logistic_regression")
+        return _slots(self.family, self.encoder)
 
     def predict(self, encoded: DataFrame, output: str | None = None) -> DataFrame:
         """Add ``SCORE`` to rows with ``INPUTS``, and as ``output`` the log-odds, or for a forest the probability."""
@@ -101,7 +117,7 @@ def resolve_params(family: str, given: Mapping[str, float]) -> dict[str, float]:
     if unknown := sorted(set(given) - set(defaults)):
         raise Refused(f"{family} has no parameters {unknown}; it has {list(defaults)}")
     params = {name: type(default)(given.get(name, default)) for name, default in defaults.items()}
-    may_be_zero = ("penalty", "l1_share", "min_split_gain")
+    may_be_zero = ("penalty", "l1_share", "min_split_gain", "leaf_l1", "leaf_l2")
     if unusable := [name for name, value in params.items() if value < 0 or (value == 0 and name not in may_be_zero)]:
         raise Refused(f"The parameters {unusable} must be positive")
     return params
@@ -110,19 +126,32 @@ def resolve_params(family: str, given: Mapping[str, float]) -> dict[str, float]:
 def fit_model(
     family: str, training: TrainingSet, params: Mapping[str, float], seed: int, stopping: EarlyStopping | None = None
 ) -> Model:
-    """Fit one model. Only boosted trees stop early."""
-    params, slots = resolve_params(family, params), training.encoder.slots(linear=family == "logistic_regression")
-    learner = _learner(family, params, training.max_bins, seed)
-    rows = training.rows.select(vector(slots, training.n_rows), LABEL, WEIGHT)
-    if family == "logistic_regression":
-        return Model(family, params, training.encoder, _without_summary(rows.sparkSession, learner.fit(rows)))
-    if family == "random_forest" or stopping is None:
-        return Model(family, params, training.encoder, learner.fit(rows))
-    stopping = replace(stopping, rows=stopping.rows.select(vector(slots), LABEL))
-    predictor, losses = boost_until_stop(learner, rows, training.n_rows, stopping)
+    """Fit one model. Only boosted trees stop early, and penalties on their leaves are applied after that."""
+    params, losses = resolve_params(family, params), ()
+    learner, rows = _learner(family, params, training.n_rows, seed), learning_rows(family, training)
+    if family == "boosted_trees" and stopping:
+        stopping = replace(stopping, rows=stopping.rows.select(vector(_slots(family, training.encoder)), LABEL))
+        predictor, losses = boost_until_stop(learner, rows, training.n_rows, stopping)
+    else:
+        predictor = learner.fit(rows)
+    if family in LINEAR:
+        predictor = _without_summary(rows.sparkSession, predictor)
+    elif params.get("leaf_l1") or params.get("leaf_l2"):
+        leaves = Leaves(predictor, rows)
+        predictor = leaves.with_log_odds(*leaves.log_odds(params["leaf_l1"], params["leaf_l2"]))
     return Model(family, params, training.encoder, predictor, tuple(losses))
 
 
+def learning_rows(family: str, training: TrainingSet) -> DataFrame:
+    """``VECTOR``, ``LABEL`` and ``WEIGHT`` as the family's learner takes them."""
+    rows = training.rows if family in LINEAR else training.rows.withColumn(INPUTS, F.col(ROUNDED))
+    return rows.select(vector(_slots(family, training.encoder)), LABEL, WEIGHT)
+
+
+def _slots(family: str, encoder: FeatureEncoder) -> list[Slot]:
+    return encoder.slots(linear=family in LINEAR, standardised=family == "ridge_regression")
+
+
 def _without_summary(spark: SparkSession, fitted: LogisticRegressionModel) -> LogisticRegressionModel:
     """A training summary holds the session, which Spark cannot send to a task once it has observed a metric."""
     folder = new_folder(spark, "regression")
@@ -131,15 +160,18 @@ def _without_summary(spark: SparkSession, fitted: LogisticRegressionModel) -> Lo
 
 
 def _learner(
-    family: str, params: Mapping[str, float], max_bins: int, seed: int
+    family: str, params: Mapping[str, float], n_rows: int, seed: int
 ) -> GBTClassifier | RandomForestRegressor | LogisticRegression:
     columns = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
     if family == "logistic_regression":
         penalty = {"regParam": params["penalty"], "elasticNetParam": params["l1_share"]}
         return LogisticRegression(maxIter=params["max_iterations"], **penalty, **columns)
+    if family == "ridge_regression":
+        penalty = {"regParam": params["penalty"] / n_rows, "standardization": False, "tol": 1e-10}
+        return LogisticRegression(maxIter=params["max_iterations"], **penalty, **columns)
     trees = {
         "maxDepth": params["max_depth"],
-        "maxBins": max_bins,
+        "maxBins": MAX_SLOT_VALUES,
         "minInstancesPerNode": params["min_leaf_rows"],
         "minInfoGain": params["min_split_gain"],
         "subsamplingRate": params["row_fraction"],

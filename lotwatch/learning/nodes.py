@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from lotwatch.sources.workspace import new_folder
 def tree_nodes(spark: SparkSession, model: MLWritable) -> pa.Table:
     """One row per node of a tree or an ensemble, ordered by ``tree`` and ``id``. A tree's root has the id 0.
 
-    A row goes to the node ``left`` if its value in the slot ``feature`` is among ``test`` (``is_categorical``), or
-    else at most ``test[0]``. A leaf has -1 for its children. The table's size is that of the model.
+    A row goes to the node ``left`` if its value in the slot ``feature`` is among ``test``, where that
+    slot has ``n_categories``, or else at most ``test[0]``. A leaf has -1 for its children. The table's size is that of
+    the model.
     """
     folder = new_folder(spark, "trees")
     model.save(folder)
@@ -30,6 +32,19 @@ def tree_nodes(spark: SparkSession, model: MLWritable) -> pa.Table:
         "rightChild AS right",
         "split.featureIndex AS feature",
         "split.leftCategoriesOrThreshold AS test",
-        "split.numCategories > 0 AS is_categorical",
+        "split.numCategories AS n_categories",
     )
     return table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+
+
+def with_predictions(spark: SparkSession, trees: GBTClassificationModel, values: pa.Table) -> GBTClassificationModel:
+    """A copy of ``trees`` in which the node with each ``tree`` and ``id`` predicts ``value``."""
+    old, new = new_folder(spark, "trees"), new_folder(spark, "trees")
+    trees.save(old)
+    nodes = spark.read.parquet(files.join(old, "data"))
+    changed = nodes.join(spark.createDataFrame(values), F.expr("treeID = tree AND nodeData.id = id"))
+    node = F.col("nodeData").withField("prediction", F.col("value"))
+    changed.withColumn("nodeData", node).select(*nodes.columns).write.parquet(files.join(new, "data"))
+    spark.read.parquet(files.join(old, "treesMetadata")).write.parquet(files.join(new, "treesMetadata"))
+    spark.read.text(files.join(old, "metadata")).write.text(files.join(new, "metadata"))
+    return GBTClassificationModel.load(new)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from lotwatch.errors import Refused
 from lotwatch.operators import calibration, thresholds
 from lotwatch.operators.metrics import DEFAULT_THRESHOLD, OBJECTIVE_METRICS
+from lotwatch.operators.target_rates import SMOOTHING
 
 STAGES = ("diagnostics", "baseline", "search")
-MODELS = ("boosted_trees", "random_forest", "logistic_regression")
+COMPARED_MODELS = ("boosted_trees", "random_forest", "logistic_regression")
+MODELS = (*COMPARED_MODELS, "ridge_regression")
+SEARCH_METHODS = ("hypercube", "parzen", "frugal")
+FIT_REUSE = ("no", "session", "always")
 CLASS_WEIGHTS = ("none", "balanced", "ratio")
 RECALL_GOAL_SETTINGS = {"calibration": "isotonic", "threshold_strategy": "recall_constraint"}
 
@@ -38,6 +42,8 @@ class RunSettings:
     metadata_columns: tuple[str, ...] = _setting((), "carried into predictions, never features")
     feature_columns: tuple[str, ...] = _setting((), "the features; by default all columns without another role")
     categorical_columns: tuple[str, ...] = _setting((), "the features that are categories")
+    rate_columns: tuple[str, ...] = _setting((), "categories of any size, learned from as their earlier target rates")
+    rate_smoothing: float = _setting(SMOOTHING, "the rows of the overall rate that are added to each level", least=0)
     exclude_features: tuple[str, ...] = _setting((), "columns to leave out of the model")
     forbidden_columns: tuple[str, ...] = _setting((), "columns that should not be there; dropped with a warning")
     audit_columns: tuple[str, ...] = _setting((), "columns derived from the target; refused as features")
@@ -50,13 +56,15 @@ class RunSettings:
     model: str | None = _setting(None, "the classifier family", (None, *MODELS))
     fixed_params: Mapping[str, float] = field(default_factory=dict, metadata={"help": "model parameters, as JSON"})
     imbalance: str = _setting("balanced", "how the classes are weighted", CLASS_WEIGHTS)
-    max_bins: int = _setting(32, "the ranges of a number that a tree tells apart, at least", least=2)
+    max_bins: int = _setting(32, "the ranges of a number that a tree tells apart, up to 256", least=2)
     early_stopping_rounds: int = _setting(50, "trees without a better validation loss before a fold stops", least=1)
     random_seed: int = _setting(42, "seeds learning, search and sampling", least=0)
     parallel_fits: int = _setting(8, "how many models learn at the same time", least=1)
-    reuse_fits: str = _setting("yes", "load a model from the shared folder if it was fitted before", ("yes", "no"))
+    reuse_fits: str = _setting("session", "whether a model that was fitted before is loaded again", FIT_REUSE)
 
     trials: int = _setting(20, "how many parameter sets the search tries", least=1)
+    search_method: str = _setting("hypercube", "how the trials' parameters are proposed", SEARCH_METHODS)
+    wave_trials: int = _setting(4, "how many trials the adaptive methods propose at a time", least=1)
     objective_metric: str = _setting("average_precision", "the fold metric that the search raises", OBJECTIVE_METRICS)
     stability_penalty: float = _setting(0.0, "what a unit of deviation between folds costs", least=0)
 
@@ -100,5 +108,9 @@ class RunSettings:
     def labelled_periods(self) -> tuple[str, ...]:
         return self.train_periods + self.evaluation_periods
 
+    def for_trials(self) -> RunSettings:
+        """The settings for models that no other job will need, and that are stored only so that a run can resume."""
+        return self if self.reuse_fits == "always" else replace(self, reuse_fits="no")
+
     def threshold_rule(self) -> thresholds.ThresholdRule:
         return thresholds.ThresholdRule(self.threshold_strategy, self.fixed_threshold, self.minimum_recall)

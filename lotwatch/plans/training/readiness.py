@@ -12,6 +12,7 @@ from lotwatch.learning.settings import RunSettings
 from lotwatch.learning.validation import check_dataset
 from lotwatch.operators.distributions import approx_percentiles
 from lotwatch.operators.joins import union_all
+from lotwatch.operators.target_rates import TargetRates
 from lotwatch.plans.training.setup import STANDARD, standard_setup
 from lotwatch.sources.tables import read_table
 
@@ -89,3 +90,12 @@ def category_levels(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
     """One coding of the categories for both sides of each fold, showing the levels unseen in training."""
     dataset, roles, settings = standard_setup(spark, data_dir, **changes)
     return fold_levels(dataset, roles, walk_forward(settings.train_periods, settings.min_train_periods))
+
+
+def category_target_rates(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
+    """For every record, how often its categories and its lot were infested in strictly earlier training periods."""
+    dataset, roles, settings = standard_setup(spark, data_dir, **changes)
+    columns = settings.rate_columns or (*roles.categorical, *settings.metadata_columns)
+    history = (roles.period, settings.train_periods, roles.label)
+    rates = TargetRates.fit(dataset, columns, *history, settings.rate_smoothing)
+    return rates.describe(dataset.select(roles.row_id, roles.period, *columns)).drop(*columns)

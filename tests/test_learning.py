@@ -20,11 +20,12 @@ from lotwatch.learning.backtest import fit_fold, prepare_fold
 from lotwatch.learning.boosting import best_round, expected_best_round, first_trees, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
-from lotwatch.learning.inputs import INPUTS, WEIGHT, FeatureEncoder, clean_inputs, training_set
-from lotwatch.learning.models import Model, fit_model, resolve_params
+from lotwatch.learning.inputs import INPUTS, ROUNDED, WEIGHT, FeatureEncoder, clean_inputs, training_set
+from lotwatch.learning.leaf_penalties import Leaves
+from lotwatch.learning.models import LINEAR, Model, fit_model, learning_rows, resolve_params
 from lotwatch.learning.roles import in_periods, resolve_roles
-from lotwatch.learning.search import SEARCH_SPACES, proposals
-from lotwatch.learning.settings import MODELS, RunSettings
+from lotwatch.learning.search import SEARCH_SPACES, explore
+from lotwatch.learning.settings import COMPARED_MODELS, MODELS, RunSettings
 from lotwatch.learning.validation import validated
 from lotwatch.operators.metrics import LABEL, SCORE
 from lotwatch.sources.literals import literal_frame
@@ -178,6 +179,44 @@ def test_a_category_that_decides_the_target_is_learned_for_every_level(spark, n_
     assert all(round(row[SCORE]) == row.target for row in learned_from(rows, family, params))
 
 
+def test_the_bins_of_a_number_do_not_depend_on_the_levels_of_a_category(spark):
+    def thresholds(n_levels):
+        rows = spark.range(3_000).selectExpr(
+            "id AS record_id", "2020 AS zafra", f"string(id % {n_levels}) AS soil", "id AS rain", "id % 2 AS target"
+        )
+        training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
+        return {row[0] for row in training.rows.select(F.col(ROUNDED)[1]).collect()}
+
+    assert len(thresholds(3)) == SETTINGS.max_bins and thresholds(3) == thresholds(201)
+
+
+def test_a_category_is_nominal_even_with_as_many_levels_as_rows(spark):
+    rows = spark.range(7).selectExpr("id AS record_id", "2020 AS zafra", "string(id) AS soil", "id % 2 AS target")
+    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
+    model = fit_model("boosted_trees", training, {"n_trees": 1, "max_depth": 1, "min_leaf_rows": 1}, 42)
+    assert all(round(row[SCORE]) == row.target for row in model.score(rows).collect())
+    unseen = record_contributions(model, training, rows.withColumn("soil", F.lit("new")), "record_id").first()
+    assert unseen.base_value + unseen.contribution == approx(unseen.output)
+
+
+def test_l1_zeroes_leaves_l2_shrinks_them_and_the_trees_carry_the_result(spark, prepared):
+    params = {"n_trees": 6, "max_depth": 3, "learning_rate": 0.3}
+    grown = fit_model("boosted_trees", prepared.training, params, 42)
+    leaves = Leaves(grown.predictor, learning_rows("boosted_trees", prepared.training))
+    (_, loose), (_, shrunk), (intercept, sparse) = (leaves.log_odds(*pair) for pair in ((0, 1), (0, 100), (6, 1)))
+    assert np.abs(shrunk).sum() < np.abs(loose).sum() / 2
+    assert loose.all() and shrunk.all() and (sparse == 0).mean() > 0.4
+
+    rows = leaves.indicators.collect()
+    reached, labels, weights = np.array([row[0].toArray() for row in rows]), *np.array([row[1:] for row in rows]).T
+    probabilities = 1 / (1 + np.exp(-(intercept + reached @ sparse)))
+    pull = reached.T @ (weights * (labels - probabilities)) - sparse
+    assert pull[sparse != 0] == approx(6 * np.sign(sparse[sparse != 0]), abs=0.05) and np.abs(pull).max() < 6.05
+
+    model = fit_model("boosted_trees", prepared.training, {**params, "leaf_l1": 6, "leaf_l2": 1}, 42)
+    assert [row[SCORE] for row in model.predict(prepared.training.rows).collect()] == approx(probabilities, abs=1e-6)
+
+
 def test_a_regression_scores_in_a_session_that_has_observed_metrics(spark):
     rows = spark.range(40).selectExpr("id AS record_id", "2020 AS zafra", "id AS rain", "int(id >= 20) AS target")
     rows.observe(Observation(), F.count("*")).collect()
@@ -239,6 +278,35 @@ def test_the_number_of_cores_does_not_change_the_model():
         assert len(set(pool.map(digest, (2, 4)))) == 1
 
 
+def proposals(settings, objective=lambda params: 0.0):
+    return explore(settings, lambda wave: [objective(params) for params in wave.values()])
+
+
+def test_a_parzen_search_repeats_under_its_seed_and_beats_the_hypercube():
+    def objective(params):
+        return -((math.log10(params["penalty"]) + 3) / 6) ** 2 - (params["l1_share"] - 0.8) ** 2
+
+    def best_by_seed(method):
+        runs = (replace(settings, search_method=method, random_seed=seed) for seed in range(40))
+        return np.array([max(map(objective, proposals(run, objective))) for run in runs])
+
+    settings = RunSettings(stage="search", model="logistic_regression", search_method="parzen", trials=30, **BASE)
+    trials = proposals(settings, objective)
+    assert trials == proposals(settings, objective) != proposals(settings, lambda params: -objective(params))
+    assert len({trial["penalty"] for trial in trials}) == 30
+    adaptive, even = best_by_seed("parzen"), best_by_seed("hypercube")
+    assert (adaptive > even).mean() > 0.8 and np.median(adaptive) > np.median(even) / 5
+
+
+def test_a_frugal_search_starts_cheap_and_goes_as_far_as_it_pays():
+    settings = RunSettings(stage="search", model="boosted_trees", search_method="frugal", **BASE)
+    idle, rewarded = proposals(settings), proposals(settings, lambda params: -params["learning_rate"])
+    assert idle[:4] == rewarded[:4] and len({trial["learning_rate"] for trial in idle}) == 20
+    assert min(trial["learning_rate"] for trial in rewarded) < 0.03 < min(trial["learning_rate"] for trial in idle)
+    for name, bounds in SEARCH_SPACES["boosted_trees"].items():
+        assert all(bounds.low <= trial[name] <= bounds.high for trial in idle + rewarded)
+
+
 @pytest.mark.parametrize("family", MODELS)
 def test_the_default_trials_reach_both_halves_of_every_range(family):
     settings = RunSettings(stage="search", model=family, **BASE)
@@ -287,6 +355,13 @@ def test_a_fit_is_reused_only_for_the_same_rows_and_settings(dataset, roles, pre
     assert first.predictor.uid not in {model.predictor.uid for model in others}
 
 
+def test_a_narrowed_fold_learns_as_one_prepared_without_the_other_features(dataset, prepared):
+    roles = resolve_roles(dataset.schema, replace(SETTINGS, exclude_features=["rain"]))
+    folds = prepared.with_only(roles.features), prepare_fold(dataset.drop("rain"), roles, prepared.fold, SETTINGS)
+    narrowed, anew = (scores_of(fit_model("boosted_trees", fold.training, {"n_trees": 3}, 42), fold) for fold in folds)
+    assert narrowed == anew
+
+
 def test_the_layout_of_the_rows_does_not_change_the_model(dataset, roles, prepared):
     shuffled = training_set(dataset.orderBy("rain").repartition(5), roles, ["2020"], SETTINGS)
     params = {"n_trees": 4, "row_fraction": 0.8}
@@ -294,9 +369,9 @@ def test_the_layout_of_the_rows_does_not_change_the_model(dataset, roles, prepar
     assert scores_of(first, prepared) == scores_of(second, prepared)
 
 
-@pytest.mark.parametrize("family", MODELS)
+@pytest.mark.parametrize("family", COMPARED_MODELS)
 def test_every_family_learns_survives_saving_and_explains_itself(spark, dataset, prepared, family, tmp_path):
-    fitted = fit_model(family, prepared.training, {} if family == "logistic_regression" else {"n_trees": 10}, 42)
+    fitted = fit_model(family, prepared.training, {} if family in LINEAR else {"n_trees": 10}, 42)
     fitted.save(spark, str(tmp_path))
     model, held_out = Model.load(spark, str(tmp_path)), dataset.where("zafra = 2021")
     assert "Python" not in model.score(held_out)._jdf.queryExecution().analyzed().toString()
@@ -312,13 +387,13 @@ def test_every_family_learns_survives_saving_and_explains_itself(spark, dataset,
     assert table["sensor.mv"][scored["sensor.mv"].isna()].mean() > 0
 
 
-@pytest.mark.parametrize("family", MODELS)
+@pytest.mark.parametrize("family", COMPARED_MODELS)
 def test_the_largest_numbers_can_be_learned_from(spark, family):
     rows = spark.range(200).selectExpr(
         "id AS record_id", "2020 AS zafra", "if(id % 2 = 1, 1.7e308, -1.7e308) AS rain", "id % 2 AS target"
     )
     training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
-    model = fit_model(family, training, {} if family == "logistic_regression" else {"n_trees": 10}, 42)
+    model = fit_model(family, training, {} if family in LINEAR else {"n_trees": 10}, 42)
     assert all(round(row[SCORE]) == row.target for row in model.score(rows).collect())
 
 
@@ -326,5 +401,5 @@ def test_the_largest_numbers_can_be_learned_from(spark, family):
 def test_a_single_row_of_a_single_class_still_gives_a_model(spark, family):
     rows = literal_frame(spark, SOUND_ROWS, SCHEMA)
     training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
-    model = fit_model(family, training, {} if family == "logistic_regression" else {"n_trees": 3}, 42)
+    model = fit_model(family, training, {} if family in LINEAR else {"n_trees": 3}, 42)
     assert all(0 <= row[SCORE] < 0.5 for row in model.score(rows).collect())
