@@ -15,19 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.errors import Refused
 from lotwatch.learning.run import run_training
 from lotwatch.learning.settings import RunSettings
+from lotwatch.learning.shapley import Precision, mean_absolute_contributions
 from lotwatch.learning.tracking import RunLog
 from lotwatch.operators.categories import RARE_ROWS
-from lotwatch.plans.dataset import audit, category_qa, recipes, storage
+from lotwatch.plans.dataset import audit, category_qa, family_tables, recipes, sql_recipe, storage
+from lotwatch.plans.dataset.assembly import FAMILY_BUILDERS
 from lotwatch.plans.dataset.manifest import FIRST_VERSION
-from lotwatch.plans.explore import tables
+from lotwatch.plans.explore import locations, source_catalog, tables
 from lotwatch.plans.features.seasons import RECIPES, STANDARD_RECIPE
-from lotwatch.plans.ingest import database, deliveries, map_extract, uploads
+from lotwatch.plans.ingest import database, deliveries, lookup, map_extract, uploads
+from lotwatch.plans.ingest.observations import OBSERVATION_KEYS
 from lotwatch.plans.scores import tracking
-from lotwatch.plans.training import final_model, january, studies
+from lotwatch.plans.training import explanations, final_model, january, studies
 from lotwatch.session import build_session
 from lotwatch.sources import files
 from lotwatch.sources.datasets import read_dataset
 from lotwatch.sources.jdbc import Database
+from lotwatch.sources.reports import Reports
 from lotwatch.sources.versioned import VersionedTable
 from lotwatch.streaming import ingestion, scoring, summaries
 from lotwatch.streaming.runner import Pace
@@ -49,6 +53,8 @@ _STORE = _required("the folder of stored datasets")
 _TARGET = _required("the table to write")
 _VERSION = {"default": FIRST_VERSION, "help": "the dataset's version name"}
 _RECIPE = {"default": STANDARD_RECIPE, "choices": list(RECIPES), "help": "the rules for seasons and targets"}
+_LIMIT = {"type": int, "help": "build only this many rows, for a smoke test"}
+_BUNDLE = _required("the folder of a serving bundle")
 _CHANGES = {"help": "a JSON file of training settings to change"}
 _STREAMS = {
     "uploads": ingestion.start_upload_ingest,
@@ -90,6 +96,17 @@ def _upsert_observations(spark: SparkSession, data_dir: str, target_dir: str) ->
     return uploads.upsert_observations(spark, data_dir, target_dir).groupBy("action").count()
 
 
+@_command(
+    "find-observations",
+    table=_required("the loaded observation table"),
+    key=_required("the key to look up", choices=list(OBSERVATION_KEYS)),
+    value=_required("the parts of one value; may be given several times", nargs="+", action="append"),
+)
+def _find_observations(spark: SparkSession, table: str, key: str, value: list[list[str]]) -> DataFrame:
+    """Show the stored observations that have one of a few values of a key."""
+    return lookup.find_observations(spark, table, key, value)
+
+
 @_command("load-shapes", source=_required("the Parquet map extract"), target=_TARGET)
 def _load_shapes(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the slim shape table from a map extract."""
@@ -120,6 +137,32 @@ def _explore(spark: SparkSession, data_dir: str, output_dir: str, names: Sequenc
     return tables.explore_sources(spark, data_dir, names, output_dir)
 
 
+@_command(
+    "catalog",
+    data_dir=_DATA_DIR,
+    output_dir=_OUTPUT_DIR,
+    names={"nargs": "+", "default": source_catalog.SOURCE_TABLES, "help": "the tables to publish"},
+    database={"help": "the catalog database; by default one that is named after the data folder"},
+)
+def _catalog(spark: SparkSession, **options) -> DataFrame:
+    """Publish the source tables and the observation views in Spark's catalog, and show their sizes."""
+    columns = source_catalog.source_catalog(spark, **options)
+    return columns.groupBy("relation_name", "kind", "n_rows", "size_bytes").count().orderBy("relation_name")
+
+
+@_command("sql", data_dir=_DATA_DIR, statement=_required("a Spark SQL query"))
+def _sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Query the source tables and the observation views by name."""
+    return source_catalog.query_sources(spark, data_dir, statement)
+
+
+@_command("audit-locations", data_dir=_DATA_DIR, output_dir=_OUTPUT_DIR)
+def _audit_locations(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Check each observation's coordinates against the lot map."""
+    located = locations.sample_location_audit(spark, data_dir)
+    return Reports(spark, "locations", output_dir).parquet("samples", located).groupBy("status").count()
+
+
 @_command("audit", data_dir=_DATA_DIR, output_dir=_OUTPUT_DIR)
 def _audit(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Audit the lot-seasons, their targets and the sources that cover them."""
@@ -132,13 +175,39 @@ def _audit(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     output_dir=_STORE,
     recipe=_RECIPE,
     version=_VERSION,
-    limit={"type": int, "help": "keep only this many rows, for a smoke test"},
+    limit=_LIMIT,
 )
 def _build_dataset(spark: SparkSession, **options) -> DataFrame:
     """Build and store the January risk dataset with its manifest."""
     return storage.build_dataset(spark, **options).groupBy("target_status").count()
 
 
+@_command(
+    "build-sql",
+    data_dir=_DATA_DIR,
+    recipe_dir=_required("the folder of SQL steps, which also names the recipe"),
+    output_dir=_STORE,
+    version=_VERSION,
+    parameters={"type": json.loads, "help": "JSON of values for the steps' named parameters"},
+    limit=_LIMIT,
+)
+def _build_sql(spark: SparkSession, **options) -> DataFrame:
+    """Build and store a dataset from a folder of SQL steps."""
+    return sql_recipe.build_from_sql(spark, **options).groupBy("target_status").count()
+
+
+@_command(
+    "build-families",
+    data_dir=_DATA_DIR,
+    folder=_required("where the bucketed tables lie"),
+    n_buckets={"type": int, "help": "by default the number of shuffle partitions"},
+    only={"nargs": "+", "choices": list(FAMILY_BUILDERS), "help": "renew just these families of an earlier build"},
+)
+def _build_families(spark: SparkSession, **options) -> DataFrame:
+    """Store each feature family bucketed by lot, and join the dataset from them without a shuffle."""
+    return family_tables.bucketed_dataset(spark, **options).groupBy("target_status").count()
+
+
 @_command(
     "refresh-dataset",
     data_dir=_DATA_DIR,
@@ -204,14 +273,27 @@ def _train(spark: SparkSession, config: str | None, **given) -> DataFrame:
     output_dir=_OUTPUT_DIR,
     config=_CHANGES,
     leaf_sizes={"nargs": "*", "type": int, "default": argparse.SUPPRESS, "help": "least numbers of rows in a leaf"},
-    penalties={"nargs": "*", "type": float, "default": argparse.SUPPRESS, "help": "least gains of a split"},
+    penalties={"nargs": "*", "type": float, "default": argparse.SUPPRESS, "help": "L2 penalties on leaves"},
 )
 def _regularisation(spark: SparkSession, config: str | None, **options) -> DataFrame:
-    """Compare leaf sizes and split penalties of the boosted trees on the walk-forward folds."""
+    """Compare leaf sizes and L2 penalties of the boosted trees on the walk-forward folds."""
     changes = files.read_json(spark, config) if config else {}
     return studies.regularisation_study(spark, **{**changes, **options}).orderBy("setting", "fold")
 
 
+@_command(
+    "leaf-penalties",
+    data_dir=_DATA_DIR,
+    output_dir=_OUTPUT_DIR,
+    config=_CHANGES,
+    penalties={"type": json.loads, "default": argparse.SUPPRESS, "help": "JSON of [l1, l2] pairs"},
+)
+def _leaf_penalties(spark: SparkSession, config: str | None, **options) -> DataFrame:
+    """Compare L1 and L2 penalties on the leaf values of boosted trees on the walk-forward folds."""
+    changes = files.read_json(spark, config) if config else {}
+    return studies.leaf_penalty_study(spark, **{**changes, **options}).orderBy("setting", "fold")
+
+
 @_command(
     "ablation",
     data_dir=_DATA_DIR,
@@ -222,9 +304,8 @@ def _regularisation(spark: SparkSession, config: str | None, **options) -> DataF
 def _ablation(spark: SparkSession, config: str | None, **options) -> DataFrame:
     """Learn the January model without each group of features, by default each family."""
     changes = files.read_json(spark, config) if config else {}
-    return studies.feature_family_ablation(
-        spark, **{**changes, **options}
-    ).select("left_out", "mean_ap_loss").distinct()
+    losses = studies.feature_family_ablation(spark, **{**changes, **options})
+    return losses.select("left_out", "mean_ap_loss").distinct()
 
 
 @_command(
@@ -244,7 +325,7 @@ def _leaderboard(spark: SparkSession, tracking_dir: str, data_dir: str | None, e
 @_command(
     "score",
     dataset=_required("the rows to score"),
-    bundle=_required("the folder of a serving bundle"),
+    bundle=_BUNDLE,
     target=_TARGET,
     periods=_required("the periods to score", nargs="+"),
     period_column={"default": RunSettings.period_column},
@@ -260,11 +341,31 @@ def _score(
     carry: list[str],
 ) -> DataFrame:
     """Score periods with a saved bundle, in place of their earlier scores."""
-    categories = files.read_json(spark, files.join(bundle, "bundle.json"))["category_levels"]
-    rows = read_dataset(spark, dataset, text_columns=[*categories, *carry])
+    rows = _rows_for(spark, bundle, dataset, carry)
     return final_model.score_periods(rows, bundle, target, period_column, periods, carry)
 
 
+@_command(
+    "explain",
+    dataset=_required("the rows to explain"),
+    bundle=_BUNDLE,
+    output_dir=_OUTPUT_DIR,
+    row_id={"default": RunSettings.row_id_column},
+    max_error={"type": float, "default": Precision.max_error, "help": "the largest standard error to accept"},
+)
+def _explain(spark: SparkSession, dataset: str, bundle: str, max_error: float, **options) -> DataFrame:
+    """Split a saved model's probability for each row into the Shapley values of its features."""
+    rows = _rows_for(spark, bundle, dataset, [options["row_id"]])
+    values = explanations.explain_records(rows, bundle, precision=Precision(max_error), **options)
+    return mean_absolute_contributions(values)
+
+
+def _rows_for(spark: SparkSession, bundle: str, dataset: str, also_text: Sequence[str]) -> DataFrame:
+    described = files.read_json(spark, files.join(bundle, "bundle.json"))
+    categories = [*described["category_levels"], *described.get("rate_columns", [])]
+    return read_dataset(spark, dataset, text_columns=[*categories, *also_text])
+
+
 @_command(
     "rank-season",
     data_dir=_DATA_DIR,
