@@ -30,6 +30,7 @@ from lotwatch.llm.batches import (
     map_groups,
     map_slices,
     run_starts,
+    with_neutral_names,
 )
 from lotwatch.llm.components import connected_components, tiles
 from lotwatch.llm.parity_sketch import ShingleSets, Similarity, Sketches
@@ -71,7 +72,8 @@ def near_duplicate_groups(
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``component_size``.
     Words are separated by white space. A text with fewer words than a shingle is one shingle; a null, empty or blank
     one has none and is a group of its own. Texts of any length are compared whole. Every row is a document, also if
-    its id is null or repeated, and a group without any id has a null ``component_id``. Other columns are ignored.
+    its id is null or repeated, and a group without any id has a null ``component_id``. Other columns are ignored, and
+    an empty table gives no rows.
     """
     return _grouped(docs, similarity, sizes).select("doc_id", "n_shingles", "component_id", "component_size")
 
@@ -81,7 +83,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with all its columns, and only the row with the smallest id of each group.
 
-    Of rows that tie on that id exactly one stays, chosen by content. Rows without words all stay.
+    Of rows that tie on that id exactly one stays, chosen by content. Rows without words all stay, also repeated
+    ones, and an empty table stays empty.
     """
     contested = _grouped(docs, similarity, sizes).where("component_size > 1")
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_id") == F.col("first_text"))
@@ -101,6 +104,33 @@ def drop_near_duplicates(
     return kept.union(chosen.select("row.*"))
 
 
+def drop_former_near_duplicates(
+    docs: DataFrame, originals: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()
+) -> DataFrame:
+    """``docs`` without those that were in the group of one with a smaller id, before lines were removed from them.
+
+    A copy that has lost the lines which it shared is a stub that resembles nothing, so groups are found among the
+    ``originals``. A row stems from the original that has its id and all its lines. Rows that stem from none stay, as do
+    rows that tie on the smallest id. All columns are kept, and an empty table stays empty.
+    """
+
+    def lines(frame: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+        return frame.select("doc_id", text_id(F.col("text")).alias(f"{name}_id"), hashes.alias(f"{name}_lines"))
+
+    contested = _grouped(originals, similarity, sizes).where("component_size > 1")
+    members = Counted(contested.selectExpr("doc_id", "text_id AS old_id", "component_id").distinct()).join_side()
+    old = lines(originals.join(members, "doc_id", "left_semi"), "old").distinct().join(members, ["doc_id", "old_id"])
+    new = lines(docs.join(members, "doc_id", "left_semi"), "new").distinct()
+    traced = new.join(old, "doc_id").where("size(array_except(new_lines, old_lines)) = 0")
+    traced = checkpointed(traced.select("doc_id", "new_id", "component_id"))
+    firsts = checkpointed(traced.groupBy("component_id").agg(F.min("doc_id").alias("first_id")))
+    surplus = Counted(traced.join(firsts, "component_id").where("doc_id > first_id").select("doc_id", "new_id"))
+    named = with_neutral_names(docs, "doc_id", "text")
+    kept = named.withColumn("new_id", text_id(F.col("text"))).join(surplus.join_side(), ["doc_id", "new_id"], "anti")
+    return kept.select(*named.columns).toDF(*docs.columns)
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()) -> DataFrame:
     """Every link between two different texts: ``doc_a``, ``doc_b``, ``n_shared`` shingles and ``jaccard``.
 

@@ -1,10 +1,10 @@
 """Boilerplate lines, found as the templates of a fixed-depth parse tree, in Spark SQL alone.
 
-As in the log parser Drain (He et al., 2017), tokens that look like numbers or addresses are masked, and a line is
-routed to a leaf by its number of tokens and its leading tokens. Drain then merges lines one by one, which depends on
-their order. Here the rest of a line is cut into a few fields. A field is *constant* if its value recurs at that place
-in the leaf, and the line proposes the template that has wildcards for its other fields. Every line of the leaf that
-fits a template counts for it.
+As in the log parser Drain (He et al., 2017), tokens that look like numbers or addresses are masked, a line is routed
+to a leaf by its number of tokens and its leading tokens, and it fits a template with which enough of its tokens agree,
+place by place. Drain takes a leaf's lines one by one, which depends on their order. Here the rest of a line is cut into
+more blocks than it may have variable tokens, so that the lines of a template share a whole block. The most typical line
+with each block is its template, and the others with that block are compared with it token by token.
 
 A *passage* is a run of whole lines too long to be written twice by chance. It recurs as soon as a second document
 holds the same lines in the same order, whatever blank lines lie between them.
@@ -21,17 +21,15 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import quoted
 from lotwatch.llm.batches import with_neutral_names
-from lotwatch.llm.parity_sketch import Similarity
-from lotwatch.llm.words import WHITE_SPACE, ascii_lower, split_words
-from lotwatch.operators.joins import Counted
+from lotwatch.operators.joins import Counted, union_all
 from lotwatch.sources.workspace import checkpointed
 
 WILDCARD = "<*>"
 _OTHER_SPACES = "\t\v\f\r"
-# A leaf has at most 2 ** _MAX_FIELDS patterns of wildcards. In a longer line, a field spans several tokens.
-_FIELD_BITS = 3
-_MAX_FIELDS = 1 << _FIELD_BITS
-_PAIR = ["first", "last"]
+# A line with no more tokens than this after its leading ones has a block for each.
+_LEAST_BLOCKS = 8
+# A label, such as that of a link or a button, does not end as a sentence does.
+_LABEL_END = r"[\p{L}\p{N}>»→…]$"
 
 
 @dataclass(frozen=True)
@@ -41,17 +39,15 @@ class TemplateRules:
     leading_tokens: int = 2
     # A line counts once for each document that holds it, and the lines of one document alone never recur.
     min_occurrences: int = 3
-    # Shorter lines, and templates with fewer literal tokens, are equal by chance.
+    # Shorter sentences, and templates with fewer literal tokens, are equal by chance.
     min_tokens: int = 3
+    # A shorter label, such as "Read more", recurs if so many documents hold it verbatim.
+    min_label_occurrences: int = 5
     min_constant_share: float = 0.7
     # The document with the smallest id keeps its lines, so that a passage stays in the corpus once.
     keep_first: bool = True
     # A line, or a run of consecutive lines, of more tokens than this is a passage.
     passage_tokens: int = 50
-    # Leave a passage alone if its only two documents, as they are returned, link under the default ``Similarity``.
-    # This is for corpora whose near duplicates are removed next: a copy that has lost its passages would no longer be
-    # found, and stay as a stub.
-    spare_copies: bool = False
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -60,20 +56,20 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     ``dropped_lines`` lists their line numbers from 0. ``is_emptied`` tells that they include all the lines long enough
     to have a template or, in a text without such lines, all that are not blank. Columns of those two names are
     replaced. Other lines stay as they are, however long, and null and empty texts pass unchanged. Rows with the same
-    id and text are one document. Among tied ids a hash of the text decides which is first, and null ids come last.
+    id and text are one document. Among tied ids a hash of the text decides which is first, and null ids come last. An
+    empty table stays empty.
     """
     parsed = checkpointed(_parsed_lines(docs, rules))
     has_template = F.col("n_tokens") >= rules.min_tokens
-    leaves = parsed.where(has_template).groupBy("leaf").count()
-    busy_leaves = checkpointed(leaves.where(F.col("count") >= rules.min_occurrences))
-    lines = checkpointed(parsed.where(has_template).drop("position").join(busy_leaves, "leaf", "left_semi"))
-    distinct = checkpointed(_with_holders(lines, "line", "leaf", "n_tokens", "fields"))
+    candidates = parsed.where("leaf IS NOT NULL").drop("position")
+    busy_leaves = checkpointed(candidates.groupBy("leaf").count().where(F.col("count") >= rules.min_occurrences))
+    lines = checkpointed(candidates.join(busy_leaves, "leaf", "left_semi"))
+    distinct = checkpointed(_with_holders(lines, "line", "leaf", "n_tokens", "tokens"))
     recurring = checkpointed(_templated_lines(distinct, rules).groupBy("line").agg(F.min("first").alias("first")))
 
     is_surplus = (F.col("document") != F.col("first")) | F.lit(not rules.keep_first)
-    templated = lines.join(recurring, "line").where(is_surplus).select("document", "n_parsed", "number", "n_tokens")
-    passages = _passage_lines(parsed, rules).where(is_surplus)
-    dropped = _sparing_copies(docs, templated, passages) if rules.spare_copies else _added(templated, passages)
+    found = (lines.join(recurring, "line"), _passage_lines(parsed, rules))
+    dropped = union_all(rows.where(is_surplus).select("document", "n_parsed", "number", "n_tokens") for rows in found)
     verdicts = dropped.groupBy("document", "n_parsed").agg(
         F.sort_array(F.collect_set("number")).alias("numbers"),
         F.size(F.collect_set(F.when(has_template, F.col("number")))).alias("n_lost"),
@@ -117,47 +113,33 @@ def _between_spaces(line: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """One row per line that is not blank: its document and number, its hash, its leaf and its fields.
+    """One row per line that is not blank: its document and number, its hash, its leaf and its hashed tokens.
 
-    ``position`` numbers just these lines, and ``n_parsed`` counts those of the document that can have a template.
-    Spark interprets the bodies of lambdas, so they repeat as little as they can for each token and field.
+    A short sentence has no leaf. ``position`` numbers just these lines, and ``n_parsed`` counts those of the document
+    that can have a template. Spark interprets the bodies of lambdas, so they do as little as they can for each token.
     """
-    depth = rules.leading_tokens
 
     def tokenised(line: Column, number: Column) -> Column:
-        def described(trimmed: Column, tokens: Column, is_plain: bool) -> Column:
-            parts = {"number": number, "line": F.xxhash64(trimmed), "tokens": tokens, "is_plain": F.lit(is_plain)}
-            return F.struct(*(part.alias(name) for name, part in parts.items()))
+        def described(trimmed: Column, tokens: Column) -> Column:
+            return F.struct(number.alias("number"), F.xxhash64(trimmed).alias("line"), tokens.alias("tokens"))
 
         marked = F.replace(F.regexp_replace(line, "[0-9]", "@"), F.lit("://"), F.lit("@"))
         tokens = _between_spaces(F.regexp_replace(marked, f"[{_OTHER_SPACES}]", " "))
         masked = F.transform(tokens, lambda token: F.when(token.contains("@"), WILDCARD).otherwise(token))
-        general = described(F.btrim(line, F.lit(f" {_OTHER_SPACES}")), masked, is_plain=False)
-        plain = described(F.trim(line), _between_spaces(line), is_plain=True)
+        general = described(F.btrim(line, F.lit(f" {_OTHER_SPACES}")), masked)
+        plain = described(F.trim(line), _between_spaces(line))
         return F.when(line.rlike(f"[0-9@/{_OTHER_SPACES}]"), general).otherwise(plain)
 
     def parsed(line: Column, position: Column) -> Column:
         tokens = line["tokens"]
-
-        def described(part: Column) -> Column:
-            n_literals = F.size(F.when(line["is_plain"], part).otherwise(F.array_remove(part, WILDCARD)))
-            return F.struct(F.hash(part).alias("value"), F.size(part).alias("width"), n_literals.alias("n_literals"))
-
-        def end(place: int) -> Column:
-            return depth + F.shiftright(place * (F.size(tokens) - depth), _FIELD_BITS)
-
-        leading = F.slice(tokens, 1, depth)
-        wide = [F.slice(tokens, end(place) + 1, end(place + 1) - end(place)) for place in range(_MAX_FIELDS)]
-        narrow = F.transform(F.slice(tokens, depth + 1, _MAX_FIELDS), lambda token: F.array(token))
-        is_long = F.size(tokens) > depth + _MAX_FIELDS
-        fields = F.when(is_long, F.array(leading, *wide)).otherwise(F.concat(F.array(leading), narrow))
+        has_leaf = (F.size(tokens) >= rules.min_tokens) | F.element_at(tokens, -1).rlike(_LABEL_END)
         return F.struct(
             line["number"].alias("number"),
             position.alias("position"),
             line["line"].alias("line"),
-            F.xxhash64(F.size(tokens), leading).alias("leaf"),
+            F.when(has_leaf, F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.leading_tokens))).alias("leaf"),
             F.size(tokens).alias("n_tokens"),
-            F.transform(fields, described).alias("fields"),
+            F.transform(tokens, lambda token: F.hash(token)).alias("tokens"),
         )
 
     lines = F.transform(F.split("text", "\n"), tokenised)
@@ -186,7 +168,7 @@ def _shortest_passages(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
     These cover every longer passage, so two documents share a passage just if they share all of these inside it.
     """
     repeated = checkpointed(parsed.groupBy("line").count().where("count > 1").select("line"))
-    lines = parsed.drop("leaf", "fields").join(repeated, "line", "left_semi")
+    lines = parsed.drop("leaf", "tokens").join(repeated, "line", "left_semi")
     lines = checkpointed(lines).repartition("document").distinct()
     in_order = Window.partitionBy("document").orderBy("position")
     run, end = F.col("position") - F.row_number().over(in_order), F.sum("n_tokens").over(in_order)
@@ -208,90 +190,50 @@ def _shortest_passages(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _passage_lines(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines of each passage that several documents hold, with the number, ``first`` and ``last`` of those."""
+    """The lines of each passage that several documents hold, with the ``first`` of those."""
     passages = checkpointed(_shortest_passages(parsed, rules))
     recurring = checkpointed(_with_holders(passages, "passage").where("occurrences > 1"))
-    return passages.join(recurring, "passage").select("document", "n_parsed", "occurrences", *_PAIR, F.inline("lines"))
-
+    return passages.join(recurring, "passage").select("document", "n_parsed", "first", F.inline("lines"))
 
-def _added(dropped: DataFrame, passages: DataFrame) -> DataFrame:
-    return dropped.union(passages.select(*dropped.columns))
 
+def _typical_lines(distinct: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``line`` with the most typical other line, as ``template``, of each of its blocks.
 
-def _members(pairs: DataFrame) -> DataFrame:
-    return pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("document"))
-
+    A line is the more typical, the more lines share its blocks; each doubling of their number counts the same.
+    """
+    depth, rest = rules.leading_tokens, f"(n_tokens - {rules.leading_tokens})"
+    n_blocks = f"least({rest}, greatest(n_tokens - {_least_constant(rules)} + 1, {_LEAST_BLOCKS}))"
+    start, end = (f"int({depth} + ({number}) * {rest} DIV n_blocks)" for number in ("number", "number + 1"))
+    blocks = (
+        distinct.where(f"{rest} > 0 AND n_tokens >= {rules.min_tokens}")
+        .selectExpr("line", "leaf", "n_tokens", "tokens", f"{n_blocks} AS n_blocks")
+        .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS number")
+        .selectExpr("line", f"xxhash64(leaf, number, slice(tokens, {start} + 1, {end} - {start})) AS block")
+    )
+    shared = checkpointed(blocks.groupBy("block").count().where("count > 1"))
+    standing = F.expr("sum(length(bin(count))) AS rank"), F.collect_list("block").alias("blocks")
+    ranked = checkpointed(blocks.join(shared, "block").groupBy("line").agg(*standing))
+    members = ranked.select("line", "rank", F.explode("blocks").alias("block"))
+    typical = checkpointed(members.groupBy("block").agg(F.expr("max(struct(rank, line)).line AS template")))
+    return members.join(typical, "block").where("line != template").select("line", "template").distinct()
 
-def _sparing_copies(docs: DataFrame, templated: DataFrame, passages: DataFrame) -> DataFrame:
-    """The lines to drop: ``templated``, and ``passages`` unless their only two documents remain near copies.
 
-    A pair that is not spared loses lines, so the other pairs of the shortened documents are compared again.
-    """
-    passages = checkpointed(passages)
-    paired = passages.where("occurrences = 2")
-    dropped = checkpointed(_added(templated, passages.where("occurrences > 2")))
-    spared = doubtful = checkpointed(paired.select(*_PAIR).distinct())
-    while not doubtful.isEmpty():
-        unlike = checkpointed(doubtful.join(_copies(doubtful, docs, dropped), _PAIR, "left_anti"))
-        if unlike.isEmpty():
-            break
-        lost = paired.join(unlike, _PAIR, "left_semi")
-        dropped = checkpointed(_added(dropped, lost))
-        spared = checkpointed(spared.join(unlike, _PAIR, "left_anti"))
-        shortened = _members(spared).join(lost.select("document"), "document", "left_semi")
-        doubtful = checkpointed(shortened.select(*_PAIR).distinct())
-    return dropped
-
-
-def _shingles(text: Column, size: int) -> Column:
-    """The distinct hashes of a text's runs of ``size`` words. A shorter text is one run."""
-
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size))))
-
-    return F.transform(F.array(split_words(ascii_lower(text), WHITE_SPACE)), hashes)[0]
-
-
-def _copies(pairs: DataFrame, docs: DataFrame, dropped: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The ``pairs`` of documents (``first``, ``last``) whose texts link once the lines ``dropped`` are gone."""
-    losses = _members(pairs).select("document").distinct().join(dropped, "document", "left")
-    losses = Counted(losses.groupBy("document").agg(F.collect_set("number").alias("numbers"))).join_side()
-    texts = docs.select(_document(F.col("doc_id"), F.col("text")).alias("document"), "text").join(losses, "document")
-    shingles = _shingles(_without(F.col("text"), F.col("numbers")), similarity.shingle_words)
-    sets = checkpointed(texts.select("document", shingles.alias("shingles")))
-
-    # Sizes are compared first, so that the shingles of a huge document are not sent to each small one that quotes it.
-    part, whole = similarity.as_ratio()
-    sizes = checkpointed(sets.select("document", F.size("shingles")).distinct())
-    sized = pairs.join(sizes.toDF("first", "n_first"), "first").join(sizes.toDF("last", "n_last"), "last")
-    alike = sized.where(f"{whole}L * least(n_first, n_last) >= {part}L * greatest(n_first, n_last)")
-    sides = [F.expr(f"any_value(if(document = {side}, shingles, NULL), true) AS of_{side}") for side in _PAIR]
-    both = sets.join(Counted(_members(alike)).join_side(), "document").groupBy(*_PAIR).agg(*sides)
-    n_shared, n_both = "size(array_intersect(of_first, of_last))", "(size(of_first) + size(of_last))"
-    return both.where(f"{whole + part}L * {n_shared} >= {part}L * {n_both}").select(*_PAIR)
+def _least_constant(rules: TemplateRules) -> str:
+    return f"bigint(ceil(n_tokens * {rules.min_constant_share!r}BD))"
 
 
 def _templated_lines(distinct: DataFrame, rules: TemplateRules) -> DataFrame:
     """One row for each line and recurring template that it fits, with the template's ``first`` document."""
-    fields = distinct.select("line", "leaf", "n_tokens", "occurrences", F.posexplode("fields").alias("place", "field"))
-    values = fields.groupBy("leaf", "place", "field").agg(F.sum("occurrences").alias("total"))
-    constants = checkpointed(values.where(F.col("total") >= rules.min_occurrences))
-    shapes = fields.join(constants, ["leaf", "place", "field"], "left_semi").groupBy("line", "leaf", "n_tokens")
-    shapes = shapes.agg(
-        F.expr("bit_or(shiftleft(1, place)) AS constant_places"),
-        F.expr("sort_array(collect_list(struct(place, field.value))) AS constants"),
-        F.expr("sum(field.width) AS n_constant"),
-        F.expr("sum(field.n_literals) AS n_literals"),
+    held = ["line", "n_tokens", "occurrences", "first", "last"]
+    compared = checkpointed(_typical_lines(distinct, rules).join(distinct, "line")).join(
+        distinct.selectExpr("line AS template", "tokens AS wanted"), "template"
     )
-    is_specific = F.col("n_constant") / F.col("n_tokens") >= rules.min_constant_share
-    shapes = checkpointed(shapes.where(is_specific & (F.col("n_literals") >= rules.min_tokens)))
-
-    patterns = checkpointed(shapes.selectExpr("leaf", "constant_places AS pattern").distinct())
-    template = "xxhash64(leaf, filter(constants, field -> bit_get(pattern, field.place) = 1)) AS template"
-    general = shapes.join(patterns, "leaf").where("constant_places & pattern = pattern").selectExpr("line", template)
-    fits = general.union(distinct.selectExpr("line", "line AS template"))
-    fits = checkpointed(fits.join(distinct.select("line", "occurrences", "first", "last"), "line"))
-    templates = fits.groupBy("template").agg(*_support())
-    templates = checkpointed(templates.where(f"occurrences >= {rules.min_occurrences} AND first != last"))
+    agreeing = compared.selectExpr("*", "array_compact(zip_with(tokens, wanted, (a, b) -> if(a = b, a, NULL))) AS same")
+    n_literals = F.size(F.array_remove("same", F.hash(F.lit(WILDCARD))))
+    alike = agreeing.where(F.expr(f"size(same) >= {_least_constant(rules)}") & (n_literals >= rules.min_tokens))
+    fits = checkpointed(alike.select("template", *held)).union(distinct.selectExpr("line AS template", *held))
+
+    needed = f"if(n_tokens < {rules.min_tokens}, {rules.min_label_occurrences}, {rules.min_occurrences})"
+    templates = fits.groupBy("template", "n_tokens").agg(*_support())
+    templates = checkpointed(templates.where(f"occurrences >= {needed} AND first != last").select("template", "first"))
     return fits.select("line", "template").join(templates, "template").select("line", "first")

@@ -1,11 +1,12 @@
 """The names and addresses here are made up for the tests."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import accumulate
 from os.path import commonprefix
 
 import pytest
+import xxhash
 
 from lotwatch.llm.line_dedup import TemplateRules, drop_recurring_lines, without_boilerplate
 from lotwatch.llm.queries import texts_without_boilerplate
@@ -45,28 +46,36 @@ def shortest_passage(steps, sizes):
     return []
 
 
+def line_hash(line):
+    return int.from_bytes(xxhash.xxh64_digest(line, 42), signed=True)
+
+
 def brute_force(docs):
-    """The default rules, leaf by leaf on the tokens themselves."""
-    holders, leaves, first_of_line = defaultdict(set), defaultdict(dict), {}
+    """The default rules, on the tokens themselves."""
+    holders, tokens, blocks, first_of_line = defaultdict(set), {}, defaultdict(list), {}
     for doc_id, text in docs:
         for line in text.split("\n"):
             holders[line.strip(" \t\r")].add(doc_id)
     for line in holders:
-        tokens = ["<*>" if re.search("[0-9@]|://", token) else token for token in re.findall(r"[^ \t-\r]+", line)]
-        if (n_rest := len(tokens) - 2) > 0:
-            ends = [0] + [2 + place * n_rest // min(n_rest, 8) for place in range(min(n_rest, 8) + 1)]
-            leaves[len(tokens), *tokens[:2]][line] = {(start, *tokens[start:end]) for start, end in zip(ends, ends[1:])}
-    for (n_tokens, *_), lines in leaves.items():
-        counts = Counter(field for line, fields in lines.items() for field in fields for _ in holders[line])
-        for line, fields in lines.items():
-            template = {field for field in fields if counts[field] >= 3}
-            tokens = [token for field in template for token in field[1:]]
-            is_specific = len(tokens) / n_tokens >= 0.7 and len(tokens) - tokens.count("<*>") >= 3
-            fitting = [other for other in lines if other == line or (is_specific and template <= lines[other])]
-            if len(ids := [doc_id for other in fitting for doc_id in holders[other]]) >= 3:
-                first_of_line |= {other: min(*ids, first_of_line.get(other, ids[0])) for other in fitting}
-            if n_tokens > 50 and len(ids := list(holders[line])) > 1:
-                first_of_line[line] = min(*ids, first_of_line.get(line, ids[0]))
+        own = ["<*>" if re.search("[0-9@]|://", token) else token for token in re.findall(r"[^ \t-\r]+", line)]
+        tokens[line], n_rest = own, len(own) - 2
+        for number in range(n_blocks := min(n_rest, max(3 * len(own) // 10 + 1, 8))):
+            block = own[2 + number * n_rest // n_blocks : 2 + (number + 1) * n_rest // n_blocks]
+            blocks[len(own), *own[:2], number, *block].append(line)
+    ranks, fitting = defaultdict(int), {line: {line} for line in holders}
+    for lines in (shared := [lines for lines in blocks.values() if len(lines) > 1]):
+        for line in lines:
+            ranks[line] += len(lines).bit_length()
+    for lines in shared:
+        typical = max(lines, key=lambda line: (ranks[line], line_hash(line)))
+        for line in lines:
+            same = [token for token, wanted in zip(tokens[line], tokens[typical]) if token == wanted]
+            if 10 * len(same) >= 7 * len(tokens[line]) and len(same) - same.count("<*>") >= 3:
+                fitting[typical].add(line)
+    for template, lines in fitting.items():
+        ids, own = [doc_id for line in lines for doc_id in holders[line]], tokens[template]
+        if len(ids) >= 3 <= len(own) or (len(ids) >= 5 and own and re.search(r"[^\W_]$|[>»→…]$", own[-1])):
+            first_of_line |= {line: min(*ids, first_of_line.get(line, ids[0])) for line in lines}
     in_passages = passage_lines(docs)
     return {
         doc_id: "\n".join(
@@ -100,8 +109,30 @@ def test_templates_go_and_prose_stays(spark, keep_first):
     assert bag(rows) == ([(*docs[0], [], False), *expected[1:]] if keep_first else expected)
 
 
-@pytest.mark.parametrize("spare_copies", [False, True])
-def test_a_passage_recurs_in_two_documents_unless_copies_are_spared(spark, spare_copies):
+def dropped_lines(spark, docs):
+    cleaned = drop_recurring_lines(docs_of(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in docs]))
+    return {row.doc_id: row.dropped_lines for row in cleaned.collect() if row.dropped_lines}
+
+
+def test_constancy_is_judged_per_token_in_lines_of_any_length(spark):
+    def varied(n_tokens, n_variable, number):
+        places = [2 + step * (n_tokens - 2) // n_variable for step in range(n_variable)]
+        filled = dict(zip(places, prose(number, n_variable)))
+        return " ".join(filled.get(place, word) for place, word in enumerate(prose((n_tokens, n_variable), n_tokens)))
+
+    shapes = [(34, 3), (10, 3), (40, 12), (1_000, 300), (10, 4), (40, 13), (1_000, 301)]
+    docs = [(number, [varied(*shape, number) for shape in shapes]) for number in range(1, 21)]
+    # An earlier line of the same leaf that shares a block, but is no instance of the template.
+    docs.append((0, [" ".join([*varied(34, 3, 1).split()[:12], *prose("other", 22)])]))
+    assert dropped_lines(spark, docs) == dict.fromkeys(range(2, 21), [0, 1, 2, 3])
+
+
+def test_a_short_label_needs_more_documents_and_a_short_sentence_stays(spark):
+    docs = [(number, ["Read more", "Yes.", "Share" * (number < 4), sentence(number, 9)]) for number in range(5)]
+    assert dropped_lines(spark, docs) == dict.fromkeys(range(1, 5), [0])
+
+
+def test_a_passage_recurs_in_two_documents(spark):
     passage, too_short = sentence("passage", 51), sentence("too short", 50)
     docs = [
         (1, [sentence(1, 60), passage, too_short]),
@@ -112,37 +143,10 @@ def test_a_passage_recurs_in_two_documents_unless_copies_are_spared(spark, spare
         (8, [sentence("quoted", 55)]),
         *[(9, [sentence("twice in one", 55)] * 2)] * 2,
     ]
-    texts = docs_of(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in docs])
-    cleaned = drop_recurring_lines(texts, TemplateRules(spare_copies=spare_copies))
-    dropped = {row.doc_id: row.dropped_lines for row in cleaned.collect() if row.dropped_lines}
-    assert dropped == {2: [1], 8: [0]} | ({} if spare_copies else {4: [0, 1], 6: [0]})
-
-
-def dropped_lines(spark, docs, **rules):
-    texts = docs_of(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in docs])
-    cleaned = drop_recurring_lines(texts, TemplateRules(**rules))
-    return {row.doc_id: row.dropped_lines for row in cleaned.collect() if row.dropped_lines}
-
-
-def test_copies_are_spared_from_the_jaccard_threshold_on(spark):
-    def pair(ids, n_shared, n_own):
-        return [(doc_id, [sentence(ids, n_shared), f"And then {sentence(doc_id, n_own)}"]) for doc_id in ids]
-
-    # The pairs share 98 of 150, 90 of 120 and 89 of 119 shingles.
-    docs = [*pair((1, 2), 100, 26), *pair((3, 4), 92, 15) * 2, *pair((5, 6), 91, 15)]
-    ending = sentence("ending", 60)
-    docs += [(7, [sentence("case", 60), ending]), (None, [sentence("case", 60), ending.replace("a", "A")])]
-    assert dropped_lines(spark, docs, spare_copies=True) == {2: [0], 6: [0]}
-
-
-def test_copies_are_judged_on_the_texts_that_are_returned(spark):
-    quote, passage = sentence("quote", 100), sentence("passage", 60)
-    docs = [(1, [quote, sentence(1, 300)]), (2, [quote, passage]), (3, [f"{quote} indeed", passage])]
-    assert dropped_lines(spark, docs, spare_copies=True) == {2: [0], 3: [1]}
+    assert dropped_lines(spark, docs) == {2: [1], 4: [0, 1], 6: [0], 8: [0]}
 
 
-@pytest.mark.parametrize("spare_copies", [False, True])
-def test_a_passage_may_span_lines(spark, spare_copies):
+def test_a_passage_may_span_lines(spark):
     def lines(seed, *sizes):
         return [sentence((seed, place), size) for place, size in enumerate(sizes)]
 
@@ -163,7 +167,7 @@ def test_a_passage_may_span_lines(spark, spare_copies):
     }
     docs = [(doc_id, [sentence(doc_id, 80), *held]) for doc_id, held in shared.items()]
     expected = {2: [1, 2, 3], 5: [2], 6: [1, 2, 3], 8: [1, 2, 3], 10: [1, 3, 5]}
-    assert dropped_lines(spark, docs + docs[2:5], spare_copies=spare_copies) == expected
+    assert dropped_lines(spark, docs + docs[2:5]) == expected
 
 
 def test_a_list_of_single_words_is_emptied_only_if_none_is_left(spark):
