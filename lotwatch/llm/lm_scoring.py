@@ -1,12 +1,13 @@
 """How probable each text is under a log-bilinear model of the corpus, beside a smoothed unigram model.
 
 Tokens are the words between white space, then one end token; they are told apart by 64-bit hashes. Their counts
-cover the whole training corpus and stay in a table. The most frequent tokens are units of the network. All others
-and the unknown token share one more unit, whose probability is divided by their counts, so the model is a proper
-distribution over the same tokens as the unigram model and the two scores can be compared.
+cover the whole training corpus and stay in a table. Every token has a vector. The most frequent have a row of the
+network each. All others are *spelled* by three hashed rows, for their beginning, their ending and their whole, and
+tokens that agree in all three divide their probability by their counts. So the model is a proper distribution over the
+same tokens as the unigram model, the unknown one included, and the two scores can be compared.
 
-Training is by parameter averaging: in each of a few stages, every shard of texts trains its own copy of the network.
-Shards follow from the content, so the model does not depend on the number of cores or the layout of files.
+Training is by parameter averaging: in each stage, every shard of texts trains its own copy of the network. Stages grow
+with the corpus. Shards follow from the content, so the model depends neither on the cores nor on the layout of files.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
+from lotwatch.functions.sql import named
 from lotwatch.llm.batches import (
     Columns,
     append_columns,
@@ -34,29 +36,33 @@ from lotwatch.llm.batches import (
     map_groups,
     map_slices,
 )
-from lotwatch.llm.log_bilinear import Architecture, LogBilinear
+from lotwatch.llm.log_bilinear import DIGIT_BITS, SPELLING_BITS, Architecture, LogBilinear
 from lotwatch.llm.words import WHITE_SPACE, Words
 from lotwatch.sources.workspace import checkpointed
 
 _END_TOKEN = 0
 _SMOOTHING = 0.5
+# A word's beginning and ending are this many bytes. Beginnings are hashed to so many units, and endings to a digit.
+_AFFIX_BYTES, _N_BEGINNINGS = 3, 1024
 
 
 @dataclass(frozen=True)
 class TrainingPlan:
     """How the corpus is presented to the network."""
 
+    # So many tokens have a unit of their own, the unknown one among them.
     max_units: int = 8_192
     # The counts of this many tokens travel with the tasks. The rest are joined, with the same result.
     max_resident_tokens: int = 500_000
     epochs: int = 1
+    # One more stage is added for each doubling of the shards.
     stages: int = 3
     shard_tokens: int = 1_500_000
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.max_units <= 1 << 16:
-            raise Refused("A unit is stored in two bytes, so max_units must lie between 1 and 65536")
+        if not 1 <= self.max_units <= (most := (1 << 31 - SPELLING_BITS) - _N_BEGINNINGS):
+            raise Refused(f"A token's code is stored in four bytes, so max_units must lie between 1 and {most}")
 
 
 @dataclass(frozen=True)
@@ -67,20 +73,21 @@ class _Vocabulary:
     counts: np.ndarray
     n_tokens: int
     n_distinct: int
-    # The number of the unit that stands for all rare tokens. Those below it are the first tokens.
-    rare_unit: int
+    # The units below that of the unknown token are the first tokens, and those above it the beginnings that occur.
+    unknown_unit: int
+    unit_of_beginning: np.ndarray
 
     @property
     def total_mass(self) -> float:
         return self.n_tokens + _SMOOTHING * (self.n_distinct + 1)
 
-    @property
-    def unit_masses(self) -> np.ndarray:
-        own = self.counts[: self.rare_unit] + _SMOOTHING
-        return np.append(own, self.total_mass - own.sum())
+    def has_unit(self, ranks: np.ndarray) -> np.ndarray:
+        return (ranks >= 0) & (ranks < self.unknown_unit)
 
-    def units(self, ranks: np.ndarray) -> np.ndarray:
-        return np.where((ranks >= 0) & (ranks < self.rare_unit), ranks, self.rare_unit).astype(np.uint16)
+    def codes(self, ranks: np.ndarray, spellings: np.ndarray) -> np.ndarray:
+        units = np.where(self.has_unit(ranks), ranks, self.unit_of_beginning[spellings >> SPELLING_BITS])
+        digits = np.where(units > self.unknown_unit, spellings & (1 << SPELLING_BITS) - 1, 0)
+        return (units << SPELLING_BITS | digits).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -102,24 +109,31 @@ class LanguageModel:
         """
 
         def count(batch: pa.RecordBatch) -> Columns:
-            return np.unique(_tokens(batch["text"])[0], return_counts=True)
-
-        counts = map_slices(docs.select("text"), "text", count, "token long, count long")
-        counts = checkpointed(counts.groupBy("token").agg(F.sum("count").alias("count")))
-        vocabulary = _vocabulary(counts, plan)
-        network = LogBilinear(vocabulary.unit_masses, architecture, plan.seed)
+            tokens, spellings, _ = _tokens(batch["text"])
+            numbers, distinct = pd.factorize(tokens)
+            spelling_of = np.empty(len(distinct), np.int32)
+            spelling_of[numbers] = spellings
+            return [distinct, spelling_of, np.bincount(numbers)]
+
+        counts = map_slices(docs.select("text"), "text", count, "token long, spelling int, count long")
+        counts = checkpointed(counts.groupBy("token").agg(*named({"spelling": "min(spelling)", "count": "sum(count)"})))
+        vocabulary, spellings = _vocabulary(counts, plan)
+        own = np.append(vocabulary.counts[: vocabulary.unknown_unit], 0) + _SMOOTHING
+        network = LogBilinear(np.append(own, spellings.sum((1, 2), np.float64)), architecture, plan.seed, spellings)
 
         def encode(texts: pa.Array) -> Columns:
-            tokens, offsets = _tokens(texts)
-            return [binaries(vocabulary.units(vocabulary.tokens.get_indexer(tokens)), offsets)]
+            tokens, spellings, offsets = _tokens(texts)
+            return [binaries(vocabulary.codes(vocabulary.tokens.get_indexer(tokens), spellings), offsets)]
 
-        named = docs.select(F.xxhash64("doc_id", "text").alias("name"), "text")
-        encoded = checkpointed(append_columns(named, "text", encode, "units binary", ["name"]).distinct())
-        n_shards = max(1, math.ceil(vocabulary.n_tokens / plan.stages / plan.shard_tokens))
+        texts = docs.select(F.xxhash64("doc_id", "text").alias("name"), "text")
+        encoded = checkpointed(append_columns(texts, "text", encode, "codes binary", ["name"]).distinct())
+        all_shards = max(math.ceil(vocabulary.n_tokens / plan.shard_tokens), 1)
+        n_stages = plan.stages + all_shards.bit_length() - 1
         for epoch in range(plan.epochs):
             dealt = encoded.withColumn("name", F.xxhash64("name", F.lit(plan.seed), F.lit(epoch)))
-            for stage in range(plan.stages):
-                network.weights += _mean_change(network, dealt.where(F.pmod("name", plan.stages) == stage), n_shards)
+            for stage in range(n_stages):
+                due = dealt.where(F.pmod("name", n_stages) == stage)
+                network.weights += _mean_change(network, due, math.ceil(all_shards / n_stages))
         return cls(counts, vocabulary, network)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -127,35 +141,45 @@ class LanguageModel:
 
         ``n_tokens`` counts its tokens and ``n_known`` those seen in training. ``score`` is the log10 probability
         under the network, ``base_score`` that under the unigram model, and ``perplexity`` the network's per token.
-        A null text is scored as an empty one. Repeated rows each get their result, and other columns are ignored.
+        A null text is scored as an empty one. Repeated rows each get their result, other columns are ignored, and an
+        empty table gives no rows.
         """
         vocabulary = self.vocabulary
         measure = partial(_measure, vocabulary=vocabulary, network=self.network)
-        schema = "n_tokens long, n_known long, base_score double, score double, unresolved array<long>"
+        schema = (
+            "n_tokens long, n_known long, base_score double, score double, unresolved array<long>, lifts array<float>"
+        )
         measured = append_columns(docs.select(kept_aside(keep), "text"), "text", measure, schema, ["kept"])
         rows = checkpointed(measured.withColumn("row", F.monotonically_increasing_id()))
 
-        # Tokens that are not resident were scored as unknown. Where the table knows them, both scores gain the same.
-        known = rows.select("row", F.explode("unresolved").alias("token")).join(self.counts, "token").groupBy("row")
-        known = known.agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / _SMOOTHING + 1)).alias("gain"))
-        rows = rows.drop("unresolved").join(known, "row", "left").fillna(0, ["n_found", "gain"])
+        # Tokens that are not resident were scored as unknown. Where the table knows them, both scores gain by their
+        # counts, and the network's also by the lift of their spelling in its context.
+        asked = rows.selectExpr("row", "inline(arrays_zip(unresolved, lifts)) AS (token, lift)")
+        gains = {"n_found": "count(*)", "gain": f"sum(log10(count / {_SMOOTHING!r}D + 1))", "lift": "sum(lift)"}
+        known = asked.join(self.counts, "token").groupBy("row").agg(*named(gains))
+        rows = rows.drop("unresolved", "lifts").join(known, "row", "left").fillna(0, list(gains))
         results = {
             "n_tokens": "n_tokens",
             "n_known": "n_known + n_found",
             "base_score": "base_score + gain",
-            "score": "score + gain",
-            "perplexity": "power(10, -(score + gain) / n_tokens)",
+            "score": "score + gain + lift",
+            "perplexity": "power(10, -(score + gain + lift) / n_tokens)",
         }
         return beside_kept(rows, {name: F.expr(expression) for name, expression in results.items()})
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each token, its spelling as a beginning and two digits, and the offsets of the texts."""
     words = Words(texts, WHITE_SPACE)
-    tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], _END_TOKEN)
-    return tokens, words.offsets + np.arange(len(words.offsets))
+    beginnings, endings = words.affixes(_AFFIX_BYTES)
+    digits = endings >> 64 - DIGIT_BITS << DIGIT_BITS | words.hashes >> 64 - DIGIT_BITS
+    spellings = (beginnings % _N_BEGINNINGS << SPELLING_BITS | digits).astype(np.int32)
+    with_ends = [np.insert(own, words.offsets[1:], _END_TOKEN) for own in (words.hashes.view(np.int64), spellings)]
+    return *with_ends, words.offsets + np.arange(len(words.offsets))
 
 
-def _vocabulary(counts: DataFrame, plan: TrainingPlan) -> _Vocabulary:
+def _vocabulary(counts: DataFrame, plan: TrainingPlan) -> tuple[_Vocabulary, np.ndarray]:
+    """The vocabulary, and the smoothed count of the spelled tokens with each beginning that occurs and two digits."""
     # N tokens have fewer than sqrt(2 N) different counts.
     spectrum = counts.groupBy("count").agg(F.count("*").alias("n_types")).toArrow().sort_by([("count", "descending")])
     count, n_types = spectrum["count"].to_numpy(), spectrum["n_types"].to_numpy()
@@ -165,9 +189,24 @@ def _vocabulary(counts: DataFrame, plan: TrainingPlan) -> _Vocabulary:
     # Without the filter, every task would send its own most frequent tokens to the one that picks the units.
     units = counts.where(F.col("count") >= least_of_unit).orderBy(F.desc("count"), "token").limit(plan.max_units - 1)
     resident = counts.where(F.col("count") > too_rare).union(units.where(F.col("count") <= too_rare))
-    table = resident.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, rare_unit = pd.Index(table["token"].to_numpy()), min(len(table), plan.max_units - 1)
-    return _Vocabulary(tokens, table["count"].to_numpy(), int(count @ n_types), int(n_types.sum()), rare_unit)
+    table = resident.drop("spelling").toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, unknown_unit = pd.Index(table["token"].to_numpy()), min(len(table), plan.max_units - 1)
+
+    beginnings, spellings = _spelling_masses(counts.join(F.broadcast(units), "token", "left_anti"))
+    unit_of_beginning = np.full(_N_BEGINNINGS, unknown_unit)
+    unit_of_beginning[beginnings] += 1 + np.arange(len(beginnings))
+    totals = int(count @ n_types), int(n_types.sum())
+    return _Vocabulary(tokens, table["count"].to_numpy(), *totals, unknown_unit, unit_of_beginning), spellings
+
+
+def _spelling_masses(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The beginnings that occur, and a table of the masses after each. Its size does not depend on the corpus."""
+    mass = F.sum(F.col("count") + _SMOOTHING).cast("float")
+    spellings, masses = (column.to_numpy() for column in counts.groupBy("spelling").agg(mass).toArrow().columns)
+    table = np.zeros((_N_BEGINNINGS, 1 << DIGIT_BITS, 1 << DIGIT_BITS), np.float32)
+    table.ravel()[spellings] = masses
+    beginnings = np.flatnonzero(table.any(axis=(1, 2)))
+    return beginnings, table[beginnings]
 
 
 def _mean_change(network: LogBilinear, encoded: DataFrame, n_shards: int) -> np.ndarray:
@@ -177,9 +216,10 @@ def _mean_change(network: LogBilinear, encoded: DataFrame, n_shards: int) -> np.
 
     def train(shard: pa.Table) -> Columns:
         shard = shard.sort_by("name")
-        data, offsets = flat_bytes(shard["units"])
-        trained = copy.deepcopy(network)
-        trained.train(data.view(np.uint16), offsets // 2, np.random.default_rng(abs(shard["name"][0].as_py())))
+        data, offsets = flat_bytes(shard["codes"])
+        trained = copy.copy(network)
+        trained.weights = network.weights.copy()
+        trained.train(data.view(np.int32), offsets // 4, np.random.default_rng(abs(shard["name"][0].as_py())))
         change = (trained.weights - network.weights).astype(np.float64)
         return [np.arange(n_rows), np.full(n_rows, len(data)), *(len(data) * change).T]
 
@@ -193,13 +233,19 @@ def _mean_change(network: LogBilinear, encoded: DataFrame, n_shards: int) -> np.
 
 
 def _measure(texts: pa.Array, vocabulary: _Vocabulary, network: LogBilinear) -> Columns:
-    tokens, offsets = _tokens(texts)
+    tokens, spellings, offsets = _tokens(texts)
     ranks = vocabulary.tokens.get_indexer(tokens)
-    units = vocabulary.units(ranks)
+    codes = vocabulary.codes(ranks, spellings)
     log_masses = np.log10(np.append(vocabulary.counts, 0)[ranks] + _SMOOTHING)
-    within_unit = log_masses - np.log10(vocabulary.unit_masses)[units]
-    log_probabilities = network.log_probabilities(units, offsets) / math.log(10) + within_unit
-    unresolved = np.flatnonzero(ranks < 0)
+    log_probabilities = network.log_probabilities(codes, offsets) / math.log(10)
+    spelled = np.flatnonzero(codes >> SPELLING_BITS > vocabulary.unknown_unit)
+    alike = np.maximum(network.spelling_masses(codes[spelled]), _SMOOTHING, dtype=np.float64)
+    log_probabilities[spelled] += log_masses[spelled] - np.log10(alike)
+
+    unresolved, unknown = np.flatnonzero(ranks < 0), vocabulary.unknown_unit << SPELLING_BITS
+    as_unknown = network.log_probabilities(codes, offsets, unresolved, unknown) / math.log(10)
+    lifts = (log_probabilities[unresolved] - as_unknown).astype(np.float32)
+    log_probabilities[unresolved] = as_unknown
     unresolved_offsets = np.searchsorted(unresolved, offsets)
     return [
         np.diff(offsets),
@@ -207,4 +253,5 @@ def _measure(texts: pa.Array, vocabulary: _Vocabulary, network: LogBilinear) ->
         np.add.reduceat(log_masses - math.log10(vocabulary.total_mass), offsets[:-1]),
         np.add.reduceat(log_probabilities, offsets[:-1]),
         pa.ListArray.from_arrays(unresolved_offsets, tokens[unresolved]),
+        pa.ListArray.from_arrays(unresolved_offsets, lifts),
     ]

@@ -1,18 +1,24 @@
-"""A log-bilinear language model over a bounded set of units, in NumPy.
+"""A log-bilinear language model in NumPy, over tokens that are coded as a unit and, if spelled, two more digits.
 
-The vectors of the preceding units, weighted by their position, add up to a prediction. A candidate's score is the
-product of the prediction with the candidate's vector, plus its log frequency (Mnih and Teh, 2012). Units are grouped
-into classes of similar frequency, and the model picks a class and then one of its members, so two small softmaxes
-normalise it exactly. Training needs neither: it tells the true class and member from noise.
+The vectors of the preceding tokens, weighted by their position, add up to a prediction. A candidate's score is the
+product of the prediction with the candidate's vector, plus its log frequency (Mnih and Teh, 2012). The model picks a
+class of units of similar frequency, then one of its members, then each digit, so a few small softmaxes normalise it
+exactly. Training needs none of them: it tells each true choice from noise. As context, a token is the sum of the
+vectors of its unit and its digits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+# The low bits of a code hold its digits, and the rest its unit.
+DIGIT_BITS, N_DIGITS = 6, 2
+SPELLING_BITS = DIGIT_BITS * N_DIGITS
+_BASE = 1 << DIGIT_BITS
 _BATCH_TOKENS = 1024
 _NOISE_TABLE_SIZE = 4096
 # Keeps every exponential within single precision.
@@ -29,14 +35,25 @@ class Architecture:
     learning_rate: float = 0.1
 
 
+class _Context(NamedTuple):
+    """The rows of ``weights`` for the tokens before those of a batch. Only the ``spelled`` among them have digits."""
+
+    unit_rows: np.ndarray
+    spelled: np.ndarray
+    digit_rows: np.ndarray
+
+
 class LogBilinear:
-    """A network for units that are numbered from the most to the least frequent.
+    """A network for units with these ``frequencies``. The last of them are spelled: ``spellings`` has for each of those
+    the frequency of every pair of digits.
 
-    All parameters are rows of ``weights``: an output vector per unit and per class, an input vector per unit and
-    for the start of a text, and the weights of each context position. Untrained, it is close to the unigram model.
+    All parameters are rows of ``weights``: an output vector per unit, class and digit, an input vector per unit and
+    digit and for the start of a text, and the weights of each context position. Untrained, it is the unigram model.
     """
 
-    def __init__(self, frequencies: np.ndarray, architecture: Architecture, seed: int):
+    def __init__(
+        self, frequencies: np.ndarray, architecture: Architecture, seed: int, spellings: np.ndarray | None = None
+    ):
         self.architecture = architecture
         shares = frequencies / frequencies.sum()
         # Classes of equal total root frequency, as many as that total, make the two softmaxes cheapest.
@@ -48,65 +65,117 @@ class LogBilinear:
         class_shares = np.bincount(self._class_of, shares)
         self._priors = np.concatenate([shares / class_shares[self._class_of], class_shares]).astype(np.float32)
 
-        self._n_units, self._first_input = len(shares), len(self._priors)
-        n_vectors = self._first_input + self._n_units + 1
-        vectors = np.random.default_rng(seed).normal(0, 0.1, (n_vectors, architecture.dimensions))
+        spellings = np.zeros((0, _BASE, _BASE), np.float32) if spellings is None else spellings
+        self._first_spelled = len(shares) - len(spellings) << SPELLING_BITS
+        # For each digit, the frequency of its values after each beginning of a code.
+        self._digit_masses = [spellings.sum(axis=2), spellings.reshape(-1, _BASE)]
+        digit_shares = np.concatenate([masses.sum(axis=0) for masses in self._digit_masses]) / frequencies.sum()
+
+        outputs = np.concatenate([shares, class_shares, digit_shares])
+        inputs = architecture.context * np.concatenate([shares, shares[:1], digit_shares])
+        self._n_units, self._first_input = len(shares), len(outputs)
+        vectors = np.random.default_rng(seed).normal(0, 0.1, (len(outputs) + len(inputs), architecture.dimensions))
         vectors[: self._first_input] = 0
         positions = np.full((architecture.context, architecture.dimensions), 1 / np.sqrt(architecture.context))
         self.weights = np.concatenate([vectors, positions]).astype(np.float32)
         # A row that a batch meets many times takes shorter steps, or their sum would overshoot.
-        visits = [shares, class_shares, architecture.context * np.append(shares, shares[0]), np.ones(len(positions))]
-        self._rates = (architecture.learning_rate / (1 + np.concatenate(visits) * _BATCH_TOKENS / 8)).astype(np.float32)
-
-    def log_probabilities(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log of each unit's probability after those before it. ``offsets`` separate the texts."""
-        classes = self._class_of[units]
+        visits = np.concatenate([outputs, inputs, np.ones(len(positions))])
+        self._rates = (architecture.learning_rate / (1 + visits * _BATCH_TOKENS / 8)).astype(np.float32)
+
+    def spelling_masses(self, codes: np.ndarray) -> np.ndarray:
+        """The frequency of each spelled code."""
+        return self._digit_masses[-1].ravel()[codes - self._first_spelled]
+
+    def log_probabilities(
+        self, codes: np.ndarray, offsets: np.ndarray, at: np.ndarray | None = None, instead: int | None = None
+    ) -> np.ndarray:
+        """The natural log of each code's probability after those before it. ``offsets`` separate the texts.
+
+        With ``at``, only for those places, and as if the code ``instead`` stood there.
+        """
+        targets, at = (codes, np.arange(len(codes))) if at is None else (np.full(len(at), instead), at)
+        classes = self._class_of[targets >> SPELLING_BITS]
         order = np.argsort(classes.astype(np.uint16), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(len(self._class_starts) + 1))
         places = _places_in_text(offsets, self.architecture.context)
-        result, all_classes = np.empty(len(units)), slice(self._n_units, self._first_input)
+        result, all_classes = np.empty(len(at)), slice(self._n_units, len(self._priors))
         for number, (low, high) in enumerate(pairwise(bounds)):
             first = self._class_starts[number]
             members = slice(first, first + self._class_sizes[number])
             for start in range(low, high, _BATCH_TOKENS):
                 batch = order[start : min(start + _BATCH_TOKENS, high)]
-                predicted = self._predict(self.weights.take(self._context_rows(units, places, batch), axis=0))
+                predicted, own = self._predict(self._inputs(self._context(codes, places, at[batch]))), targets[batch]
                 of_class = self._softmax(predicted, all_classes, number)
-                result[batch] = of_class * self._softmax(predicted, members, units[batch] - first)
-        return np.log(result)
-
-    def train(self, units: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
-        """One pass of stochastic gradient ascent on the noise-contrastive objective, over every unit given."""
-        places = _places_in_text(offsets, self.architecture.context)
-        n_batches = -(-len(units) // _BATCH_TOKENS)
+                result[batch] = of_class * self._softmax(predicted, members, (own >> SPELLING_BITS) - first)
+                if len(spelled := np.flatnonzero(own >= self._first_spelled)):
+                    result[batch[spelled]] *= self._spelling_probabilities(predicted[spelled], own[spelled])
+        return np.log(result, out=np.full(len(at), -np.inf), where=result > 0)
+
+    def train(self, codes: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
+        """One pass of stochastic gradient ascent on the noise-contrastive objective, over every code given."""
+        places, n_samples = _places_in_text(offsets, self.architecture.context), self.architecture.noise_samples
+        n_batches = -(-len(codes) // _BATCH_TOKENS)
         # Class noise follows the classes' frequencies, as far as a table can; member noise is uniform in the class.
         n_entries = np.ceil(self._priors[self._n_units :] * _NOISE_TABLE_SIZE).astype(int)
-        class_table = np.repeat(np.arange(self._n_units, self._first_input), n_entries)
+        class_table = np.repeat(np.arange(self._n_units, len(self._priors)), n_entries)
         noise = np.bincount(class_table) / len(class_table)
         noise[: self._n_units] = 1 / self._class_sizes[self._class_of]
-        log_odds = np.log(self._priors / (noise * self.architecture.noise_samples)).astype(np.float32)
+        log_odds = np.log(self._priors / (noise * n_samples)).astype(np.float32)
         for first in random.permutation(n_batches):
             # A batch takes every so many tokens, and so sees many texts.
-            batch = np.arange(first, len(units), n_batches)
-            targets = units[batch].astype(np.int64)
-            classes = self._class_of[targets]
-            draws = random.random((2, self.architecture.noise_samples, len(batch)))
+            batch = np.arange(first, len(codes), n_batches)
+            targets, context = codes[batch].astype(np.int64), self._context(codes, places, batch)
+            classes, draws = self._class_of[targets >> SPELLING_BITS], random.random((2, n_samples, len(batch)))
             other_members = self._class_starts[classes] + (draws[0] * self._class_sizes[classes]).astype(np.int64)
             other_classes = class_table[(draws[1] * len(class_table)).astype(np.int64)]
-            candidates = np.vstack([targets, self._n_units + classes, other_members, other_classes])
-            self._step(self._context_rows(units, places, batch), candidates, log_odds)
-
-    def _step(self, context: np.ndarray, candidates: np.ndarray, log_odds: np.ndarray) -> None:
-        """The first two rows of ``candidates`` are true, the others noise."""
-        inputs, outputs = self.weights.take(context, axis=0), self.weights.take(candidates, axis=0)
-        predicted = self._predict(inputs)
-        scores = np.einsum("cbd,bd->cb", outputs, predicted) + log_odds[candidates]
-        errors = -0.5 - 0.5 * np.tanh(0.5 * scores)
+            candidates = np.vstack([targets >> SPELLING_BITS, self._n_units + classes, other_members, other_classes])
+
+            inputs, spelled = self._inputs(context), np.flatnonzero(targets >= self._first_spelled)
+            predicted = self._predict(inputs)
+            pull = self._contrast(predicted, candidates, log_odds[candidates])
+            if len(spelled):
+                pull[spelled] += self._contrast(predicted[spelled], *self._digit_candidates(targets[spelled], random))
+            self._move_inputs(context, inputs, pull)
+
+    def _digit_candidates(self, codes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the true digits and then of uniform noise, and their log odds by frequency alone."""
+        n_samples, digits = self.architecture.noise_samples, _digits(codes)
+        values = np.concatenate([digits[None], random.integers(_BASE, size=(n_samples, *digits.shape))])
+        shares = np.empty(values.shape, np.float32)
+        for place, masses in enumerate(self._masses_after_beginnings(codes)):
+            shares[:, place] = masses[np.arange(len(codes)), values[:, place]] / masses.sum(axis=1)
+        rows = len(self._priors) + _BASE * np.arange(N_DIGITS)[:, None] + values
+        log_odds = np.log(np.maximum(shares * (_BASE / n_samples), np.finfo(np.float32).tiny))
+        return rows.reshape(-1, len(codes)), log_odds.reshape(-1, len(codes))
+
+    def _spelling_probabilities(self, predicted: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        scores = predicted @ self.weights[len(self._priors) : self._first_input].reshape(N_DIGITS, _BASE, -1).mT
+        np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+        result, rows = np.ones(len(codes)), np.arange(len(codes))
+        for own, masses, digit in zip(scores, self._masses_after_beginnings(codes), _digits(codes)):
+            totals = np.maximum(np.einsum("bv,bv->b", own, masses), np.finfo(np.float32).tiny)
+            result *= own[rows, digit].astype(np.float64) * masses[rows, digit] / totals
+        return result
+
+    def _masses_after_beginnings(self, codes: np.ndarray) -> list[np.ndarray]:
+        own = codes - self._first_spelled
+        return [masses[own >> SPELLING_BITS - DIGIT_BITS * place] for place, masses in enumerate(self._digit_masses)]
+
+    def _contrast(self, predicted: np.ndarray, candidates: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+        """Move the ``candidates``, of which the first two rows are true, and return the pull on the prediction."""
+        outputs = self.weights.take(candidates, axis=0)
+        errors = -0.5 - 0.5 * np.tanh(0.5 * (np.einsum("cbd,bd->cb", outputs, predicted) + log_odds))
         errors[:2] += 1
-        pull = np.einsum("cb,cbd->bd", errors, outputs)
-        positions = self.weights[-len(context) :]
         self._add(candidates, np.einsum("cb,bd->cbd", errors * self._rates[candidates], predicted))
-        self._add(context, pull * positions[:, None] * self._rates[context][:, :, None])
+        return np.einsum("cb,cbd->bd", errors, outputs)
+
+    def _move_inputs(self, context: _Context, inputs: np.ndarray, pull: np.ndarray) -> None:
+        positions = self.weights[-len(inputs) :]
+        steps = pull * positions[:, None]
+        self._add(context.unit_rows, steps * self._rates[context.unit_rows][:, :, None])
+        if len(context.spelled):
+            of_spelled = steps.reshape(-1, steps.shape[-1])[context.spelled]
+            self._add(context.digit_rows, of_spelled * self._rates[context.digit_rows][:, :, None])
         positions += self._rates[-1] * np.einsum("pbd,bd->pd", inputs, pull)
 
     def _add(self, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -115,10 +184,17 @@ class LogBilinear:
         for pair in range(weights.shape[1]):
             np.add.at(weights[:, pair], rows.ravel(), steps.reshape(rows.size, -1)[:, pair])
 
-    def _context_rows(self, units: np.ndarray, places: np.ndarray, batch: np.ndarray) -> np.ndarray:
+    def _context(self, codes: np.ndarray, places: np.ndarray, batch: np.ndarray) -> _Context:
         back = np.arange(1, self.architecture.context + 1)[:, None]
-        before = units.take(batch - back, mode="clip").astype(np.int64)
-        return self._first_input + np.where(places[batch] >= back, before, self._n_units)
+        before, is_in_text = codes.take(batch - back, mode="clip").astype(np.int64), places[batch] >= back
+        spelled, start = np.flatnonzero(is_in_text & (before >= self._first_spelled)), self._first_input + self._n_units
+        digit_rows = start + 1 + _BASE * np.arange(N_DIGITS)[:, None] + _digits(before.ravel()[spelled])
+        return _Context(np.where(is_in_text, self._first_input + (before >> SPELLING_BITS), start), spelled, digit_rows)
+
+    def _inputs(self, context: _Context) -> np.ndarray:
+        inputs = self.weights.take(context.unit_rows, axis=0)
+        inputs.reshape(-1, inputs.shape[-1])[context.spelled] += self.weights.take(context.digit_rows, axis=0).sum(0)
+        return inputs
 
     def _predict(self, inputs: np.ndarray) -> np.ndarray:
         return np.einsum("pbd,pd->bd", inputs, self.weights[-len(inputs) :])
@@ -130,6 +206,10 @@ class LogBilinear:
         return scores[chosen, np.arange(len(predicted))].astype(np.float64) * priors[chosen] / (priors @ scores)
 
 
+def _digits(codes: np.ndarray) -> np.ndarray:
+    return codes >> DIGIT_BITS * np.arange(N_DIGITS)[::-1, None] & _BASE - 1
+
+
 def _places_in_text(offsets: np.ndarray, most: int) -> np.ndarray:
     """How many tokens of its text precede each token, counted up to ``most``."""
     places = np.full(offsets[-1] + most, most, np.uint8)

@@ -64,7 +64,7 @@ class Words:
         """A 64-bit hash of each word."""
         starts = self._edges[::2]
         lengths = self._edges[1::2] - starts
-        eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
+        eights = self._eights()
         hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _STEP
         longer = np.flatnonzero(lengths > 8)
         n_parts = (lengths[longer] - 1) // 8
@@ -73,6 +73,12 @@ class Words:
         np.add.at(hashes, word, mix(parts + skipped.astype(np.uint64) * _STEP))
         return mix(hashes)
 
+    def affixes(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first and of the last ``n_bytes`` of each word, at most eight."""
+        starts, ends, eights = self._edges[::2], self._edges[1::2], self._eights()
+        sizes = np.minimum(ends - starts, n_bytes)
+        return mix(eights[starts] & _LOW_BYTES[sizes]), mix(eights[ends - sizes] & _LOW_BYTES[sizes])
+
     def grams(self, size: int) -> np.ndarray:
         """For each word, a hash of the ``size`` words from it on. Those that overrun their text mean nothing."""
         grams = self.hashes.copy()
@@ -95,3 +101,7 @@ class Words:
         """The words with these numbers, as strings."""
         words_and_gaps = binaries(self._data, np.append(self._edges, len(self._data)))
         return words_and_gaps.take(2 * numbers).cast(pa.binary()).view(pa.string())
+
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each place on, as a number."""
+        return np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))

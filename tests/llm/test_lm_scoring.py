@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lotwatch.llm.lm_scoring import LanguageModel, TrainingPlan
-from lotwatch.llm.log_bilinear import Architecture, LogBilinear
+from lotwatch.llm.log_bilinear import SPELLING_BITS, Architecture, LogBilinear
 from lotwatch.llm.queries import language_model_scores
 from tests.llm import corpus
 from tests.llm.corpus import docs_of, prose
@@ -42,19 +42,74 @@ def test_job_counts_exactly_and_beats_the_unigram_model_on_held_out_texts(spark,
 
 
 def test_network_learns_word_order_and_stays_normalised():
-    units = np.tile(np.random.default_rng(0).permutation(50), 6_000).astype(np.uint16)
+    units = np.tile(np.random.default_rng(0).permutation(50), 6_000) << SPELLING_BITS
     network = LogBilinear(np.linspace(2, 1, 50), Architecture(), seed=0)
     network.train(units, np.arange(0, len(units) + 1, 100), np.random.default_rng(0))
     forwards, backwards = (network.log_probabilities(text, np.array([0, 100])) for text in (units[:100], units[99::-1]))
     assert forwards.mean() > math.log(0.5) > math.log(1 / 50) > backwards.mean()
 
-    continued = np.column_stack([np.tile(units[:2], (50, 1)), np.arange(50)]).ravel()
+    continued = np.column_stack([np.tile(units[:2], (50, 1)), np.arange(50) << SPELLING_BITS]).ravel()
     probabilities = np.exp(network.log_probabilities(continued, np.arange(0, 151, 3)))
     assert probabilities[2::3].sum() == pytest.approx(1, abs=1e-5)
     assert probabilities[::3] == pytest.approx(probabilities[0], rel=1e-4)
 
 
-def test_rare_and_unknown_words_share_their_unit_by_their_counts(spark):
+def test_batched_scores_equal_a_plain_forward_pass():
+    chance, own_masses, n_spelled = np.random.default_rng(1), np.linspace(9_000, 500, 20), 3
+    spellings = chance.random((n_spelled, 64, 64), np.float32)
+    masses = np.append(own_masses, spellings.sum(axis=(1, 2)))
+    network = LogBilinear(masses, Architecture(), 0, spellings)
+    network.weights[:] = chance.normal(0, 0.5, network.weights.shape)
+    roots = np.sqrt(masses / masses.sum())
+    class_of = np.unique(np.floor(roots.cumsum() - roots), return_inverse=True)[1]
+    sizes = [len(masses), class_of.max() + 1, 64, 64, len(masses), 1, 64, 64]
+    *outputs, as_unit, start, as_first, as_second, positions = np.split(network.weights, np.cumsum(sizes))
+
+    def chosen(predicted, vectors, priors, choice):
+        odds = priors * np.exp(vectors @ predicted)
+        return odds[choice] / odds.sum()
+
+    def forward(text):
+        before = [start[0]] * 3
+        for unit, first, second in text:
+            predicted = sum(weights * vector for weights, vector in zip(positions, before))
+            choices = [(masses * (class_of == class_of[unit]), unit), (np.bincount(class_of, masses), class_of[unit])]
+            if is_spelled := unit >= len(own_masses):
+                table = spellings[unit - len(own_masses)]
+                choices += [(table.sum(axis=1), first), (table[first], second)]
+            yield sum(math.log(chosen(predicted, vectors, *choice)) for vectors, choice in zip(outputs, choices))
+            before.insert(0, as_unit[unit] + is_spelled * (as_first[first] + as_second[second]))
+
+    tokens = chance.integers([len(masses), 64, 64], size=(300, 3))
+    tokens[tokens[:, 0] < len(own_masses), 1:] = 0
+    offsets = np.array([0, 1, 3, 100, 300])
+    expected = [value for text in np.split(tokens, offsets[1:-1]) for value in forward(text)]
+    assert network.log_probabilities(tokens @ [4096, 64, 1], offsets) == pytest.approx(expected, abs=1e-4)
+
+
+def test_rare_words_are_told_apart_by_their_context(spark):
+    rare = WORDS[:40]
+    pairs = [f"{cue} {word} {echo}" for cue, word, echo in zip(["north", "south"] * 20, rare, ["cold", "warm"] * 20)]
+    docs = docs_of(spark, [(n, " ".join(random.Random(n).sample(pairs, 40))) for n in range(1_500)])
+    model = LanguageModel.fit(docs, plan=TrainingPlan(max_units=5, max_resident_tokens=5, stages=1))
+    one, other = rare[:2]
+    texts = [f"{cue} {word} {echo}" for cue, echo in (("north", "cold"), ("south", "warm")) for word in (one, other)]
+    scores = [row.score for row in model.score(docs_of(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.5 and scores[3] > scores[2] + 0.5
+
+
+def test_the_trained_probabilities_of_all_tokens_sum_to_one(spark):
+    model = LanguageModel.fit(docs_of(spark, TRAINING), Architecture(learning_rate=1.0), SMALL)
+    n_units = model.vocabulary.unit_of_beginning.max() + 1
+    own = np.arange(model.vocabulary.unknown_unit + 1) << SPELLING_BITS
+    spelled = np.arange(len(own) << SPELLING_BITS, n_units << SPELLING_BITS)
+    codes = np.append(own, spelled[model.network.spelling_masses(spelled) > 0])
+    texts = np.column_stack([np.tile(codes[[3, -1]], (len(codes), 1)), codes]).ravel()
+    last = np.exp(model.network.log_probabilities(texts, np.arange(0, len(texts) + 1, 3)))[2::3]
+    assert len(codes) > 0.99 * model.vocabulary.n_distinct and last.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_an_untrained_network_is_the_unigram_model(spark):
     model = LanguageModel.fit(docs_of(spark, TRAINING), Architecture(learning_rate=0.0), SMALL)
     for row in model.score(docs_of(spark, [*TRAINING[:5], (7, "never seen")])).collect():
         assert row.score == pytest.approx(row.base_score, rel=1e-6)
