@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
-BLOCK = "struct<text: string, n_words: int, link_density: double, is_heading: boolean, zone: string>"
+BLOCK = (
+    "struct<text: string, n_words: int, link_density: double, is_heading: boolean, is_boxed: boolean,"
+    " is_before_headline: boolean, furniture: int, article: int>"
+)
 
-# What the markup says about a block: it lies in the article, in page furniture, beside an article that is marked
-# elsewhere, or on a page that marks none.
-ARTICLE, FURNITURE, OUTSIDE, UNMARKED = "article", "furniture", "outside", "unmarked"
-# A form is furniture too, but may hold an article, because some sites wrap the whole page in one.
-_FORM = "form"
+# How strongly the markup hints that a block is page furniture.
+NO_HINT, WEAK_HINT, STRONG_HINT = range(3)
+# A block lies beside an article that is marked elsewhere, on a page that marks none, or in the article.
+OUTSIDE, UNMARKED, INSIDE = range(3)
 
 # HTML elements by how they affect the flow of text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -22,21 +26,26 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
     footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th
     thead tr ul""".split()
 )
+_BOX_TAGS = frozenset("article aside center dialog div footer form header main nav section".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _ENDED_BY = {"p": _BLOCK_TAGS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # Elements, and words in a class, id or role, by which authors mark the parts of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe toolbar""".split()
 )
+_OUTER_FURNITURE_NAMES = _FURNITURE_NAMES | {"header"}
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# A class that begins so describes the surroundings or the topic of its element, as "has-sidebar" or "tag-cookies".
-_ASIDE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+# These only place or shape a part. With any other word, as in "social-security", a name may well be a topic.
+_LAYOUT_NAMES = frozenset(
+    """area bar block body bottom box button buttons container inner item left links list media page primary right
+    section site slot text top unit widget wrap wrapper""".split()
+)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -52,12 +61,31 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 
+@dataclass
+class _Mark:
+    """The blocks from ``start`` up to ``end`` lie in an element that hints at furniture."""
+
+    strength: int
+    start: int
+    end: int | None = None
+
+
+@dataclass
+class _Run:
+    """The text of a block as far as it has been read, and how many of its characters are linked."""
+
+    parts: list[str] = field(default_factory=list)
+    n_linked: int = 0
+
+
 class _Element(NamedTuple):
-    """An open element, with the state that it inherits or sets."""
+    """An open element, with the state that it inherits or sets. An inset is furniture within a line of text."""
 
     tag: str = ""
+    mark: _Mark | None = None
     block_tag: str = ""
-    zone: str = UNMARKED
+    in_article: bool = False
+    is_inset: bool = False
     is_link: bool = False
     is_unread: bool = False
 
@@ -75,34 +103,59 @@ def text_blocks(html: str) -> list[dict]:
         place = markup.end()
     page.add_text(html[place:])
     page.end_block()
-    if any(block["zone"] == ARTICLE for block in page.blocks):
-        return [block | {"zone": OUTSIDE} if block["zone"] == UNMARKED else block for block in page.blocks]
-    return page.blocks
-
-
-def _zone(tag: str, attributes: dict[str, str], around: str) -> str:
-    if tag == "main" or attributes.get("role") == "main":
-        return ARTICLE
-    if around == FURNITURE or tag in _FURNITURE_TAGS:
-        return FURNITURE
-    names = {tag}
-    if attributes and tag not in ("html", "body"):
-        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-        own = " ".join(label for label in labels if not label.startswith(_ASIDE_PREFIXES))
-        names.update(map(str.lower, _NAME.findall(own)))
-    if names & _FURNITURE_NAMES or ("header" in names and around != ARTICLE):
-        return FURNITURE
-    return _FORM if tag == "form" else ARTICLE if names & _ARTICLE_NAMES else around
+    return _with_hints(page.blocks, page.marks)
+
+
+def _hints(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[int, bool]:
+    """How strongly an element says that it is furniture, and whether it says that it is the article."""
+    labels = [] if tag in ("html", "body") else [attributes.get(name, "") for name in ("class", "id", "role")]
+    furniture = _FURNITURE_NAMES if in_article else _OUTER_FURNITURE_NAMES
+    strength, is_article = STRONG_HINT * (tag in _FURNITURE_TAGS or tag in furniture), tag in _ARTICLE_NAMES
+    for label in " ".join(labels).split():
+        words = set(map(str.lower, _NAME.findall(label))) - _LAYOUT_NAMES
+        if words & furniture:
+            strength = max(strength, WEAK_HINT if words - furniture - _ARTICLE_NAMES else STRONG_HINT)
+        is_article = is_article or bool(words) and words <= _ARTICLE_NAMES
+    return strength, is_article
+
+
+def _with_hints(blocks: list[dict], marks: list[_Mark]) -> list[dict]:
+    """Complete what only the whole page can tell.
+
+    An element that holds the page's main text is its frame, whatever it is called, and its hint is void. That is one
+    with all that is marked as article, the headline and a third of the unlinked words. If a page has neither article
+    nor headline, it takes nearly all the words.
+    """
+    plain = [0, *accumulate(block["n_words"] * (1 - block["link_density"]) for block in blocks)]
+    marked = [0, *accumulate(block["article"] == INSIDE for block in blocks)]
+    headings = [place for place, block in enumerate(blocks) if block["is_heading"]]
+    headline = min(headings, key=lambda place: (blocks[place]["tag"], -blocks[place]["article"]), default=None)
+    depths = {WEAK_HINT: [0] * len(plain), STRONG_HINT: [0] * len(plain)}
+    for mark in marks:
+        start, end = mark.start, len(blocks) if mark.end is None else mark.end
+        share = (plain[end] - plain[start]) / max(plain[-1], 1)
+        holds_text = share > 0.9 or marked[-1] > 0 if headline is None else start <= headline < end and share > 1 / 3
+        if not (holds_text and marked[end] - marked[start] == marked[-1]):
+            depths[mark.strength][start] += 1
+            depths[mark.strength][end] -= 1
+    for strength, changes in depths.items():
+        for block, depth in zip(blocks, accumulate(changes)):
+            block["furniture"] = max(block["furniture"], strength * (depth > 0))
+    has_article = any(block["article"] == INSIDE and block["furniture"] < STRONG_HINT for block in blocks)
+    for place, block in enumerate(blocks):
+        block["is_before_headline"] = place < (headline or 0) and blocks[headline]["tag"] == "h1"
+        block["article"] = OUTSIDE if has_article and block["article"] == UNMARKED else block["article"]
+    return blocks
 
 
 class _Page:
-    """The blocks read so far, and the elements that are open."""
+    """The blocks read so far, the marks over them, and the elements that are open."""
 
     def __init__(self) -> None:
         self.blocks: list[dict] = []
+        self.marks: list[_Mark] = []
         self._open, self._n_open = [_Element()], Counter()
-        self._parts: list[str] = []
-        self._n_linked = 0
+        self._text, self._inset = _Run(), _Run()
 
     def open(self, tag: str, attribute_text: str) -> None:
         is_embedded = self._open[-1].is_unread and any(self._n_open[name] for name in _UNREAD_TAGS)
@@ -114,14 +167,19 @@ class _Page:
             self.add_text(" ")
         if tag in _VOID_TAGS or (tag in _UNREAD_TAGS and attribute_text.endswith("/")):
             return
-        _, block_tag, zone, is_link, is_unread = self._open[-1]
+        _, _, block_tag, in_article, is_inset, is_link, is_unread = self._open[-1]
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+        (strength, is_article), mark = _hints(tag, attributes, in_article), None
         if tag in _BLOCK_TAGS:
-            block_tag, zone = tag, _zone(tag, attributes, zone)
-        if attributes:
-            is_link = is_link or (tag == "a" and "href" in attributes)
-            is_unread = is_unread or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        self._open.append(_Element(tag, block_tag, zone, is_link, is_unread or tag in _UNREAD_TAGS))
+            # An article within an article is a reader's answer to it.
+            if strength := STRONG_HINT if tag == "article" and self._n_open[tag] else strength:
+                self.marks.append(mark := _Mark(strength, len(self.blocks)))
+            block_tag, in_article = tag, in_article or is_article
+        elif attributes:
+            is_inset, is_link = is_inset or strength == STRONG_HINT, is_link or (tag == "a" and "href" in attributes)
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        is_unread = is_unread or is_hidden or tag in _UNREAD_TAGS
+        self._open.append(_Element(tag, mark, block_tag, in_article, is_inset, is_link, is_unread))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -130,26 +188,35 @@ class _Page:
         while self._n_open[tag] > n_left:
             if self._open[-1].tag in _BLOCK_TAGS:
                 self.end_block()
-            self._n_open[self._open.pop().tag] -= 1
+            element = self._open.pop()
+            self._n_open[element.tag] -= 1
+            if element.mark:
+                element.mark.end = len(self.blocks)
 
     def add_text(self, source: str) -> None:
         element = self._open[-1]
         if not element.is_unread:
-            self._parts.append(unescape(source))
+            run = self._inset if element.is_inset else self._text
+            run.parts.append(unescape(source))
             if element.is_link:
-                self._n_linked += sum(map(len, self._parts[-1].split()))
+                run.n_linked += sum(map(len, run.parts[-1].split()))
 
     def end_block(self) -> None:
-        if self._parts and (words := "".join(self._parts).split()):
-            text, element = " ".join(words), self._open[-1]
-            self.blocks.append(
-                {
-                    "text": text,
-                    # Scripts that are written without spaces are measured by their length.
-                    "n_words": max(len(words), len(text.encode()) // 12),
-                    "link_density": self._n_linked / (len(text) - len(words) + 1),
-                    "is_heading": element.block_tag in _HEADINGS,
-                    "zone": FURNITURE if element.zone == _FORM else element.zone,
-                }
-            )
-        self._parts, self._n_linked = [], 0
+        """The text since the last boundary becomes a block, and its insets another."""
+        for run, furniture in ((self._text, NO_HINT), (self._inset, STRONG_HINT)):
+            if run.parts and (words := "".join(run.parts).split()):
+                text, element = " ".join(words), self._open[-1]
+                self.blocks.append(
+                    {
+                        "text": text,
+                        "tag": element.block_tag,
+                        # Scripts that are written without spaces are measured by their length.
+                        "n_words": max(len(words), len(text.encode()) // 12),
+                        "link_density": run.n_linked / (len(text) - len(words) + 1),
+                        "is_heading": element.block_tag in _HEADINGS,
+                        "is_boxed": element.block_tag in _BOX_TAGS,
+                        "furniture": furniture,
+                        "article": INSIDE if element.in_article else UNMARKED,
+                    }
+                )
+            run.parts, run.n_linked = [], 0

@@ -1,18 +1,21 @@
 """The main text of web pages, by a decision tree over shallow features of flat text blocks.
 
 After Kohlschütter et al. (2010), a block is judged by the word count and link density of itself and its two
-neighbours, and here also by what the markup says about it. Spark ML learns the tree from a small table of labelled
-blocks. It is applied as an expression to the array of a page's blocks, so pages are never taken apart or shuffled.
+neighbours. What the markup hints at is one more input. Spark ML learns the tree from the blocks of a few labelled
+pages, which it also sees without their hints. The tree is applied as an expression to the array of a page's blocks, so
+pages are never taken apart or shuffled.
 """
 
 from __future__ import annotations
 
+import math
+import random
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import resources
 
 import pyarrow as pa
-from pyarrow import csv
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +23,49 @@ from pyspark.sql import functions as F
 
 from lotwatch.learning.nodes import tree_nodes
 from lotwatch.llm.batches import Columns, append_columns, beside_kept, kept_aside
-from lotwatch.llm.html_blocks import ARTICLE, BLOCK, FURNITURE, OUTSIDE, text_blocks
+from lotwatch.llm.html_blocks import BLOCK, text_blocks
+from lotwatch.sources.literals import literal_frame
+
+_CONTENT_SIGN, _VARIANTS = "¶", 10
+_SHALLOW = ("n_words", "link_density")
+_HINTS = ("is_heading", "is_boxed", "is_before_headline", "furniture", "article")
+
+
+def without_hints(html: str) -> str:
+    """A page with plain boxes for its semantic elements, and without the names of its parts."""
+    plain = re.sub(r"<(/?)(?:article|aside|dialog|footer|header|main|nav|section)\b", r"<\1div", html)
+    return re.sub(r'\s(?:class|id|role)="[^"]*"', "", plain)
 
 
 def labelled_blocks(spark: SparkSession) -> DataFrame:
-    """The table that comes with the package: the blocks of typical page layouts, described and labelled by hand."""
-    with resources.files(__package__).joinpath("labelled_blocks.csv").open("rb") as file:
-        table = csv.read_csv(file)
-    return spark.createDataFrame(table.append_column("place", pa.array(range(len(table)))))
+    """The blocks of the labelled pages that come with the package, each page as written and ``without_hints``.
+
+    Furniture in running text, such as a reader's comment, can be told only by its hints, so it is left out with them.
+    Every page also comes in variants with blocks missing, longer or shorter, or the tree would learn its accidents.
+    """
+    pages, rows = resources.files(__package__).joinpath("labelled_pages.txt").read_text("utf-8"), []
+    for name, html in re.findall(r"^=== (.+?)\n(.+?)(?=^===|\Z)", pages, re.DOTALL | re.MULTILINE):
+        plain = text_blocks(without_hints(html))
+        plain = [block for block in plain if _is_content(block) or not _is_running_text(block)]
+        for variant, blocks in enumerate([text_blocks(html), plain] * _VARIANTS):
+            page = f"{name} {variant}"
+            shown = _varied(blocks, random.Random(page)) if variant > 1 else blocks
+            rows += [(page, place, block, _is_content(block)) for place, block in enumerate(shown)]
+    table = literal_frame(spark, rows, f"page string, place int, block {BLOCK}, is_content boolean")
+    return table.select("page", "place", "block.*", "is_content")
+
+
+def _varied(blocks: list[dict], chance: random.Random) -> list[dict]:
+    kept = [block for block in blocks if chance.random() < 0.8]
+    return [block | {"n_words": math.ceil(block["n_words"] * 2 ** chance.uniform(-1.5, 1))} for block in kept]
+
+
+def _is_content(block: dict) -> bool:
+    return block["text"].startswith(_CONTENT_SIGN)
+
+
+def _is_running_text(block: dict) -> bool:
+    return not (block["is_boxed"] or block["is_before_headline"] or block["link_density"] > 0.5)
 
 
 @dataclass(frozen=True)
@@ -40,15 +78,17 @@ class BlockClassifier:
     def fit(cls, blocks: DataFrame, max_depth: int = 8) -> BlockClassifier:
         """Learn ``is_content`` from the blocks of whole pages, which ``page`` names and ``place`` puts in order.
 
-        The other columns are those of ``text_blocks``: ``n_words``, ``link_density``, ``is_heading`` and ``zone``.
+        The other columns are those that ``text_blocks`` gives.
         """
-        block = F.struct("place", "n_words", "link_density", "is_heading", "zone", "is_content")
+        block = F.struct("place", *_SHALLOW, *_HINTS, "is_content")
         pages = blocks.groupBy("page").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
         examples = pages.select("blocks", F.posexplode("blocks").alias("place", "block")).select(
             array_to_vector(F.array(*_features(F.col("blocks"), F.col("place")))).alias("features"),
             F.col("block.is_content").cast("double").alias("label"),
         )
-        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0)
+        learner = DecisionTreeClassifier(
+            maxDepth=max_depth, minInstancesPerNode=5, maxBins=128, impurity="entropy", seed=0
+        )
         # The table is small, and the learner passes over it once for each level.
         model = learner.fit(examples.coalesce(1))
         return cls(tree_nodes(blocks.sparkSession, model).to_pylist())
@@ -73,8 +113,8 @@ def extract_main_text(
 
     The text is the content blocks in page order, one per line; ``n_blocks`` counts all blocks. It is empty for a null
     or empty page, and for one without content. A page of any length or depth is read whole, and broken markup is read
-    as far as it makes sense. Repeated rows each get their result, and other columns are ignored. Without a
-    ``classifier``, one is learned from ``labelled_blocks``.
+    as far as it makes sense. Repeated rows each get their result, other columns are ignored, and an empty table
+    gives no rows. Without a ``classifier``, one is learned from ``labelled_blocks``.
     """
     classifier = classifier or BlockClassifier.fit(labelled_blocks(pages.sparkSession))
 
@@ -91,8 +131,7 @@ def extract_main_text(
 
 
 def _features(blocks: Column, place: Column) -> list[Column]:
-    """The block's markup, then word count and link density of it and its neighbours. Beyond the page, both are 0."""
+    """Word count and link density of the block and its neighbours, 0 beyond the page, and then the block's hints."""
     own, before, after = (F.get(blocks, place + step) for step in (0, -1, 1))
-    markup = [own["zone"] == ARTICLE, own["zone"].isin(FURNITURE, OUTSIDE), own["zone"] == FURNITURE, own["is_heading"]]
-    shallow = [block[name] for block in (own, before, after) for name in ("n_words", "link_density")]
-    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in (*markup, *shallow)]
+    features = [block[name] for block in (own, before, after) for name in _SHALLOW] + [own[name] for name in _HINTS]
+    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]

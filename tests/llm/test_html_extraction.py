@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from lotwatch.llm.html_blocks import text_blocks
-from lotwatch.llm.html_extraction import BlockClassifier, extract_main_text, labelled_blocks
+from lotwatch.llm.html_extraction import BlockClassifier, extract_main_text, labelled_blocks, without_hints
 from lotwatch.llm.queries import page_texts
 from lotwatch.sources.literals import literal_frame
 from tests.llm import corpus
@@ -43,6 +43,34 @@ LAYOUTS = {
         ["Title", FIRST],
     ),
     "no content": (f"<nav><ul>{MENU}</ul></nav>", []),
+    "a topic as id": (
+        f'<article><h1>Title</h1><p>{FIRST}<section id="social-security"><p>{SECOND}</section></article>',
+        ["Title", FIRST, SECOND],
+    ),
+    "a topic as a heading's id": (
+        f'<article><p>{FIRST}<h2 id="market-share">Market share</h2><p>{SECOND}</article>',
+        [FIRST, "Market share", SECOND],
+    ),
+    "an advert within a line": (
+        f'<article><p>{FIRST} <span class="advertisement">Buy our boots now</span> {SECOND}</article>',
+        [f"{FIRST} {SECOND}"],
+    ),
+    "a comment as a nested article": (
+        f"<article><h1>Title</h1><p>{SECOND}</p><article><h3>Ana wrote</h3><p>{FIRST}</article></article>",
+        ["Title", SECOND],
+    ),
+}
+FRAMES = (
+    '<div class="content-sidebar-wrap"><article>{}</article>',
+    '<div class="content-sidebar-wrap"><div>{}</div>',
+    '<div class="container right-sidebar"><article>{}</article>',
+    '<article class="post comments-open">{}</article>',
+)
+LAYOUTS |= {
+    frame + title: (f"<nav>{MENU}</nav>{frame.format(f'{title}<p>{FIRST}<p>{SECOND}')}<aside>{OTHER}</aside>", texts)
+    for frame in FRAMES
+    for title, texts in (("<h1>Title</h1>", ["Title", FIRST, SECOND]), ("", [FIRST, SECOND]))
+    if title or "article" in frame
 }
 
 
@@ -64,11 +92,20 @@ def test_unseen_layouts(spark, classifier, layout):
     assert extracted(spark, classifier, [(1, "u", page)])[0].text == "\n".join(blocks)
 
 
-def test_job_returns_the_article_of_every_page(spark, data_dir):
-    def article(page):
-        parts = re.split("<p>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)))
+def article(page):
+    parts = re.split("<p>", page.partition("<article>")[2].partition("</article>")[0])
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)))
+
+
+def test_pages_without_names_and_semantic_tags_are_still_extracted(spark, classifier, data_dir):
+    pages = corpus.stored_rows(data_dir, "pages", "page_id", "html")
+    rows = [(page_id, article(page), without_hints(page)) for page_id, page in pages]
+    assert not any(re.search("<(article|nav|footer)|class=", page) for *_, page in rows)
+    assert sum(row.text == row.url for row in extracted(spark, classifier, rows)) >= 0.95 * len(rows)
+    assert classifier.nodes[0]["feature"] < 6
 
+
+def test_job_returns_the_article_of_every_page(spark, data_dir):
     pages = corpus.stored_rows(data_dir, "pages", "page_id", "url", "html")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert bag(page_texts(spark, data_dir).drop("n_blocks").collect()) == bag(expected)
