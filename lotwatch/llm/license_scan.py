@@ -23,7 +23,11 @@ from lotwatch.sources.literals import literal_frame
 
 # The templates are broadcast. This is more than the full texts of all common licenses have.
 MAX_TEMPLATE_WORDS = 1_000_000
+# A full license shares many short runs with any prose, so a template of so many words votes with runs twice as long.
+LONG_TEMPLATE_WORDS = 100
 
+# A run that a template repeats votes for several diagonals. The vote of the strongest among them comes first.
+_ONE_VOTE_PER_PLACE = "filter(votes, (vote, at) -> at = 0 OR vote.place > votes[at - 1].place)"
 # Walks the votes in the order of the text, and counts the words that advance in both the text and the template.
 _ALIGNED = """
     aggregate(
@@ -48,8 +52,8 @@ def scan_licenses(
     A span has ``start`` and ``end`` (words from 0, the end excluded), ``template`` (its place in ``templates``),
     ``label`` and ``similarity``: the aligned words over the length of the template, or of the span if that is longer.
     Spans are sorted and may overlap. Words are runs of letters, digits and non-ASCII characters. Null and empty
-    texts have no words and no spans, and long ones are scanned whole. Repeated rows each get their result, and
-    other columns are ignored.
+    texts have no words and no spans, and long ones are scanned whole. Repeated rows each get their result, other
+    columns are ignored, and an empty table gives no rows.
     """
     grams, sizes = _template_grams(docs.sparkSession, templates, gram_words)
     document = ["kept", "text_hash", "n_words"]
@@ -61,13 +65,14 @@ def scan_licenses(
     )
     in_order = Window.partitionBy(*document, "notice").orderBy("diagonal")
     marked = diagonals.withColumn("opens", F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("notice.slack"))
+    ranked = F.expr("transform(votes, vote -> struct(vote.place, -size(votes) AS weakness, vote.offset))")
     merged = (
-        marked.withColumn("band", F.count_if("opens").over(in_order))
+        marked.withColumns({"band": F.count_if("opens").over(in_order), "votes": ranked})
         .groupBy(*document, "notice", "band")
         .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), F.sum("n_rows").alias("n_rows"))
     )
     spans = (
-        merged.select(*document, "n_rows", "votes", "notice.*")
+        merged.select(*document, "n_rows", F.expr(_ONE_VOTE_PER_PLACE).alias("votes"), "notice.*")
         .selectExpr("*", "votes[0].place AS start", f"{_ALIGNED} AS aligned")
         .withColumn("end", F.col("aligned.text_end"))
         .withColumn("similarity", F.expr("try_divide(aligned.n_aligned, greatest(length, end - start))"))
@@ -98,7 +103,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         words = [word.decode() for word in template.text.encode().translate(blanked).lower().split()]
         if not words:
             raise Refused(f"A template of {template.label} has no words")
-        size, slack = min(gram_words, len(words)), int(len(words) * (1 / template.min_similarity - 1))
+        size = min(gram_words * (2 if len(words) >= LONG_TEMPLATE_WORDS else 1), len(words))
+        slack = int(len(words) * (1 / template.min_similarity - 1))
         notice = (number, template.label, len(words), size, slack, float(template.min_similarity))
         rows += [(notice, offset, size, words[offset : offset + size]) for offset in range(len(words) - size + 1)]
     if len(rows) > MAX_TEMPLATE_WORDS:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -66,4 +67,17 @@ NOTICES = (
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
-TEMPLATES = (*KEY_PHRASES, *NOTICES)
+# The SPDX identifiers of common licenses, which source files state in a one-line tag.
+SPDX_IDENTIFIERS = """
+    0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-1.0
+    EPL-2.0 EUPL-1.2 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib
+""".split()
+SPDX_TAGS = tuple(Template(name.lower(), f"SPDX-License-Identifier: {name}", 1.0) for name in SPDX_IDENTIFIERS)
+
+
+def full_texts(folder: str | Path = Path(__file__).with_name("license_texts")) -> tuple[Template, ...]:
+    """A template for each ``LABEL.txt`` in a local folder, by default the public licenses in the package."""
+    return tuple(Template(path.stem.lower(), path.read_text("utf-8")) for path in sorted(Path(folder).glob("*.txt")))
+
+
+TEMPLATES = (*KEY_PHRASES, *NOTICES, *SPDX_TAGS, *full_texts())

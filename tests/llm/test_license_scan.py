@@ -1,8 +1,10 @@
+import random
+
 import pytest
 
 from lotwatch.errors import Refused
 from lotwatch.llm.license_scan import scan_licenses
-from lotwatch.llm.license_templates import KEY_PHRASES, Template
+from lotwatch.llm.license_templates import KEY_PHRASES, TEMPLATES, Template, full_texts
 from lotwatch.llm.queries import license_report
 from tests.llm import corpus
 from tests.llm.corpus import bag, docs_of, prose, sentence
@@ -50,6 +52,52 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     assert found == {name: spans for name, (_, spans) in texts.items()}
 
 
+def best_alignment(words, notice):
+    """Start, end and number of the most words that runs of at least three match in order, by dynamic programming."""
+    best = {}
+    for end in range(len(words) + 1):
+        for stop in range(len(notice) + 1):
+            options, size = [best.get((end - 1, stop), (0, 0, 0)), best.get((end, stop - 1), (0, 0, 0))], 1
+            while size <= min(end, stop) and words[end - size] == notice[stop - size]:
+                n_aligned, start, _ = best[end - size, stop - size]
+                options += [(n_aligned + size, start if n_aligned else end - size, end)] * (size >= 3)
+                size += 1
+            best[end, stop] = max(options)
+    return best[len(words), len(notice)]
+
+
+def test_spans_equal_the_best_alignment_under_random_edits(spark):
+    notice, chance, texts, expected = prose("notice", 60), random.Random(1), [], []
+    for number in range(60):
+        words = list(notice)
+        for edit in range(number % 12):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randint(0, 2)] = prose((number, edit), chance.randint(0, 2))
+        texts.append([*prose(number, number % 5), *words, *prose(-number, 3)])
+        n_aligned, start, end = best_alignment(texts[-1], notice)
+        similarity = n_aligned / max(len(notice), end - start)
+        expected.append([(start, end, 0, "own", similarity)] * (similarity >= 0.8))
+    found = scan_licenses(docs_of(spark, enumerate(map(" ".join, texts))), [Template("own", " ".join(notice))])
+    assert [row.spans for row in found.orderBy("doc_id").collect()] == expected
+    assert 10 < sum(map(len, expected)) < 55
+
+
+def test_full_licenses_and_tags_are_labelled(spark, tmp_path):
+    licenses = full_texts()
+    texts = [f"{sentence(0, 7)} {license.text} {sentence(1, 9)}" for license in licenses]
+    texts += [corpus.edited(words := corpus.plain_words(own.text), 2, len(words) // 50) for own in licenses]
+    found = scan_licenses(docs_of(spark, enumerate(texts))).orderBy("doc_id").collect()
+    for license, verbatim, changed in zip(licenses, found, found[len(licenses) :]):
+        number, n_words = TEMPLATES.index(license), len(corpus.plain_words(license.text))
+        assert (7, 7 + n_words, number, license.label, 1.0) in verbatim.spans
+        assert [0.9 < span.similarity < 1 for span in changed.spans if span.template == number] == [True]
+
+    tags = ["// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: GPL-2.0-only", "SPDX is a standard"]
+    docs_of(spark, enumerate(tags)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = license_report(spark, str(tmp_path)).orderBy("doc_id").select("labels", "score")
+    assert report.collect() == [("mit", 1.0), ("gpl-2.0", 1.0), ("", 0.0)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "cc"), (None, "CC-BY cc\nby cc cc by"), *[(4, "(All) rights_RESERVED!")] * 3]
     rows += [(4, "general public licenses, écc by"), (5, f"{sentence(5, 200_000)} cc by"), (6, "cc by " * 20_000)]
