@@ -16,10 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm.batches import Columns, append_columns, with_neutral_names
+from lotwatch.llm.batches import Columns, append_columns, map_groups, map_slices, with_neutral_names
+from lotwatch.sources.literals import literal_frame
 from lotwatch.sources.workspace import checkpointed
 
 # Losing a good text costs more than keeping a bad one, so doubtful texts pass.
@@ -46,46 +47,46 @@ class QualityModel:
     weights: tuple[float, ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 12_000) -> QualityModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 12_000, max_pieces: int = 16_000
+    ) -> QualityModel:
         """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) covers.
 
-        At most ``max_labelled_rows`` are used, chosen by hash. Half of each class builds its dictionaries and the
-        other half calibrates. Labels other than 0 and 1, null ids and empty texts teach nothing, and a repeated text
-        counts once per label. Without two texts of each class, every score is the smoothed share of good ones.
-        """
-
-        def bounded(rows: DataFrame, key: str) -> DataFrame:
-            return rows.distinct().orderBy(F.xxhash64(key), key, "quality").limit(max_labelled_rows)
+        At most ``max_labelled_rows`` are used, chosen by hash. Half of each class builds its dictionaries, in a task,
+        from at most ``max_pieces`` of a kilobyte; the other half calibrates. No text reaches the driver.
 
+        Labels other than 0 and 1, null ids and empty texts teach nothing, and a repeated text counts once per label.
+        Without two texts of each class, every score is the smoothed share of good ones.
+        """
         marks = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int"))
-        chosen = bounded(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id")
+        marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
+        chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled_rows)
         texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
-        texts = bounded(texts.select("quality", F.col("text").cast("binary"), F.xxhash64("text").alias("hash")), "hash")
-        sample = checkpointed(
-            texts.withColumn("rank", F.row_number().over(Window.partitionBy("quality").orderBy("hash")))
-        )
-
-        examples = sample.where("rank % 2 = 0").toArrow().sort_by("rank").to_pydict()
-        classes = [[text for text, mark in zip(examples["text"], examples["quality"]) if mark == n] for n in (0, 1)]
-        if not all(classes):
-            n_good, n_bad = sample.selectExpr("count_if(quality = 1)", "count_if(quality = 0)").first()
-            return cls(([b""], [b""]), (0.0, 0.0, 0.0, math.log((n_good + 1) / (n_bad + 1))))
-        dictionaries = [_specialised([piece for text in texts for piece in _pieces(text)]) for texts in classes]
-
-        def measure(texts: pa.Array) -> Columns:
-            return [_features(texts, dictionaries).tolist()]
-
-        unseen = append_columns(
-            sample.where("rank % 2 = 1"), "text", measure, "features array<double>", ["quality", "rank"]
-        )
-        measured = unseen.toArrow().sort_by([("quality", "ascending"), ("rank", "ascending")])
+        texts = checkpointed(texts.selectExpr("quality", "xxhash64(text) AS hash", "binary(text) AS text").distinct())
+
+        names = texts.select("quality", "hash").orderBy(F.xxhash64("hash"), "hash", "quality").take(max_labelled_rows)
+        bad, good = (sorted(name for name in names if name.quality == mark) for mark in (0, 1))
+        if min(len(bad), len(good)) < 2:
+            return cls(([b""], [b""]), (0.0, 0.0, 0.0, math.log((len(good) + 1) / (len(bad) + 1))))
+
+        def half(parity: int) -> DataFrame:
+            own = literal_frame(docs.sparkSession, bad[parity::2] + good[parity::2], "quality int, hash long")
+            return texts.join(F.broadcast(own), own.columns)
+
+        dictionaries = _class_dictionaries(half(1), max_pieces)
+
+        def measure(contents: pa.Array) -> Columns:
+            return [_features(contents, dictionaries).tolist()]
+
+        unseen = append_columns(half(0), "text", measure, "features array<double>", ["quality", "hash"])
+        measured = unseen.toArrow().sort_by([("quality", "ascending"), ("hash", "ascending")])
         return cls(dictionaries, _calibrate(np.array(measured["features"].to_pylist()), measured["quality"].to_numpy()))
 
     def score(self, docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """The columns ``keep`` (by default all) and ``score``, the probability that the row's whole ``text`` is good.
 
         The score depends on the text alone, so repeated rows tie. A null text is scored as an empty one. An existing
-        column ``score`` is replaced.
+        column ``score`` is replaced, and an empty table stays empty.
         """
         scores = partial(_scores, dictionaries=self.dictionaries, weights=self.weights)
         return append_columns(docs, "text", scores, "score double", keep)
@@ -101,6 +102,26 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[number * len(text) // count : (number + 1) * len(text) // count] for number in range(count)]
 
 
+def _class_dictionaries(texts: DataFrame, max_pieces: int) -> list[list[bytes]]:
+    """The dictionaries of the bad and of the good ``texts``, each from a sample of their pieces."""
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        pieces = pa.array(map(_pieces, batch["text"].to_pylist()), pa.list_(pa.binary()))
+        return [batch["quality"], batch["hash"], pieces]
+
+    def train(sample: pa.Table) -> Columns:
+        in_order = sample.sort_by([("hash", "ascending"), ("number", "ascending")])
+        return [sample["quality"][:1], [_specialised(in_order["piece"].to_pylist())]]
+
+    cut_texts = map_slices(texts, "text", cut, "quality int, hash long, pieces array<binary>")
+    pieces = cut_texts.selectExpr("quality", "hash", "posexplode(pieces) AS (number, piece)")
+    bad, good = (
+        pieces.where(f"quality = {mark}").orderBy(F.xxhash64("hash", "number")).limit(max_pieces) for mark in (0, 1)
+    )
+    trained = map_groups(bad.union(good), ["quality"], train, "quality int, own array<binary>")
+    return [list(map(bytes, own)) for _, own in sorted(trained.collect())]
+
+
 def _dictionary(pieces: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=256, d=8, level=_LEVEL).as_bytes()

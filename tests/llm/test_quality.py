@@ -1,8 +1,10 @@
 """The good and the spoiled texts here are made up for the tests."""
 
+import math
 import zlib
 
 import pytest
+import zstandard
 
 from lotwatch.llm.quality import QualityModel
 from lotwatch.llm.queries import quality_scores
@@ -47,6 +49,25 @@ def test_job_is_right_on_held_out_labels_and_never_reads_them(spark, data_dir, t
     assert bag(quality_scores(spark, str(tmp_path)).collect()) == bag(rows)
 
 
+def test_scores_equal_a_plain_computation_from_the_dictionaries(spark, model):
+    def size(piece, dictionary):
+        settings = {"level": 3, "write_dict_id": False, "write_content_size": False}
+        compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), **settings)
+        return len(compressor.compress(piece)) - 9
+
+    def score(data):
+        count = math.ceil(len(data) / 1024)
+        pieces = [data[len(data) * number // count : len(data) * (number + 1) // count] for number in range(count)]
+        bad, good = (sum(min(size(piece, one) for one in own) for piece in pieces) for own in model.dictionaries)
+        inputs = [value / (len(data) + 32) for value in (bad - good, max(bad, good) + 16, 32)]
+        return 1 / (1 + math.exp(-sum(weight * value for weight, value in zip(model.weights, [*inputs, 1]))))
+
+    texts = ["", "é", *(f"{sentence('good', 40 * part)} {spoiled('bad', 400 - 40 * part)}" for part in range(11))]
+    scores = [row.score for row in model.score(docs_of(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([score(text.encode()) for text in texts], rel=1e-9)
+    assert scores[2] < scores[7] < scores[-1]
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     good_start = f"{sentence('start', 2_000)} {spoiled('end', 200_000)}"
     rows = [(1, None), (2, ""), (None, sentence("new", 90)), *[(3, spoiled("new"))] * 2, (4, good_start)]
@@ -64,8 +85,9 @@ def test_odd_labels_and_repeated_rows_teach_nothing(spark, model):
     ) == model
 
 
-def test_few_labels_suffice(spark):
-    few = fit(spark, max_labelled_rows=20).score(docs_of(spark, [(1, sentence("new", 90)), (2, spoiled("new"))]))
+@pytest.mark.parametrize("bound", [{"max_labelled_rows": 20}, {"max_pieces": 5}])
+def test_a_small_sample_suffices(spark, bound):
+    few = fit(spark, **bound).score(docs_of(spark, [(1, sentence("new", 90)), (2, spoiled("new"))]))
     assert [row.score > 0.5 for row in few.collect()] == [True, False]
 
 
