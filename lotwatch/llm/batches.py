@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,7 +33,7 @@ def map_slices(
         for part in _slices(batches, sized_by):
             yield pa.record_batch(list(function(part)), schema=arrow_schema)
 
-    return in_small_batches(frame).mapInArrow(run, struct)
+    return frame.mapInArrow(run, struct)
 
 
 def append_columns(
@@ -55,7 +55,7 @@ def append_columns(
             computed = pa.record_batch(list(function(part.column(sent.index(source)))), schema=arrow_schema)
             yield pa.record_batch([*part.columns[: len(kept)], *computed.columns], names=result.names)
 
-    return in_small_batches(inputs).mapInArrow(run, result).toDF(*kept, *added.names)
+    return inputs.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
 def map_groups(
@@ -87,15 +87,13 @@ def with_neutral_names(frame: DataFrame, *inputs: str) -> DataFrame:
     return frame.toDF(*(name if name in inputs else f"column_{place}" for place, name in enumerate(frame.columns)))
 
 
-def in_small_batches(frame: DataFrame) -> DataFrame:
-    """Bound Arrow batches to a few slices, unless the session has a bound of its own.
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches to a few slices, unless it has a bound. Jobs call this; operators do not.
 
     Spark's default lets a whole split of texts into one batch, and holds several copies of it outside the heap.
     """
-    settings = frame.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
-    return frame
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
 def _slices(batches: Iterator[pa.RecordBatch], sized_by: str | int) -> Iterator[pa.RecordBatch]:

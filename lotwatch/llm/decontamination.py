@@ -87,7 +87,8 @@ def benchmark_overlap(
 
     Words are runs of letters, digits and non-ASCII characters. An item shorter than a window is one window. Null and
     empty texts have no words, and long ones are searched whole. Repeated documents each get their row. Repeated
-    items count once, and an item without an id hits words but is not listed. Other columns are ignored.
+    items count once, and an item without an id hits words but is not listed. Other columns are ignored. Without
+    documents there are no rows, and without items no word is hit.
     """
     item_windows = checkpointed(_windows(benchmark, rules))
     prefixes = checkpointed(_prefixes(item_windows, docs, rules))

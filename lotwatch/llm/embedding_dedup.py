@@ -89,7 +89,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
     number. Every row counts, also if it is repeated or its id is null, so rows that tie on the smallest id are all
-    kept. Other columns are ignored. ``block_dims`` and ``chunk_rows`` shape the work and not the result.
+    kept. Other columns are ignored, and an empty table gives no rows. ``block_dims`` and ``chunk_rows`` shape the work
+    and not the result.
     """
     if not 0 < min_cosine < 1:
         raise Refused("The cosine threshold must lie between 0 and 1")

@@ -34,7 +34,8 @@ def encode(
 
     A null text has null ids and an empty one none; no start or end id is added. With ``verify``, ``round_trips``
     tells whether the ids decode to the very text, which they cannot where the model's normaliser changes it. Rows are
-    encoded on their own, so repeated ones tie. Existing columns with the new names are replaced.
+    encoded on their own, so repeated ones tie. Existing columns with the new names are replaced, and an empty table
+    stays empty.
     """
 
     def run(texts: pa.Array) -> Columns:

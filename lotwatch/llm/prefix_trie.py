@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.sql import named, quoted
-from lotwatch.llm.batches import in_small_batches
 from lotwatch.operators.joins import Counted, salted_join, union_all
 from lotwatch.sources.workspace import checkpointed
 
@@ -109,7 +108,7 @@ class PrefixTrie:
         runs = self.endings().groupBy("node", F.shiftright("conv_id", _RUN_BITS).alias("run"))
         joined = runs.agg(F.expr("array_join(CAST(sort_array(collect_list(conv_id)) AS array<string>), ',') AS ids"))
         in_order = joined.repartition("node").sortWithinPartitions("node", "run").select("node", "ids")
-        return in_small_batches(in_order).mapInArrow(_digests, "node string, ends_sha256 string")
+        return in_order.mapInArrow(_digests, "node string, ends_sha256 string")
 
 
 def two_fattest(low: str, high: str) -> str:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.llm import pieces
+from lotwatch.llm.batches import bound_arrow_batches
 from lotwatch.llm.decontamination import benchmark_overlap
 from lotwatch.llm.embedding_dedup import near_duplicate_vectors
 from lotwatch.llm.filter_audit import audit_filters
 from lotwatch.llm.html_extraction import extract_main_text
 from lotwatch.llm.jaccard_join import near_duplicate_groups
 from lotwatch.llm.license_scan import scan_licenses
-from lotwatch.llm.license_templates import KEY_PHRASES, NOTICES
+from lotwatch.llm.license_templates import KEY_PHRASES, TEMPLATES
 from lotwatch.llm.line_dedup import drop_recurring_lines
 from lotwatch.llm.lm_scoring import LanguageModel
 from lotwatch.llm.neighbours import VectorIndex
@@ -22,7 +23,11 @@ from lotwatch.sources.tables import read_table
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``embeddings``, ``pages``, ``benchmark``, ``labels`` and ``conversations``."""
+    """One of ``documents``, ``embeddings``, ``pages``, ``benchmark``, ``labels`` and ``conversations``.
+
+    Every job begins here, so this is where the session's Arrow batches are bounded.
+    """
+    bound_arrow_batches(spark)
     return read_table(spark, data_dir, name, declared=False)
 
 
@@ -77,7 +82,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the places and labels of the key phrases, all its license labels, and its best match."""
-    scanned = scan_licenses(corpus_table(spark, data_dir, "documents"), (*KEY_PHRASES, *NOTICES))
+    scanned = scan_licenses(corpus_table(spark, data_dir, "documents"), TEMPLATES)
     return scanned.withColumn("base", F.filter("spans", lambda span: span["template"] < len(KEY_PHRASES))).selectExpr(
         "doc_id",
         "n_words",

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotwatch.llm import pieces
+from lotwatch.llm.jaccard_join import near_duplicate_groups
+from lotwatch.llm.queries import corpus_table
 from lotwatch.sources.literals import literal_frame
+from lotwatch.sources.workspace import checkpointed
 from tests.llm import corpus
 from tests.llm.corpus import bag, docs_of, edited, prose, sentence
 
@@ -16,12 +19,17 @@ CLEAN = [(number, sentence(number, 1 + 2 * number)) for number in range(80)]
 SPOILED = [(100 + number, "?! ".join(prose(number, 80)).upper()) for number in range(30)]
 
 
-def run_on(spark, folder, rows):
+def stored(spark, folder, rows):
     docs = corpus.with_clashing_columns(docs_of(spark, rows)).withColumn("n_chars", F.length("text").cast("long"))
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in CLEAN[:60] + SPOILED[:20]]
     docs.write.parquet(str(folder / "documents.parquet"))
     docs_of(spark, [(1, QUESTION)], "item_id").write.parquet(str(folder / "benchmark.parquet"))
     literal_frame(spark, labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
+    return docs
+
+
+def run_on(spark, folder, rows):
+    stored(spark, folder, rows)
     return corpus_pipeline.run(spark, str(folder))
 
 
@@ -44,5 +52,44 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         assert {row[name] for name in corpus.CLASHING} == {"untouched"}
 
 
+TWICE, LONG = (403, sentence("twice", 60)), (402, sentence("long", 50_000))
+TIED = [(404, sentence("one", 60)), (404, sentence("other", 60))]
+ODD = [(None, sentence("unnamed", 50)), (400, None), (401, ""), (401, ""), LONG, TWICE, *TIED]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_on_odd_rows_and_on_none(spark, tmp_path, name, stage):
+    docs = stored(spark, tmp_path, [*CLEAN, *SPOILED, *ODD, TWICE]).withColumn("n_tokens", F.lit(-1))
+    result = stage(spark, docs, str(tmp_path))
+    if name == "encoding":
+        assert result.where("n_tokens < 0").isEmpty() and result.columns.count("n_tokens") == 1
+        result = pieces.decode(result, pieces.load_transducer())
+    else:
+        assert result.dtypes == docs.dtypes
+    rows = result.collect()
+    expected = [*CLEAN, *SPOILED * (name != "quality"), *ODD, *[TWICE] * (name != "near_dedup")]
+    assert bag((row.doc_id, row.text) for row in rows) == bag(expected)
+    assert {row[column] for row in rows for column in corpus.CLASHING} == {"untouched"}
+    assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_a_copy_that_line_dedup_has_cut_to_a_stub_still_goes(spark, tmp_path):
+    shared = sentence("shared", 200)
+    docs = stored(spark, tmp_path, [(number, f"{shared}\n{sentence(number, 10)}") for number in (1, 2, 3)])
+    cleaned = corpus_pipeline.dedup_lines(spark, docs, str(tmp_path)).select("doc_id", "text")
+    assert cleaned.where("doc_id = 2").first().text == sentence(2, 10)
+    # This text has an id of the group, but does not stem from that document.
+    given = cleaned.where("doc_id < 3").union(docs_of(spark, [(3, sentence("unrelated", 30))]))
+    assert bag(corpus_pipeline.dedup_documents(spark, given, str(tmp_path)).select("doc_id").collect()) == [(1,), (3,)]
+
+
+def test_no_group_of_the_test_corpus_keeps_two_documents(spark, data_dir):
+    docs = corpus_table(spark, data_dir, "documents")
+    cleaned = checkpointed(corpus_pipeline.dedup_lines(spark, docs, data_dir))
+    kept = corpus_pipeline.dedup_documents(spark, cleaned, data_dir).join(near_duplicate_groups(docs), "doc_id")
+    groups = kept.select("component_size", "component_id").collect()
+    assert len(groups) == len(set(groups)) and max(groups).component_size > 1
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, tmp_path, []).collect() == []
