@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. Its result is written as
 Parquet into the shared folder and read again, so a lost executor never costs more than one stage. All stages but the
-last return the columns they were given. A null or empty text passes wherever its operator lets it, and is encoded as
-no tokens; repeated rows become one; an empty table stays empty.
+last return the columns they were given, whatever their names. Every stage reads texts whole, however long they are,
+and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.llm import pieces
+from lotwatch.llm.batches import bound_arrow_batches
 from lotwatch.llm.decontamination import drop_contaminated
-from lotwatch.llm.jaccard_join import drop_near_duplicates
-from lotwatch.llm.line_dedup import TemplateRules, without_boilerplate
+from lotwatch.llm.jaccard_join import drop_former_near_duplicates, drop_near_duplicates
+from lotwatch.llm.line_dedup import without_boilerplate
 from lotwatch.llm.quality import QualityModel
 from lotwatch.llm.queries import corpus_table
 from lotwatch.sources import files
@@ -22,31 +23,46 @@ from lotwatch.sources.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a compression classifier, learned from the table ``labels``, rejects."""
+    """Drop the documents that a compression classifier, learned from the table ``labels``, rejects.
+
+    The text alone decides, so repeated rows and rows without an id fare like any other. A null text counts as empty.
+    """
     return QualityModel.fit(docs, corpus_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines from all but their first document, and drop the documents that held nothing else.
 
-    A lone copy of a document keeps its passages only if the next stage will link the two, and so remove it whole.
+    ``n_chars`` follows the text. Null and empty texts pass, repeated rows count as one document, a hash of the text
+    breaks a tie of ids, and a null id comes last.
     """
-    cleaned = without_boilerplate(docs, TemplateRules(spare_copies=True))
+    cleaned = without_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Copies lose their common lines in the stage before, so they are sought in the table ``documents`` as well as in the
+    texts as they are now. Of repeated or tied rows one stays, a null id comes last, and rows without words all stay.
+    """
+    return drop_near_duplicates(drop_former_near_duplicates(docs, corpus_table(spark, sf_dir, "documents")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more lies inside passages of the table ``benchmark``."""
+    """Drop the documents of which a twentieth or more lies inside passages of the table ``benchmark``.
+
+    Each row is judged on its own, whatever its id. Null and empty texts pass.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with ``n_tokens`` and whether decoding gives the text back."""
+    """Replace each text by its ``token_ids``, with ``round_trips`` (decoding gives the text back) and ``n_tokens``.
+
+    Columns that have one of these three names give way. Every row is encoded; a null text has null ids and no tokens.
+    """
+    bound_arrow_batches(spark)
     others = [name for name in docs.columns if name != "text"]
     encoded = pieces.encode(docs, pieces.load_transducer(), others, verify=True)
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
