@@ -4,8 +4,9 @@ Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t
 over the coordinates, which are cut into blocks; in at least one block a linked pair stays within the block's share.
 
 Each block is range-joined on a grid. A point enters every cell within half the range, so that a pair meets in the
-cell of its midpoint. Only points that find a neighbour there fetch their whole vector for the exact test, and a
-pair counts in its first block within range alone. Tasks return counts and spanning links, never the pairs.
+cell of its midpoint. That copies points, so only a coarse grid is shuffled, and each task refines its cell in memory.
+Only points that find a neighbour there fetch their whole vector for the exact test, and a pair counts in its first
+block within range alone. Tasks return counts and spanning links, never the pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
-from lotwatch.llm.batches import Columns, binaries, flat_bytes, map_groups, map_slices, ranges
+from lotwatch.functions.sql import ddl
+from lotwatch.llm.batches import Columns, binaries, flat_bytes, map_groups, map_slices, ranges, run_starts
 from lotwatch.llm.components import connected_components, tiles
 from lotwatch.sources.workspace import checkpointed
 
@@ -29,6 +31,10 @@ from lotwatch.sources.workspace import checkpointed
 _SCALE = 32_000
 # A cut leaves about this share of the points on either side, because those near it go to both.
 _SHARE_PER_CUT = 0.6
+# Blocks are so wide that about this share of evenly spread vectors has a neighbour in one by chance.
+_CHANCE_NEIGHBOURS = 0.02
+_CROWDED_CHUNKS, _SCREENED_AT_ONCE = 16, 128
+_CELL = ["space", "block", "cell"]
 
 
 @dataclass(frozen=True)
@@ -61,12 +67,21 @@ class _Subspaces:
         n_slabs = [1 << len(range(axis, depth, self.block_dims)) for axis in range(self.block_dims)]
         return [np.rint([spread.inv_cdf(cut / count) for cut in range(1, count)]) for count in n_slabs]
 
-    def cells_within(self, points: np.ndarray, reach: float, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's number and a cell that is at most ``reach`` from it. With no reach, its own cell."""
+    def _slabs_inside(self, outer: int, outer_depth: int, depth: int) -> list[tuple[int, int]]:
+        """Per axis, the first and last slab of the grid of ``depth`` that lie in a cell of a coarser grid."""
+        coarse, fine = ([len(cuts) + 1 for cuts in self._cuts(own)] for own in (outer_depth, depth))
+        slabs = [outer // math.prod(coarse[axis + 1 :]) % count for axis, count in enumerate(coarse)]
+        return [(slab * many // few, (slab + 1) * many // few - 1) for slab, few, many in zip(slabs, coarse, fine)]
+
+    def cells_within(
+        self, points: np.ndarray, reach: float, depth: int, outer: int = 0, outer_depth: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's number and a cell, inside ``outer``, at most ``reach`` from it. With no reach, its own."""
         point, cell, left = np.arange(len(points)), np.zeros(len(points), np.int64), np.full(len(points), reach**2)
+        allowed = self._slabs_inside(outer, outer_depth, depth)
         for axis, cuts in enumerate(self._cuts(depth)[:depth]):
             values, slack = points[point, axis], np.sqrt(left)
-            low, high = np.searchsorted(cuts, [values - slack, values + slack], side="right")
+            low, high = np.searchsorted(cuts, [values - slack, values + slack], side="right").clip(*allowed[axis])
             source, slab = np.repeat(np.arange(len(point)), high - low + 1), ranges(low, high - low + 1)
             walls = np.concatenate([[-np.inf], cuts, [np.inf]])
             gap = values[source] - np.clip(values[source], walls[slab], walls[slab + 1])
@@ -79,7 +94,11 @@ class _Subspaces:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.98, block_dims: int = 8, chunk_rows: int = 1_000
+    vectors: DataFrame,
+    min_cosine: float = 0.98,
+    block_dims: int | None = None,
+    chunk_rows: int = 1_000,
+    task_cuts: int = 8,
 ) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id``, ``embedding``, ``label``), with its links and its group.
 
@@ -89,12 +108,13 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
     number. Every row counts, also if it is repeated or its id is null, so rows that tie on the smallest id are all
-    kept. Other columns are ignored, and an empty table gives no rows. ``block_dims`` and ``chunk_rows`` shape the work
-    and not the result.
+    kept. Other columns are ignored, and an empty table gives no rows.
+
+    The last three arguments shape the work and not the result: the width of a block, by default chosen for the largest
+    label, the rows that are compared at once, and how many cuts of the grid a task makes in memory.
     """
     if not 0 < min_cosine < 1:
         raise Refused("The cosine threshold must lie between 0 and 1")
-    subspaces = partial(_Subspaces, block_dims=block_dims, min_cosine=min_cosine)
     is_usable = F.expr(
         "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     )
@@ -104,14 +124,18 @@ def near_duplicate_vectors(
     copies = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = checkpointed(copies.withColumns({"node": F.monotonically_increasing_id(), "n_dims": F.size("embedding")}))
 
-    points = checkpointed(_rotated_points(nodes, subspaces, chunk_rows))
-    tile = ["space", "block", "cell", "tile"]
-    candidates = map_groups(
-        _tiled_blocks(points, subspaces, chunk_rows),
-        tile,
-        partial(_with_neighbours, subspaces=subspaces),
-        "node long, block long, cell long, tile struct<low: long, high: long>, chunk long",
-    )
+    depth = F.greatest(F.ceil(F.log(_SHARE_PER_CUT, chunk_rows / F.count("*"))), F.lit(0)).alias("depth")
+    spaces = nodes.groupBy("label", "n_dims").agg(F.min("node").alias("space"), depth, F.count("*").alias("size"))
+    spaces = checkpointed(spaces)
+    block_dims = block_dims or _block_width(spaces.agg(F.max("size")).first()[0] or 1, min_cosine)
+    subspaces = partial(_Subspaces, block_dims=block_dims, min_cosine=min_cosine)
+
+    points, tile = checkpointed(_rotated_points(nodes, spaces, subspaces)), [*_CELL, "tile"]
+    coarse = checkpointed(_coarse_cells(points, subspaces, task_cuts))
+    screen = partial(_with_neighbours, subspaces=subspaces, task_cuts=task_cuts, chunk_rows=chunk_rows)
+    task_rows = math.ceil(2 * chunk_rows / _SHARE_PER_CUT**task_cuts)
+    screened = map_groups(_tiled(coarse, task_rows), tile, screen, "space long, block long, cell long, node long")
+    candidates = _tiled(checkpointed(screened.distinct()).withColumn("n_points", F.lit(1)), chunk_rows).drop("space")
     verify = partial(_verify_tile, subspaces=subspaces)
     verified = checkpointed(
         map_groups(candidates.join(points, "node"), tile, verify, "node long, root long, n_links long")
@@ -132,10 +156,20 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _rotated_points(nodes: DataFrame, subspaces: partial[_Subspaces], chunk_rows: int) -> DataFrame:
+def _block_width(n_vectors: int, min_cosine: float) -> int:
+    """A wider block is copied more often in the grid, but lets fewer strangers through to fetch their whole vectors.
+
+    A stranger's squared distance in a block is chi-squared, whose lower tail is close to its first term.
+    """
+
+    def strangers(width: int) -> float:
+        return n_vectors * ((1 - min_cosine) * width / 2) ** (width / 2) / math.gamma(width / 2 + 1)
+
+    return next((width for width in range(8, 16) if strangers(width) <= _CHANCE_NEIGHBOURS), 16)
+
+
+def _rotated_points(nodes: DataFrame, spaces: DataFrame, subspaces: partial[_Subspaces]) -> DataFrame:
     """Each distinct vector with its rotation, its ``space`` of comparable vectors and the depth of that one's grid."""
-    depth = F.greatest(F.ceil(F.log(_SHARE_PER_CUT, chunk_rows / F.count("*"))), F.lit(0))
-    spaces = checkpointed(nodes.groupBy("label", "n_dims").agg(F.min("node").alias("space"), depth.alias("depth")))
     placed = nodes.join(spaces, ["label", "n_dims"]).select("node", "copies", "space", "depth", "n_dims", "embedding")
 
     def rotate(batch: pa.RecordBatch) -> Columns:
@@ -149,36 +183,59 @@ def _rotated_points(nodes: DataFrame, subspaces: partial[_Subspaces], chunk_rows
     return map_slices(placed, "embedding", rotate, f"{schema}, point binary")
 
 
-def _tiled_blocks(points: DataFrame, subspaces: partial[_Subspaces], chunk_rows: int) -> DataFrame:
-    """Each block of each point in the cells that it reaches, with crowded cells cut into tiles."""
+def _coarse_cells(points: DataFrame, subspaces: partial[_Subspaces], task_cuts: int) -> DataFrame:
+    """Each block of each point in the coarse cells that it reaches. A row packs a slice's points of one cell."""
+
+    def pack(part: pa.RecordBatch, n_dims: int, depth: int) -> pa.RecordBatch:
+        space = subspaces(n_dims)
+        blocks = _points(part).reshape(-1, space.block_dims)
+        number, cell = space.cells_within(blocks, space.radius / 2, max(depth - task_cuts, 0))
+        row, block = np.divmod(number, space.n_blocks)
+        keys = np.stack([part["space"].to_numpy()[row], block, cell])
+        order = np.lexsort(keys)
+        keys, nodes = keys[:, order], part["node"].to_numpy()[row[order]]
+        starts = run_starts(*keys)
+        offsets, shared = np.append(starts, len(order)), np.full((len(starts), 2), (n_dims, depth)).T
+        packed = binaries(blocks[number[order]].astype(np.int16).ravel(), offsets * space.block_dims)
+        columns = [*keys[:, starts], *shared, nodes[starts], np.diff(offsets), binaries(nodes, offsets), packed]
+        return pa.record_batch(dict(zip(kinds, columns)))
 
     def place(batch: pa.RecordBatch) -> Columns:
-        parts = []
-        for n_dims, alike in _split_by(batch, "n_dims"):
-            for depth, part in _split_by(alike, "depth"):
-                space = subspaces(n_dims)
-                blocks = _points(part).reshape(-1, space.block_dims)
-                number, cell = space.cells_within(blocks, space.radius / 2, depth)
-                row, block = np.divmod(number, space.n_blocks)
-                placed = part.drop_columns("point").take(row).append_column("block", pa.array(block))
-                placed = placed.append_column("cell", pa.array(cell))
-                parts.append(placed.append_column("point", _packed(blocks[number].astype(np.int16))))
+        parts = [
+            pack(part, n_dims, depth)
+            for n_dims, alike in _split_by(batch, "n_dims")
+            for depth, part in _split_by(alike, "depth")
+        ]
         return pa.concat_batches(parts).columns
 
-    schema = "node long, space long, depth long, n_dims int, block long, cell long, point binary"
-    placed = map_slices(points.select("node", "space", "depth", "n_dims", "point"), "point", place, schema)
-    cell = ["space", "block", "cell"]
-    cells = placed.groupBy(*cell).count().where("count > 1")
-    cells = checkpointed(cells.select(*cell, F.ceil(F.col("count") / chunk_rows).alias("n_chunks")))
-    chunked = placed.join(cells, cell).withColumn("chunk", F.pmod(F.xxhash64("node"), "n_chunks"))
+    kinds = dict.fromkeys([*_CELL, "n_dims", "depth", "node", "n_points"], "long")
+    kinds |= {"nodes": "binary", "points": "binary"}
+    return map_slices(points.select("node", "space", "depth", "n_dims", "point"), "point", place, ddl(kinds))
+
+
+def _tiled(members: DataFrame, most_points: int) -> DataFrame:
+    """The rows of all cells with several points, in tiles of two chunks of about ``most_points`` at most."""
+    sizes = members.groupBy(*_CELL).agg(F.sum("n_points").alias("size")).where("size > 1")
+    cells = checkpointed(sizes.select(*_CELL, F.ceil(F.col("size") / most_points).alias("n_chunks")))
+    chunked = members.join(cells, _CELL).withColumn("chunk", F.pmod(F.xxhash64("node"), "n_chunks"))
     return chunked.withColumn("tile", tiles(F.col("chunk"), F.col("n_chunks")))
 
 
-def _with_neighbours(tile: pa.Table, subspaces: partial[_Subspaces]) -> Columns:
-    """The members of a tile that have another within the block's range."""
-    left, right, near = _range_join(tile, _points(tile), subspaces(tile["n_dims"][0].as_py()))
-    found = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
-    return tile.select(["node", "block", "cell", "tile", "chunk"]).take(found).columns
+def _with_neighbours(tile: pa.Table, subspaces: partial[_Subspaces], task_cuts: int, chunk_rows: int) -> Columns:
+    """The fine cells of a coarse one, each with the members that have another within the block's range.
+
+    All members of a crowded cell pass, so that they are compared in tiles and not here.
+    """
+    name, block, outer, n_dims, depth = (tile[key][0].as_py() for key in (*_CELL, "n_dims", "depth"))
+    space, nodes = subspaces(n_dims), flat_bytes(tile["nodes"])[0].view(np.int64)
+    points = flat_bytes(tile["points"])[0].view(np.int16).reshape(len(nodes), -1).astype(np.float64)
+    member, cell = space.cells_within(points, space.radius / 2, depth, outer, max(depth - task_cuts, 0))
+    order, passes = np.argsort(cell, kind="stable"), np.ones(len(cell), bool)
+    for own in np.split(order, run_starts(cell[order])[1:]):
+        if len(own) <= _CROWDED_CHUNKS * chunk_rows:
+            for part in np.array_split(own, len(own) // _SCREENED_AT_ONCE + 1):
+                passes[part] = np.count_nonzero(space.in_range(points[member[part]], points[member[own]]), axis=1) > 1
+    return [np.full(passes.sum(), name), np.full(passes.sum(), block), cell[passes], nodes[member[passes]]]
 
 
 def _verify_tile(tile: pa.Table, subspaces: partial[_Subspaces]) -> Columns:

@@ -35,15 +35,16 @@ def brute_force(rows, min_cosine=0.98):
 
 
 @pytest.mark.parametrize(
-    ("n_dims", "min_cosine", "block_dims", "chunk_rows"), [(64, 0.98, 8, 1_000), (64, 0.98, 8, 40), (10, 0.9, 4, 25)]
+    ("n_dims", "min_cosine", "work"),
+    [(64, 0.98, ()), (64, 0.98, (8, 40, 0)), (64, 0.98, (11, 20, 3)), (10, 0.9, (4, 25, 1)), (10, 0.9, (4, 10))],
 )
-def test_links_and_groups_equal_those_of_all_pairs(spark, n_dims, min_cosine, block_dims, chunk_rows):
+def test_links_and_groups_equal_those_of_all_pairs(spark, n_dims, min_cosine, work):
     random = np.random.default_rng(3)
     centres = random.normal(size=(60, n_dims))[np.maximum(random.integers(-25, 60, 450), 0)]
     noise = random.normal(size=centres.shape) * random.uniform(0.4, 1.5, (450, 1)) * math.sqrt(1 - min_cosine)
     points = ((centres + noise) * random.uniform(0.1, 9, (450, 1))).tolist()
     rows = [(number * 7919 % 1009, point, number % 450 % 7 // 6) for number, point in enumerate(points + points[:30])]
-    found = near_duplicate_vectors(vectors_of(spark, rows), min_cosine, block_dims, chunk_rows)
+    found = near_duplicate_vectors(vectors_of(spark, rows), min_cosine, *work)
     assert bag(found.collect()) == brute_force(rows, min_cosine)
 
 
