@@ -25,6 +25,8 @@ from lotwatch.sources.versioned import FILE, VersionedTable
 
 # Beyond so many keys or files, a scan of the table takes the place of the filter. These bound what the driver holds.
 MAX_PROBED_KEYS, MAX_NAMED_FILES = 2_000, 20_000
+# Spark cannot compile many more equalities than this. A longer list of keys prunes only partitions.
+_MAX_EQUALITIES = 400
 _ENTRIES = f"key_hash long, {FILE} string, folder string, first_hash long, last_hash long"
 # Sorted pages of this size cost a probe some kilobytes, less than a Bloom filter of their row group would.
 _PARQUET_OPTIONS = {
@@ -73,8 +75,10 @@ class KeyIndex:
         reader = self.table.spark.read.schema(_ENTRIES).option("basePath", self._root)
         values = [f"{value}L" for value in hashes]
         in_bucket = f"exists(array({', '.join(values)}), value -> value BETWEEN first_hash AND last_hash)"
-        stored = reader.parquet(*map(self._location, self._folders()[0]))
-        return stored.where(in_bucket).where(_any_of([f"key_hash = {value}" for value in values]))
+        stored = reader.parquet(*map(self._location, self._folders()[0])).where(in_bucket)
+        if len(values) > _MAX_EQUALITIES:
+            return stored.where(f"key_hash IN ({', '.join(values)})")
+        return stored.where(_any_of([f"key_hash = {value}" for value in values]))
 
     @property
     def _root(self) -> str:
