@@ -5,6 +5,10 @@ import pandas as pd
 import pytest
 
 from lotwatch.cli import build_parser, main
+from lotwatch.plans.dataset.assembly import MODEL_FEATURES
+from lotwatch.plans.dataset.sql_recipe import FARM_RECIPE
+from lotwatch.plans.ingest.lookup import store_observations
+from lotwatch.sources.tables import read_table
 from lotwatch.sources.versioned import VersionedTable
 from tests.support import csv_at, json_at, only
 
@@ -48,6 +52,27 @@ def test_from_a_delivery_to_scores(spark, tiny_dir, tmp_path):
     assert VersionedTable(spark, scores).read().count() > 0
 
 
+def test_from_a_sql_recipe_to_explanations(spark, tiny_dir, tmp_path):
+    assert run("build-sql", data_dir=tiny_dir, recipe_dir=FARM_RECIPE, output_dir=tmp_path) == 0
+    dataset = tmp_path / "farm_pressure_v001"
+    options = {"stage": "baseline", "model": "ridge_regression", "train_periods": "2023,2024,2025"}
+    options |= {"min_train_periods": 2, "exclude_features": ",".join(MODEL_FEATURES), "rate_columns": "mill_name"}
+    assert run("train", dataset=dataset, model_dir=tmp_path / "models", **options) == 0
+    assert run("explain", dataset=dataset, bundle=only(tmp_path.glob("models/*")), output_dir=tmp_path) == 0
+    explained = csv_at(only(tmp_path.glob("shapley-*/mean_absolute_contributions.csv")))["feature"]
+    assert set(explained) == {"farm_known_lots", "farm_infested_lots", "farm_infested_share", "mill_name_rate"}
+
+
+def test_looking_things_up(spark, tiny_dir, tmp_path, capsys):
+    samples = read_table(spark, tiny_dir, "field_samples")
+    store_observations(samples, str(tmp_path))
+    first = samples.first()
+    assert run("find-observations", table=tmp_path, key="record", value=first.record_id) == 0
+    assert first.observation_key in capsys.readouterr().out
+    assert run("sql", data_dir=tiny_dir, statement="SELECT 'n=' || count(*) FROM field_samples") == 0
+    assert f"n={samples.count()}" in capsys.readouterr().out
+
+
 def test_diagnostics_of_a_csv_dataset(tmp_path):
     # A small dataset, made up for the test.
     rows = [(f"r{n}", 2019 + n % 3, ["07", "7", None][n % 3], n * 1.5, n % 2) for n in range(12)]
