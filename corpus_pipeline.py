@@ -19,7 +19,7 @@ from lotwatch.llm.line_dedup import without_boilerplate
 from lotwatch.llm.quality import QualityModel
 from lotwatch.llm.queries import corpus_table
 from lotwatch.sources import files
-from lotwatch.sources.workspace import new_folder
+from lotwatch.sources.workspace import new_folder, release_finished_work
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,9 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Copies lose their common lines in the stage before, so they are sought in the table ``documents`` as well as in the
     texts as they are now. Of repeated or tied rows one stays, a null id comes last, and rows without words all stay.
     """
-    return drop_near_duplicates(drop_former_near_duplicates(docs, corpus_table(spark, sf_dir, "documents")))
+    docs = drop_former_near_duplicates(docs, corpus_table(spark, sf_dir, "documents"))
+    release_finished_work(spark)
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Whatever a job keeps between its steps lies there, so the loss of an executor lo
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import threading
@@ -47,6 +48,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of frames that are out of use, which it notices only in a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def temporary_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``checkpointed`` whose files are removed when the block is left, for the batches of a long-running stream."""
