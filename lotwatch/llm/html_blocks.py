@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -18,6 +19,8 @@ BLOCK = (
 NO_HINT, WEAK_HINT, STRONG_HINT = range(3)
 # A block lies beside an article that is marked elsewhere, on a page that marks none, or in the article.
 OUTSIDE, UNMARKED, INSIDE = range(3)
+# Shares of the words of a page that are neither headings nor links.
+_MINOR_SHARE, _NEARLY_ALL = 0.1, 0.95
 
 # HTML elements by how they affect the flow of text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -67,7 +70,11 @@ class _Mark:
 
     strength: int
     start: int
-    end: int | None = None
+    end: int = 0
+
+    def part_of(self, totals: list[float]) -> float:
+        """What these blocks add to a running total over the page."""
+        return totals[self.end] - totals[self.start]
 
 
 @dataclass
@@ -102,7 +109,7 @@ def text_blocks(html: str) -> list[dict]:
             page.open(markup["tag"].lower(), markup["attributes"])
         place = markup.end()
     page.add_text(html[place:])
-    page.end_block()
+    page.finish()
     return _with_hints(page.blocks, page.marks)
 
 
@@ -122,32 +129,58 @@ def _hints(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[int,
 def _with_hints(blocks: list[dict], marks: list[_Mark]) -> list[dict]:
     """Complete what only the whole page can tell.
 
-    An element that holds the page's main text is its frame, whatever it is called, and its hint is void. That is one
-    with all that is marked as article, the headline and a third of the unlinked words. If a page has neither article
-    nor headline, it takes nearly all the words.
+    An element that holds the page's main text is its frame, whatever it is called, and its hint is void. Leaving minor
+    furniture aside, a frame has all that is marked as article, and either the headline or nearly all the prose.
     """
-    plain = [0, *accumulate(block["n_words"] * (1 - block["link_density"]) for block in blocks)]
-    marked = [0, *accumulate(block["article"] == INSIDE for block in blocks)]
-    headings = [place for place, block in enumerate(blocks) if block["is_heading"]]
-    headline = min(headings, key=lambda place: (blocks[place]["tag"], -blocks[place]["article"]), default=None)
-    depths = {WEAK_HINT: [0] * len(plain), STRONG_HINT: [0] * len(plain)}
-    for mark in marks:
-        start, end = mark.start, len(blocks) if mark.end is None else mark.end
-        share = (plain[end] - plain[start]) / max(plain[-1], 1)
-        holds_text = share > 0.9 or marked[-1] > 0 if headline is None else start <= headline < end and share > 1 / 3
-        if not (holds_text and marked[end] - marked[start] == marked[-1]):
-            depths[mark.strength][start] += 1
-            depths[mark.strength][end] -= 1
-    for strength, changes in depths.items():
-        for block, depth in zip(blocks, accumulate(changes)):
-            block["furniture"] = max(block["furniture"], strength * (depth > 0))
-    has_article = any(block["article"] == INSIDE and block["furniture"] < STRONG_HINT for block in blocks)
+    prose = _totals(map(_prose_words, blocks))
+    _apply(blocks, [mark for mark in marks if mark.part_of(prose) <= _MINOR_SHARE * prose[-1]])
+
+    prose = _totals(_prose_words(block) * _is_open(block) for block in blocks)
+    marked, headline = _totals(block["article"] == INSIDE and _is_open(block) for block in blocks), _headline(blocks)
+
+    def is_frame(mark: _Mark) -> bool:
+        holds_headline = marked[-1] > 0 if headline is None else mark.start <= headline < mark.end
+        return mark.part_of(marked) == marked[-1] and (holds_headline or mark.part_of(prose) > _NEARLY_ALL * prose[-1])
+
+    _apply(blocks, [mark for mark in marks if not is_frame(mark)])
+    has_article, headline = any(block["article"] == INSIDE and _is_open(block) for block in blocks), _headline(blocks)
+    flowing = _totals(_prose_words(block) * _is_open(block) * (not block["is_boxed"]) for block in blocks)
+    opens_text = headline is not None and blocks[headline]["tag"] == "h1" and 2 * flowing[headline] <= flowing[-1]
     for place, block in enumerate(blocks):
-        block["is_before_headline"] = place < (headline or 0) and blocks[headline]["tag"] == "h1"
+        block["is_before_headline"] = opens_text and place < headline and block["article"] != INSIDE
         block["article"] = OUTSIDE if has_article and block["article"] == UNMARKED else block["article"]
     return blocks
 
 
+def _totals(values: Iterable[float]) -> list[float]:
+    return [0, *accumulate(values)]
+
+
+def _prose_words(block: dict) -> float:
+    return 0 if block["is_heading"] else block["n_words"] * (1 - block["link_density"])
+
+
+def _is_open(block: dict) -> bool:
+    return block["furniture"] < STRONG_HINT
+
+
+def _headline(blocks: list[dict]) -> int | None:
+    """The place of the first heading of the highest rank outside furniture, preferably in the article."""
+    headings = [place for place, block in enumerate(blocks) if block["is_heading"] and _is_open(block)]
+    return min(headings, key=lambda place: (blocks[place]["tag"], -blocks[place]["article"]), default=None)
+
+
+def _apply(blocks: list[dict], marks: list[_Mark]) -> None:
+    """Give each block the strongest hint over it, in one pass however deeply the marks are nested."""
+    for strength in {mark.strength for mark in marks}:
+        changes = [0] * (len(blocks) + 1)
+        for mark in marks:
+            changes[mark.start] += mark.strength == strength
+            changes[mark.end] -= mark.strength == strength
+        for block, depth in zip(blocks, accumulate(changes)):
+            block["furniture"] = max(block["furniture"], strength * (depth > 0))
+
+
 class _Page:
     """The blocks read so far, the marks over them, and the elements that are open."""
 
@@ -193,6 +226,12 @@ class _Page:
             if element.mark:
                 element.mark.end = len(self.blocks)
 
+    def finish(self) -> None:
+        """What was never closed runs to the end of the page."""
+        self.end_block()
+        for mark in filter(None, (element.mark for element in self._open)):
+            mark.end = len(self.blocks)
+
     def add_text(self, source: str) -> None:
         element = self._open[-1]
         if not element.is_unread:

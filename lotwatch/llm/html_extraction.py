@@ -27,6 +27,7 @@ from lotwatch.llm.html_blocks import BLOCK, text_blocks
 from lotwatch.sources.literals import literal_frame
 
 _CONTENT_SIGN, _VARIANTS = "¶", 10
+_PARAGRAPH_WORDS = 30
 _SHALLOW = ("n_words", "link_density")
 _HINTS = ("is_heading", "is_boxed", "is_before_headline", "furniture", "article")
 
@@ -65,7 +66,8 @@ def _is_content(block: dict) -> bool:
 
 
 def _is_running_text(block: dict) -> bool:
-    return not (block["is_boxed"] or block["is_before_headline"] or block["link_density"] > 0.5)
+    is_paragraph = not block["is_boxed"] or block["n_words"] >= _PARAGRAPH_WORDS
+    return is_paragraph and not block["is_before_headline"] and block["link_density"] <= 0.5
 
 
 @dataclass(frozen=True)

@@ -59,6 +59,20 @@ LAYOUTS = {
         f"<article><h1>Title</h1><p>{SECOND}</p><article><h3>Ana wrote</h3><p>{FIRST}</article></article>",
         ["Title", SECOND],
     ),
+    "the site's name above a frame": (
+        f"""<header><h1>Site</h1></header><div class="right-sidebar"><article><h2>Title</h2><p>{FIRST}</article>
+        <aside>{OTHER}</aside></div><footer><div class="content">Made by us</div></footer>""",
+        ["Title", FIRST],
+    ),
+    "the only top heading in the sidebar": (
+        f"<div><h2>Title</h2><p>{FIRST}<p>{SECOND}</div><aside><h1>About</h1><p>Just us</aside>",
+        ["Title", FIRST, SECOND],
+    ),
+    "text before the headline": (f"<article><p>{SECOND}<h1>Title</h1><p>{FIRST}</article>", [SECOND, "Title", FIRST]),
+    "a box for each paragraph": (
+        f"<ul>{MENU}</ul><div>{FIRST}</div><div>{SECOND}</div><div>{OTHER}</div><div>Copyright 2020 Site</div>",
+        [FIRST, SECOND, OTHER],
+    ),
 }
 FRAMES = (
     '<div class="content-sidebar-wrap"><article>{}</article>',
