@@ -36,6 +36,7 @@ from lotwatch.llm.components import connected_components, tiles
 from lotwatch.llm.parity_sketch import ShingleSets, Similarity, Sketches
 from lotwatch.llm.words import text_id
 from lotwatch.operators.joins import Counted
+from lotwatch.operators.key_filter import KeyFilter
 from lotwatch.sources.workspace import checkpointed
 
 # Many more buckets than tasks, so that hashing buckets to tasks loads them evenly.
@@ -119,9 +120,11 @@ def drop_former_near_duplicates(
         return frame.select("doc_id", text_id(F.col("text")).alias(f"{name}_id"), hashes.alias(f"{name}_lines"))
 
     contested = _grouped(originals, similarity, sizes).where("component_size > 1")
-    members = Counted(contested.selectExpr("doc_id", "text_id AS old_id", "component_id").distinct()).join_side()
-    old = lines(originals.join(members, "doc_id", "left_semi"), "old").distinct().join(members, ["doc_id", "old_id"])
-    new = lines(docs.join(members, "doc_id", "left_semi"), "new").distinct()
+    members = Counted(contested.selectExpr("doc_id", "text_id AS old_id", "component_id").distinct())
+    involved = KeyFilter(members, "doc_id")
+    old = lines(involved.keep(originals.select("doc_id", "text"), "doc_id"), "old").distinct()
+    new = lines(involved.keep(docs.select("doc_id", "text"), "doc_id"), "new").distinct()
+    old = old.join(members.rows, ["doc_id", "old_id"])
     traced = new.join(old, "doc_id").where("size(array_except(new_lines, old_lines)) = 0")
     traced = checkpointed(traced.select("doc_id", "new_id", "component_id"))
     firsts = checkpointed(traced.groupBy("component_id").agg(F.min("doc_id").alias("first_id")))

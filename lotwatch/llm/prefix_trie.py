@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.errors import Refused
 from lotwatch.functions.sql import named, quoted
 from lotwatch.operators.joins import Counted, salted_join, union_all
 from lotwatch.sources.workspace import checkpointed
@@ -57,6 +58,8 @@ class PrefixTrie:
         Each batch is a random share that is ``growth`` times all before it. So few of its conversations leave the
         trie by the same turn, since one of so many would have come earlier, however common an opening is.
         """
+        if growth < 2:
+            raise Refused("Batches must grow by a factor of at least 2")
         conversations = checkpointed(_conversations(turns, columns, also))
         distinct = checkpointed(conversations.select("path").distinct())
         edges = distinct.limit(1).selectExpr("-1 AS above", f"array({_EMPTY_PREFIX}, {_EMPTY_PREFIX}) AS path")
