@@ -42,7 +42,7 @@ class RunSettings:
     metadata_columns: tuple[str, ...] = _setting((), "carried into predictions, never features")
     feature_columns: tuple[str, ...] = _setting((), "the features; by default all columns without another role")
     categorical_columns: tuple[str, ...] = _setting((), "the features that are categories")
-    rate_columns: tuple[str, ...] = _setting((), "categories that a training run replaces by their earlier target rates")
+    rate_columns: tuple[str, ...] = _setting((), "categories that a training run replaces by earlier target rates")
     rate_smoothing: float = _setting(SMOOTHING, "the rows of the overall rate that are added to each level", least=0)
     exclude_features: tuple[str, ...] = _setting((), "columns to leave out of the model")
     forbidden_columns: tuple[str, ...] = _setting((), "columns that should not be there; dropped with a warning")

@@ -18,7 +18,7 @@ from lotwatch.operators.constraints import (
     type_lines,
 )
 from lotwatch.operators.joins import lookup_join
-from lotwatch.plans.ingest.observations import OBSERVATION_RULES
+from lotwatch.plans.ingest.observations import OBSERVATION_RULES, observation_index
 from lotwatch.sources import files
 from lotwatch.sources.schemas import FIELD_SAMPLES
 from lotwatch.sources.tables import read_table, table_path
@@ -69,7 +69,8 @@ def upsert_lines(lines: DataFrame, table: VersionedTable, quarantine: VersionedT
     """
     sound, faulty = split_lines(lines)
     quarantine.merge(faulty, ["line_id"])
-    stored = table.read().selectExpr("record_id", "ingested_at_utc AS stored_at")
+    stored = observation_index(table).candidates(sound, ["record"])
+    stored = stored.selectExpr("record_id", "ingested_at_utc AS stored_at")
     newest = newest_per_key(sound, "record_id", NEWEST).join(stored, "record_id", "left")
     changes = checkpointed(newest.where("stored_at IS NULL OR ingested_at_utc > stored_at"))
     table.merge(changes.selectExpr(*FIELD_SAMPLES), ["record_id"])

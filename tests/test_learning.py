@@ -302,7 +302,9 @@ def test_a_frugal_search_starts_cheap_and_goes_as_far_as_it_pays():
     settings = RunSettings(stage="search", model="boosted_trees", search_method="frugal", **BASE)
     idle, rewarded = proposals(settings), proposals(settings, lambda params: -params["learning_rate"])
     assert idle[:4] == rewarded[:4] and len({trial["learning_rate"] for trial in idle}) == 20
-    assert min(trial["learning_rate"] for trial in rewarded) < 0.03 < min(trial["learning_rate"] for trial in idle)
+    slowest_idle, slowest_rewarded = (min(trial["learning_rate"] for trial in trials) for trials in (idle, rewarded))
+    assert slowest_idle > SEARCH_SPACES["boosted_trees"]["learning_rate"].at(0.5)
+    assert slowest_idle > 2 * slowest_rewarded
     for name, bounds in SEARCH_SPACES["boosted_trees"].items():
         assert all(bounds.low <= trial[name] <= bounds.high for trial in idle + rewarded)
 
