@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.sql import quoted
 from lotwatch.llm.batches import with_neutral_names
 from lotwatch.operators.joins import Counted, union_all
+from lotwatch.operators.key_filter import KeyFilter
 from lotwatch.sources.workspace import checkpointed
 
 WILDCARD = "<*>"
@@ -62,8 +63,9 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     parsed = checkpointed(_parsed_lines(docs, rules))
     has_template = F.col("n_tokens") >= rules.min_tokens
     candidates = parsed.where("leaf IS NOT NULL").drop("position")
-    busy_leaves = checkpointed(candidates.groupBy("leaf").count().where(F.col("count") >= rules.min_occurrences))
-    lines = checkpointed(candidates.join(busy_leaves, "leaf", "left_semi"))
+    busy_leaves = Counted(candidates.groupBy("leaf").count().where(F.col("count") >= rules.min_occurrences))
+    # The few lines of other leaves that pass the filter find nothing to recur with.
+    lines = checkpointed(KeyFilter(busy_leaves, "leaf").keep(candidates, "leaf"))
     distinct = checkpointed(_with_holders(lines, "line", "leaf", "n_tokens", "tokens"))
     recurring = checkpointed(_templated_lines(distinct, rules).groupBy("line").agg(F.min("first").alias("first")))
 
@@ -151,6 +153,12 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return exploded.where("line IS NOT NULL")
 
 
+def _joined_to_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join in which most ``rows`` have no partner. Those are dropped before the shuffle."""
+    counted = Counted(few)
+    return KeyFilter(counted, key).keep(rows, key).join(counted.rows, key)
+
+
 def _support() -> list[Column]:
     return [F.sum("occurrences").alias("occurrences"), F.min("first").alias("first"), F.max("last").alias("last")]
 
@@ -167,8 +175,8 @@ def _shortest_passages(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
 
     These cover every longer passage, so two documents share a passage just if they share all of these inside it.
     """
-    repeated = checkpointed(parsed.groupBy("line").count().where("count > 1").select("line"))
-    lines = parsed.drop("leaf", "tokens").join(repeated, "line", "left_semi")
+    repeated = parsed.groupBy("line").count().where("count > 1").select("line")
+    lines = _joined_to_few(parsed.drop("leaf", "tokens"), repeated, "line")
     lines = checkpointed(lines).repartition("document").distinct()
     in_order = Window.partitionBy("document").orderBy("position")
     run, end = F.col("position") - F.row_number().over(in_order), F.sum("n_tokens").over(in_order)
@@ -210,9 +218,9 @@ def _typical_lines(distinct: DataFrame, rules: TemplateRules) -> DataFrame:
         .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS number")
         .selectExpr("line", f"xxhash64(leaf, number, slice(tokens, {start} + 1, {end} - {start})) AS block")
     )
-    shared = checkpointed(blocks.groupBy("block").count().where("count > 1"))
+    shared = _joined_to_few(blocks, blocks.groupBy("block").count().where("count > 1"), "block")
     standing = F.expr("sum(length(bin(count))) AS rank"), F.collect_list("block").alias("blocks")
-    ranked = checkpointed(blocks.join(shared, "block").groupBy("line").agg(*standing))
+    ranked = checkpointed(shared.groupBy("line").agg(*standing))
     members = ranked.select("line", "rank", F.explode("blocks").alias("block"))
     typical = checkpointed(members.groupBy("block").agg(F.expr("max(struct(rank, line)).line AS template")))
     return members.join(typical, "block").where("line != template").select("line", "template").distinct()
@@ -225,9 +233,8 @@ def _least_constant(rules: TemplateRules) -> str:
 def _templated_lines(distinct: DataFrame, rules: TemplateRules) -> DataFrame:
     """One row for each line and recurring template that it fits, with the template's ``first`` document."""
     held = ["line", "n_tokens", "occurrences", "first", "last"]
-    compared = checkpointed(_typical_lines(distinct, rules).join(distinct, "line")).join(
-        distinct.selectExpr("line AS template", "tokens AS wanted"), "template"
-    )
+    paired = _joined_to_few(distinct, _typical_lines(distinct, rules), "line")
+    compared = _joined_to_few(distinct.selectExpr("line AS template", "tokens AS wanted"), paired, "template")
     agreeing = compared.selectExpr("*", "array_compact(zip_with(tokens, wanted, (a, b) -> if(a = b, a, NULL))) AS same")
     n_literals = F.size(F.array_remove("same", F.hash(F.lit(WILDCARD))))
     alike = agreeing.where(F.expr(f"size(same) >= {_least_constant(rules)}") & (n_literals >= rules.min_tokens))
