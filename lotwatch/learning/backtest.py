@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import named, quoted
-from lotwatch.learning.boosting import EarlyStopping
+from lotwatch.learning.boosting import EarlyStopping, StopForecast
 from lotwatch.learning.fit_store import fit_or_reuse
 from lotwatch.learning.folds import Fold, walk_forward
 from lotwatch.learning.inputs import INPUTS, ROUNDED, TrainingSet, training_set
@@ -34,6 +34,7 @@ class PreparedFold:
     training: TrainingSet
     validation: DataFrame
     n_validation_rows: int
+    forecast: StopForecast = field(default_factory=StopForecast)
 
     def with_only(self, features: Sequence[str]) -> PreparedFold:
         """The fold as it would be prepared from some of its features, each of which is encoded on its own."""
@@ -61,7 +62,7 @@ def prepare_fold(dataset: DataFrame, roles: ColumnRoles, fold: Fold, settings: R
 
 def fit_fold(prepared: PreparedFold, settings: RunSettings, params: Mapping[str, float]) -> Model:
     """The validation side decides where boosting stops and nothing else, so its metrics are a little kind."""
-    stopping = EarlyStopping(prepared.validation, settings.early_stopping_rounds)
+    stopping = EarlyStopping(prepared.validation, settings.early_stopping_rounds, prepared.forecast)
     return fit_or_reuse(prepared.training, settings, params, stopping)
 
 

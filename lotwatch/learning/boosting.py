@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,29 @@ MARGIN_TO_LOG_ODDS = 2
 _RATE_PER_ROOT_OF_ROWS, _LEAST_TOTAL_RATE = 0.15, 3
 # Trees without a split go on improving the loss by ever less, down to rounding. Beyond these digits that is no gain.
 _LOSS_DIGITS = 7
+# A fit that ends a tree too soon is grown again whole, so a forecast is raised by this share of the expected trees.
+_FORECAST_MARGIN = 0.2
+
+
+class StopForecast:
+    """Sizes a fit from those that have finished on the same fold. It changes the time taken, and never a result.
+
+    Best rounds are kept as the sum of the learning rates up to them, so that they carry over to other rates.
+    """
+
+    def __init__(self):
+        self._best_totals: list[float] = []
+
+    def record(self, best: int, learning_rate: float) -> None:
+        self._best_totals.append(best * learning_rate)
+
+    def n_trees(self, n_rows: int, learning_rate: float, patience: int) -> int:
+        """The size with which the finished fits would have grown the fewest trees, second tries included."""
+        needed = [round(total / learning_rate) + patience for total in self._best_totals]
+        if not needed:
+            return expected_best_round(n_rows, learning_rate) + patience
+        cheapest = min(needed, key=lambda size: size * len(needed) + sum(own for own in needed if own > size))
+        return math.ceil(cheapest * (1 + _FORECAST_MARGIN))
 
 
 @dataclass(frozen=True)
@@ -33,6 +56,7 @@ class EarlyStopping:
 
     rows: DataFrame
     patience: int
+    forecast: StopForecast = field(default_factory=StopForecast)
 
 
 def boost_until_stop(
@@ -40,8 +64,8 @@ def boost_until_stop(
 ) -> tuple[GBTClassificationModel, list[float]]:
     """The trees up to the best validation loss, and the losses up to the stop. Validation rows shape no tree."""
     validation = stopping.rows.withColumn(learner.getWeightCol(), F.lit(1.0))
-    limit, n_trees = learner.getMaxIter(), expected_best_round(n_rows, learner.getStepSize()) + stopping.patience
-    n_regrown = 0
+    limit, learning_rate = learner.getMaxIter(), learner.getStepSize()
+    n_regrown, n_trees = 0, stopping.forecast.n_trees(n_rows, learning_rate, stopping.patience)
     while True:
         n_trees = limit if 1.25 * n_trees > limit else n_trees
         model = learner.fit(rows, {learner.maxIter: n_trees})
@@ -49,13 +73,14 @@ def boost_until_stop(
         losses = until_stop(measured, stopping.patience)
         if n_trees == limit or len(losses) == best_round(losses) + stopping.patience:
             log.info("%d trees needed, %d grown, %d of them again", len(losses), n_trees + n_regrown, n_regrown)
+            stopping.forecast.record(best_round(losses), learning_rate)
             return first_trees(rows.sparkSession, model, best_round(losses)), losses
         # Leave room for the best round to lie half as far again.
         n_regrown, n_trees = n_regrown + n_trees, math.ceil(1.5 * best_round(losses)) + stopping.patience
 
 
 def expected_best_round(n_rows: int, learning_rate: float) -> int:
-    """A guess that sizes the first fit. On large data it passes any limit, so that no tree is grown twice."""
+    """A guess that sizes a fold's first fit. On large data it passes any limit, so that no tree is grown twice."""
     return math.ceil(max(_RATE_PER_ROOT_OF_ROWS * math.sqrt(n_rows), _LEAST_TOTAL_RATE) / learning_rate)
 
 

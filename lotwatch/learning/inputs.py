@@ -7,6 +7,7 @@ import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -182,6 +183,15 @@ class TrainingSet:
     rows: DataFrame
     n_rows: int
 
+    @cached_property
+    def tree_rows(self) -> DataFrame:
+        """``VECTOR`` of the rounded inputs, ``LABEL`` and ``WEIGHT``, stored once for any number of fits.
+
+        Each level of each tree is a job that ships the plan behind its rows, and that of the vector is large.
+        """
+        rounded = self.rows.withColumn(INPUTS, F.col(ROUNDED))
+        return checkpointed(rounded.select(vector(self.encoder.slots()), LABEL, WEIGHT))
+
 
 def training_set(dataset: DataFrame, roles: ColumnRoles, periods: Sequence[str], settings: RunSettings) -> TrainingSet:
     """Encode and weigh all labelled rows of ``periods``. No other row has any influence.

@@ -21,7 +21,6 @@ from lotwatch.learning.boosting import MARGIN_TO_LOG_ODDS, EarlyStopping, boost_
 from lotwatch.learning.inputs import (
     INPUTS,
     MAX_SLOT_VALUES,
-    ROUNDED,
     VECTOR,
     WEIGHT,
     FeatureEncoder,
@@ -144,8 +143,9 @@ def fit_model(
 
 def learning_rows(family: str, training: TrainingSet) -> DataFrame:
     """``VECTOR``, ``LABEL`` and ``WEIGHT`` as the family's learner takes them."""
-    rows = training.rows if family in LINEAR else training.rows.withColumn(INPUTS, F.col(ROUNDED))
-    return rows.select(vector(_slots(family, training.encoder)), LABEL, WEIGHT)
+    if family not in LINEAR:
+        return training.tree_rows
+    return training.rows.select(vector(_slots(family, training.encoder)), LABEL, WEIGHT)
 
 
 def _slots(family: str, encoder: FeatureEncoder) -> list[Slot]:

@@ -42,7 +42,7 @@ class RunSettings:
     metadata_columns: tuple[str, ...] = _setting((), "carried into predictions, never features")
     feature_columns: tuple[str, ...] = _setting((), "the features; by default all columns without another role")
     categorical_columns: tuple[str, ...] = _setting((), "the features that are categories")
-    rate_columns: tuple[str, ...] = _setting((), "categories that a training run replaces by earlier target rates")
+    rate_columns: tuple[str, ...] = _setting((), "categories that a model sees as their earlier target rates")
     rate_smoothing: float = _setting(SMOOTHING, "the rows of the overall rate that are added to each level", least=0)
     exclude_features: tuple[str, ...] = _setting((), "columns to leave out of the model")
     forbidden_columns: tuple[str, ...] = _setting((), "columns that should not be there; dropped with a warning")
@@ -59,7 +59,7 @@ class RunSettings:
     max_bins: int = _setting(32, "the ranges of a number that a tree tells apart, up to 256", least=2)
     early_stopping_rounds: int = _setting(50, "trees without a better validation loss before a fold stops", least=1)
     random_seed: int = _setting(42, "seeds learning, search and sampling", least=0)
-    parallel_fits: int = _setting(8, "how many models learn at the same time", least=1)
+    parallel_fits: int = _setting(16, "how many models learn at the same time", least=1)
     reuse_fits: str = _setting("session", "whether a model that was fitted before is loaded again", FIT_REUSE)
 
     trials: int = _setting(20, "how many parameter sets the search tries", least=1)

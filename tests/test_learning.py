@@ -17,7 +17,7 @@ from pytest import approx
 
 from lotwatch.errors import Refused
 from lotwatch.learning.backtest import fit_fold, prepare_fold
-from lotwatch.learning.boosting import best_round, expected_best_round, first_trees, until_stop
+from lotwatch.learning.boosting import StopForecast, best_round, expected_best_round, first_trees, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
 from lotwatch.learning.inputs import INPUTS, ROUNDED, WEIGHT, FeatureEncoder, clean_inputs, training_set
@@ -329,6 +329,25 @@ def test_large_data_is_boosted_to_the_limit_in_one_fit():
     assert expected_best_round(1, 0.05) < expected_best_round(2_000, 0.05) < 500 < expected_best_round(100_000, 0.05)
 
 
+def test_a_forecast_follows_most_finished_fits_and_not_the_longest():
+    forecast = StopForecast()
+    assert forecast.n_trees(400, 0.05, 50) == expected_best_round(400, 0.05) + 50
+    for best in (8, 10, 9, 300):
+        forecast.record(best, 0.1)
+    assert (forecast.n_trees(400, 0.1, 50), forecast.n_trees(400, 0.05, 50)) == (72, 84)
+
+
+def test_a_wrong_forecast_changes_no_loss_and_no_tree(prepared):
+    def fitted(foreseen: int):
+        misled = replace(prepared, forecast=StopForecast())
+        misled.forecast.record(foreseen, 0.5)
+        settings = replace(SETTINGS, reuse_fits="no", early_stopping_rounds=2)
+        model = fit_fold(misled, settings, {"n_trees": 30, "learning_rate": 0.5, "max_depth": 2, "row_fraction": 0.8})
+        return model.validation_losses, model.predictor.toDebugString.splitlines()[1:]
+
+    assert fitted(1) == fitted(30)
+
+
 def test_early_stopping_keeps_the_best_trees_and_shapes_none(prepared):
     params = {"n_trees": 200, "learning_rate": 0.25, "min_leaf_rows": 3, "max_depth": 3, "row_fraction": 0.8}
     model = fit_fold(prepared, SETTINGS, params)
