@@ -25,6 +25,8 @@ SPINE = "season_spine"
 RECORD_ID = f"concat_ws('__', {LOT}, {YEAR})"
 
 IDENTITY_COLUMNS = ("record_id", LOT, "productivity_lot_key", YEAR, "plague_zafras", "ingenio", "mill_name")
+# What is known of a lot before anyone has visited it.
+LOT_NAMES = ("productivity_lot_key", "ingenio", "mill_name")
 # Known only once the season has been sampled. They explain the target and must never be features.
 OUTCOME_COLUMNS = (
     "first_visit",
@@ -173,8 +175,8 @@ def labelled_seasons(samples: DataFrame, rules: SeasonRules = DEFAULT_RULES) ->
 
 
 def dataset_of(seasons: DataFrame, sources: Sources, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
-    """The dataset's rows for those of the lot-seasons whose target is known."""
-    labelled = with_dataset_identity(seasons).where("target IS NOT NULL")
+    """The dataset's rows for those of the lot-seasons that are marked as trainable."""
+    labelled = with_dataset_identity(seasons.where("target_trainable"))
     return with_features(labelled, sources, rules).selectExpr(*DATASET_COLUMNS)
 
 
@@ -206,19 +208,21 @@ def assemble_and_count(
     return dataset, {SPINE: spine.n_rows, **counts}
 
 
-def scoring_rows(sources: Sources, season: int, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
-    """The features of every lot that is mapped by ``season``, sampled before or not.
+def mapped_lots(lot_shapes: DataFrame, season: int) -> DataFrame:
+    """Every lot that is mapped by ``season``. Its productivity key and mill come from its latest map that has them."""
 
-    The productivity key comes from the lot's latest map that has one.
-    """
-    key = "nullif(productivity_lot_key, '')"
-    lots = (
-        shapes.lot_maps(sources.lot_shapes)
-        .where(f"shape_year <= {season:d}")
-        .groupBy(LOT)
-        .agg(*named({"productivity_lot_key": f"max(struct({key} IS NOT NULL, shape_year, {key} AS key)).key"}))
-        .selectExpr("*", f"{season:d} AS {YEAR}")
-    )
+    def latest(column: str) -> str:
+        value = f"nullif({column}, '')"
+        return f"max(struct({value} IS NOT NULL, shape_year, {value} AS value)).value"
+
+    names = dict(zip(LOT_NAMES, map(latest, ("productivity_lot_key", "mill_code", "mill_name"))))
+    maps = shapes.lot_maps(lot_shapes).where(f"shape_year <= {season:d}")
+    return maps.groupBy(LOT).agg(*named(names)).selectExpr("*", f"{season:d} AS {YEAR}")
+
+
+def scoring_rows(sources: Sources, season: int, rules: SeasonRules = DEFAULT_RULES) -> DataFrame:
+    """The features of all ``mapped_lots``, sampled before or not."""
+    lots = mapped_lots(sources.lot_shapes, season).select(LOT, harvest.HARVEST_KEY, YEAR)
     return with_features(lots, sources, rules).selectExpr(f"{RECORD_ID} AS record_id", *lots.columns, *FAMILY_COLUMNS)
 
 

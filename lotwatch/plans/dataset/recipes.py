@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.functions.sql import literal, named
+from lotwatch.functions.sql import literal, named, quoted
 from lotwatch.plans.dataset.assembly import FAMILY_COLUMNS, Sources
 from lotwatch.plans.dataset.manifest import FIRST_VERSION
 from lotwatch.plans.dataset.storage import DatasetStore
@@ -29,19 +29,20 @@ SHOWN = (
 _RELATIVE_TOLERANCE = 1e-9
 
 
+def differs(name: str, kind: str) -> str:
+    """SQL for 1 if a column differs between the sides ``a`` and ``b`` of a join, and else 0."""
+    one, other = f"a.{quoted(name)}", f"b.{quoted(name)}"
+    same = f"{one} <=> {other}"
+    if kind == "double":
+        same += f" OR try_divide(abs({one} - {other}), greatest(abs({one}), abs({other}))) <= {_RELATIVE_TOLERANCE}"
+    return f"int(({same}) IS NOT TRUE)"
+
+
 def compare_datasets(one: DataFrame, other: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each lot-season of either dataset: its ``outcome``, how many features differ, and ``SHOWN`` from both sides."""
     kinds = dict(one.dtypes)
-
-    def differs(name: str) -> str:
-        same = f"a.{name} <=> b.{name}"
-        if kinds[name] == "double":
-            gap = f"try_divide(abs(a.{name} - b.{name}), greatest(abs(a.{name}), abs(b.{name})))"
-            same += f" OR {gap} <= {_RELATIVE_TOLERANCE}"
-        return f"int(({same}) IS NOT TRUE)"
-
     only_one, only_other = (literal(f"only_{name}") for name in names)
-    n_changed = f"size(array_remove(array({', '.join(map(differs, FAMILY_COLUMNS))}), 0))"
+    n_changed = f"size(array_remove(array({', '.join(differs(name, kinds[name]) for name in FAMILY_COLUMNS)}), 0))"
     columns = {
         "outcome": f"""
             CASE WHEN b.target IS NULL THEN {only_one} WHEN a.target IS NULL THEN {only_other}

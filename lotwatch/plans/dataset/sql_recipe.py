@@ -1,8 +1,8 @@
 """Datasets from a folder of SQL steps, so that a new feature family needs no change to the program.
 
 Steps may read one another, the tables of the data folder, and the ``BUILT_IN`` results. The step ``dataset`` gives the
-rows that are stored. An optional ``recipe.json`` may hold default ``parameters``, changes to the ``season_rules``, and
-the added columns that are ``not_features``.
+rows that are stored. An optional ``recipe.json`` may hold default ``parameters``, changes to the ``season_rules``, the
+added columns that are ``not_features``, and the column that each table of your own is ``dated_by``.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from lotwatch.errors import Refused
 from lotwatch.operators.joins import Counted
 from lotwatch.plans.dataset import assembly
 from lotwatch.plans.dataset.assembly import FAMILY_BUILDERS, SPINE, Sources
+from lotwatch.plans.dataset.cutoff import January
 from lotwatch.plans.dataset.manifest import FIRST_VERSION
 from lotwatch.plans.dataset.storage import DatasetStore
 from lotwatch.plans.features import climate, neighbors, plague, satellite, seasons
 from lotwatch.plans.features.harvest import HARVEST_KEY
-from lotwatch.plans.features.seasons import GRAIN, SeasonRules
+from lotwatch.plans.features.seasons import GRAIN, YEAR, SeasonRules
 from lotwatch.session import in_parallel, private_session
 from lotwatch.sources import files
 from lotwatch.sources.schemas import TABLES
@@ -42,10 +43,12 @@ class Ingredients:
     table: Callable[[str], DataFrame]
     rules: SeasonRules
     limit: int | None = None
+    january: January | None = None
 
     @cached_property
     def spine(self) -> DataFrame:
-        return checkpointed(assembly.spine_of(self.table("field_samples"), self.rules, self.limit))
+        sampled = assembly.spine_of(self.table("field_samples"), self.rules, self.limit)
+        return checkpointed(self.january.spine(sampled) if self.january else sampled)
 
     @cached_property
     def keys(self) -> Counted:
@@ -94,36 +97,52 @@ class SqlRecipe:
         described = files.join(folder, "recipe.json")
         options = files.read_json(spark, described) if files.exists(spark, described) else {}
         changes = options.get("season_rules", {})
-        unknown = set(options) - {"parameters", "season_rules", "not_features"}
+        unknown = set(options) - {"parameters", "season_rules", "not_features", "dated_by"}
         if unknown := unknown | (set(changes) - {rule.name for rule in fields(SeasonRules)}):
             raise Refused(f"Unknown entries in {described}: {sorted(unknown)}")
         self.rules = SeasonRules(**{name: tuple(to) if isinstance(to, list) else to for name, to in changes.items()})
         self.parameters = {**options.get("parameters", {}), **(parameters or {})}
         self.not_features = options.get("not_features", [])
+        self.dated_by = options.get("dated_by", {})
 
     def build(self, data_dir: str, output_dir: str, version: str, limit: int | None = None) -> DatasetStore:
-        """Run the steps and store the dataset with its manifest. A ``limit`` keeps that many labelled lot-seasons.
-
-        All steps are first tried on tables without rows, so a mistake in the last is found before the first has run.
-        """
+        """Run the steps and store the dataset with its manifest. A ``limit`` keeps that many labelled lot-seasons."""
         store = DatasetStore(self.spark, output_dir, version, self.name, self.rules)
-        self._require_inputs(data_dir)
-        rules = {name: list(value) if isinstance(value, tuple) else value for name, value in asdict(self.rules).items()}
-        parameters = rules | self.parameters
-        planned = self.steps.check(self._session(data_dir, with_rows=False), parameters)[FINAL_STEP]
-        if lacking := [name for name in REQUIRED_COLUMNS if name not in planned.columns]:
-            raise Refused(f"The step {FINAL_STEP} lacks the columns {lacking}")
-
-        results = self.steps.run(self._session(data_dir, limit=limit), parameters, FINAL_STEP)
-        store.replace(checkpointed(results[FINAL_STEP]), _require_unique_ids)
-        results[FINAL_STEP] = store.table.read()
+        self.rehearse(data_dir)
+        results = self.run(data_dir, limit)
+        store.replace(results[FINAL_STEP], _require_unique_ids)
         counts = in_parallel(self.spark, [rows.count for rows in results.values()])
         steps = {name: self.steps.steps[name].description(n_rows) for name, n_rows in zip(results, counts)}
         store.write_manifest(self.not_features, steps=steps, parameters=self.parameters)
         return store
 
+    def rehearse(self, data_dir: str) -> None:
+        """Try all steps on tables without rows, so that a mistake in the last is found before the first has run."""
+        self._require_inputs(data_dir)
+        planned = self.steps.check(self._session(data_dir, with_rows=False), self._arguments())[FINAL_STEP]
+        if lacking := [name for name in REQUIRED_COLUMNS if name not in planned.columns]:
+            raise Refused(f"The step {FINAL_STEP} lacks the columns {lacking}")
+
+    def run(self, data_dir: str, limit: int | None = None) -> dict[str, DataFrame]:
+        """The computed rows of every step, by name."""
+        return self.steps.run(self._session(data_dir, limit=limit), self._arguments())
+
+    def run_in_january(self, data_dir: str, season: int, lots: DataFrame) -> DataFrame:
+        """The rows of ``lots`` in ``season``, from sources that end on its January 31. All their outcomes are null."""
+        session = self._session(data_dir, january=January(season, lots, self.dated_by))
+        rows = self.steps.run(session, self._arguments())[FINAL_STEP].where(f"{YEAR} = {season:d}")
+        _require_unique_ids(rows)
+        return rows
+
+    def _arguments(self) -> dict[str, object]:
+        rules = {name: list(value) if isinstance(value, tuple) else value for name, value in asdict(self.rules).items()}
+        return rules | self.parameters
+
     def _require_inputs(self, data_dir: str) -> None:
-        given = {*BUILT_IN, *table_names(self.spark, data_dir)}
+        tables = table_names(self.spark, data_dir)
+        if unknown := sorted(self.dated_by.keys() - tables):
+            raise Refused(f"The recipe {self.name} dates the tables {unknown}, which do not exist")
+        given = {*BUILT_IN, *tables}
         if taken := sorted(given & self.steps.steps.keys()):
             raise Refused(f"The steps {taken} have the names of tables or built-in results")
         for step in self.steps.steps.values():
@@ -132,15 +151,18 @@ class SqlRecipe:
         if self.steps.inputs.intersection(_NEED_ALL_SOURCES):
             Sources.require(self.spark, data_dir)
 
-    def _session(self, data_dir: str, with_rows: bool = True, limit: int | None = None) -> SparkSession:
+    def _session(
+        self, data_dir: str, with_rows: bool = True, limit: int | None = None, january: January | None = None
+    ) -> SparkSession:
         """A session of its own with views of what the steps read, so that the caller's views stay as they are."""
         session = private_session(self.spark)
 
         def table(name: str) -> DataFrame:
             rows = read_table(session, data_dir, name, declared=name in TABLES)
+            rows = january.known_rows(name, rows) if january else rows
             return rows if with_rows else rows.limit(0)
 
-        made_of = Ingredients(table, self.rules, limit)
+        made_of = Ingredients(table, self.rules, limit, january)
         for name in sorted(self.steps.inputs):
             (BUILT_IN[name](made_of) if name in BUILT_IN else table(name)).createOrReplaceTempView(name)
         return session

@@ -2,7 +2,8 @@
 
 Each ``NAME.sql`` is one query, a *step*, which other steps read under that name. A number in front, as in
 ``10_farm_years.sql``, is for the reader only: steps run in the order of what they read, side by side where they can.
-``:name`` in a step stands for a parameter, which Spark binds as a value, so it is never pasted into the text.
+``:name`` in a step stands for a parameter, which Spark binds as a value, so it is never pasted into the text. A step
+whose name begins with ``check_`` lists rows that must not exist, and stops the run if it finds one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from lotwatch.sources import files
 from lotwatch.sources.workspace import new_folder
 
 _FILE_NAME = re.compile(r"(?:\d+_)?([a-z]\w*)\.sql", re.ASCII | re.IGNORECASE)
+_CHECK_PREFIX = "check_"
 
 
 @dataclass(frozen=True)
@@ -77,15 +79,18 @@ class SqlSteps:
         """The steps as plans, in a ``session`` that has views of the inputs. A faulty one is refused; nothing runs."""
         return self._define(session, parameters, lambda name, rows: rows)
 
-    def run(self, session: SparkSession, parameters: Mapping[str, object], last: str) -> dict[str, DataFrame]:
-        """Write each step to the shared folder once, however many read it. The ``last`` is left to the caller."""
+    def run(self, session: SparkSession, parameters: Mapping[str, object]) -> dict[str, DataFrame]:
+        """Write each step to the shared folder once, however many read it. A check that finds rows is refused."""
         folder = new_folder(session, "steps")
 
         def stored(name: str, rows: DataFrame) -> DataFrame:
-            if name == last:
-                return rows
-            rows.write.parquet(files.join(folder, name))
-            return session.read.schema(rows.schema).parquet(files.join(folder, name))
+            path = files.join(folder, name)
+            rows.write.parquet(path)
+            rows = session.read.schema(rows.schema).parquet(path)
+            if name.startswith(_CHECK_PREFIX) and (n_rows := rows.count()):
+                example = rows.first().asDict()
+                raise Refused(f"{self.steps[name].file_name} finds {n_rows} rows, such as {example}; all are in {path}")
+            return rows
 
         return self._define(session, parameters, stored)
 
