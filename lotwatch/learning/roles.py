@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, IntegralType, NumericType, StructType
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import quoted
 from lotwatch.learning.settings import RunSettings
+from lotwatch.operators.target_rates import rate_names
 
 
 @dataclass(frozen=True)
@@ -49,18 +50,22 @@ def in_periods(dataset: DataFrame, column: str, periods: Collection[str]) -> Col
 
 
 def resolve_roles(schema: StructType, settings: RunSettings) -> ColumnRoles:
-    """Assign the roles, refusing features that would leak the target or that a model cannot read."""
-    names = schema.names
+    """Assign the roles, refusing features that would leak the target or that a model cannot read.
+
+    Each of ``rate_columns`` gives way to its rate, unless it is declared categorical as well.
+    """
+    names, rates = schema.names, rate_names(settings.rate_columns)
     carried = [settings.row_id_column, settings.period_column, settings.date_column, *settings.metadata_columns]
     metadata = tuple(name for name in dict.fromkeys(carried) if name in names)
     leaking = {settings.target_column, *settings.audit_columns}
     if named_leaks := sorted(leaking.intersection([*settings.feature_columns, *settings.categorical_columns])):
         raise Refused(f"These columns are derived from the target and cannot be features: {named_leaks}")
-    if absent := sorted(set(settings.feature_columns).difference(names)):
+    if absent := sorted({*settings.feature_columns, *rates}.difference(names)):
         raise Refused(f"The dataset lacks the features {absent}")
 
     set_aside = leaking.union(metadata, settings.exclude_features, settings.forbidden_columns)
-    wanted = set(settings.feature_columns or names) - set_aside
+    replaced = set(settings.rate_columns).difference(settings.categorical_columns)
+    wanted = {*(settings.feature_columns or names), *rates} - set_aside - replaced
     features = tuple(name for name in names if name in wanted)
     if not features:
         raise Refused("No column is left to be a feature")

@@ -73,7 +73,7 @@ class TargetRates:
 
     @property
     def features(self) -> list[str]:
-        return [f"{name}_rate" for name in self.columns]
+        return rate_names(self.columns)
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add ``PRIOR``, and ``_rows`` and ``_rate`` for each column, to a table or a stream.
@@ -121,6 +121,10 @@ class TargetRates:
         return f"CASE string({own}) {listed} ELSE {compared} END"
 
 
+def rate_names(columns: Sequence[str]) -> list[str]:
+    return [f"{name}_rate" for name in columns]
+
+
 def _level(rows: DataFrame, name: str) -> str:
     if name not in rows.columns:
         raise Refused(f"The rows lack the category column {name}")

@@ -13,7 +13,7 @@ from lotwatch.learning.validation import check_dataset
 from lotwatch.operators.distributions import approx_percentiles
 from lotwatch.operators.joins import union_all
 from lotwatch.operators.target_rates import TargetRates
-from lotwatch.plans.training.setup import STANDARD, standard_setup
+from lotwatch.plans.training.setup import STANDARD, standard_settings, standard_setup
 from lotwatch.sources.tables import read_table
 
 # The candidates for training: which table, and how its settings differ from the standard.
@@ -94,8 +94,9 @@ def category_levels(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
 
 def category_target_rates(spark: SparkSession, data_dir: str, **changes) -> DataFrame:
     """For every record, how often its categories and its lot were infested in strictly earlier training periods."""
-    dataset, roles, settings = standard_setup(spark, data_dir, **changes)
-    columns = settings.rate_columns or (*roles.categorical, *settings.metadata_columns)
+    dataset, roles, settings = standard_setup(spark, data_dir, **{**changes, "rate_columns": ()})
+    asked = standard_settings(spark, data_dir, **changes).rate_columns
+    columns = asked or (*roles.categorical, *settings.metadata_columns)
     history = (roles.period, settings.train_periods, roles.label)
     rates = TargetRates.fit(dataset, columns, *history, settings.rate_smoothing)
     return rates.describe(dataset.select(roles.row_id, roles.period, *columns)).drop(*columns)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwatch.learning.rates import with_rates
 from lotwatch.learning.roles import ColumnRoles, resolve_roles
 from lotwatch.learning.settings import RunSettings
 from lotwatch.sources.tables import read_table, table_path
@@ -37,5 +38,6 @@ def standard_settings(spark: SparkSession, data_dir: str, **changes) -> RunSetti
 
 
 def standard_setup(spark: SparkSession, data_dir: str, **changes) -> Setup:
-    dataset, settings = read_table(spark, data_dir, "training_rows"), standard_settings(spark, data_dir, **changes)
+    settings = standard_settings(spark, data_dir, **changes)
+    dataset = with_rates(read_table(spark, data_dir, "training_rows"), settings)
     return Setup(dataset, resolve_roles(dataset.schema, settings), settings)

@@ -4,13 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from lotwatch.errors import Refused
 from lotwatch.learning.run import run_training
 from lotwatch.learning.serving import Bundle
 from lotwatch.learning.settings import RunSettings
 from lotwatch.operators.joins import BROADCAST_ROWS
 from lotwatch.operators.metrics import LABEL, SCORE
 from lotwatch.operators.target_rates import TargetRates
+from lotwatch.plans.training.encodings import category_encoding_study
+from lotwatch.plans.training.final_model import save_final_bundle
+from lotwatch.plans.training.readiness import category_target_rates
+from lotwatch.plans.training.setup import standard_setup
 from lotwatch.sources.literals import literal_frame
+from lotwatch.sources.tables import read_table
 from tests.brute_force import roc_auc
 from tests.support import assert_same_rows, rows_of
 
@@ -71,3 +77,36 @@ def test_a_run_learns_from_the_lot_and_its_bundle_serves_it(spark, tmp_path):
     writer.start(str(tmp_path / "scores"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     served = spark.read.parquet(str(tmp_path / "scores")).orderBy("record_id").toPandas()
     assert served[SCORE].tolist() == held_out[SCORE].tolist()
+
+
+def store_lot_driven_rows(spark, data_dir: str, folder):
+    """The training rows, dealt to 40 made-up lots that alone decide the target."""
+    rows = read_table(spark, data_dir, "training_rows").withColumn("lote", F.expr("string(pmod(hash(record_id), 40))"))
+    rows.withColumn("target", F.expr("int(lote) % 2")).write.parquet(str(folder / "training_rows.parquet"))
+    return read_table(spark, str(folder), "training_rows")
+
+
+def test_only_the_encoding_with_the_lot_learns_what_the_lot_decides(spark, data_dir, tmp_path):
+    store_lot_driven_rows(spark, data_dir, tmp_path)
+    study = category_encoding_study(spark, str(tmp_path), min_train_periods=4).toPandas().set_index("encoding")
+    assert study["n_features"].to_dict() == {"levels": 13, "rates": 13, "rates_with_keys": 14}
+    assert study["roc_auc"][["levels", "rates"]].max() < 0.6 and study["roc_auc"]["rates_with_keys"] > 0.95
+    assert study["ap_gain"]["levels"] == 0 and study["ap_gain"]["rates_with_keys"] > 0.3
+
+
+def test_the_final_bundle_brings_its_rates_to_plain_rows(spark, data_dir, tmp_path):
+    rows = store_lot_driven_rows(spark, data_dir, tmp_path)
+    setup = standard_setup(spark, str(tmp_path), model="logistic_regression", rate_columns="lote")
+    scored = Bundle.load(spark, save_final_bundle(setup)).score(rows.where("zafra = 2026")).toPandas()
+    assert roc_auc(scored["target"], scored[SCORE]) > 0.95
+
+
+@pytest.mark.parametrize("column", ["target", "treatment_cost"])
+def test_an_outcome_cannot_become_a_feature_as_its_rate(spark, tiny_dir, column):
+    with pytest.raises(Refused, match="cannot be features"):
+        standard_setup(spark, tiny_dir, rate_columns=column)
+
+
+def test_the_report_shows_the_columns_asked_for(spark, tiny_dir):
+    report = category_target_rates(spark, tiny_dir, rate_columns="lote")
+    assert report.columns == ["record_id", "zafra", "prior_rate", "lote_rows", "lote_rate"]
