@@ -18,7 +18,7 @@ from lotwatch.learning.settings import RunSettings
 from lotwatch.learning.shapley import Precision, mean_absolute_contributions
 from lotwatch.learning.tracking import RunLog
 from lotwatch.operators.categories import RARE_ROWS
-from lotwatch.plans.dataset import audit, category_qa, family_tables, recipes, sql_recipe, storage
+from lotwatch.plans.dataset import audit, category_qa, family_tables, recipe_replay, recipes, sql_recipe, storage
 from lotwatch.plans.dataset.assembly import FAMILY_BUILDERS
 from lotwatch.plans.dataset.manifest import FIRST_VERSION
 from lotwatch.plans.explore import locations, source_catalog, tables
@@ -26,7 +26,7 @@ from lotwatch.plans.features.seasons import RECIPES, STANDARD_RECIPE
 from lotwatch.plans.ingest import database, deliveries, lookup, map_extract, uploads
 from lotwatch.plans.ingest.observations import OBSERVATION_KEYS
 from lotwatch.plans.scores import tracking
-from lotwatch.plans.training import explanations, final_model, january, studies
+from lotwatch.plans.training import encodings, explanations, final_model, january, studies
 from lotwatch.session import build_session
 from lotwatch.sources import files
 from lotwatch.sources.datasets import read_dataset
@@ -53,6 +53,8 @@ _STORE = _required("the folder of stored datasets")
 _TARGET = _required("the table to write")
 _VERSION = {"default": FIRST_VERSION, "help": "the dataset's version name"}
 _RECIPE = {"default": STANDARD_RECIPE, "choices": list(RECIPES), "help": "the rules for seasons and targets"}
+_RECIPE_DIR = _required("the folder of SQL steps, which also names the recipe")
+_PARAMETERS = {"type": json.loads, "help": "JSON of values for the steps' named parameters"}
 _LIMIT = {"type": int, "help": "build only this many rows, for a smoke test"}
 _BUNDLE = _required("the folder of a serving bundle")
 _CHANGES = {"help": "a JSON file of training settings to change"}
@@ -185,10 +187,10 @@ def _build_dataset(spark: SparkSession, **options) -> DataFrame:
 @_command(
     "build-sql",
     data_dir=_DATA_DIR,
-    recipe_dir=_required("the folder of SQL steps, which also names the recipe"),
+    recipe_dir=_RECIPE_DIR,
     output_dir=_STORE,
     version=_VERSION,
-    parameters={"type": json.loads, "help": "JSON of values for the steps' named parameters"},
+    parameters=_PARAMETERS,
     limit=_LIMIT,
 )
 def _build_sql(spark: SparkSession, **options) -> DataFrame:
@@ -196,6 +198,32 @@ def _build_sql(spark: SparkSession, **options) -> DataFrame:
     return sql_recipe.build_from_sql(spark, **options).groupBy("target_status").count()
 
 
+@_command(
+    "describe-season",
+    data_dir=_DATA_DIR,
+    recipe_dir=_RECIPE_DIR,
+    season=_required("the year of the coming rainy season", type=int),
+    output_dir=_OUTPUT_DIR,
+    parameters=_PARAMETERS,
+)
+def _describe_season(spark: SparkSession, **options) -> DataFrame:
+    """Store a SQL recipe's features of every mapped lot for a season to come, as rows to score."""
+    return recipe_replay.recipe_scoring_features(spark, **options).groupBy("mill_name").count()
+
+
+@_command(
+    "audit-leakage",
+    data_dir=_DATA_DIR,
+    recipe_dir=_RECIPE_DIR,
+    seasons={"nargs": "+", "type": int, "default": argparse.SUPPRESS, "help": "by default all past seasons"},
+    output_dir=_OUTPUT_DIR,
+    parameters=_PARAMETERS,
+)
+def _audit_leakage(spark: SparkSession, **options) -> DataFrame:
+    """Show the features of a SQL recipe that use something dated after January 31 of their season."""
+    return recipe_replay.recipe_leakage_audit(spark, **options).where("leaks").orderBy("feature")
+
+
 @_command(
     "build-families",
     data_dir=_DATA_DIR,
@@ -308,6 +336,13 @@ def _ablation(spark: SparkSession, config: str | None, **options) -> DataFrame:
     return losses.select("left_out", "mean_ap_loss").distinct()
 
 
+@_command("compare-encodings", data_dir=_DATA_DIR, output_dir=_OUTPUT_DIR, config=_CHANGES)
+def _compare_encodings(spark: SparkSession, config: str | None, **options) -> DataFrame:
+    """Compare categories as levels with categories as earlier target rates on the walk-forward folds."""
+    changes = files.read_json(spark, config) if config else {}
+    return encodings.category_encoding_study(spark, **{**changes, **options}).orderBy("encoding", "fold")
+
+
 @_command(
     "leaderboard",
     tracking_dir=_required("the run log"),
