@@ -17,15 +17,17 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import named, quoted
 from lotwatch.operators.joins import Counted, salted_join, union_all
+from lotwatch.sources import files
 from lotwatch.sources.workspace import checkpointed
 
 GROWTH = 32
+COLUMNS = ("conv_id", "turn", "role", "text")
 _EMPTY_PREFIX = "named_struct('upper', 0L, 'lower', 0L, 'length', 0L)"
 # What is added up over a subtree. With the last two, savings need no second pass.
 _TOTALS = {"conv_id": "min", "n_convs": "sum", "n_leaves": "sum", "member_length": "sum", "stored_length": "sum"}
@@ -44,7 +46,7 @@ class PrefixTrie:
     def build(
         cls,
         turns: DataFrame,
-        columns: tuple[str, str, str, str] = ("conv_id", "turn", "role", "text"),
+        columns: tuple[str, str, str, str] = COLUMNS,
         also: DataFrame | None = None,
         growth: int = GROWTH,
     ) -> PrefixTrie:
@@ -58,17 +60,51 @@ class PrefixTrie:
         Each batch is a random share that is ``growth`` times all before it. So few of its conversations leave the
         trie by the same turn, since one of so many would have come earlier, however common an opening is.
         """
-        if growth < 2:
-            raise Refused("Batches must grow by a factor of at least 2")
         conversations = checkpointed(_conversations(turns, columns, also))
-        distinct = checkpointed(conversations.select("path").distinct())
-        edges = distinct.limit(1).selectExpr("-1 AS above", f"array({_EMPTY_PREFIX}, {_EMPTY_PREFIX}) AS path")
-        n_distinct, start, end = distinct.count(), 0, growth
-        lot = F.pmod(F.xxhash64(F.element_at("path", -1)), F.lit(max(n_distinct, 1)))
-        while start < n_distinct:
-            edges = _inserted(edges, _exits(distinct.where((lot >= start) & (lot < end)), edges))
-            start, end = end, end * growth
-        return cls(edges, conversations.selectExpr("conv_id", "element_at(path, -1) AS prefix"))
+        return cls(_grown(_root(conversations), conversations, growth), _ends(conversations))
+
+    def extended(
+        self,
+        turns: DataFrame,
+        columns: tuple[str, str, str, str] = COLUMNS,
+        also: DataFrame | None = None,
+        growth: int = GROWTH,
+    ) -> PrefixTrie:
+        """The trie that ``build`` would give with these conversations too, without the texts of the earlier ones.
+
+        An id that the trie already holds is refused, and an empty table changes nothing.
+        """
+        conversations = checkpointed(_conversations(turns, columns, also))
+        if held := conversations.join(self.ends, "conv_id", "semi").select("conv_id").first():
+            raise Refused(f"The trie already holds the conversation {held.conv_id}")
+        edges = _root(conversations) if self.edges.isEmpty() else self.edges
+        return PrefixTrie(_grown(edges, conversations, growth), self.ends.union(_ends(conversations)))
+
+    def matches(self, turns: DataFrame, columns: tuple[str, str, str, str] = COLUMNS) -> DataFrame:
+        """How far each conversation of ``turns``, read as by ``build``, follows the trie. Nothing is inserted.
+
+        Of its ``n_turns`` and ``n_tokens`` code points, the ``shared_turns`` and ``shared_tokens`` lead to ``node``.
+        That is what a prefix cache would spare it. An empty trie shares nothing.
+        """
+        conversations = checkpointed(_conversations(turns, columns, None))
+        exits = _exits(checkpointed(conversations.select("path").distinct()), self.edges).selectExpr(
+            "element_at(path, -1) AS prefix",
+            "bigint(size(path) - 1) AS n_turns",
+            "element_at(path, -1).length AS n_tokens",
+            "bigint(shared) AS shared_turns",
+            "path[shared].length AS shared_tokens",
+            f"{_name('path[shared]')} AS node",
+        )
+        return _left_join(_ends(conversations), Counted(exits), "prefix", "conv_id").drop("prefix")
+
+    def save(self, folder: str) -> None:
+        """Write the trie as two new Parquet tables, which hold no text."""
+        self.edges.write.parquet(files.join(folder, "edges"))
+        self.ends.write.parquet(files.join(folder, "ends"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PrefixTrie:
+        return cls(*(spark.read.parquet(files.join(folder, name)) for name in ("edges", "ends")))
 
     def endings(self) -> DataFrame:
         """Each ``conv_id`` with the ``node`` at which it ends."""
@@ -160,6 +196,28 @@ def _conversations(turns: DataFrame, columns: tuple[str, ...], also: DataFrame |
     return paths.selectExpr("conv_id", f"concat(array({_EMPTY_PREFIX}), coalesce(path, array())) AS path")
 
 
+def _ends(conversations: DataFrame) -> DataFrame:
+    return conversations.selectExpr("conv_id", "element_at(path, -1) AS prefix")
+
+
+def _root(conversations: DataFrame) -> DataFrame:
+    """The edge that leads to the root, if there is any conversation."""
+    return conversations.limit(1).selectExpr("-1 AS above", f"array({_EMPTY_PREFIX}, {_EMPTY_PREFIX}) AS path")
+
+
+def _grown(edges: DataFrame, conversations: DataFrame, growth: int) -> DataFrame:
+    """The ``edges`` after the distinct paths have been inserted, batch by batch."""
+    if growth < 2:
+        raise Refused("Batches must grow by a factor of at least 2")
+    distinct = checkpointed(conversations.select("path").distinct())
+    n_distinct, start, end = distinct.count(), 0, growth
+    lot = F.pmod(F.xxhash64(F.element_at("path", -1)), F.lit(max(n_distinct, 1)))
+    while start < n_distinct:
+        edges = _inserted(edges, _exits(distinct.where((lot >= start) & (lot < end)), edges))
+        start, end = end, end * growth
+    return edges
+
+
 def _exits(batch: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``path``, the number of turns ``shared`` with the trie, and the first prefix of its exit edge.
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from lotwatch.errors import Refused
 from lotwatch.llm.prefix_trie import PrefixTrie, two_fattest
 from lotwatch.llm.queries import conversation_prefixes, trie_report
 from lotwatch.sources.literals import literal_frame
@@ -63,6 +64,38 @@ def test_equals_brute_force_and_is_compacted(spark, seed, n_conversations, longe
     assert trie.edges.count() == sum(row[1] == 0 or row[4] != 1 or row[7] != no_ending for row in expected)
 
 
+def test_a_stored_trie_takes_more_conversations(spark, tmp_path):
+    conversations = list(branching(3, 60, 6).items())
+    first, later = dict(conversations[:30]), dict(conversations[30:]) | {50_000: conversations[7][1]}
+    PrefixTrie.build(turns_of(spark, first)).save(str(tmp_path / "trie"))
+    stored = PrefixTrie.load(spark, str(tmp_path / "trie"))
+    assert bag(trie_report(stored.extended(turns_of(spark, later))).collect()) == brute_force(first | later)
+    with pytest.raises(Refused, match="already holds"):
+        stored.extended(turns_of(spark, first))
+
+
+def test_a_match_is_the_longest_opening_shared_with_any_member(spark):
+    conversations = branching(4, 200, 6)
+    members = dict(list(conversations.items())[::7])
+    openings = {tuple(turns[:depth]) for turns in members.values() for depth in range(len(turns) + 1)}
+    expected = []
+    for number, turns in conversations.items():
+        shared = max(depth for depth in range(len(turns) + 1) if tuple(turns[:depth]) in openings)
+        lengths = [len(text) for _, text in turns]
+        expected.append((number, len(turns), sum(lengths), shared, sum(lengths[:shared])))
+    trie = PrefixTrie.build(turns_of(spark, members))
+    found = trie.matches(turns_of(spark, conversations)).collect()
+    assert bag(row[:-1] for row in found) == bag(expected)
+    assert {row.conv_id: row.node for row in found if row.conv_id in members} == dict(trie.endings().collect())
+
+
+def test_an_empty_trie_shares_nothing_and_can_be_extended(spark):
+    empty, one = PrefixTrie.build(turns_of(spark, {})), {1: [("user", "hola")]}
+    assert empty.matches(turns_of(spark, one)).first()[:-1] == (1, 1, 4, 0, 0)
+    trie = empty.extended(turns_of(spark, one)).extended(turns_of(spark, {}))
+    assert bag(trie_report(trie).collect()) == brute_force(one)
+
+
 def test_two_fattest_numbers(spark):
     pairs = [(low, high) for high in range(70) for low in range(high)]
     fattest = literal_frame(spark, pairs, "low int, high int").selectExpr("*", two_fattest("low", "high")).collect()
