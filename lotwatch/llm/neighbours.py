@@ -12,13 +12,13 @@ prunes more and may miss neighbours, and 0 compares everything. How much a facto
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from lotwatch.errors import Refused
 from lotwatch.llm.batches import append_columns, lists_by_row, map_groups, map_slices, run_starts
 from lotwatch.llm.vantage_tree import VantageTree, depth_for, grow, leaf_bounds
+from lotwatch.sources import files
 from lotwatch.sources.workspace import checkpointed
 
 EXACT, BRUTE_FORCE = 1.0, 0.0
@@ -55,6 +56,7 @@ class VectorIndex:
     router: VantageTree
     shards_per_cell: DataFrame
     shard_rows: int
+    leaf_size: int
     columns: tuple[str, str]
 
     @classmethod
@@ -77,16 +79,46 @@ class VectorIndex:
         sample = _units(rows.orderBy(F.xxhash64("id"), "vector").limit(shard_rows).toArrow()["vector"], width)
         _, vantages, radii = grow(sample, min(depth_for(n_rows, shard_rows // 2), depth_for(len(sample), 2)))
         router = VantageTree(sample[vantages], radii)
+        entries, shards = _sharded(rows, router, shard_rows, shape.leaf_size)
+        return cls(entries, router, shards, shard_rows, shape.leaf_size, (id_column, vector_column))
 
-        placed = _with_cell(rows, router)
-        shards = _parts_per_cell(placed, shard_rows, "n_shards")
-        dealt = placed.join(shards, "cell").withColumn("shard", F.expr("int(pmod(xxhash64(id), n_shards))"))
-        schema = (
-            f"cell int, shard int, id long, vector {dict(rows.dtypes)['vector']},"
-            " place int, earlier_copies int, vantage int, radius double"
-        )
-        entries = map_groups(dealt, _SHARD, partial(_grow_shard, width=width, leaf_size=shape.leaf_size), schema)
-        return cls(checkpointed(entries), router, shards, shard_rows, (id_column, vector_column))
+    def extended(self, vectors: DataFrame) -> VectorIndex:
+        """The index with more rows, taken as by ``build``. They form new shards of their cells, so no tree is regrown.
+
+        A search at factor 1 stays exact, though many small additions slow it down. A known id is one more candidate,
+        and a vector with more components than the index has is refused.
+        """
+        rows, width = checkpointed(_usable(vectors, *self.columns)), self.router.vantages.shape[1]
+        if not rows.where(F.size("vector") > width).isEmpty():
+            raise Refused(f"The index holds vectors of {width} components; build it anew for longer ones")
+        entries, shards = _sharded(rows, self.router, self.shard_rows, self.leaf_size)
+        beside = entries.join(self.shards_per_cell, "cell", "left")
+        numbered = beside.withColumn("shard", F.expr("shard + coalesce(n_shards, 0)")).drop("n_shards")
+        totals = self.shards_per_cell.union(shards).groupBy("cell").agg(F.expr("int(sum(n_shards)) AS n_shards"))
+        totals = F.broadcast(checkpointed(totals))
+        return replace(self, entries=self.entries.unionByName(numbered), shards_per_cell=totals)
+
+    def save(self, folder: str) -> None:
+        """Write the index into a new folder. Its description comes last, so an index that has one is complete."""
+        self.entries.write.parquet(files.join(folder, "entries"))
+        self.shards_per_cell.write.parquet(files.join(folder, "cells"))
+        described = {
+            "width": self.router.vantages.shape[1],
+            "vantages": self.router.vantages.tolist(),
+            "radii": self.router.radii.tolist(),
+            "shard_rows": self.shard_rows,
+            "leaf_size": self.leaf_size,
+            "columns": self.columns,
+        }
+        files.write_json(self.entries.sparkSession, files.join(folder, "index.json"), described, indent=None)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        saved = files.read_json(spark, files.join(folder, "index.json"))
+        router = VantageTree(np.reshape(saved["vantages"], (-1, saved["width"])), np.array(saved["radii"]))
+        entries, cells = (spark.read.parquet(files.join(folder, name)) for name in ("entries", "cells"))
+        sizes = saved["shard_rows"], saved["leaf_size"]
+        return cls(entries, router, F.broadcast(cells), *sizes, tuple(saved["columns"]))
 
     def search(self, queries: DataFrame, k: int, relaxation: float = EXACT) -> DataFrame:
         """``query_id``, ``rank``, ``neighbour_id`` and the cosine ``score`` of each query's ``k`` nearest found.
@@ -165,6 +197,19 @@ def _with_cell(rows: DataFrame, router: VantageTree) -> DataFrame:
     return append_columns(rows, "vector", lambda vectors: [router.home(_units(vectors, width))], "cell int", None)
 
 
+def _sharded(rows: DataFrame, router: VantageTree, shard_rows: int, leaf_size: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of ``rows``, and the ``n_shards`` that they fill in each cell."""
+    placed = _with_cell(rows, router)
+    shards = _parts_per_cell(placed, shard_rows, "n_shards")
+    dealt = placed.join(shards, "cell").withColumn("shard", F.expr("int(pmod(xxhash64(id), n_shards))"))
+    schema = (
+        f"cell int, shard int, id long, vector {dict(rows.dtypes)['vector']},"
+        " place int, earlier_copies int, vantage int, radius double"
+    )
+    grow_shard = partial(_grow_shard, width=router.vantages.shape[1], leaf_size=leaf_size)
+    return checkpointed(map_groups(dealt, _SHARD, grow_shard, schema)), shards
+
+
 def _parts_per_cell(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
     """Into how many parts the rows of each cell must be cut. There are fewer cells than rows in the sample."""
     return F.broadcast(checkpointed(rows.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name))))

@@ -52,6 +52,24 @@ def test_factor_one_is_exact_across_many_shards_and_a_third_of_copies(spark):
     assert_found(index.search(vectors_of(spark, rows[:400]), 5), brute_force(rows, rows[:400], 5))
 
 
+def test_a_stored_index_takes_more_vectors_and_stays_exact(spark, tmp_path):
+    rows = cloud(4, 600, 6)
+    rows[500:] = [(number, rows[0][1]) for number in range(500, 600)]
+    VectorIndex.build(vectors_of(spark, rows[:300]), shape=SMALL).save(str(tmp_path / "index"))
+    stored = VectorIndex.load(spark, str(tmp_path / "index"))
+    index, queries = stored.extended(vectors_of(spark, [*rows[300:], (600, None)])), rows[::10]
+    assert_found(index.search(vectors_of(spark, queries), 5), brute_force(rows, queries, 5))
+    with pytest.raises(Refused, match="6 components"):
+        stored.extended(vectors_of(spark, cloud(5, 1, 7)))
+
+
+def test_an_index_of_one_cell_survives_saving_and_an_empty_addition(spark, tmp_path):
+    rows = cloud(6, 4, 3)
+    VectorIndex.build(vectors_of(spark, rows)).save(str(tmp_path / "index"))
+    index = VectorIndex.load(spark, str(tmp_path / "index")).extended(vectors_of(spark, []))
+    assert_found(index.search(vectors_of(spark, rows), 5), brute_force(rows, rows, 5))
+
+
 def test_measured_recall_is_that_against_brute_force_and_falls_with_the_factor(spark):
     rows = cloud(2, 800, 12)
     index, queries = VectorIndex.build(vectors_of(spark, rows), shape=SMALL), vectors_of(spark, rows[:60])
