@@ -60,6 +60,21 @@ def audit_filters(
     repeated one, which is no copy of its twin. A row without an id has no label, is no copy and has none. Other
     columns are ignored, and an empty table has no part and so no rows.
     """
+    marks = {name: f"any({condition})" for name, condition in losses.items()}
+    labelled = labels.groupBy("doc_id").agg(F.count("*").alias("n_labels"), *named(marks))
+    rows = document_failures(docs, filters, copy_filter, part_column).join(labelled, "doc_id", "left")
+    letters = [*filters, copy_filter]
+    return order_steps(coalition_removals(rows, len(letters), list(losses)), letters, list(losses))
+
+
+def document_failures(
+    docs: DataFrame,
+    filters: Mapping[str, TextFilter] = TEXT_FILTERS,
+    copy_filter: str = "E",
+    part_column: str = "source",
+) -> DataFrame:
+    """The rows behind the counts of ``audit_filters``, judged as it describes: each ``doc_id`` with its ``part``, and
+    the filters that it has ``failed``, as a ``failure_set`` and as the string ``failed_letters``."""
     text = F.coalesce("text", F.lit(""))
     part = F.coalesce(F.col(quoted(part_column)).cast("string"), F.lit("")).alias("part")
     split = docs.select("doc_id", part, text.alias("text"), split_words(text, WHITE_SPACE).alias("words"))
@@ -68,13 +83,11 @@ def audit_filters(
 
     # Joining on the id as well finds the originals without bringing the copies of one text together.
     originals = judged.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.lit(True).alias("is_original"))
-    marks = {name: f"any({condition})" for name, condition in losses.items()}
-    labelled = labels.groupBy("doc_id").agg(F.count("*").alias("n_labels"), *named(marks))
-    rows = judged.join(originals, ["doc_id", "text_id"], "left").join(labelled, "doc_id", "left")
+    rows = judged.join(originals, ["doc_id", "text_id"], "left")
     is_copy = F.expr("int(doc_id IS NOT NULL AND is_original IS NULL)")
     rows = rows.withColumn("failed", F.col("failed") + F.shiftleft(is_copy, len(filters)))
-    letters = [*filters, copy_filter]
-    return order_steps(coalition_removals(rows, len(letters), list(losses)), letters, list(losses))
+    letters = [f"repeat({literal(own)}, getbit(failed, {place}))" for place, own in enumerate([*filters, copy_filter])]
+    return rows.selectExpr("doc_id", "part", "failed", f"concat({', '.join(letters)}) AS failed_letters")
 
 
 def failure_set(failures: Sequence[Column]) -> Column:

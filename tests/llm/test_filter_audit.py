@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
-from lotwatch.llm.filter_audit import audit_filters, shapley_weights
+from lotwatch.llm.filter_audit import audit_filters, document_failures, shapley_weights
 from lotwatch.llm.queries import filter_interactions
 from lotwatch.sources.literals import literal_frame
 from tests.llm.corpus import bag, runs_python, sentence, with_clashing_columns
@@ -75,6 +75,8 @@ def test_equals_brute_force_at_the_thresholds_and_on_odd_rows(spark):
     audit = audit_filters(*(table.withColumns({"part": F.lit(1), "failed": F.lit(1)}) for table in tables))
     assert bag(audit.collect()) == brute_force(docs, labels)
     assert not runs_python(audit)
+    judged = document_failures(tables[0]).select("doc_id", "failed_letters").collect()
+    assert bag(judged) == bag((own, "".join(sorted(failures(own, text or "", docs)))) for own, text, _ in docs)
 
 
 def test_filters_of_ones_own(spark):
