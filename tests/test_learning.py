@@ -20,7 +20,7 @@ from lotwatch.learning.backtest import fit_fold, prepare_fold
 from lotwatch.learning.boosting import StopForecast, best_round, expected_best_round, first_trees, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
-from lotwatch.learning.inputs import INPUTS, ROUNDED, WEIGHT, FeatureEncoder, clean_inputs, training_set
+from lotwatch.learning.inputs import INPUTS, ROUNDED, WEIGHT, FeatureEncoder, clean_inputs, training_set, vector
 from lotwatch.learning.leaf_penalties import Leaves
 from lotwatch.learning.models import LINEAR, Model, fit_model, learning_rows, resolve_params
 from lotwatch.learning.roles import in_periods, resolve_roles
@@ -223,6 +223,27 @@ def test_a_regression_scores_in_a_session_that_has_observed_metrics(spark):
     assert all(round(row[SCORE]) == row.target for row in learned_from(rows, "logistic_regression", {}))
 
 
+@pytest.mark.parametrize("family", LINEAR)
+def test_regressions_share_sparse_vectors_and_score_as_with_all_indicators(spark, family, tmp_path):
+    rows = spark.range(600).selectExpr(
+        *("id AS record_id", "2020 + int(id >= 500) AS zafra", "nullif(id % 7, 0) AS rain"),
+        *("string(id DIV 10) AS soil", "int(pmod(hash(soil), 5) + id % 7 > 5) AS target"),
+    )
+    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
+    with ThreadPoolExecutor() as pool:
+        stored, again = pool.map(learning_rows, [family] * 2, [training] * 2)
+    vectors = [row[0] for row in stored.collect()]
+    assert stored is again and max(len(own.values) for own in vectors) <= 3
+
+    model = fit_model(family, training, {"max_iterations": 5}, 42)
+    assert vectors == [row[0] for row in training.rows.select(vector(model.slots)).collect()]
+    model.save(spark, str(tmp_path))
+    encoded = model.encoder.encode(rows)
+    expected = Model.load(spark, str(tmp_path)).predictor.transform(encoded.select(vector(model.slots))).collect()
+    scores = [row[SCORE] for row in model.predict(encoded).collect()]
+    assert scores == approx([row.probability[1] for row in expected], abs=1e-12)
+
+
 def test_a_rarely_missing_number_is_told_from_the_lowest_values(spark):
     rows = spark.range(4_000).selectExpr(
         "id AS record_id", "2020 AS zafra", "if(id % 100 = 0, NULL, id % 50) AS rain", "int(rain IS NULL) AS target"
