@@ -20,7 +20,16 @@ from lotwatch.learning.backtest import fit_fold, prepare_fold
 from lotwatch.learning.boosting import StopForecast, best_round, expected_best_round, first_trees, until_stop
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
-from lotwatch.learning.inputs import INPUTS, ROUNDED, WEIGHT, FeatureEncoder, clean_inputs, training_set, vector
+from lotwatch.learning.inputs import (
+    INPUTS,
+    ROUNDED,
+    WEIGHT,
+    FeatureEncoder,
+    clean_inputs,
+    training_set,
+    vector,
+    with_rounded,
+)
 from lotwatch.learning.leaf_penalties import Leaves
 from lotwatch.learning.models import LINEAR, Model, fit_model, learning_rows, resolve_params
 from lotwatch.learning.roles import in_periods, resolve_roles
@@ -190,6 +199,15 @@ def test_the_bins_of_a_number_do_not_depend_on_the_levels_of_a_category(spark):
     assert len(thresholds(3)) == SETTINGS.max_bins and thresholds(3) == thresholds(201)
 
 
+def test_numbers_move_to_the_nearest_centre_without_a_scan_of_all_bins(spark):
+    given = [-1.7e308, -0.0, 0.0, 5e-324, 2.5, math.nextafter(2.5, 3), 1.7e308, None]
+    rows = spark.createDataFrame([([value] * 3,) for value in given], f"{INPUTS} array<double>")
+    rounded = with_rounded(rows, [[-1.0, 1.0, 4.0], [7.0], []])
+    several, single, untouched = map(list, zip(*(row[ROUNDED] for row in rounded.collect())))
+    assert several == [-1, -1, -1, 1, 1, 4, 4, None] and single == [7] * 7 + [None] and untouched == given
+    assert "lambda" not in rounded._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_category_is_nominal_even_with_as_many_levels_as_rows(spark):
     rows = spark.range(7).selectExpr("id AS record_id", "2020 AS zafra", "string(id) AS soil", "id % 2 AS target")
     training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
