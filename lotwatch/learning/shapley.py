@@ -3,28 +3,32 @@
 A set of features is worth the probability of a record whose other features have been made typical. Along one order,
 each feature is credited with the change that it brings, so every order's credits add up exactly. Each order is paired
 with its reverse, which cancels the error from all interactions of two features. The sets are expanded as rows and
-scored by the model itself, and records whose errors are still too large go on to another round.
+scored by the model itself; those of a linear model are running sums of its terms, and need no rows. Records whose
+errors are still too large go on to another round.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.errors import Refused
 from lotwatch.functions.sql import name_at, named, quoted
 from lotwatch.learning.inputs import INPUTS
-from lotwatch.learning.models import Model
+from lotwatch.learning.models import LINEAR, Model
 from lotwatch.operators.joins import union_all
 from lotwatch.operators.metrics import SCORE
 from lotwatch.session import shuffle_partitions
 from lotwatch.sources.workspace import checkpointed
 
-_SUMS = {name: f"sum({name})" for name in ("n_pairs", "total", "squares")}
-_STANDARD_ERROR = "sqrt(greatest(squares - total * total / n_pairs, 0) / (n_pairs - 1) / n_pairs)"
+_STANDARD_ERROR = "sqrt(greatest(square - total * total / n_pairs, 0) / (n_pairs - 1) / n_pairs)"
+# The most pairs of orders in one row, and about the most credits that a task works on at once.
+_ROW_PAIRS, _CHUNK_CREDITS = 16, 50_000
 
 
 @dataclass(frozen=True)
@@ -55,12 +59,20 @@ def shapley_values(model: Model, rows: DataFrame, row_id: str, precision: Precis
     encoded = model.encoder.encode(rows).selectExpr(f"{quoted(row_id)} AS id", INPUTS)
     records = checkpointed(model.predict(encoded).withColumn("record", F.monotonically_increasing_id()))
 
+    added_up = {"n_pairs": "sum(n_pairs)"} | {
+        name: f"array({', '.join(f'sum({name}[{slot}])' for slot in range(len(features)))})"
+        for name in ("totals", "squares")
+    }
+    errors = f"zip_with(totals, squares, (total, square) -> {_STANDARD_ERROR}) AS errors"
+    credits = _credits_by_terms if model.family in LINEAR else _credits_by_sets
+
     unsettled, earlier, settled, pairs = records, [], [], range(precision.first_pairs)
     while True:
-        drawn = union_all([*earlier, _credits(model, unsettled, typical, pairs, precision.seed)])
-        sums = drawn.groupBy("record", "slot").agg(*named(_SUMS))
-        sums = checkpointed(sums.selectExpr("*", f"max({_STANDARD_ERROR}) OVER (PARTITION BY record) AS worst"))
-        is_rough = F.nanvl("worst", F.lit(0.0)) > precision.max_error
+        # A record is scored hundreds of times, so the work is spread by more than its bytes would suggest.
+        spread = unsettled.repartition(shuffle_partitions(spark), "record")
+        drawn = union_all([*earlier, credits(model, spread, typical, pairs, precision.seed)])
+        sums = checkpointed(drawn.groupBy("record").agg(*named(added_up)).selectExpr("*", errors))
+        is_rough = F.nanvl(F.array_max("errors"), F.lit(0.0)) > precision.max_error
         settled.append(sums.where(~is_rough))
         if (rough := sums.where(is_rough)).isEmpty():
             break
@@ -70,11 +82,12 @@ def shapley_values(model: Model, rows: DataFrame, row_id: str, precision: Precis
     columns = {
         row_id: "id",
         "feature": name_at(features, "slot"),
-        "contribution": "total / n_pairs",
-        "standard_error": _STANDARD_ERROR,
+        "contribution": "totals[slot] / n_pairs",
+        "standard_error": "error",
         "base_probability": f"{base!r}D",
     }
-    return union_all(settled).join(records, "record").select(*named(columns), SCORE)
+    explained = union_all(settled).join(records, "record").selectExpr("*", "posexplode(errors) AS (slot, error)")
+    return explained.select(*named(columns), SCORE)
 
 
 def mean_absolute_contributions(values: DataFrame) -> DataFrame:
@@ -87,16 +100,14 @@ def mean_absolute_contributions(values: DataFrame) -> DataFrame:
     return values.groupBy("feature").agg(*named(figures)).orderBy(F.desc("mean_abs_contribution"), "feature")
 
 
-def _credits(model: Model, records: DataFrame, typical: Sequence[str], pairs: range, seed: int) -> DataFrame:
-    """For each record, pair of orders and feature ``slot``: the mean credit as ``total``, and its square."""
+def _credits_by_sets(model: Model, records: DataFrame, typical: Sequence[str], pairs: range, seed: int) -> DataFrame:
+    """For each record and pair of orders: the features' mean credits as ``totals``, and their ``squares``."""
     width = len(typical)
     lots = ", ".join(f"struct(xxhash64(draw, {slot}) AS lot, {slot} AS turn)" for slot in range(width))
     turns = f"sort_array(array({lots})).turn AS turns"
     mixed = (f"if((turns[{slot}] < size) = forward, {INPUTS}[{slot}], {usual})" for slot, usual in enumerate(typical))
-    # A record turns into hundreds of rows, so the work is spread by more than its bytes would suggest.
     sets = (
-        records.repartition(shuffle_partitions(records.sparkSession), "record")
-        .selectExpr("record", "id", INPUTS, f"explode(sequence({pairs.start}, {pairs.stop - 1})) AS pair")
+        records.selectExpr("record", "id", INPUTS, f"explode(sequence({pairs.start}, {pairs.stop - 1})) AS pair")
         .selectExpr("record", INPUTS, f"xxhash64({seed:d}, id, pair) AS draw")
         .selectExpr("*", turns)
         .selectExpr("*", f"explode(sequence(0, {width})) AS size")
@@ -111,7 +122,46 @@ def _credits(model: Model, records: DataFrame, typical: Sequence[str], pairs: ra
         .groupBy("record", "draw")
         .agg(*named({"gaps": gaps}))
         .selectExpr("*", turns)
-        .selectExpr("record", "gaps", "posexplode(turns) AS (slot, turn)")
-        .selectExpr("record", "slot", "1L AS n_pairs", "(gaps[turn + 1] - gaps[turn]) / 2 AS total")
-        .selectExpr("*", "total * total AS squares")
+        .selectExpr("record", "1L AS n_pairs", "transform(turns, turn -> (gaps[turn + 1] - gaps[turn]) / 2) AS totals")
+        .selectExpr("*", "transform(totals, total -> total * total) AS squares")
+    )
+
+
+def _credits_by_terms(model: Model, records: DataFrame, typical: Sequence[str], pairs: range, seed: int) -> DataFrame:
+    """What ``_credits_by_sets`` gives for a linear model, from the same orders, summed over ``n_pairs`` in a row."""
+    width, terms = len(typical), f"array({', '.join(model.terms)}) AS terms"
+    typical_record = records.sparkSession.range(1).selectExpr(f"array({', '.join(typical)}) AS {INPUTS}")
+    usual = np.array(typical_record.selectExpr(terms).first().terms)
+    base = model.predictor.intercept + usual.sum()
+
+    def worths(steps: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return 1 - 1 / (1 + np.exp(np.insert(steps, 0, base, axis=1).cumsum(axis=1)))
+
+    def summed(part: pa.RecordBatch) -> pa.RecordBatch:
+        n_pairs = part["lots"].value_lengths().to_numpy().astype(np.int64)
+        turns = part["lots"].flatten().flatten().to_numpy().reshape(-1, width).argsort(axis=1, kind="stable")
+        changes, steps = part["terms"].flatten().to_numpy().reshape(-1, width) - usual, np.empty(turns.shape)
+        np.put_along_axis(steps, turns, changes.repeat(n_pairs, axis=0), axis=1)
+        gaps = worths(steps) - worths(steps[:, ::-1])[:, ::-1]
+        credits = np.take_along_axis(np.diff(gaps) / 2, turns, axis=1)
+        starts, offsets = n_pairs.cumsum() - n_pairs, np.arange(len(part) + 1) * width
+        totals, squares = (
+            pa.ListArray.from_arrays(offsets, np.add.reduceat(own, starts).ravel()) for own in (credits, credits**2)
+        )
+        return pa.record_batch({"record": part["record"], "n_pairs": n_pairs, "totals": totals, "squares": squares})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows = 1 + _CHUNK_CREDITS // (_ROW_PAIRS * width)
+        for batch in batches:
+            yield from (summed(batch.slice(start, n_rows)) for start in range(0, len(batch), n_rows))
+
+    last = pairs.stop - 1
+    draws = f"transform(sequence(start, least(start + {_ROW_PAIRS - 1}, {last})), pair -> xxhash64({seed:d}, id, pair))"
+    lots = ", ".join(f"xxhash64(draw, {slot})" for slot in range(width))
+    return (
+        records.selectExpr("record", "id", terms)
+        .selectExpr("*", f"explode(sequence({pairs.start}, {last}, {_ROW_PAIRS})) AS start")
+        .selectExpr("record", "terms", f"transform({draws}, draw -> array({lots})) AS lots")
+        .mapInArrow(run, "record bigint, n_pairs bigint, totals array<double>, squares array<double>")
     )

@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from lotwatch.learning import explain
+from lotwatch.learning import explain, shapley
 from lotwatch.learning.backtest import Backtest, fit_final
+from lotwatch.learning.inputs import INPUTS
 from lotwatch.learning.models import LINEAR
 from lotwatch.learning.roles import resolve_roles
 from lotwatch.learning.serving import Bundle
@@ -115,6 +116,25 @@ def test_the_job_explains_the_textbook_ridge_regression(spark, rough_dir):
     assert_estimates(shapley_risk_explanations(spark, rough_dir).toPandas(), features, worths, Precision.max_error)
 
 
+def test_a_regression_is_credited_as_by_scoring_every_set_without_a_row_for_each(spark):
+    rows, family = plots(spark, 300), "logistic_regression"
+    settings = RunSettings(stage="baseline", model=family, train_periods="0, 1", categorical_columns=["soil"])
+    model, _ = fit_final(rows, resolve_roles(rows.schema, settings), settings, {"max_iterations": 5})
+    records = model.encoder.encode(rows).selectExpr("record_id AS record", "record_id AS id", INPUTS).coalesce(1)
+    typical = [f"{float(value)!r}D" for value in model.encoder.typical()]
+    by_sets, by_terms = (
+        credits(model, records, typical, range(3, 23), 42).toPandas()
+        for credits in (shapley._credits_by_sets, shapley._credits_by_terms)
+    )
+    assert len(by_terms) == 2 * 300
+    for name in ("n_pairs", "totals", "squares"):
+        expected, found = (
+            np.array([np.sum(part.tolist(), axis=0) for _, part in own.groupby("record")[name]])
+            for own in (by_sets, by_terms)
+        )
+        assert found == approx(expected, abs=1e-12)
+
+
 def test_one_class_gives_no_rows(spark, tiny_dir, tmp_path):
     rows = spark.read.parquet(str(Path(tiny_dir) / "training_rows.parquet"))
     rows.where("target = 0").write.parquet(str(tmp_path / "training_rows.parquet"))
