@@ -11,18 +11,30 @@ from unittest import TestCase
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pytest import approx
 
 from lotwatch.errors import Refused
 from lotwatch.learning.backtest import fit_fold, prepare_fold
-from lotwatch.learning.boosting import StopForecast, best_round, expected_best_round, first_trees, until_stop
+from lotwatch.learning.boosting import (
+    EarlyStopping,
+    StopForecast,
+    best_round,
+    boost_until_stop,
+    expected_best_round,
+    first_trees,
+    longer_fit,
+    size_after_trial,
+    until_stop,
+)
 from lotwatch.learning.explain import record_contributions
 from lotwatch.learning.folds import Fold, walk_forward
 from lotwatch.learning.inputs import (
     INPUTS,
     ROUNDED,
+    VECTOR,
     WEIGHT,
     FeatureEncoder,
     clean_inputs,
@@ -368,6 +380,37 @@ def test_large_data_is_boosted_to_the_limit_in_one_fit():
     assert expected_best_round(1, 0.05) < expected_best_round(2_000, 0.05) < 500 < expected_best_round(100_000, 0.05)
 
 
+def test_a_large_fold_whose_loss_turns_early_is_not_grown_to_the_limit(prepared):
+    def fitted(claimed_rows: int):
+        sizes = []
+
+        class Counting(GBTClassifier):
+            def fit(self, dataset, params=None):
+                sizes.append(params[self.maxIter])
+                return super().fit(dataset, params)
+
+        learner = Counting(maxIter=500, stepSize=0.4, maxDepth=3, featuresCol=VECTOR, labelCol=LABEL, weightCol=WEIGHT)
+        stopping = EarlyStopping(prepared.validation.select(vector(prepared.training.encoder.slots()), LABEL), 3)
+        model, losses = boost_until_stop(learner.setSeed(42), rows, claimed_rows, stopping)
+        return sum(sizes), losses, model.toDebugString.splitlines()[1:]
+
+    rows = prepared.training.tree_rows.withColumn(WEIGHT, F.lit(1.0))
+    (n_grown, *as_large), (_, *as_small) = fitted(100_000_000), fitted(prepared.training.n_rows)
+    assert n_grown < 100 and as_large == as_small
+
+
+def test_a_trial_shortens_a_fit_only_if_its_loss_has_turned():
+    falling, turned = ([abs(number - best) for number in range(1, 41)] for best in (30, 16))
+    assert size_after_trial(falling, 500, 0.05, 50) == 500 and size_after_trial(turned, 500, 0.05, 50) == 178
+    assert size_after_trial(turned, 500, 0.005, 50) == 500
+
+
+def test_only_a_loss_that_still_falls_is_followed_to_the_limit():
+    falling, turned = ([abs(number - best) for number in range(1, 131)] for best in (130, 90))
+    assert longer_fit(falling, 200_000, 0.05, 50) > 500 and longer_fit(turned, 200_000, 0.05, 50) == 185
+    assert longer_fit(falling, 400, 0.05, 50) == 245
+
+
 def test_a_forecast_follows_most_finished_fits_and_not_the_longest():
     forecast = StopForecast()
     assert forecast.n_trees(400, 0.05, 50) == expected_best_round(400, 0.05) + 50
