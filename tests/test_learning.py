@@ -506,3 +506,14 @@ def test_a_single_row_of_a_single_class_still_gives_a_model(spark, family):
     training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
     model = fit_model(family, training, {} if family in LINEAR else {"n_trees": 3}, 42)
     assert all(0 <= row[SCORE] < 0.5 for row in model.score(rows).collect())
+
+
+def test_contributions_add_up_where_a_category_fills_a_whole_slot(spark):
+    rows = spark.range(9_000).selectExpr(
+        *("id AS record_id", "2020 AS zafra", "string(id % 300) AS soil"),
+        "int(pmod(hash(id), 100) < pmod(hash(soil), 10) * pmod(hash(soil, 1), 10)) AS target",
+    )
+    training = training_set(rows, resolve_roles(rows.schema, SETTINGS), ["2020"], SETTINGS)
+    model = fit_model("boosted_trees", training, {"n_trees": 6, "max_depth": 4}, 42)
+    parts = record_contributions(model, training, rows, "record_id").toPandas()
+    assert (parts["base_value"] + parts["contribution"] - parts["output"]).abs().max() < 1e-9
