@@ -3,6 +3,7 @@
 import pytest
 
 from lotwatch.learning.backtest import Backtest
+from lotwatch.learning.explain import permutation_importance
 from lotwatch.learning.inputs import VECTOR
 from lotwatch.learning.roles import resolve_roles
 from lotwatch.learning.settings import RunSettings
@@ -39,3 +40,9 @@ def test_out_of_fold_predictions_apply_one_model_per_job(backtest, models, model
     predictions = backtest.predict(models).select("record_id", "fold")
     assert sorted(predictions.collect()) == [(row, row % 3) for row in range(300) if row % 3]
     assert [count for count in models_per_job if count] == [1, 1]
+
+
+def test_permutation_importance_applies_one_model_per_job(backtest, models, models_per_job):
+    importance = permutation_importance(backtest, models).orderBy("fold").collect()
+    assert [(row.fold, row.n_rows, row.importance > 0.2) for row in importance] == [(1, 100, True), (2, 100, True)]
+    assert [count for count in models_per_job if count] == [1, 1]
